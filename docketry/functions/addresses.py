@@ -56,12 +56,15 @@ _DIRECTION = _any_of([*DIRECTIONS, *DIRECTIONS.values()])
 _UNIT_MARK = rf"(?:{_any_of(UNIT_WORDS)}(?: #? ?|#)|# ?)"
 _WORD_END = "(?![^ ,|])"
 
+# In "Old Court Road" the later type ends the street, but a following "St" may start a town.
+_LAST_TYPE = rf"{_TYPE}(?! (?!ST ){_TYPE}{_WORD_END})"
+
 # Two letters are a state after a comma, or before a ZIP code unless they end a street.
 _STATE = rf"{_any_of(STATES)}|(?<=, )[A-Z]{{2}}|(?!{_TYPE} |{_SHORT_DIRECTION} )[A-Z]{{2}}(?=,? \d)"
 _TAIL = rf"^(.*?)(?:,? ({_STATE}))?(?:,? (?<!BOX )(\d{{5}})(?:-(\d{{4}}))?)?$"
 _STREET = (
     rf"PO BOX \w+|(?:{_DIRECTION} )?(?:HIGHWAY|HWY) \d\w*"
-    rf"|(?:{_DIRECTION} )?[^,|#]+? {_TYPE}(?: {_SHORT_DIRECTION})?{_WORD_END}"
+    rf"|(?:{_SHORT_DIRECTION} )?[^,|#]+? {_LAST_TYPE}(?: {_SHORT_DIRECTION})?{_WORD_END}"
     rf"|[^,|]*?(?= {_UNIT_MARK}|[,|])"
 )
 _HEAD = (

@@ -6,13 +6,14 @@ to one row per case first, so the joins are balanced and share one partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import parse_date
 from docketry.functions.text import flag, is_one_of, matches, or_zero
 from docketry.operators.events import event_summary
 from docketry.operators.judgments import judgment_summary
+from docketry.operators.rows import union_all
 from docketry.rules import CLOSED_STATUS, DEFAULT_RULES, NO_JUDGMENT, OPEN_STATUS, Moratorium, Rules
 from docketry.schemas import OVERVIEW_FIELDS
 
@@ -36,10 +37,15 @@ def with_unlisted_cases(overviews: DataFrame, *children: DataFrame) -> DataFrame
     This gives the rows of a full join but, unlike one, stays partitioned by ``case_code``, so the
     joins that follow need no further shuffle of the growing rows.
     """
-    codes = overviews.select("case_code")
-    for child in children:
-        codes = codes.union(child.select("case_code"))
-    return codes.dropna().distinct().join(overviews, "case_code", "left")
+    codes = union_all(child.select("case_code") for child in children).dropna().distinct()
+    stand_ins = codes.withColumn("stands_in", F.lit(True))
+    listings_first = Window.partitionBy("case_code").orderBy(F.asc_nulls_first("stands_in"))
+    return (
+        overviews.unionByName(stand_ins, allowMissingColumns=True)
+        .withColumn("rank", F.rank().over(listings_first))
+        .where("rank = 1")
+        .select(overviews.columns)
+    )
 
 
 def moratorium_flag(filed: Column, moratorium: Moratorium) -> Column:

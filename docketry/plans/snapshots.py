@@ -89,7 +89,7 @@ def carry_forward_replay(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write the overviews that each past run would have exported, and return their sizes."""
     path = table_path(out_dir or new_dir(spark, "carry_forward_replay"), "replayed_exports")
     exports = history.replayed_exports(_history(spark, data_dir))
-    replace_partitions(exports, path, "run_date")
+    replace_partitions(spark, {path: exports}, "run_date")
     return history.export_sizes(spark.read.schema(exports.schema).parquet(path))
 
 

@@ -2,11 +2,12 @@
 
 Lists are matched exactly. Fields named ``*_pattern`` are regular expressions that may match
 anywhere in the text, in any letter case unless their comment says otherwise. To change a rule,
-pass ``dataclasses.replace(DEFAULT_RULES, ...)`` to a job.
+pass ``Rules(field=value)`` to a job, or a TOML file to the command line.
 """
 
 from __future__ import annotations
 
+import tomllib
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -139,5 +140,16 @@ class Rules:
     dismissal_pattern: str = "Dismissal"
     pending_pattern: str = "Appeal|Arbitration|Reinstated|Stayed|Closed"
 
+    @classmethod
+    def from_toml(cls, path: str) -> Rules:
+        """The default rules with the fields that a TOML file sets; a moratorium is a table."""
+        with open(path, "rb") as file:
+            changes = tomllib.load(file)
+        readers = {dict: lambda fields: Moratorium(**fields), list: tuple}
+        for name, value in changes.items():
+            if type(value) in readers:
+                changes[name] = readers[type(value)](value)
+        return cls(**changes)
+
 
 DEFAULT_RULES = Rules()

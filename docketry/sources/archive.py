@@ -55,11 +55,8 @@ class SnapshotArchive:
 
     def add(self, tables: Tables) -> None:
         """Archive rows that name their own scrapes, replacing only the snapshots they fall in."""
-        writes = (
-            partial(replace_partitions, rows, f"{self.root}/{name}", *SNAPSHOT_COLUMNS)
-            for name, rows in tables.items()
-        )
-        run_together(self.spark, writes)
+        by_path = {f"{self.root}/{name}": rows for name, rows in tables.items()}
+        replace_partitions(self.spark, by_path, *SNAPSHOT_COLUMNS)
 
     def replace(self, scrape: Scrape, tables: Tables) -> dict[str, DataFrame]:
         """Make the tables, even empty ones, the scrape's snapshot and return them as archived."""

@@ -56,14 +56,11 @@ def write_report(numbered: DataFrame, path: str, headings: Mapping[str, str] | N
     write_numbered_csv(one_part, path, headings)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, strict: bool = True, line_end: str = "\n"
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, strict: bool = True) -> DataFrame:
     """Read a CSV file or folder as ``row_no`` followed by the declared columns.
 
     The header must name those columns. A strict read fails on a malformed record; otherwise its
-    text is put in a last column, ``csv_text``, which is null for sound records. Files saved on
-    Windows need ``line_end="\\r\\n"``.
+    text is put in a last column, ``csv_text``, which is null for sound records.
     """
     fields = [StructField("", LongType()), *schema]
     if not strict:
@@ -73,7 +70,6 @@ def read_csv(
         schema=StructType(fields),
         enforceSchema=False,
         multiLine=True,
-        lineSep=line_end,
         mode="FAILFAST" if strict else "PERMISSIVE",
         columnNameOfCorruptRecord=MALFORMED,
         **_FORM,

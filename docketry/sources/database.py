@@ -6,13 +6,15 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.schemas import SCRAPE_SCHEMAS
+from docketry.schemas import SCRAPE_SCHEMAS, Tables
+from docketry.workspace import run_together
 
 DATABASE_NAMES = {
     "case_overviews": "case-overviews",
@@ -41,24 +43,19 @@ class Database:
     min_rows_per_scan: int = 25_000
     load_attempts: int = 3
 
-    def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Drop and recreate a table with its primary key, then load the rows.
+    def replace_tables(self, tables: Tables) -> None:
+        """Drop and recreate the tables with their primary keys, then load them side by side.
 
         Each task commits once. If its executor is lost just after that, the retried task runs
-        into the primary key instead of storing its rows twice, and the load starts afresh.
+        into the primary key instead of storing its rows twice, and that table starts afresh.
         """
-        writer = rows.select(SCRAPE_SCHEMAS[name].names).write.options(
-            batchsize=10_000, numPartitions=self.max_connections
-        )
+        pending = list(tables)
         for attempts_left in reversed(range(self.load_attempts)):
-            self._recreate(name)
-            try:
-                writer.jdbc(self.url, _quoted(name), "append", dict(self.properties))
-                return
-            except Py4JJavaError:
-                if not attempts_left:
-                    raise
-                _log.warning("loading %s failed; starting it again", _quoted(name))
+            for name in pending:
+                self._recreate(name)
+            loads = (partial(self._load, name, tables[name], attempts_left) for name in pending)
+            loaded = run_together(self.spark, loads)
+            pending = [name for name, done in zip(pending, loaded) if not done]
 
     def read_table(self, name: str) -> DataFrame:
         """Scan a whole table, in parallel over equally filled ranges of its primary key."""
@@ -70,6 +67,19 @@ class Database:
         rows = self._scan(_quoted(name), ranges or None)
         return rows.to(SCRAPE_SCHEMAS[name])
 
+    def _load(self, name: str, rows: DataFrame, attempts_left: int) -> bool:
+        writer = rows.select(SCRAPE_SCHEMAS[name].names).write.options(
+            batchsize=10_000, numPartitions=self.max_connections
+        )
+        try:
+            writer.jdbc(self.url, _quoted(name), "append", dict(self.properties))
+        except Py4JJavaError:
+            if not attempts_left:
+                raise
+            _log.warning("loading %s failed; starting it again", _quoted(name))
+            return False
+        return True
+
     def _range_bounds(self, name: str) -> list[int | str]:
         """Every n-th key of the table; fewer than ``max_connections`` values."""
         key, table = f'"{_primary_key(name)}"', _quoted(name)

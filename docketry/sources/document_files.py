@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import quote
+from urllib.parse import quote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,9 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     Spark does not list empty files, or those whose name starts with a dot or an underscore.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    prefix = filesystem.qualified(spark, folder).rstrip("/") + "/"
-    encoded = F.substr("_metadata.file_path", F.lit(len(prefix) + 1))
+    prefix = urlparse(filesystem.qualified(spark, folder)).path.rstrip("/") + "/"
+    absolute = F.regexp_replace("_metadata.file_path", "^[^/]*(?://[^/]*)?", "")
+    encoded = F.substr(absolute, F.lit(len(prefix) + 1))
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return files.select(path.alias("path"), "content")
 

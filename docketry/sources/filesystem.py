@@ -29,7 +29,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute URI of a path, as Spark reports the files it reads."""
+    """The absolute URI of a path."""
     file_system, resolved = _resolve(spark, path)
     return file_system.makeQualified(resolved).toUri().toString()
 

@@ -6,8 +6,11 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from docketry.operators.rows import union_all
 from docketry.schemas import CASE_TABLES, SCHEMAS, Tables
+from docketry.sources import filesystem
 from docketry.workspace import run_together
 
 
@@ -41,7 +44,25 @@ def write_tables(spark: SparkSession, tables: Tables, folder: str) -> dict[str,
     return dict(zip(tables, run_together(spark, writes)))
 
 
-def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Write the rows partitioned by the columns, replacing only the partitions they fall in."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*columns).parquet(path)
+def replace_partitions(spark: SparkSession, tables_by_path: Tables, *columns: str) -> None:
+    """Write tables that share their partitions, replacing only those that any of them has rows for.
+
+    The tables of a scrape belong together: where one has no rows this time, what it held for that
+    scrape before is replaced by nothing. The columns are years and dates, so partitions are few.
+    """
+    pattern = "/".join(f"{column}=*" for column in columns)
+    held = {(path, part) for path in tables_by_path for part in filesystem.find(spark, path, pattern)}
+    if held:
+        partition = F.format_string(pattern.replace("*", "%s"), *(F.col(c).cast("string") for c in columns))
+        named = union_all(rows.select(F.lit(path).alias("path"), partition) for path, rows in tables_by_path.items())
+        filled = {tuple(row) for row in named.distinct().collect()}
+        replaced = {part for _, part in filled}
+        for path, part in held - filled:
+            if part in replaced:
+                tables_by_path[path].drop(*columns).limit(0).write.parquet(f"{path}/{part}", "overwrite")
+
+    def write(path: str) -> None:
+        writer = tables_by_path[path].write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, "overwrite", list(columns))
+
+    run_together(spark, (partial(write, path) for path in tables_by_path))

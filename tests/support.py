@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -48,6 +51,25 @@ def write_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def read_rows(path: str | Path) -> list[dict]:
+    """The rows of a Parquet file or folder, read without Spark."""
+    return pq.read_table(path).to_pylist()
+
+
+def csv_lines(folder: Path) -> list[list[str]]:
+    """The header and then the records of a folder of CSV parts, in the order of the parts."""
+    lines = []
+    for part in sorted(folder.glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as file:
+            lines += list(csv.reader(file))[bool(lines) :]
+    return lines
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time it was last changed."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -83,6 +105,24 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(result, expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def edit_distance(one: str, other: str) -> int:
+    """The Levenshtein distance."""
+    above = list(range(len(other) + 1))
+    for number, letter in enumerate(one, start=1):
+        row = [number]
+        for index, facing in enumerate(other):
+            row.append(min(row[-1] + 1, above[index + 1] + 1, above[index] + (letter != facing)))
+        above = row
+    return above[-1]
+
+
 def _plain(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
