@@ -42,7 +42,8 @@ def resolve_tenants(cases: DataFrame, parties: DataFrame, max_namesakes: float =
     expected number of other bearers of a name in a court above which the name alone proves nothing.
     """
     records = materialize(_records(cases, parties), "defendants")
-    profiles = materialize(records.select("profile", *_PROFILE).dropna(subset="profile").distinct())
+    persons = records.select("profile", *_PROFILE).dropna(subset="profile")
+    profiles = materialize(persons.dropDuplicates(["profile"]), "profiles")
     keys = union_all(
         [_slips_at_home(profiles), _initials_at_home(profiles), _equal_names(profiles, max_namesakes)]
     )
@@ -67,7 +68,7 @@ def _records(cases: DataFrame, parties: DataFrame) -> DataFrame:
     home = """
         house_number || ' ' || street || ' #' || coalesce(unit, '') || ' ' || coalesce(town, zip, '')
     """
-    fingerprint = F.substring(F.sha2(F.to_json(F.struct(*_PROFILE)), 256), 1, 32)
+    fingerprint = F.xxhash64(*(F.coalesce(name, F.lit("")) for name in _PROFILE))
     defendants = parties.where(on_side(DEFENDANT)).select("case_year", "id", "case_code", "name", "addr")
     return (
         HotKeys.find(defendants, "case_code")
@@ -86,8 +87,8 @@ def _full_name() -> Column:
 
 
 def _keys(profiles: DataFrame, rule: str, *parts: Column | str) -> DataFrame:
-    key = F.unhex(F.md5(F.to_json(F.array(F.lit(rule), *parts))))
-    return profiles.select("profile", "initial", key.alias("key"))
+    """Keys are 64-bit hashes, whose chance collisions are far rarer than true namesakes."""
+    return profiles.select("profile", "initial", F.xxhash64(F.lit(rule), *parts).alias("key"))
 
 
 def _slips_at_home(profiles: DataFrame) -> DataFrame:
@@ -143,5 +144,5 @@ def _split_by_initial(keys: DataFrame) -> DataFrame:
         )
         .where("n_holders > 1")
     )
-    link = F.concat_ws(" ", F.hex("key"), F.when(F.col("disputed"), F.col("initial")))
+    link = F.xxhash64("key", F.when(F.col("disputed"), F.col("initial")))
     return spread_join(keys, shared, ["key"]).select("profile", link)

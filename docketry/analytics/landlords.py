@@ -22,6 +22,9 @@ from docketry.operators.skew import HotKeys, spread_join
 from docketry.rules import AGENT, DEFENDANT, PARTY_SIDES, PLAINTIFF
 from docketry.workspace import materialize
 
+# Sketches are merged in two levels, so that no task receives one from every other task.
+_MERGE_BRANCHES = 256
+
 
 def top_landlords(outcomes: DataFrame, parties: DataFrame, top: int) -> DataFrame:
     """The ``top`` landlords of each location by filings, with their evictions and share of cases."""
@@ -92,12 +95,17 @@ def frequent_parties(parties: DataFrame, share: float = 0.005) -> DataFrame:
     name is missed and none under four fifths of the share is reported.
     """
     cut = 0.9 * share
-    sketch = F.expr(f"approx_top_k(name_key, {int(1 / cut) + 2}, {int(50 / share)})")
+    size, most = int(50 / share), int(1 / cut) + 2
+    sketch = F.expr(f"approx_top_k_accumulate(name_key, {size})")
+    merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {size}), {most})")
     return (
         parties.where(on_side(*PARTY_SIDES))
         .select("party_side", name_key("name").alias("name_key"))
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("party_side", "branch")
+        .agg(F.count("name_key").alias("n_rows"), sketch.alias("sketch"))
         .groupBy("party_side")
-        .agg(F.count("name_key").alias("n_side"), sketch.alias("frequent"))
+        .agg(F.sum("n_rows").alias("n_side"), merged.alias("frequent"))
         .selectExpr("party_side", "inline(frequent) AS (name_key, n_rows)", "n_side")
         .where(F.isnotnull("name_key") & (F.col("n_rows") >= F.col("n_side") * cut))
     )

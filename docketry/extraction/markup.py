@@ -5,8 +5,8 @@ extraction that runs in Python, and it knows nothing about courts. It yields, in
 
 ``nodes``
     Every text inside a table row or caption, and the start of every marked element there.
-    ``path`` leads to the text's parent or to the element, like ``/td[3]/b[1]``; ``text`` is null
-    for an element; ``row`` is the index of the innermost row.
+    ``path`` leads to the text's parent or to the element, like ``/td[3]/b[1]``, and ends in
+    ``tag``; ``text`` is null for an element; ``row`` is the index of the innermost row.
 ``rows``
     Every row and caption, nested ones too. Its nodes are ``size`` nodes from ``start`` (counted
     from 1), and the first ``prefix`` characters of their paths lead to the row itself.
@@ -31,26 +31,28 @@ from pyspark.sql.pandas.types import from_arrow_type
 # tag is. A comment or script that never ends takes the rest of the page.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 TOKEN = (
-    r"<!--.*?(?:-->|(?!.))|<[!?][^>]*+>?"
-    rf"|<(script|style)(?![^\s/>]){_ATTRIBUTES}>?(.*?)(?:</\1\s*>|(?!.))"
-    rf"|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
+    r"<(?:!--.*?(?:-->|(?!.))|[!?][^>]*+>?"
+    rf"|(script|style)(?![^\s/>]){_ATTRIBUTES}>?(.*?)(?:</\1\s*>|(?!.))"
+    rf"|(/?)([a-z][^\s/>]*+)(?:>|({_ATTRIBUTES})>?))"
 )
 _TOKEN = re.compile(TOKEN, re.IGNORECASE | re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_CHILDLESS = _VOID | {"script", "style"}
 _MARKED = frozenset({"a", "b", "s", "table"})
 _ROWS = frozenset({"tr", "caption"})
 _CELLS = frozenset({"td", "th"})
 _TABLE_PARTS = _ROWS | _CELLS | {"table", "thead", "tbody", "tfoot"}
 _ENDED_BY = {"td": _CELLS, "th": _CELLS, "tr": _ROWS}
+_USUAL_PARENT = {"td": "tr", "th": "tr", "tr": "table"}
 
 # As in a browser, the content of elements nested deeper than this goes to their parent.
 _MAX_DEPTH = 512
 _PAGES_PER_BATCH = 256
 
 _INT, _TEXT = pa.int32(), pa.string()
-_NODES = pa.list_(pa.struct({"path": _TEXT, "text": _TEXT, "href": _TEXT, "row": _INT}))
+_NODES = pa.list_(pa.struct(dict.fromkeys(("tag", "path", "text", "href"), _TEXT) | {"row": _INT}))
 _ROW_FIELDS = {"tag": _TEXT, "leading": pa.bool_()} | dict.fromkeys(
     ("index", "table_no", "parent", "next", "start", "size", "prefix"), _INT
 )
@@ -72,25 +74,6 @@ def flatten(html: str) -> tuple[list[tuple], list[dict]]:
     """The ``nodes`` and ``rows`` of one page. No markup makes this fail."""
     nodes, rows, stack = [], [], [_Open("", 0, "", None)]
 
-    def add_text(text: str) -> None:
-        parent = stack[-1]
-        parent.children[""] = 1
-        if text and parent.row is not None:
-            nodes.append((parent.path, text, None, parent.row))
-
-    def start(tag: str, attributes: str) -> None:
-        parent = stack[-1]
-        nth = parent.children.get(tag, 0) + 1
-        path = "" if parent.row is None else f"{parent.path}/{tag}[{nth}]"
-        element = _Open(tag, nth, path, parent.row)
-        if tag in _ROWS:
-            element.row = len(rows)
-            rows.append(_new_row(element, parent, len(nodes) + 1))
-        elif tag in _MARKED and parent.row is not None:
-            nodes.append((path, None, _href(attributes), parent.row))
-        parent.children[tag] = nth
-        stack.append(element)
-
     def end(depth: int) -> None:
         while len(stack) > depth:
             element = stack.pop()
@@ -99,28 +82,34 @@ def flatten(html: str) -> tuple[list[tuple], list[dict]]:
 
     pieces = iter(_TOKEN.split(html) + [None] * _TOKEN.groups)
     text = ""
-    for more_text, raw_tag, raw_text, slash, tag, attributes in zip(*[pieces] * 6):
+    for more_text, script_tag, script, slash, tag, attributes in zip(*[pieces] * 6):
         text += more_text
-        tag = tag and tag.lower()
+        parent, tag = stack[-1], (tag or script_tag or "").lower()
         if slash:
-            depth = len(stack) - 1 if stack[-1].tag == tag else _depth_of(stack, {tag})
+            depth = len(stack) - 1 if parent.tag == tag else _depth_of(stack, {tag})
             if not depth:
                 continue
+        if text and parent.row is not None:
+            nodes.append((parent.tag, parent.path, unescape(text), None, parent.row))
         if text or not tag:
-            add_text(unescape(text))
-            text = ""
+            parent.children[""], text = 1, ""
         if slash:
             end(depth)
         elif tag:
-            if tag in _ENDED_BY and (depth := _depth_of(stack, _ENDED_BY[tag])):
-                end(depth)
-            start(tag, attributes)
-            if tag in _VOID or len(stack) > _MAX_DEPTH or _closes_itself(attributes):
+            if tag in _ENDED_BY and parent.tag != _USUAL_PARENT[tag]:
+                end(_depth_of(stack, _ENDED_BY[tag]) or len(stack))
+                parent = stack[-1]
+            nth = parent.children.get(tag, 0) + 1
+            path = "" if parent.row is None else f"{parent.path}/{tag}[{nth}]"
+            element = _Open(tag, nth, path, len(rows) if tag in _ROWS else parent.row)
+            if tag in _ROWS:
+                rows.append(_new_row(element, parent, len(nodes) + 1))
+            elif parent.row is not None and (tag in _MARKED or script):
+                nodes.append((tag, path, script, _href(attributes) if attributes else None, parent.row))
+            parent.children[tag] = nth
+            stack.append(element)
+            if tag in _CHILDLESS or len(stack) > _MAX_DEPTH or attributes and _closes_itself(attributes):
                 end(len(stack) - 1)
-        elif raw_tag:
-            start(raw_tag.lower(), "")
-            add_text(raw_text)
-            end(len(stack) - 1)
     end(1)
     return nodes, rows
 

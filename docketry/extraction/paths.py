@@ -12,13 +12,11 @@ import re
 
 
 def at(path: str) -> str:
-    """Whether the node ``n`` lies at the path."""
-    steps = (
-        re.escape(step) if step.endswith("]") else rf"{step}\[\d+\]"
-        for step in path.removeprefix("//").split("/")
-    )
+    """Whether the node ``n`` lies at the path. Its tag rules out most nodes cheaply."""
+    steps = path.removeprefix("//").split("/")
+    pattern = "/".join(re.escape(step) if "[" in step else rf"{step}\[\d+\]" for step in steps)
     anchor = "" if path.startswith("//") else "^"
-    return f"n.path RLIKE r'{anchor}/{'/'.join(steps)}$'"
+    return f"(n.tag = '{steps[-1].partition('[')[0]}' AND n.path RLIKE r'{anchor}/{pattern}$')"
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -28,13 +26,14 @@ def let(name: str, value: str, body: str) -> str:
 
 def cells_of(row: str) -> str:
     """The nodes of a row, with paths that start at that row."""
-    node = f"struct(substr(n.path, {row}.prefix + 1) AS path, n.text, n.href, n.row)"
-    return f"transform(slice(nodes, {row}.start, {row}.size), n -> {node})"
+    own = f"slice(nodes, {row}.start, {row}.size)"
+    node = f"struct(n.tag, substr(n.path, {row}.prefix + 1) AS path, n.text, n.href, n.row)"
+    return f"if({row}.prefix = 0, {own}, transform({own}, n -> {node}))"
 
 
 def rows_of_table(number: int | str, tag: str = "tr") -> str:
     """The rows of every table that is the n-th table child of its parent."""
-    return f"filter(rows, r -> r.table_no = {number} AND r.tag = '{tag}')"
+    return let("wanted", str(number), f"filter(rows, r -> r.table_no = wanted AND r.tag = '{tag}')")
 
 
 def for_rows(rows: str, value: str, where: str = "true") -> str:
@@ -50,7 +49,7 @@ def record(**fields: str) -> str:
 
 def texts_where(condition: str, cells: str = "cells") -> str:
     """The texts of the nodes ``n`` that meet the condition."""
-    return f"filter({cells}, n -> n.text IS NOT NULL AND {condition}).text"
+    return f"filter({cells}, n -> {condition} AND n.text IS NOT NULL).text"
 
 
 def texts(path: str, cells: str = "cells") -> str:
@@ -92,7 +91,8 @@ def text_after_each(cell: str, tag: str) -> str:
 
 def element_after_each(cell: str, tag: str, wanted: str) -> str:
     """The texts of the cell's first ``wanted`` child after each of its children with the tag."""
-    children = f"filter(cells, n -> n.text IS NULL AND {at(f'{cell}/(?:{tag}|{wanted})')}).path"
+    either = " OR ".join(at(f"{cell}/{child}") for child in (tag, wanted))
+    children = f"filter(cells, n -> n.text IS NULL AND ({either})).path"
     follows = (
         f"startswith(path, '/{cell}/{wanted}[') AND startswith(get(run, i - 1), '/{cell}/{tag}[')"
     )

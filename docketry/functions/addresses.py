@@ -71,6 +71,10 @@ _HEAD = (
     rf"^(?:(\d+[A-Z]?(?:-\d+)?(?: \d/\d)?) )?({_STREET})"
     rf"(?:,? {_UNIT_MARK}([^ ,|]+))?[, ]*([^|]*)"
 )
+# A direction is split off to be abbreviated, unless it is the name, as in "North Street".
+_STREET_WORDS = (
+    rf"^([^|]*)\|(?:({_DIRECTION}) (?!{_TYPE}\|))?([^|]*?)(?: ({_TYPE}))?( {_SHORT_DIRECTION})?\|"
+)
 
 
 def valid_zip(addr: str) -> Column:
@@ -94,30 +98,24 @@ def address_parts(addr: str) -> Column:
     text = F.upper(addr)
     for pattern, replacement in (
         (r"[\d-]{8,}\([A-Z]\)|[.|]", ""),
-        (r"(?U)\s*,[\s,]*", ", "),
-        (r"(?U)\s+", " "),
+        (r"[\h\v]{2,}|[\h\v&&[^ ]]", " "),
+        (" ?,[ ,]*", ", "),
         (r"^[ ,]+|[ ,]+$", ""),
         (r"^(?:P O|POST OFFICE) BOX", "PO BOX"),
         (_TAIL, "$1|$2|$3|$4"),
         (_HEAD, "$1|$2|$3|$4"),
+        (_STREET_WORDS, "$1|$2|$3|$4|$5|"),
     ):
         text = F.regexp_replace(text, pattern, replacement)
     return F.transform(F.array(F.split(text, r"\|")), _standard_parts)[0]
 
 
 def _standard_parts(pieces: Column) -> Column:
-    parts = {name: F.get(pieces, index) for index, name in enumerate(ADDRESS_PARTS)}
-    parts["street"] = _standard_street(parts["street"])
-    parts["state"] = _abbreviated(parts["state"], STATES)
-    return F.struct(*(F.when(part != "", part).alias(name) for name, part in parts.items()))
-
-
-def _standard_street(street: Column) -> Column:
-    """Abbreviate a leading direction and the closing type, but not a name like "North Street"."""
-    shape = rf"^(?:({_DIRECTION}) (?!{_TYPE}$))?(.*?)(?: ({_TYPE}))?( {_SHORT_DIRECTION})?$"
-    direction, name, kind, after = (F.regexp_extract(street, shape, group) for group in (1, 2, 3, 4))
-    words = F.concat_ws(" ", _abbreviated(direction, DIRECTIONS), name, _abbreviated(kind, STREET_TYPES))
-    return F.concat(F.trim(words), after)
+    number, direction, name, kind, after, unit, town, state, *zips = (pieces[i] for i in range(10))
+    direction, kind = _abbreviated(direction, DIRECTIONS), _abbreviated(kind, STREET_TYPES)
+    street = F.concat(F.trim(F.concat_ws(" ", direction, name, kind)), after)
+    parts = zip(ADDRESS_PARTS, (number, street, unit, town, _abbreviated(state, STATES), *zips))
+    return F.struct(*(F.when(part != "", part).alias(label) for label, part in parts))
 
 
 def _abbreviated(word: Column, abbreviations: Mapping[str, str]) -> Column:

@@ -6,15 +6,17 @@ executor costs one stage at most.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import count, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.skew import HotKeys, spread_join
 from docketry.workspace import materialize
 
+_HOPS_PER_PASS = 3
 _STEPS_PER_WRITE = 10
 
 
@@ -28,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` with an edge to another: the least node of its ``group``, and its ``size``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    merges into the neighbour with the least hash. The graph shrinks by a constant factor, so even
+    merges into a nearby node of least hash. The graph shrinks by a constant factor, so even
     a long chain takes a logarithmic number of passes, and finished groups drop out of the work.
     """
 
@@ -39,23 +41,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while not edges.isEmpty():
         hubs = HotKeys.find(edges, "node")
-        drawn = f"struct(xxhash64({len(passes)}, {{0}}) AS draw, {{0}} AS into)"
-        choice = f"least(min({drawn.format('neighbour')}), {drawn.format('node')}).into"
-        merges = materialize(edges.groupBy("node").agg(F.expr(choice).alias("merged")), "merges")
-        passes.append((hubs, merges))
+        merges = materialize(_merges(edges, hubs, seed=len(passes)), "merges")
+        passes.append(merges)
         for _ in ("one end", "the other end"):
             edges = hubs.join(edges, merges).selectExpr("neighbour AS node", "merged AS neighbour")
         edges = simplified(edges)
 
-    labels = edges.toDF("node", "label")
-    for hubs, merges in reversed(passes):
-        onward = hubs.join(merges.toDF("member", "node"), labels, "left")
+    labels = (passes.pop() if passes else edges).toDF("node", "label")
+    for merges in reversed(passes):
+        onward = spread_join(merges.toDF("member", "node"), labels, ["node"], "left")
         labels = onward.selectExpr("member AS node", "coalesce(label, node) AS label")
     labels = materialize(labels, "labels")
     groups = labels.groupBy("label").agg(F.min("node").alias("group"), F.count("*").alias("size"))
     return spread_join(labels, groups, ["label"]).select("node", "group", "size")
 
 
+def _merges(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """For each ``node``, where a few hops to the neighbour of least hash lead, as ``merged``."""
+
+    def drawn(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("end"))
+
+    lowest = F.least(F.min(drawn("neighbour")), drawn("node"))["end"]
+    merges = first_hops = edges.groupBy("node").agg(lowest.alias("merged"))
+    for _ in range(_HOPS_PER_PASS - 1):
+        onward = hubs.join(first_hops.toDF("start", "node"), merges)
+        merges = onward.selectExpr("start AS node", "merged")
+    return merges
+
+
 def groups_sharing_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Group nodes that share a link, directly or through others; the rest stand alone.
 
@@ -144,5 +158,6 @@ def _chebyshev_weights(radius: float) -> Iterator[float]:
     """How far each step overshoots, for an iteration whose eigenvalues lie within ``radius``."""
     weight = 1.0
     for step in count():
-        yield weight
+        # Equal weights let Spark reuse the code that it compiled for the step before.
+        yield math.ceil(weight * 500) / 500
         weight = 1 / (1 - radius**2 * (weight / 4 if step else 1 / 2))

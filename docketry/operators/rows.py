@@ -132,19 +132,13 @@ def pivot_headings(cells: DataFrame, heading: str) -> list[str]:
 
 
 def pivot_cells(
-    cells: DataFrame,
-    keys: Sequence[str],
-    heading: str,
-    headings: Sequence[str],
-    empty: int | None = None,
-) -> DataFrame:
+    cells: DataFrame, keys: Sequence[str], heading: str, headings: Sequence[str]
+) -> tuple[DataFrame, dict[str, str]]:
     """Turn counts ``n`` per key and heading into one row per key with a column per heading.
 
-    The columns get their names last, so a heading may be any text.
+    A heading may be any text, so the columns get plain names; the second result says which
+    heading each stands for. Empty cells are null.
     """
+    names = {f"_{index}": text for index, text in enumerate(headings)}
     wide = cells.groupBy(*keys).pivot(heading, list(headings)).sum("n")
-    slots = [f"_{index}" for index in range(len(headings))]
-    wide = wide.toDF(*keys, *slots)
-    if empty is not None and slots:
-        wide = wide.fillna(empty, slots)
-    return wide.toDF(*keys, *headings)
+    return wide.toDF(*keys, *names), names

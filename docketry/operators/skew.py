@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from docketry.workspace import checkpoint
 
-# A key is hot if it has more than 1 / MAX_HOT_KEYS of the rows and enough of them to matter.
+# A key is hot from this many rows on. Only the heaviest are spread; any key after them holds
+# less than 1 / MAX_HOT_KEYS of the rows and is joined as usual.
+MIN_HOT_ROWS = 5000
 MAX_HOT_KEYS = 1000
-MIN_HOT_ROWS = 10_000
+_SAMPLED_PER_HOT_KEY = 50
 
 
 @dataclass(frozen=True)
@@ -30,12 +32,11 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> HotKeys:
-        """Scan the key columns once with a fixed-size frequency sketch."""
-        sketch = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
-        hashed = rows.select(F.xxhash64(*keys).alias("key"))
-        n_rows, frequent = hashed.agg(F.count("*"), sketch).first()
-        floor = max(MIN_HOT_ROWS, n_rows / MAX_HOT_KEYS)
-        return cls(keys, tuple(key for key, count in frequent or () if count >= floor))
+        """Count the keys in a sample of the rows. Results never depend on which are found."""
+        fraction = min(1.0, _SAMPLED_PER_HOT_KEY / MIN_HOT_ROWS)
+        counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
+        hot = counts.where(F.col("count") >= MIN_HOT_ROWS * fraction).orderBy(F.desc("count"))
+        return cls(keys, tuple(key for key, _ in hot.take(MAX_HOT_KEYS)))
 
     def holds(self) -> Column:
         """Whether a row's key is one of the hot ones."""

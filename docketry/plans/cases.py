@@ -108,9 +108,9 @@ def judgment_type_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_dir(spark, "judgment_type_counts")
     cells = judgments.judgment_type_counts(read_table(spark, data_dir, "judgments"))
     headings = pivot_headings(cells, "column_name")
+    wide, _ = pivot_cells(cells, ["case_code"], "column_name", headings)
     with case_sensitive_names(spark):
-        wide = pivot_cells(cells, ["case_code"], "column_name", headings, empty=0)
-        write_table(wide, out_dir, "judgment_type_counts")
+        write_table(wide.fillna(0).toDF("case_code", *headings), out_dir, "judgment_type_counts")
     return cells
 
 

@@ -20,7 +20,6 @@ ROW_NUMBER = "row_no"
 MALFORMED = "csv_text"
 
 _FORM = {
-    "header": True,
     "nullValue": NULL_TEXT,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -28,32 +27,31 @@ _FORM = {
 }
 
 
-def write_numbered_csv(
-    numbered: DataFrame, path: str, headings: Mapping[str, str] | None = None
-) -> None:
-    """Replace the CSV folder at ``path`` with rows whose first column is their row number."""
-    flags = {name: F.upper(name) for name, kind in numbered.dtypes if kind == "boolean"}
-    names = [(headings or {}).get(name, name) for name in numbered.columns[1:]]
-    spelled = numbered.withColumns(flags) if flags else numbered
-    spelled.toDF("", *names).write.csv(path, mode="overwrite", lineSep="\n", **_FORM)
-
-
 def write_csv(
     rows: DataFrame, path: str, *order: ColumnOrName, headings: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Sort, number and write a table of any size as a folder of CSV parts.
+    """Sort and number a table of any size, and replace the folder of CSV parts at ``path``.
 
-    Returns the rows that were written, which are not computed a second time.
+    ``headings`` gives the columns that are published under another name. Returns the rows that
+    were written, which are not computed a second time.
     """
     numbered = number_rows(rows, ROW_NUMBER, *order).drop(ROW_ORDER)
-    write_numbered_csv(numbered, path, headings)
+    cells = (F.upper(name) if kind == "boolean" else name for name, kind in numbered.dtypes)
+    _write(numbered.select(*cells).toDF(*_header(numbered, headings)), path, header=True)
     return numbered.drop(ROW_NUMBER)
 
 
-def write_report(numbered: DataFrame, path: str, headings: Mapping[str, str] | None = None) -> None:
-    """Write an aggregated report, whose first column numbers its lines, as a single CSV part."""
-    one_part = numbered.coalesce(1).sortWithinPartitions(numbered.columns[0])
-    write_numbered_csv(one_part, path, headings)
+def write_report(numbered: DataFrame, path: str, headings: Mapping[str, str]) -> None:
+    """Write an aggregated report, whose first column numbers its lines, as a single CSV part.
+
+    The header is written as line 0, since headings that come from the data may differ only in
+    letter case, which column names cannot.
+    """
+    header = numbered.sparkSession.range(1).select("id", *map(F.lit, _header(numbered, headings)))
+    cells = (F.col(name).cast("string") for name in numbered.columns)
+    lines = header.union(numbered.select(numbered.columns[0], *cells))
+    one_part = lines.toDF("_line", *numbered.columns).coalesce(1).sortWithinPartitions("_line")
+    _write(one_part.drop("_line"), path, header=False)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, strict: bool = True) -> DataFrame:
@@ -68,6 +66,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, strict: bool =
     rows = spark.read.csv(
         path,
         schema=StructType(fields),
+        header=True,
         enforceSchema=False,
         multiLine=True,
         mode="FAILFAST" if strict else "PERMISSIVE",
@@ -75,3 +74,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, strict: bool =
         **_FORM,
     )
     return rows.toDF(ROW_NUMBER, *rows.columns[1:])
+
+
+def _header(numbered: DataFrame, headings: Mapping[str, str] | None) -> list[str]:
+    return ["", *((headings or {}).get(name, name) for name in numbered.columns[1:])]
+
+
+def _write(lines: DataFrame, path: str, header: bool) -> None:
+    lines.write.csv(path, mode="overwrite", header=header, lineSep="\n", **_FORM)

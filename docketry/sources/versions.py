@@ -44,9 +44,11 @@ class VersionedTable:
         """
         return self._read(self.versions(before)[-1:], like)
 
-    def history(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
+    def history(
+        self, before: int | None = None, like: DataFrame | None = None, after: int = -1
+    ) -> DataFrame:
         """The rows of all complete versions, for a table whose versions each add rows."""
-        return self._read(self.versions(before), like)
+        return self._read([number for number in self.versions(before) if number > after], like)
 
     def _read(self, versions: list[int], like: DataFrame | None) -> DataFrame:
         if not versions:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docketry.operators.rows import last_per_key
 from docketry.sources.versions import VersionedTable
 
+BATCHES_PER_COMPACTION = 20
 _BATCH = "batch_id"
 
 
@@ -37,24 +38,42 @@ def start(
 
 
 class KeyedTable:
-    """One current row per key. A batch writes only the keys it touches; reads take the newest."""
+    """One current row per key.
+
+    A batch writes only the keys it touches, and reads take each key's newest row. Every
+    ``BATCHES_PER_COMPACTION`` batches the whole table is written, and reads start from there, so
+    their cost does not grow with the age of the stream.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        self._changes = VersionedTable(spark, path)
+        self._changes = VersionedTable(spark, f"{path}/changes")
+        self._compacted = VersionedTable(spark, f"{path}/compacted")
         self._keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the new row of each key and return those rows as written."""
-        return self._changes.write(_stamped(rows, batch_id), batch_id).drop(_BATCH)
+        written = self._changes.write(_stamped(rows, batch_id), batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            whole = self._newest(self._log(batch_id, written).unionByName(written))
+            self._compacted.write(_stamped(whole, batch_id), batch_id)
+        return written.drop(_BATCH)
 
     def before(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """What the table held before the batch for the keys of ``rows``, in the same columns."""
-        earlier = self._changes.history(before=batch_id, like=_stamped(rows, batch_id))
-        return self._newest(earlier.join(rows.select(self._keys).distinct(), self._keys, "left_semi"))
+        earlier = self._log(batch_id, _stamped(rows, batch_id))
+        touched = rows.select(self._keys).distinct()
+        return self._newest(earlier.join(touched, self._keys, "left_semi")).select(rows.columns)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self._changes.history())
+        return self._newest(self._log())
+
+    def _log(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
+        compactions = self._compacted.versions(before)
+        if not compactions:
+            return self._changes.history(before, like)
+        base = self._compacted.current(before, like)
+        return base.unionByName(self._changes.history(before, base, after=compactions[-1]))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return last_per_key(changes, self._keys, _BATCH).drop(_BATCH)

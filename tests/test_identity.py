@@ -13,7 +13,7 @@ from tests.support import rows_of, write_folder
 ELM, OAK, ASH = (f"{street} Town, OR 97201" for street in ("1 Elm St Apt 2", "5 Oak Rd", "9 Ash Ln"))
 
 
-def resolve(spark, folder, sightings: list[tuple]) -> list[str | None]:
+def resolve(spark, folder, sightings: list[tuple]) -> list[int | None]:
     """The person found for each (name, address, landlord, court), which is a case of its own."""
     overviews, parties = [], []
     for number, (name, addr, landlord, court) in enumerate(sightings):
