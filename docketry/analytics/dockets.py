@@ -6,7 +6,7 @@ the raw events of a case in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import parse_date, parse_hour
@@ -43,7 +43,9 @@ def officer_default_rates(
     )
 
 
-def hearing_calendar(cases: DataFrame, events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def hearing_calendar(
+    cases: DataFrame, events: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Hearings, cancellations and failures to appear per court, weekday (1 is Sunday) and hour."""
     counts = {
         "n_hearings": F.count("*"),
@@ -98,26 +100,23 @@ def docket_transitions(events: DataFrame, block_bits: int = 18) -> DataFrame:
     events alone.
     """
     hot = HotKeys.find(events, "case_code")
+    block = F.when(hot.holds(), F.struct("day", "source", F.shiftright("place", block_bits)))
     steps = (
         with_row_order(events)
-        .select("case_code", parse_date("date").alias("day"), "row_order.*", docket_step().alias("step"))
-        .dropna(subset=["case_code", "day", "step"])
-        .withColumn(
-            "block",
-            F.when(hot.holds(), F.struct("day", "source", F.shiftright("place", block_bits))),
-        )
+        .withColumns({"day": parse_date("date"), "step": docket_step()})
+        .dropna(subset=["case_code", "title", "day"])
+        .select("case_code", "day", "row_order.*", "step")
+        .withColumn("block", block)
     )
-    event = F.struct("day", "source", "place", "step")
     in_block = Window.partitionBy("case_code", "block").orderBy("day", "source", "place")
-    moves = steps.select("case_code", *_move(F.struct("day", "step"), F.lead(F.struct("day", "step")).over(in_block)))
+    moves = steps.select(
+        "case_code",
+        F.col("step").alias("from_step"),
+        F.lead("step").over(in_block).alias("to_step"),
+        F.datediff(F.lead("day").over(in_block), "day").alias("days"),
+    )
     if hot.hashes:
-        ends = (
-            steps.where(hot.holds())
-            .groupBy("case_code", "block")
-            .agg(F.min(event).alias("first"), F.max(event).alias("last"))
-        )
-        next_first = F.lead("first").over(Window.partitionBy("case_code").orderBy("block"))
-        moves = moves.union(ends.select("case_code", *_move(F.col("last"), next_first)))
+        moves = moves.unionByName(_moves_between_blocks(steps.where(hot.holds())))
     from_step_total = F.sum("n_transitions").over(Window.partitionBy("from_step"))
     return (
         moves.dropna(subset="to_step")
@@ -131,9 +130,18 @@ def docket_transitions(events: DataFrame, block_bits: int = 18) -> DataFrame:
     )
 
 
-def _move(before: Column, after: Column) -> tuple[Column, ...]:
-    days = F.datediff(after["day"], before["day"]).alias("days")
-    return before["step"].alias("from_step"), after["step"].alias("to_step"), days
+def _moves_between_blocks(steps: DataFrame) -> DataFrame:
+    in_case = Window.partitionBy("case_code").orderBy("block")
+    return (
+        steps.groupBy("case_code", "block")
+        .agg(F.min_by("step", "place").alias("first"), F.max_by("step", "place").alias("from_step"))
+        .select(
+            "case_code",
+            "from_step",
+            F.lead("first").over(in_case).alias("to_step"),
+            F.datediff(F.lead("block.day").over(in_case), "block.day").alias("days"),
+        )
+    )
 
 
 def stipulation_outcomes(
@@ -141,7 +149,8 @@ def stipulation_outcomes(
 ) -> DataFrame:
     """Per case with an agreement: the breaches claimed since, and whether eviction followed."""
     day = F.col("day")
-    evicted = (F.col("max_date") >= F.col("agreed_on")) & is_one_of("judgment", rules.general_judgments)
+    decided_since = F.col("max_date") >= F.col("agreed_on")
+    evicted = decided_since & is_one_of("judgment", rules.general_judgments)
     return (
         events.where(F.col("title").isin(*rules.agreement_titles, *rules.breach_titles))
         .withColumn("day", parse_date("date"))

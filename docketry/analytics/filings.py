@@ -32,7 +32,8 @@ def monthly_filings(cases: DataFrame, first_month: date, last_month: date) -> Da
         .groupBy("location", F.when(month.between(first_month, last_month), month).alias("month"))
         .agg(F.count("*").alias("filings"))
     )
-    return fill_periods(counts, ["location"], "month", date_series(first_month, last_month, "1 month"))
+    months = date_series(first_month, last_month, "1 month")
+    return fill_periods(counts, ["location"], "month", months)
 
 
 def monthly_filing_rates(
@@ -41,9 +42,10 @@ def monthly_filing_rates(
     """Monthly filings with their change over a year and the last twelve months' rate."""
     by_month = Window.partitionBy("location").orderBy("month")
     has_full_year = F.row_number().over(by_month) >= 12
+    last_year = F.sum("filings").over(by_month.rowsBetween(-11, 0))
     trends = monthly_filings(cases, first_month, last_month).withColumns(
         {
-            "filings_12m": F.when(has_full_year, F.sum("filings").over(by_month.rowsBetween(-11, 0))),
+            "filings_12m": F.when(has_full_year, last_year),
             "year_change": F.col("filings") - F.lag("filings", 12).over(by_month),
         }
     )
@@ -133,12 +135,13 @@ def zip_filings(outcomes: DataFrame, parties: DataFrame) -> DataFrame:
 def building_hotspots(cases: DataFrame, parties: DataFrame, top: int) -> DataFrame:
     """The ``top`` buildings of each location by the number of cases against their tenants."""
     defendants = parties_on_side(parties, DEFENDANT)
-    homes = defendants.select("case_code", building_of("addr").alias("building")).dropna().distinct()
+    homes = defendants.select("case_code", building_of("addr").alias("building")).distinct()
     counts = (
         HotKeys.find(defendants, "case_code")
         .join(homes, cases.select("case_code", "location").dropna())
         .groupBy("location", "building")
-        .agg(F.count("*").alias("n_cases"))
+        .agg(F.count("building").alias("n_cases"))
+        .where("n_cases > 0")
     )
     ranked = top_per_key(counts, ["location"], top, F.desc("n_cases"), "building")
     return ranked.select("location", "position", "building", "n_cases")

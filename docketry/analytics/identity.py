@@ -22,12 +22,12 @@ from docketry.functions.addresses import address_parts
 from docketry.functions.names import person_name
 from docketry.operators.graph import groups_sharing_links
 from docketry.operators.parties import named_landlords, on_side
-from docketry.operators.rows import union_all
 from docketry.operators.similarity import with_one_deletion
 from docketry.operators.skew import HotKeys, spread_join
 from docketry.rules import DEFENDANT
 from docketry.workspace import materialize
 
+_RECORD = ("case_year", "id", "case_code", "name")
 _NAME = ("last_name", "first_name")
 _PROFILE = (*_NAME, "initial", "home", "landlord_key", "location")
 
@@ -44,8 +44,10 @@ def resolve_tenants(cases: DataFrame, parties: DataFrame, max_namesakes: float =
     records = materialize(_records(cases, parties), "defendants")
     persons = records.select("profile", *_PROFILE).dropna(subset="profile")
     profiles = materialize(persons.dropDuplicates(["profile"]), "profiles")
-    keys = union_all(
-        [_slips_at_home(profiles), _initials_at_home(profiles), _equal_names(profiles, max_namesakes)]
+    keys = (
+        _slips_at_home(profiles)
+        .union(_initials_at_home(profiles))
+        .union(_equal_names(profiles, max_namesakes))
     )
     people = groups_sharing_links(profiles.select("profile"), _split_by_initial(keys))
     people = people.selectExpr("node AS profile", "group AS person_id")
@@ -55,9 +57,8 @@ def resolve_tenants(cases: DataFrame, parties: DataFrame, max_namesakes: float =
         .groupBy("person_id")
         .agg(F.count("*").alias("n_records"), F.count_distinct("case_code").alias("n_cases"))
     )
-    return spread_join(resolved, totals, ["person_id"], "left").select(
-        "case_year", "id", "case_code", "name", *_NAME, "person_id", "n_records", "n_cases"
-    )
+    counted = spread_join(resolved, totals, ["person_id"], "left")
+    return counted.select(*_RECORD, *_NAME, "person_id", "n_records", "n_cases")
 
 
 def _records(cases: DataFrame, parties: DataFrame) -> DataFrame:
@@ -65,19 +66,18 @@ def _records(cases: DataFrame, parties: DataFrame) -> DataFrame:
     landlords = named_landlords(parties).groupBy("case_code")
     landlords = landlords.agg(F.min("landlord_key").alias("landlord_key"))
     context = cases.select("case_code", "location").join(landlords, "case_code", "full")
-    home = """
-        house_number || ' ' || street || ' #' || coalesce(unit, '') || ' ' || coalesce(town, zip, '')
-    """
+    place = F.concat_ws("|", "unit", F.coalesce("town", "zip"))
+    home = F.concat("house_number", F.lit("|"), "street", F.lit("|"), place)
     fingerprint = F.xxhash64(*(F.coalesce(name, F.lit("")) for name in _PROFILE))
-    defendants = parties.where(on_side(DEFENDANT)).select("case_year", "id", "case_code", "name", "addr")
+    defendants = parties.where(on_side(DEFENDANT)).select(*_RECORD, "addr")
     return (
         HotKeys.find(defendants, "case_code")
         .join(defendants, context, "left")
         .select("*", F.inline(F.array(person_name("name"))))
         .select("*", F.inline(F.array(address_parts("addr"))))
-        .withColumn("home", F.expr(home))
+        .withColumn("home", home)
         .withColumn("profile", F.when(F.isnotnull("last_name"), fingerprint))
-        .select("case_year", "id", "case_code", "name", "profile", *_PROFILE)
+        .select(*_RECORD, "profile", *_PROFILE)
     )
 
 
@@ -106,11 +106,8 @@ def _initials_at_home(profiles: DataFrame) -> DataFrame:
     family = ["home", "last_name", "letter"]
     lettered = profiles.dropna(subset="home").withColumn("letter", F.substring("first_name", 1, 1))
     spelled_out = F.when(F.length("first_name") > 1, F.col("first_name"))
-    unambiguous = (
-        lettered.groupBy(family)
-        .agg((F.bool_or(spelled_out.isNull()) & (F.min(spelled_out) == F.max(spelled_out))).alias("fits"))
-        .where("fits")
-    )
+    fits_one = F.bool_or(spelled_out.isNull()) & (F.min(spelled_out) == F.max(spelled_out))
+    unambiguous = lettered.groupBy(family).agg(fits_one.alias("fits_one")).where("fits_one")
     return _keys(lettered.join(unambiguous, family), "initial", *family)
 
 
@@ -129,8 +126,10 @@ def _equal_names(profiles: DataFrame, max_namesakes: float) -> DataFrame:
     rarity = counted.selectExpr(
         "location", *_NAME, f"(n_first - 1) / n_names * (n_last - 1) <= {max_namesakes} AS rare"
     )
-    named = spread_join(spelled_out, rarity, ["location", *_NAME]).where("rare OR landlord_key IS NOT NULL")
-    return _keys(named, "equal", "location", _full_name(), F.when(~F.col("rare"), F.col("landlord_key")))
+    named = spread_join(spelled_out, rarity, ["location", *_NAME])
+    telling = named.where("rare OR landlord_key IS NOT NULL")
+    landlord = F.when(~F.col("rare"), F.col("landlord_key"))
+    return _keys(telling, "equal", "location", _full_name(), landlord)
 
 
 def _split_by_initial(keys: DataFrame) -> DataFrame:

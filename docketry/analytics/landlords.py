@@ -27,7 +27,7 @@ _MERGE_BRANCHES = 256
 
 
 def top_landlords(outcomes: DataFrame, parties: DataFrame, top: int) -> DataFrame:
-    """The ``top`` landlords of each location by filings, with their evictions and share of cases."""
+    """The ``top`` landlords of each location by filings, with their evictions and share."""
     located = outcomes.select("case_code", "location", "judgment_general").dropna(subset="location")
     counts = (
         HotKeys.find(parties, "case_code")
@@ -38,9 +38,8 @@ def top_landlords(outcomes: DataFrame, parties: DataFrame, top: int) -> DataFram
     return (
         top_per_key(counts, ["location"], top, F.desc("n_cases"), "landlord_key")
         .join(located.groupBy("location").count(), "location")
-        .selectExpr(
-            "location", "position", "landlord_key", "n_cases", "n_evictions", "n_cases / count AS share"
-        )
+        .withColumn("share", F.col("n_cases") / F.col("count"))
+        .select("location", "position", "landlord_key", "n_cases", "n_evictions", "share")
     )
 
 
@@ -132,17 +131,11 @@ def name_variants(parties: DataFrame, min_length: int = 10) -> DataFrame:
 
 def portfolios(parties: DataFrame) -> DataFrame:
     """Each landlord's portfolio: all the names that chains of shared addresses link it to."""
-    filings = materialize(
-        named_landlords(parties).select("landlord_key", name_key("addr").alias("office"), "case_code"),
-        "plaintiffs",
-    )
+    plaintiffs = named_landlords(parties).withColumn("office", name_key("addr"))
+    filings = materialize(plaintiffs.select("landlord_key", "office", "case_code"), "plaintiffs")
     offices = filings.select("landlord_key", "office").distinct()
-    members = materialize(
-        groups_sharing_links(filings.select("landlord_key").distinct(), offices).toDF(
-            "landlord_key", "portfolio_key", "n_landlords"
-        ),
-        "portfolios",
-    )
+    groups = groups_sharing_links(filings.select("landlord_key").distinct(), offices)
+    members = materialize(groups.toDF("landlord_key", "portfolio_key", "n_landlords"), "portfolios")
     caseloads = (
         spread_join(filings.drop("office"), members, ["landlord_key"])
         .groupBy("portfolio_key")
@@ -160,10 +153,8 @@ def representative_caseloads(
         "case_code", _node(role, "lawyer_key").alias("member")
     )
     results = outcomes.select("case_code", "location", "judgment_general", "judgment_dismissal")
-    acted = materialize(
-        HotKeys.find(parties, "case_code").join(counsel.distinct().union(_agents(parties)), results),
-        "representatives",
-    )
+    roles = counsel.distinct().union(_agents(parties))
+    acted = materialize(HotKeys.find(parties, "case_code").join(roles, results), "representatives")
     landlords = CasePairs(acted.select("case_code", "member"), case_landlords(parties))
     return (
         acted.groupBy("member")
@@ -223,7 +214,11 @@ def _relays(meetings: CasePairs) -> tuple[DataFrame, DataFrame]:
         "n_partners AS n_other",
     )
     agents = spread_join(meetings.partners, meetings.crowded, ["case_code"]).selectExpr(
-        "partner", "'agents of ' || case_code", "n_partners", "'landlords of ' || case_code", "n_members"
+        "partner AS name",
+        "'agents of ' || case_code AS own_relay",
+        "n_partners AS n_own",
+        "'landlords of ' || case_code AS other_relay",
+        "n_members AS n_other",
     )
     names = materialize(landlords.union(agents), "relays")
     return (
@@ -244,7 +239,7 @@ def _degrees(meetings: CasePairs, arcs: DataFrame) -> DataFrame:
 
 
 def _retainers(lawyers: DataFrame, parties: DataFrame, *sides: str) -> DataFrame:
-    """The distinct ``case_code``, ``party_name``, ``party_side`` and ``lawyer_key`` on the sides."""
+    """The distinct ``lawyer_key`` of each case, client and side, for clients on those sides."""
     client = ("case_code", "party_name")
     clients = parties_on_side(parties, *sides).select("case_code", "name", "party_side").distinct()
     counsel = lawyers.select(*client, name_key("name").alias("lawyer_key")).dropna().distinct()

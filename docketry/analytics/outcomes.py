@@ -18,6 +18,7 @@ from docketry.schemas import Tables
 from docketry.workspace import materialize
 
 _DOLLARS = r"\$([0-9]++(?:,[0-9]{3})*+(?:\.[0-9]{2})?)"
+_BELOW_A_TRILLION = "decimal(14,2)"
 _MONEY = "decimal(38,2)"
 
 
@@ -32,7 +33,9 @@ def period_outcomes(
         "during": (ban.start, ban_end),
         "after": (ban_end + one_day, last_day),
     }
-    period = F.coalesce(*(F.when(F.col("filed").between(*span), name) for name, span in periods.items()))
+    period = F.coalesce(
+        *(F.when(F.col("filed").between(*span), name) for name, span in periods.items())
+    )
     n_days = F.coalesce(
         *(
             F.when(F.col("period") == name, (end - start).days + 1)
@@ -48,7 +51,8 @@ def period_outcomes(
         )
         .dropna(subset=["location", "period"])
     )
-    pace_before = F.max(F.when(F.col("period") == "before", F.col("per_day")))
+    location = Window.partitionBy("location")
+    pace_before = F.max(F.when(F.col("period") == "before", F.col("per_day"))).over(location)
     return (
         fill_periods(counts, ["location"], "period", F.lit(list(periods)))
         .withColumn("per_day", F.try_divide("n_cases", n_days))
@@ -57,7 +61,7 @@ def period_outcomes(
             "period",
             "n_cases",
             "per_day",
-            F.try_divide("per_day", pace_before.over(Window.partitionBy("location"))).alias("pace_ratio"),
+            F.try_divide("per_day", pace_before).alias("pace_ratio"),
             F.try_divide("n_evictions", "n_cases").alias("eviction_share"),
             F.try_divide("n_dismissals", "n_cases").alias("dismissal_share"),
         )
@@ -109,7 +113,9 @@ def outcome_cube(cases: DataFrame) -> DataFrame:
         .groupBy(*dimensions)
         .agg(*(F.sum(flag).alias(name) for name, flag in flags.items()))
         .cube(*dimensions)
-        .agg(F.grouping_id().cast("int").alias("level"), *(F.sum(name).alias(name) for name in flags))
+        .agg(
+            F.grouping_id().cast("int").alias("level"), *(F.sum(name).alias(name) for name in flags)
+        )
         .select("level", *dimensions, *flags)
     )
 
@@ -119,6 +125,7 @@ def compare_rule_versions(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataF
     judgments, events = tables["judgments"], tables["case_events"]
     any_judgment = any_judgment_flags(judgments, rules)
     judgment_flags = any_judgment.columns[1:]
+    legacy = any_judgment.select("case_code", F.struct(*judgment_flags).alias("legacy"))
     moratoria = {
         "oregon_moratorium": rules.state_moratorium,
         "multnomah_moratorium": rules.county_moratorium,
@@ -139,7 +146,7 @@ def compare_rule_versions(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataF
         .select("case_code", "location", parse_date("date").alias("filed"))
         .transform(with_outcome, judgments, rules)
         .transform(with_evidence, events, rules)
-        .join(any_judgment.select("case_code", F.struct(*judgment_flags).alias("legacy")), "case_code", "left")
+        .join(legacy, "case_code", "left")
         .join(fta_flags(events, rules), "case_code", "left")
         .select("location", F.stack(F.lit(len(versions)), *values).alias(*columns))
         .groupBy("location", *columns)
@@ -174,10 +181,13 @@ def money_awards(cases: DataFrame, judgments: DataFrame, rules: Rules = DEFAULT_
     more is taken for a typing error, and equal awards of one case and day count once.
     """
     dollars = F.replace(F.regexp_extract("decision", _DOLLARS, 1), F.lit(","))
-    standing = judgments.where(F.col("decision").rlike(r"\$[0-9]") & ~is_undone(rules))
-    distinct = standing.select(
-        "case_code", parse_date("date").alias("day"), dollars.try_cast("decimal(14,2)").alias("amount")
-    ).dropna(subset="amount").distinct()
+    distinct = (
+        judgments.where(F.col("decision").contains("$") & ~is_undone(rules))
+        .withColumns({"day": parse_date("date"), "amount": dollars.try_cast(_BELOW_A_TRILLION)})
+        .select("case_code", "day", "amount")
+        .dropna(subset="amount")
+        .distinct()
+    )
     group = F.struct("location", F.year("day").alias("judgment_year")).alias("group")
     awards = materialize(
         HotKeys.find(judgments, "case_code")

@@ -10,7 +10,7 @@ from datetime import date
 from types import NoneType
 from typing import get_args, get_origin, get_type_hints
 
-from docketry.plans.catalog import Job, all_jobs
+from docketry.plans.catalog import Job, all_jobs, import_jobs
 from docketry.rules import Rules
 from docketry.session import build_session
 from docketry.sources.archive import Scrape
@@ -23,13 +23,18 @@ def scrape(text: str) -> Scrape:
 
 
 _READERS = {date: date.fromisoformat, Scrape: scrape, Rules: Rules.from_toml}
+_OPTION_HELP = {
+    "out_dir": "where to write; by default a new folder under spark.checkpoint.dir",
+    "rules": "a TOML file with the rules to change",
+    "scrapes": "scrapes written as YEAR:DATE, in the order in which to stack them",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser, made from the signatures and docstrings of the jobs."""
     parser = argparse.ArgumentParser(prog="docketry", description="Jobs on court records.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (all_jobs() | import_jobs()).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -54,14 +59,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     hints = get_type_hints(job)
-    for name, parameter in inspect.signature(job).parameters.items():
+    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         if parameter.default is parameter.empty:
+            command.add_argument(name)
+            continue
+        option = f"--{name.replace('_', '-')}"
+        if hints[name] is bool:
+            command.add_argument(option, action="store_true")
             continue
         kind = next((arg for arg in get_args(hints[name]) if arg is not NoneType), hints[name])
         command.add_argument(
-            f"--{name.replace('_', '-')}",
+            option,
             type=_READERS.get(kind, kind),
             nargs="+" if get_origin(hints[name]) is tuple else None,
             default=parameter.default,
-            help="a TOML file of rules to change" if kind is Rules else "default: %(default)s",
+            help=_OPTION_HELP.get(name, "default: %(default)s"),
         )

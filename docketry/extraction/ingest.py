@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.extraction.pages import DEFAULT_BASE_URL, DETAIL, DOCUMENTS, absolute_url, page_records
+from docketry.extraction.pages import (
+    DEFAULT_BASE_URL,
+    DETAIL,
+    DOCUMENTS,
+    absolute_url,
+    page_records,
+)
 from docketry.operators.rows import count_per_key, number_rows
 from docketry.operators.skew import HotKeys
 from docketry.schemas import OVERVIEW_FIELDS, RECORD_FIELDS, Tables
@@ -67,7 +73,9 @@ def link_pages(parsed: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame
     )
 
 
-def case_tables(parsed: DataFrame, links: DataFrame) -> dict[str, DataFrame]:
+def case_tables(
+    parsed: DataFrame, links: DataFrame, as_in_2018: bool = False
+) -> dict[str, DataFrame]:
     """The overviews, four child tables and document links of the linked cases.
 
     Child ids are unique and follow page order. They build on a number per case rather than on
@@ -86,6 +94,10 @@ def case_tables(parsed: DataFrame, links: DataFrame) -> dict[str, DataFrame]:
     details = pages_of("detail_page_id")
     for name in DETAIL_TABLES:
         records = page_records(details, name, *owner)
+        if as_in_2018 and name == "case_parties":
+            records = records.withColumn("position", F.col("position_2018"))
+        if as_in_2018 and name == "judgments":
+            records = records.where("bold_title")
         tables[name] = records.select(row_id, "case_code", *RECORD_FIELDS[name].names, "case_year")
     tables[DOCUMENT_LINKS] = (
         pages_of("documents_page_id")

@@ -105,10 +105,11 @@ def flatten(html: str) -> tuple[list[tuple], list[dict]]:
             if tag in _ROWS:
                 rows.append(_new_row(element, parent, len(nodes) + 1))
             elif parent.row is not None and (tag in _MARKED or script):
-                nodes.append((tag, path, script, _href(attributes) if attributes else None, parent.row))
+                nodes.append((tag, path, script, _href(attributes or ""), parent.row))
             parent.children[tag] = nth
             stack.append(element)
-            if tag in _CHILDLESS or len(stack) > _MAX_DEPTH or attributes and _closes_itself(attributes):
+            is_empty = tag in _CHILDLESS or attributes and _closes_itself(attributes)
+            if is_empty or len(stack) > _MAX_DEPTH:
                 end(len(stack) - 1)
     end(1)
     return nodes, rows

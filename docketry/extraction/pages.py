@@ -64,7 +64,8 @@ def parse_pages(
     ``file_urls``, the links whose text contains ``wanted``. Spark computes only the columns that
     are used. The input may be a stream.
     """
-    flattened = with_markup(_on_all_cores(pages.select("page_id", "url", "kind", "location", "html")))
+    needed = pages.select("page_id", "url", "kind", "location", "html")
+    flattened = with_markup(_on_all_cores(needed))
     links = F.filter(F.expr(fields.document_links()), lambda link: link.text.contains(wanted))
     file_urls = F.transform(links, lambda link: absolute_url(base_url, link.href))
     return flattened.withColumn("party_table", _on(DETAIL, fields.party_table())).select(

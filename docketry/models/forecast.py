@@ -18,7 +18,9 @@ _LEVEL_RATES = (0.2, 0.35, 0.5, 0.65)
 _TREND_RATES = (0.0, 0.1, 0.2)
 
 
-def forecast_filings(cases: DataFrame, first_month: date, last_month: date, horizon: int) -> DataFrame:
+def forecast_filings(
+    cases: DataFrame, first_month: date, last_month: date, horizon: int
+) -> DataFrame:
     """Each location's ``forecast`` for the months after ``last_month``, beside what was ``actual``.
 
     Most courts see too few cases for a trend of their own. So the trend is fitted to the state's
@@ -32,8 +34,8 @@ def forecast_filings(cases: DataFrame, first_month: date, last_month: date, hori
         )
     )
     recent = F.expr(f"if(ahead <= 0, filings * pow(2, ahead / {_SHARE_HALF_LIFE_MONTHS}), 0)")
-    past = monthly.where("ahead <= 0").groupBy("ahead")
-    state = sorted(past.agg(F.sum("filings").alias("filings"), F.sum(recent).alias("recent")).collect())
+    totals = (F.sum("filings").alias("filings"), F.sum(recent).alias("recent"))
+    state = sorted(monthly.where("ahead <= 0").groupBy("ahead").agg(*totals).collect())
     statewide = F.lit(_damped_trend([month.filings for month in state], horizon))
     share = F.col("recent") / sum(month.recent for month in state)
     return (

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.parties import case_landlords
 from docketry.operators.skew import HotKeys
-from docketry.workspace import materialize, run_together
+from docketry.workspace import materialize, run_for_each
 
 # Each share of a landlord's profile, and the case flag of which it is the mean.
 SHARES = {
@@ -32,7 +30,10 @@ def landlord_profiles(cases: DataFrame, parties: DataFrame, min_cases: int) -> D
         HotKeys.find(parties, "case_code")
         .join(case_landlords(parties), cases.select("case_code", *SHARES.values()))
         .groupBy("landlord_key")
-        .agg(F.count("*").alias("n_cases"), *(F.avg(flag).alias(name) for name, flag in SHARES.items()))
+        .agg(
+            F.count("*").alias("n_cases"),
+            *(F.avg(flag).alias(name) for name, flag in SHARES.items()),
+        )
         .where(F.col("n_cases") >= min_cases)
     )
 
@@ -55,11 +56,12 @@ def with_segments(profiles: DataFrame, n_segments: int, n_starts: int = 4) -> Da
     points = profiles.withColumn("point", array_to_vector(F.array(*point))).drop("log_cases")
     if not n_landlords:
         return points.withColumn("segment", F.lit(0))
-    learners = (
-        KMeans(featuresCol="point", predictionCol="segment", k=n_segments, maxIter=100, tol=1e-3, seed=seed)
-        for seed in range(n_starts)
-    )
-    models = run_together(points.sparkSession, (partial(learner.fit, points) for learner in learners))
+
+    def fit(seed: int) -> KMeansModel:
+        learner = KMeans(k=n_segments, maxIter=100, tol=1e-3, seed=seed)
+        return learner.setFeaturesCol("point").setPredictionCol("segment").fit(points)
+
+    models = run_for_each(points.sparkSession, range(n_starts), fit).values()
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
 

@@ -11,9 +11,22 @@ from pyspark.sql import functions as F
 
 from docketry.functions.dates import parse_date
 from docketry.functions.text import flag, is_one_of, matches, or_zero
-from docketry.operators.events import event_summary
-from docketry.operators.judgments import judgment_summary
+from docketry.operators.events import (
+    event_summary,
+    is_failure_to_appear,
+    is_first_appearance,
+    mentions_writ,
+    shows_agreement,
+)
+from docketry.operators.judgments import (
+    creates_lien,
+    is_by_default,
+    is_effective,
+    is_stipulated,
+    judgment_summary,
+)
 from docketry.operators.rows import union_all
+from docketry.operators.skew import spread_join
 from docketry.rules import CLOSED_STATUS, DEFAULT_RULES, NO_JUDGMENT, OPEN_STATUS, Moratorium, Rules
 from docketry.schemas import OVERVIEW_FIELDS
 
@@ -92,7 +105,9 @@ def with_status_flags(outcomes: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
-def with_evidence(outcomes: DataFrame, events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def with_evidence(
+    outcomes: DataFrame, events: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Add ``fa``, ``sa``, ``writ`` and ``default`` to the result of :func:`with_outcome`."""
     return outcomes.join(event_summary(events, rules), "case_code", "left").withColumns(_evidence())
 
@@ -101,11 +116,58 @@ def evidence_flags(
     events: DataFrame, judgments: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per case with an event or a judgment: lien, first appearance, agreement, writ and default."""
-    both = event_summary(events, rules).join(judgment_summary(judgments, rules), "case_code", "full")
+    of_judgments = judgment_summary(judgments, rules)
+    both = event_summary(events, rules).join(of_judgments, "case_code", "full")
     evidence = [value.alias(name) for name, value in _evidence().items()]
     return both.select("case_code", or_zero("judgment_creates_lien"), *evidence)
 
 
+def evidence_rows(
+    events: DataFrame, judgments: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The events and judgments behind a case's labels, once for each ``flag`` that they set.
+
+    ``flag`` is a column of the flat file; for ``judgment`` the rows are the final judgments.
+    ``entry`` is the row's title or type, and ``detail`` its result or decision.
+    """
+
+    def behind(rows: DataFrame, table: str, entry: str, detail: str, **tests: Column) -> DataFrame:
+        passed = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
+        return rows.withColumn("flag", F.explode(passed)).selectExpr(
+            "case_code",
+            "flag",
+            f"'{table}' AS table_name",
+            "case_year",
+            "id",
+            "date",
+            f"{entry} AS entry",
+            f"{detail} AS detail",
+        )
+
+    last_days = judgment_summary(judgments, rules).select("case_code", "max_date")
+    of_judgments = behind(
+        spread_join(judgments, last_days, ["case_code"]),
+        "judgments",
+        "case_type",
+        "decision",
+        judgment=is_effective(rules) & (parse_date("date") == F.col("max_date")),
+        judgment_creates_lien=creates_lien(rules),
+        sa=is_stipulated(rules),
+        default=is_by_default(rules),
+    )
+    of_events = behind(
+        events.dropna(subset="case_code"),
+        "case_events",
+        "title",
+        "result",
+        fa=is_first_appearance(rules),
+        sa=shows_agreement(rules),
+        writ=mentions_writ(rules),
+        default=is_failure_to_appear(rules),
+    )
+    return of_judgments.union(of_events)
+
+
 def _evidence() -> dict[str, Column]:
     return {
         "fa": F.zeroifnull("fa"),

@@ -72,7 +72,8 @@ def audit_documents(files: DataFrame, documents: DataFrame) -> DataFrame:
     fingerprints = materialize(
         documents.select("path", _n_bytes().alias("n_bytes"), digest), "fingerprints"
     )
-    firsts = fingerprints.where("n_bytes > 0").groupBy("digest").agg(F.min("path").alias("first_copy"))
+    copies = fingerprints.where("n_bytes > 0").groupBy("digest")
+    firsts = copies.agg(F.min("path").alias("first_copy"))
     uses = (
         files.dropna(subset="path")
         .groupBy("path")

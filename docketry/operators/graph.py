@@ -23,7 +23,9 @@ _STEPS_PER_WRITE = 10
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge of ``node`` and ``neighbour`` in both directions, with its other columns."""
     others = [name for name in edges.columns if name not in ("node", "neighbour")]
-    return edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)", *others)
+    return edges.selectExpr(
+        "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)", *others
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -140,11 +140,12 @@ def status_periods(history: DataFrame) -> DataFrame:
     )
 
 
-def coverage_gaps(history: DataFrame, share: float = 0.5) -> DataFrame:
+def coverage_gaps(history: DataFrame, share: float) -> DataFrame:
     """The searches that found less than ``share`` of what an earlier scrape of them found.
 
     A search is a case year, a court and a 15-day filing window. One that found nothing has no
-    rows, so every search is laid out over all the scrapes of its year first.
+    rows, so every search is laid out over all the scrapes of its year first. ``n_later`` counts
+    the scrapes of that year since.
     """
     search = ["case_year", "location", "window_start"]
     window_start = search_window_start("filed", F.trunc("filed", "year")).alias("window_start")
@@ -163,7 +164,9 @@ def coverage_gaps(history: DataFrame, share: float = 0.5) -> DataFrame:
         .withColumn("n_cases", F.zeroifnull(F.try_element_at("found", "snapshot_date")))
         .withColumn("n_best_before", best_before)
         .where(F.col("n_cases") < F.col("n_best_before") * share)
-        .select(*SNAPSHOT_COLUMNS, "location", "window_start", "n_cases", "n_best_before")
+        .select(
+            *SNAPSHOT_COLUMNS, "location", "window_start", "n_cases", "n_best_before", "n_later"
+        )
     )
 
 
@@ -176,8 +179,8 @@ def replayed_exports(history: DataFrame) -> DataFrame:
     fresh once more, so one window per case gives each row's whole span of runs.
     """
     calendar = scrape_calendar(history)
-    days = [str(day) for day in calendar.agg(F.sort_array(F.collect_set("snapshot_date"))).first()[0]]
-    run_dates = F.split(F.lit(",".join(days)), ",").try_cast("array<date>")
+    (days,) = calendar.agg(F.sort_array(F.collect_set("snapshot_date"))).first()
+    run_dates = F.split(F.lit(",".join(map(str, days))), ",").try_cast("array<date>")
     never = F.lit(len(days) + 1)
     spans = calendar.select(
         *SNAPSHOT_COLUMNS,

@@ -68,13 +68,12 @@ def lawyer_lists(lawyers: DataFrame, parties: DataFrame) -> DataFrame:
             for role in _CLIENT_SIDES
         ),
     )
-    return pairs.groupBy("case_code").agg(
-        *(
-            distinct_list_text(collect_in_order(who, role, F.isnotnull(role))).alias(f"{role}_{who}")
-            for role in _CLIENT_SIDES
-            for who in ("parties", "lawyer")
-        )
-    )
+    lists = {
+        f"{role}_{who}": distinct_list_text(collect_in_order(who, role, F.isnotnull(role)))
+        for role in _CLIENT_SIDES
+        for who in ("parties", "lawyer")
+    }
+    return pairs.groupBy("case_code").agg(*(text.alias(name) for name, text in lists.items()))
 
 
 def with_representation(cases: DataFrame, lawyers: DataFrame, parties: DataFrame) -> DataFrame:

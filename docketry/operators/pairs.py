@@ -32,7 +32,9 @@ class CasePairs:
         self.members, self.partners = run_together(
             members.sparkSession, (partial(materialize, side, "names") for side in sides)
         )
-        sizes = count_per_key({"n_members": self.members, "n_partners": self.partners}, ["case_code"])
+        sizes = count_per_key(
+            {"n_members": self.members, "n_partners": self.partners}, ["case_code"]
+        )
         crowded = sizes.where(F.least("n_members", "n_partners") > CROWD)
         self.crowded = None if crowded.isEmpty() else materialize(crowded, "crowded")
 

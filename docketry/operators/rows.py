@@ -47,7 +47,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def count_per_key(frames: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     """The number of rows that each frame has per key, in a column under the frame's name."""
-    tagged = union_all(rows.select(*keys, F.lit(name).alias("_of")) for name, rows in frames.items())
+    tagged = union_all(
+        rows.select(*keys, F.lit(name).alias("_of")) for name, rows in frames.items()
+    )
     counts = (F.count_if(F.col("_of") == name).alias(name) for name in frames)
     return tagged.groupBy(*keys).agg(*counts)
 
@@ -67,7 +69,8 @@ def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], chosen: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(chosen.alias("_row")).select(*keys, "_row.*").select(rows.columns)
+    packed = rows.groupBy(*keys).agg(chosen.alias("_row"))
+    return packed.select(*keys, "_row.*").select(rows.columns)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], k: int, *order: ColumnOrName) -> DataFrame:
@@ -102,7 +105,8 @@ def repeat_rows(rows: DataFrame, times: str, block: int = 1 << 16) -> DataFrame:
     """
     blocks = F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(block)))
     copies = F.explode(F.sequence(F.lit(1), F.least(F.col(times) - F.col("_made"), F.lit(block))))
-    return rows.withColumn("_made", blocks).withColumn("_copy", copies).drop("_made", "_copy", times)
+    repeated = rows.withColumn("_made", blocks).withColumn("_copy", copies)
+    return repeated.drop("_made", "_copy", times)
 
 
 def fill_periods(counts: DataFrame, keys: Sequence[str], period: str, periods: Column) -> DataFrame:

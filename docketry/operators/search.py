@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.dates import (
     SEARCH_WINDOW_DAYS,
+    format_date,
     month_start,
     parse_date,
     search_window_start,
@@ -19,11 +20,12 @@ from docketry.operators.rows import fill_periods, number_rows
 
 FORTNIGHTLY, MONTHLY = "15_day", "month"
 _WINDOWS_PER_YEAR = 25
+_CASE_PREFIX = "%02dLT"
 
 
 def case_prefix(case_year: int) -> str:
     """How the numbers of a year's landlord/tenant cases start, such as ``22LT``."""
-    return f"{case_year % 100:02d}LT"
+    return _CASE_PREFIX % (case_year % 100)
 
 
 def search_cases(
@@ -57,7 +59,7 @@ def search_grid(overviews: DataFrame, years: Sequence[int]) -> DataFrame:
         _window(MONTHLY, month_start("filed")),
     )
     counts = (
-        overviews.select("location", search_year.alias("search_year"), parse_date("date").alias("filed"))
+        overviews.withColumns({"search_year": search_year, "filed": parse_date("date")})
         .select("location", F.explode(own_windows).alias("window"))
         .groupBy("location", "window")
         .agg(F.count("*").alias("n_cases"))
@@ -76,6 +78,17 @@ def search_grid(overviews: DataFrame, years: Sequence[int]) -> DataFrame:
     )
 
 
+def search_forms(windows: DataFrame) -> DataFrame:
+    """Add what the portal's form needs to search a ``case_year`` from a ``window_start`` on."""
+    return windows.withColumns(
+        {
+            "case_number": F.format_string(f"{_CASE_PREFIX}*", F.pmod("case_year", 100)),
+            "filed_from": format_date("window_start"),
+            "filed_until": format_date(F.date_add("window_start", SEARCH_WINDOW_DAYS - 1)),
+        }
+    )
+
+
 def _window(scheme: str, start: Column) -> Column:
     return F.struct(F.lit(scheme).alias("scheme"), "search_year", start.alias("start"))
 

@@ -60,9 +60,13 @@ def moratorium_flags(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
         "oregon_open_ended": rules.state_moratorium.open_ended(),
         "multnomah_open_ended": rules.county_moratorium.open_ended(),
     }
-    flags = (cases.moratorium_flag(F.col("date"), ban).alias(name) for name, ban in moratoria.items())
+    flags = (
+        cases.moratorium_flag(F.col("date"), ban).alias(name) for name, ban in moratoria.items()
+    )
     dated = read_table(spark, data_dir, "case_overviews").withColumn("date", parse_date("date"))
-    return dated.select("case_code", "case_year", "date", month_start("date").alias("month"), *flags)
+    return dated.select(
+        "case_code", "case_year", "date", month_start("date").alias("month"), *flags
+    )
 
 
 def final_judgments(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -77,6 +81,13 @@ def evidence_flags(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
     )
 
 
+def evidence_trail(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The events and judgments behind each label of the flat file, for checking it by hand."""
+    return cases.evidence_rows(
+        read_table(spark, data_dir, "case_events"), read_table(spark, data_dir, "judgments"), rules
+    )
+
+
 def case_outcomes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each listing's final judgment, as eviction or dismissal, and as open, pending or closed."""
     named = parties.parties_on_side(read_table(spark, data_dir, "case_parties"), *PARTY_SIDES)
@@ -99,7 +110,9 @@ def case_outcomes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
     )
 
 
-def judgment_type_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def judgment_type_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write each case's judgments counted by type as a wide table, and return its cells above 0.
 
     Types that differ only in letter case stay apart, so reading the table may need
@@ -114,8 +127,10 @@ def judgment_type_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     return cells
 
 
-def any_judgment_flags(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The legacy outcome flags: whether any judgment of a case is general, a lien or a dismissal."""
+def any_judgment_flags(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The legacy flags: whether any judgment of a case is general, a lien or a dismissal."""
     return judgments.any_judgment_flags(read_table(spark, data_dir, "judgments"), rules)
 
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
 from docketry.plans import (
     cases,
+    imports,
     modelling,
     pages,
     people,
@@ -23,8 +26,19 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of the job modules that needs only a session and a data folder."""
-    modules = (publishing, cases, pages, snapshots, storage, studies, people, modelling, streams)
+    """The jobs that work on a data folder and need no other argument."""
+    return _jobs_in(
+        publishing, cases, pages, snapshots, storage, studies, people, modelling, streams
+    )
+
+
+def import_jobs() -> dict[str, Job]:
+    """The jobs that fill a data folder, each of which also takes its source."""
+    return _jobs_in(imports)
+
+
+def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' public functions of ``(spark, data_dir, ...)`` that return a DataFrame."""
     return {
         name: function
         for module in modules
@@ -32,10 +46,6 @@ def all_jobs() -> dict[str, Job]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and _required_parameters(function) == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and get_type_hints(function)["return"] is DataFrame
     }
-
-
-def _required_parameters(function: Callable) -> list[str]:
-    parameters = inspect.signature(function).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

@@ -53,7 +53,9 @@ def days_to_judgment_model(
     return _reported(scored, out_dir, "duration_model_metrics")
 
 
-def representation_effect(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def representation_effect(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How lawyers, agents and the moratorium go with the odds of eviction, all else equal."""
     return odds.representation_effect(_features(spark, data_dir, rules))
 
@@ -83,7 +85,8 @@ def filing_forecast(
     horizon: int = 3,
 ) -> DataFrame:
     """Forecast each county's filings for the months after ``last_month``, beside what happened."""
-    return forecast.forecast_filings(Inputs(spark, data_dir).cases, first_month, last_month, horizon)
+    cases = Inputs(spark, data_dir).cases
+    return forecast.forecast_filings(cases, first_month, last_month, horizon)
 
 
 def _features(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:

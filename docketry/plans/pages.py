@@ -60,11 +60,14 @@ def rejected_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return written.select("page_id", "url", "kind", "error")
 
 
-def link_case_pages(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+def link_case_pages(
+    spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL
+) -> DataFrame:
     """Each listed case with its detail and documents pages, and what is left to fetch."""
     sound = pages.sound_pages(read_table(spark, data_dir, "court_pages"))
-    parsed = pages.parse_pages(sound).select("page_id", "url", "kind", "case_overviews", "first_link")
-    return ingest.link_pages(materialize(parsed, "pages"), base_url).select(
+    needed = ("page_id", "url", "kind", "case_overviews", "first_link")
+    parsed = materialize(pages.parse_pages(sound).select(*needed), "pages")
+    return ingest.link_pages(parsed, base_url).select(
         "case_code",
         "n_listings",
         "search_page_id",
@@ -75,12 +78,20 @@ def link_case_pages(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_
 
 
 def ingest_pages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = DEFAULT_BASE_URL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    base_url: str = DEFAULT_BASE_URL,
+    as_in_2018: bool = False,
 ) -> DataFrame:
-    """Turn stored pages into six written tables, and return each case with its record counts."""
+    """Turn stored pages into six written tables, and return each case with its record counts.
+
+    ``as_in_2018`` gives tables that compare with the 2018 collection, which stored agents first
+    and missed judgments whose title is a link.
+    """
     out_dir = out_dir or new_dir(spark, "ingest_pages")
     parsed = store_parsed_pages(read_table(spark, data_dir, "court_pages"), out_dir, base_url)
-    tables = ingest.case_tables(parsed, ingest.link_pages(parsed, base_url))
+    tables = ingest.case_tables(parsed, ingest.link_pages(parsed, base_url), as_in_2018)
     return ingest.ingest_summary(write_tables(spark, tables, out_dir))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import date_label
-from docketry.operators import history, snapshots
+from docketry.operators import history, search, snapshots
 from docketry.operators.rows import ROW_ORDER, union_all
 from docketry.plans import defaults
 from docketry.schemas import STORED_TABLES
@@ -47,7 +47,9 @@ def read_last_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return checked.drop("csv_text")
 
 
-def load_previous_export(spark: SparkSession, data_dir: str, out_dir: str, previous_run: date) -> Export:
+def load_previous_export(
+    spark: SparkSession, data_dir: str, out_dir: str, previous_run: date
+) -> Export:
     """The export that the run of that date wrote under ``out_dir``.
 
     The first run has none, and starts from the records in the table ``last_export``. If there are
@@ -85,7 +87,9 @@ def carry_forward_tables(
     )
 
 
-def carry_forward_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def carry_forward_replay(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the overviews that each past run would have exported, and return their sizes."""
     path = table_path(out_dir or new_dir(spark, "carry_forward_replay"), "replayed_exports")
     exports = history.replayed_exports(_history(spark, data_dir))
@@ -98,9 +102,14 @@ def select_snapshots(
 ) -> DataFrame:
     """The overviews of the listed scrapes, ranked in that order. Empty scrapes are logged."""
     archived = _history(spark, data_dir)
+    report_empty_scrapes(archived, scrapes)
+    return snapshots.select_scrapes(archived, scrapes).drop(ROW_ORDER)
+
+
+def report_empty_scrapes(archived: DataFrame, scrapes: tuple[Scrape, ...]) -> None:
+    """Warn of each listed scrape that has no rows, which usually means a mistyped date."""
     for scrape in snapshots.empty_scrapes(archived, scrapes):
         _log.warning("the scrape of case year %d on %s has no rows", *scrape)
-    return snapshots.select_scrapes(archived, scrapes).drop(ROW_ORDER)
 
 
 def archive_tables(
@@ -113,10 +122,11 @@ def archive_tables(
     only_year: int | None = None,
 ) -> DataFrame:
     """Archive the six tables, or one year of them, and return the archive's inventory."""
-    archive = _archive(spark, out_dir or new_dir(spark, "archive_tables"))
+    archive = SnapshotArchive.under(spark, out_dir or new_dir(spark, "archive_tables"))
     tables = read_tables(spark, data_dir, STORED_TABLES)
     if only_year is not None:
-        tables = {name: rows.where(F.col("case_year") == only_year) for name, rows in tables.items()}
+        of_year = F.col("case_year") == only_year
+        tables = {name: rows.where(of_year) for name, rows in tables.items()}
     scraped = F.when(F.col("case_year") == current_year, run_date).otherwise(earlier_years_scraped)
     archive.add({name: rows.withColumn("snapshot_date", scraped) for name, rows in tables.items()})
     return snapshots.snapshot_inventory(archive.read("case_overviews"))
@@ -133,7 +143,7 @@ def rollback_last_run(
 
     If there is no archive yet, it is first built from the table ``overview_history``.
     """
-    archive = _archive(spark, out_dir or new_dir(spark, "rollback_last_run"))
+    archive = SnapshotArchive.under(spark, out_dir or new_dir(spark, "rollback_last_run"))
     if not filesystem.find(spark, archive.root, "case_overviews/case_year=*"):
         archive.add({"case_overviews": _history(spark, data_dir)})
     archive.withdraw(Scrape(case_year, snapshot_date))
@@ -151,7 +161,9 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.change_log(_history(spark, data_dir))
 
 
-def case_status_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def case_status_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the periods during which each case had each status."""
     periods = history.status_periods(_history(spark, data_dir))
     return write_table(periods, out_dir or new_dir(spark, "case_status_history"), "status_history")
@@ -159,12 +171,20 @@ def case_status_history(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def scrape_coverage_gaps(spark: SparkSession, data_dir: str, share: float = 0.5) -> DataFrame:
     """The searches that failed silently, finding under ``share`` of their earlier cases."""
-    return history.coverage_gaps(_history(spark, data_dir), share)
+    return history.coverage_gaps(_history(spark, data_dir), share).drop("n_later")
+
+
+def searches_to_repeat(spark: SparkSession, data_dir: str, share: float = 0.5) -> DataFrame:
+    """The searches that failed in each year's latest scrape, filled in for the portal's form."""
+    gaps = history.coverage_gaps(_history(spark, data_dir), share).where("n_later = 0")
+    return search.search_forms(gaps).selectExpr(
+        "case_number",
+        "location",
+        "filed_from",
+        "filed_until",
+        "n_best_before - n_cases AS n_missing",
+    )
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "overview_history")
-
-
-def _archive(spark: SparkSession, out_dir: str) -> SnapshotArchive:
-    return SnapshotArchive(spark, f"{out_dir}/archive")

@@ -18,6 +18,7 @@ WITH parties AS (
 SELECT *,
     regexp_extract(defendant_addr, '[^ ]*$') AS zip,
     regexp_extract(defendant_names, '(?s)^(.*?)(?:[,;] |$)', 1) AS head_last_name,
-    coalesce(regexp_extract(defendant_names, '(?s)[,;] (.*?)(?:[,;] |$)', 1), '') AS head_first_name,
+    coalesce(regexp_extract(defendant_names, '(?s)[,;] (.*?)(?:[,;] |$)', 1), '')
+        AS head_first_name,
     coalesce(regexp_extract(defendant_names, '(?s)[,;] .*?[,;] (.*)', 1), '') AS other_party
 FROM lists

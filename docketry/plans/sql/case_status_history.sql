@@ -1,7 +1,8 @@
 WITH islands AS (
     SELECT *,
         row_number() OVER (PARTITION BY case_code, case_year ORDER BY snapshot_date)
-        - row_number() OVER (PARTITION BY case_code, case_year, status ORDER BY snapshot_date) AS run
+        - row_number() OVER (PARTITION BY case_code, case_year, status ORDER BY snapshot_date)
+            AS run
     FROM overview_history
 ), periods AS (
     SELECT case_code, case_year, status, min(snapshot_date) AS valid_from, count(*) AS n_sightings

@@ -1,27 +1,10 @@
-WITH evidence AS (
-    SELECT case_code,
-        case_type ILIKE '%lien%' AND (decision ILIKE '%vacated%') IS NOT TRUE AS lien,
-        false AS fa,
-        decision ILIKE '%stip%' AS sa,
-        false AS writ,
-        decision ILIKE '%fta%' OR decision ILIKE '%default%' AS missed
-    FROM judgments
-    UNION ALL
-    SELECT case_code,
-        false,
-        day < '2022-09-09' AND title IN (
-            'Hearing - Landlord/Tenant', 'Hearing - Initial Appearance', 'Hearing', 'Appearance'),
-        title IN (
-            'Affidavit/Declaration - Non-Compliance', 'Agreement', 'Agreement - Mediation',
-            'Hearing - Mediation', 'Hearing - Non Compliance', 'Notice - Non-Compliance',
-            'Order - Stipulated'),
-        title ILIKE '%writ%',
-        missed
-    FROM ${dated_events}
-)
-SELECT case_code, bool_or(lien IS TRUE)::INT AS judgment_creates_lien,
-    bool_or(fa IS TRUE)::INT AS fa, bool_or(sa IS TRUE)::INT AS sa,
-    bool_or(writ IS TRUE)::INT AS writ, bool_or(missed IS TRUE)::INT AS "default"
-FROM evidence
+SELECT case_code,
+    (bool_or(flag = 'judgment_creates_lien') IS TRUE)::INT AS judgment_creates_lien,
+    (bool_or(flag = 'fa') IS TRUE)::INT AS fa,
+    (bool_or(flag = 'sa') IS TRUE)::INT AS sa,
+    (bool_or(flag = 'writ') IS TRUE)::INT AS writ,
+    (bool_or(flag = 'default') IS TRUE)::INT AS "default"
+FROM (SELECT case_code FROM judgments UNION SELECT case_code FROM case_events)
+LEFT JOIN ${evidence_trail} USING (case_code)
 WHERE case_code IS NOT NULL
 GROUP BY case_code

@@ -1,5 +1,6 @@
 WITH last_day AS (
-    SELECT *, row_number() OVER (PARTITION BY case_code, day, case_type ORDER BY case_year, id) AS nth
+    SELECT *, row_number() OVER (PARTITION BY case_code, day, case_type ORDER BY case_year, id)
+        AS nth
     FROM ${dated_judgments}
     WHERE case_code IS NOT NULL AND NOT undone AND (case_type ILIKE '%supplemental%') IS NOT TRUE
     WINDOW w AS (PARTITION BY case_code)

@@ -17,5 +17,6 @@ WITH cases AS (
     FROM durations
 )
 SELECT *,
-    product(1 - n_decided / n_at_risk) OVER (PARTITION BY tenant_has_lawyer ORDER BY days) AS survival
+    product(1 - n_decided / n_at_risk) OVER (PARTITION BY tenant_has_lawyer ORDER BY days)
+        AS survival
 FROM risks

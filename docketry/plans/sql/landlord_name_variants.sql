@@ -11,6 +11,8 @@ WITH landlords AS (
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS narrow,
         levenshtein(translate(key_a, wide, narrow), translate(key_b, wide, narrow)) AS distance
     FROM landlords a
-    JOIN landlords b ON a.name_key < b.name_key AND abs(length(a.name_key) - length(b.name_key)) <= 2
+    JOIN landlords b
+        ON a.name_key < b.name_key AND abs(length(a.name_key) - length(b.name_key)) <= 2
 )
-SELECT key_a, key_b, distance::INT AS distance, n_cases_a, n_cases_b FROM measured WHERE distance <= 2
+SELECT key_a, key_b, distance::INT AS distance, n_cases_a, n_cases_b
+FROM measured WHERE distance <= 2

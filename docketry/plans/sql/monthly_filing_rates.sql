@@ -1,11 +1,13 @@
 WITH months AS (
     SELECT location,
-        unnest(generate_series(DATE '2020-01-01', DATE '2022-12-01', INTERVAL 1 MONTH))::DATE AS month
+        unnest(generate_series(DATE '2020-01-01', DATE '2022-12-01', INTERVAL 1 MONTH))::DATE
+            AS month
     FROM (SELECT DISTINCT location FROM ${latest_cases} WHERE location IS NOT NULL)
 ), counts AS (
     SELECT m.location, m.month, count(c.case_code) AS filings
     FROM months m
-    LEFT JOIN ${latest_cases} c ON c.location = m.location AND date_trunc('month', c.filed) = m.month
+    LEFT JOIN ${latest_cases} c
+        ON c.location = m.location AND date_trunc('month', c.filed) = m.month
     GROUP BY ALL
 )
 SELECT location, month, filings,

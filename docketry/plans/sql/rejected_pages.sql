@@ -4,7 +4,8 @@ SELECT page_id, url, kind,
         WHEN html NOT ILIKE '%</html>%' THEN 'truncated'
         WHEN NOT regexp_matches(
             regexp_replace(
-                html, '(?is)<!--.*?(-->|$)|<script\b.*?(</script>|$)|="[^"]*"|=''[^'']*''', '', 'g'),
+                html, '(?is)<!--.*?(-->|$)|<script\b.*?(</script>|$)|="[^"]*"|=''[^'']*''',
+                '', 'g'),
             '(?i)<table[\s/>]') THEN 'no_table' END AS error
 FROM court_pages
 WHERE error IS NOT NULL

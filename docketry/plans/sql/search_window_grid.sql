@@ -6,7 +6,8 @@ WITH courts AS (
         make_date(search_year, 1, 1) + 15 * n::INT AS window_start, window_start + 14 AS window_end
     FROM (SELECT *, unnest(range(25)) AS n FROM courts)
     UNION ALL
-    SELECT 'month', search_year, location, make_date(search_year, n, 1) AS day_one, last_day(day_one)
+    SELECT 'month', search_year, location, make_date(search_year, n, 1)
+        AS day_one, last_day(day_one)
     FROM (SELECT *, unnest(range(1, 13)) AS n FROM courts)
 )
 SELECT s.*, count(o.case_code) AS n_cases

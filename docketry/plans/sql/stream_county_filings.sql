@@ -1,5 +1,6 @@
 WITH latest AS (
-    SELECT DISTINCT ON (case_code) * FROM ${dated_history} ORDER BY snapshot_date DESC, case_year DESC
+    SELECT DISTINCT ON (case_code) *
+    FROM ${dated_history} ORDER BY snapshot_date DESC, case_year DESC
 )
 SELECT location, count(*) AS filings, count(*) FILTER (status = 'Open') AS open_cases,
     100 * count(*) / nullif(rentrunts, 0) AS filing_rate

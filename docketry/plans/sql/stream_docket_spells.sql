@@ -5,7 +5,8 @@ WITH days AS (
     WHERE case_code IS NOT NULL AND day IS NOT NULL
     GROUP BY case_code, day
 ), spells AS (
-    SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY case_code ORDER BY day) AS spell FROM days
+    SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY case_code ORDER BY day) AS spell
+    FROM days
 )
 SELECT case_code, min(day) AS first_date, max(day) AS last_date, sum(n)::BIGINT AS n_events,
     sum(hearings)::BIGINT AS n_hearings

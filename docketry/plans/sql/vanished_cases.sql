@@ -3,7 +3,8 @@ WITH last_seen AS (
     FROM overview_history
     WHERE case_code NOT IN (SELECT case_code FROM case_overviews)
     WINDOW w AS (PARTITION BY case_code)
-    QUALIFY row_number() OVER (PARTITION BY case_code ORDER BY snapshot_date DESC, case_year DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY case_code
+        ORDER BY snapshot_date DESC, case_year DESC) = 1
 )
 SELECT case_code, case_year, first_seen, snapshot_date AS last_seen, n_sightings,
     (SELECT count(DISTINCT h.snapshot_date) FROM overview_history h

@@ -30,7 +30,9 @@ def stream_ingest_pages(
     return ingest_summary(write_tables(spark, tables, out_dir))
 
 
-def stream_crawl_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_crawl_progress(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Count the pages fetched, and the share that is broken, per hour and page kind."""
     out_dir = out_dir or new_dir(spark, "stream_crawl_progress")
     stream = backfill(spark, data_dir, "court_pages", out_dir)
@@ -38,7 +40,9 @@ def stream_crawl_progress(spark: SparkSession, data_dir: str, out_dir: str | Non
     return pages.read_crawl_progress(spark, out_dir)
 
 
-def stream_store_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_store_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store each record of the feed exactly once, and return the rows per scrape and case."""
     out_dir = out_dir or new_dir(spark, "stream_store_records")
     stream = backfill(spark, data_dir, "scraped_records", out_dir)
@@ -46,7 +50,9 @@ def stream_store_records(spark: SparkSession, data_dir: str, out_dir: str | None
     return records.stored_per_case(records.read_record_store(spark, out_dir))
 
 
-def stream_status_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_status_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """List the cases whose status changed between scrapes, such as closings and reinstatements."""
     out_dir = out_dir or new_dir(spark, "stream_status_changes")
     stream = backfill(spark, data_dir, "scraped_records", out_dir)
@@ -54,7 +60,9 @@ def stream_status_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     return records.read_status_changes(spark, out_dir)
 
 
-def stream_missing_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_missing_details(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """List the cases whose detail page yielded nothing, so that they can be fetched again."""
     out_dir = out_dir or new_dir(spark, "stream_missing_details")
     stream = backfill(spark, data_dir, "scraped_records", out_dir)
@@ -63,7 +71,10 @@ def stream_missing_details(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def stream_county_filings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date = defaults.REPORT_START
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: date = defaults.REPORT_START,
 ) -> DataFrame:
     """Count each county's filings and open cases as scrapes arrive and correct earlier ones."""
     out_dir = out_dir or new_dir(spark, "stream_county_filings")
@@ -73,7 +84,10 @@ def stream_county_filings(
 
 
 def stream_weekly_judgments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date = defaults.REPORT_START
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: date = defaults.REPORT_START,
 ) -> DataFrame:
     """Count every county's judgments per week and type as they arrive."""
     out_dir = out_dir or new_dir(spark, "stream_weekly_judgments")

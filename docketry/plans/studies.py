@@ -107,7 +107,9 @@ def rule_version_comparison(
     return outcomes.compare_rule_versions(tables, rules)
 
 
-def judgment_survival(spark: SparkSession, data_dir: str, as_of: date = defaults.RUN_DATE) -> DataFrame:
+def judgment_survival(
+    spark: SparkSession, data_dir: str, as_of: date = defaults.RUN_DATE
+) -> DataFrame:
     """How long cases last until a judgment, with and without a tenant lawyer."""
     data = Inputs(spark, data_dir)
     cases = data.represented(data.cases)
@@ -120,7 +122,9 @@ def money_awards(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULE
     return outcomes.money_awards(data.cases, data.judgments, rules)
 
 
-def officer_default_rates(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def officer_default_rates(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How often hearings end in a failure to appear before each officer and in their court."""
     data = Inputs(spark, data_dir)
     return dockets.officer_default_rates(data.cases, data.events, rules)
@@ -143,13 +147,17 @@ def docket_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dockets.docket_transitions(Inputs(spark, data_dir).events)
 
 
-def stipulation_outcomes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def stipulation_outcomes(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Whether each stipulated agreement was followed by a claim of breach, and by eviction."""
     data = Inputs(spark, data_dir)
     return dockets.stipulation_outcomes(data.events, data.judgments, rules)
 
 
-def writ_judgment_match(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def writ_judgment_match(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each writ with the judgment behind it, which exposes writs with none or an undone one."""
     data = Inputs(spark, data_dir)
     return dockets.match_writs(data.events, data.judgments, rules)

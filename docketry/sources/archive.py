@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql.types import StructType
 from docketry.schemas import CASE_YEAR, SCRAPE_SCHEMAS, SNAPSHOT_DATE, Tables
 from docketry.sources import filesystem
 from docketry.sources.tables import replace_partitions
-from docketry.workspace import run_together
+from docketry.workspace import run_for_each
 
 SNAPSHOT_COLUMNS = ("case_year", "snapshot_date")
 _WITHDRAWN = "_WITHDRAWN"
@@ -53,6 +52,11 @@ class SnapshotArchive:
     spark: SparkSession
     root: str
 
+    @classmethod
+    def under(cls, spark: SparkSession, out_dir: str) -> SnapshotArchive:
+        """The archive that the jobs keep in an output folder."""
+        return cls(spark, f"{out_dir}/archive")
+
     def add(self, tables: Tables) -> None:
         """Archive rows that name their own scrapes, replacing only the snapshots they fall in."""
         by_path = {f"{self.root}/{name}": rows for name, rows in tables.items()}
@@ -68,7 +72,7 @@ class SnapshotArchive:
             archived = self.spark.read.schema(rows.schema).parquet(folder)
             return archived.withColumn("case_year", F.lit(scrape.case_year))
 
-        return dict(zip(tables, run_together(self.spark, (partial(write, name) for name in tables))))
+        return run_for_each(self.spark, tables, write)
 
     def read(self, name: str) -> DataFrame:
         """A case table over all its snapshots. Filters on the scrape skip the other folders."""

@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from docketry.functions.text import NULL_TEXT, ColumnOrName
 from docketry.operators.rows import ROW_ORDER, number_rows
+from docketry.sources import filesystem
 
 ROW_NUMBER = "row_no"
 MALFORMED = "csv_text"
@@ -60,6 +61,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, strict: bool =
     The header must name those columns. A strict read fails on a malformed record; otherwise its
     text is put in a last column, ``csv_text``, which is null for sound records.
     """
+    if not filesystem.is_complete(spark, path):
+        raise FileNotFoundError(f"{path} is missing, or the run that wrote it did not finish")
     fields = [StructField("", LongType()), *schema]
     if not strict:
         fields.append(StructField(MALFORMED, StringType()))
@@ -82,3 +85,4 @@ def _header(numbered: DataFrame, headings: Mapping[str, str] | None) -> list[str
 
 def _write(lines: DataFrame, path: str, header: bool) -> None:
     lines.write.csv(path, mode="overwrite", header=header, lineSep="\n", **_FORM)
+    filesystem.mark_complete(lines.sparkSession, path)

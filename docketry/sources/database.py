@@ -8,13 +8,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.schemas import SCRAPE_SCHEMAS, Tables
-from docketry.workspace import run_together
+from docketry.workspace import new_dir, run_for_each, runs_locally
 
 DATABASE_NAMES = {
     "case_overviews": "case-overviews",
@@ -25,6 +26,9 @@ DATABASE_NAMES = {
     "case_files": "files",
 }
 
+URL_SETTING = "spark.docketry.jdbc.url"
+LOGIN_SETTINGS = {"user": "spark.docketry.jdbc.user", "password": "spark.docketry.jdbc.password"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -43,6 +47,15 @@ class Database:
     min_rows_per_scan: int = 25_000
     load_attempts: int = 3
 
+    @classmethod
+    def of_year(cls, spark: SparkSession, url: str, case_year: int) -> Database:
+        """The database at a URL with ``{year}`` in it, with the login from the Spark settings."""
+        if "{year}" not in url:
+            raise ValueError("the JDBC URL needs {year} in it, since each year has its own tables")
+        login = {key: spark.conf.get(setting, None) for key, setting in LOGIN_SETTINGS.items()}
+        given = {key: value for key, value in login.items() if value is not None}
+        return cls(spark, url.replace("{year}", str(case_year)), given)
+
     def replace_tables(self, tables: Tables) -> None:
         """Drop and recreate the tables with their primary keys, then load them side by side.
 
@@ -53,9 +66,9 @@ class Database:
         for attempts_left in reversed(range(self.load_attempts)):
             for name in pending:
                 self._recreate(name)
-            loads = (partial(self._load, name, tables[name], attempts_left) for name in pending)
-            loaded = run_together(self.spark, loads)
-            pending = [name for name, done in zip(pending, loaded) if not done]
+            load = partial(self._load, tables, attempts_left=attempts_left)
+            loaded = run_for_each(self.spark, pending, load)
+            pending = [name for name in pending if not loaded[name]]
 
     def read_table(self, name: str) -> DataFrame:
         """Scan a whole table, in parallel over equally filled ranges of its primary key."""
@@ -67,10 +80,9 @@ class Database:
         rows = self._scan(_quoted(name), ranges or None)
         return rows.to(SCRAPE_SCHEMAS[name])
 
-    def _load(self, name: str, rows: DataFrame, attempts_left: int) -> bool:
-        writer = rows.select(SCRAPE_SCHEMAS[name].names).write.options(
-            batchsize=10_000, numPartitions=self.max_connections
-        )
+    def _load(self, tables: Tables, name: str, attempts_left: int) -> bool:
+        rows = tables[name].select(SCRAPE_SCHEMAS[name].names)
+        writer = rows.write.options(batchsize=10_000, numPartitions=self.max_connections)
         try:
             writer.jdbc(self.url, _quoted(name), "append", dict(self.properties))
         except Py4JJavaError:
@@ -142,6 +154,14 @@ class Database:
         return self.url.startswith("jdbc:derby:")
 
 
+def embedded_url(spark: SparkSession) -> str:
+    """The URL, with ``{year}`` in it, of new Derby databases inside a local session's process."""
+    folder = urlparse(new_dir(spark, "databases"))
+    if not runs_locally(spark) or folder.scheme not in ("", "file"):
+        raise ValueError(f"an embedded database needs one machine's disk; set {URL_SETTING}")
+    return f"jdbc:derby:{folder.path}/cases_{{year}};create=true"
+
+
 def _quoted(name: str) -> str:
     return f'"{DATABASE_NAMES[name]}"'
 

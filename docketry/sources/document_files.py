@@ -50,7 +50,6 @@ def write_document_files(documents: DataFrame, folder: str, *path_columns: str)
                     file.write(content)
         return iter(())
 
-    filesystem.touch(documents.sparkSession, f"{folder}/_STARTED")
     present = documents.select(*path_columns, "content").dropna()
     present.mapInArrow(write, "unused int").write.format("noop").mode("overwrite").save()
-    filesystem.touch(documents.sparkSession, f"{folder}/_SUCCESS")
+    filesystem.mark_complete(documents.sparkSession, folder)

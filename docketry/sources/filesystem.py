@@ -6,11 +6,19 @@ import re
 
 from pyspark.sql import SparkSession
 
+_SUCCESS = "_SUCCESS"
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file, or a folder that was written to the end."""
     file_system, resolved = _resolve(spark, path)
-    return file_system.exists(resolved)
+    _, marker = _resolve(spark, f"{path}/{_SUCCESS}")
+    return file_system.isFile(resolved) or file_system.exists(marker)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave Spark's usual marker in a written folder, which some clusters are set to omit."""
+    touch(spark, f"{folder}/{_SUCCESS}")
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -1,17 +1,16 @@
-"""Parquet tables, kept as ``<folder>/<name>.parquet`` so that one job's output is another's input."""
+"""Parquet tables, kept as ``<folder>/<name>.parquet``, so one job's output is another's input."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import partial
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.operators.rows import union_all
 from docketry.schemas import CASE_TABLES, SCHEMAS, Tables
 from docketry.sources import filesystem
-from docketry.workspace import run_together
+from docketry.workspace import run_for_each
 
 
 def table_path(folder: str, name: str) -> str:
@@ -40,29 +39,42 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def write_tables(spark: SparkSession, tables: Tables, folder: str) -> dict[str, DataFrame]:
     """Replace several tables side by side and return them as read from the written files."""
-    writes = (partial(write_table, rows, folder, name) for name, rows in tables.items())
-    return dict(zip(tables, run_together(spark, writes)))
+    return run_for_each(spark, tables, lambda name: write_table(tables[name], folder, name))
 
 
 def replace_partitions(spark: SparkSession, tables_by_path: Tables, *columns: str) -> None:
     """Write tables that share their partitions, replacing only those that any of them has rows for.
 
     The tables of a scrape belong together: where one has no rows this time, what it held for that
-    scrape before is replaced by nothing. The columns are years and dates, so partitions are few.
+    scrape before is replaced by nothing.
     """
-    pattern = "/".join(f"{column}=*" for column in columns)
-    held = {(path, part) for path in tables_by_path for part in filesystem.find(spark, path, pattern)}
-    if held:
-        partition = F.format_string(pattern.replace("*", "%s"), *(F.col(c).cast("string") for c in columns))
-        named = union_all(rows.select(F.lit(path).alias("path"), partition) for path, rows in tables_by_path.items())
-        filled = {tuple(row) for row in named.distinct().collect()}
-        replaced = {part for _, part in filled}
-        for path, part in held - filled:
-            if part in replaced:
-                tables_by_path[path].drop(*columns).limit(0).write.parquet(f"{path}/{part}", "overwrite")
+    for path, partition in _emptied_partitions(spark, tables_by_path, columns):
+        nothing = tables_by_path[path].drop(*columns).limit(0)
+        nothing.write.parquet(f"{path}/{partition}", "overwrite")
 
     def write(path: str) -> None:
         writer = tables_by_path[path].write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path, "overwrite", list(columns))
 
-    run_together(spark, (partial(write, path) for path in tables_by_path))
+    run_for_each(spark, tables_by_path, write)
+
+
+def _emptied_partitions(
+    spark: SparkSession, tables_by_path: Tables, columns: Sequence[str]
+) -> list[tuple[str, str]]:
+    """The written partitions for which their table has no rows now, though another table has.
+
+    The columns are years and dates, so there are few partitions to collect.
+    """
+    pattern = "/".join(f"{column}=*" for column in columns)
+    written = {
+        (path, part) for path in tables_by_path for part in filesystem.find(spark, path, pattern)
+    }
+    if not written or len(tables_by_path) == 1:
+        return []
+    values = (F.col(column).cast("string") for column in columns)
+    partition = F.format_string(pattern.replace("*", "%s"), *values)
+    named = (rows.select(F.lit(path), partition) for path, rows in tables_by_path.items())
+    filled = set(map(tuple, reduce(lambda a, b: a.union(b), named).distinct().collect()))
+    replaced = {part for _, part in filled}
+    return [(path, part) for path, part in written - filled if part in replaced]

@@ -29,9 +29,9 @@ def backfill(
     n_files = len(stored.inputFiles())
     if n_files < max(n_batches, 2):
         folder = f"{work_dir}/backfill/{name}"
-        if not filesystem.exists(spark, f"{folder}/_SUCCESS"):
+        if not filesystem.is_complete(spark, folder):
             rows_per_file = -(-stored.count() // n_batches)
             stored.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, "overwrite")
-            filesystem.touch(spark, f"{folder}/_SUCCESS")
+            filesystem.mark_complete(spark, folder)
         n_files = len(filesystem.find(spark, folder, "*.parquet"))
     return arriving_files(spark, folder, name, max(1, n_files // n_batches))

@@ -14,6 +14,7 @@ from docketry.functions.text import rate_per_100
 from docketry.operators.events import is_hearing
 from docketry.operators.rows import last_per_key
 from docketry.rules import DEFAULT_RULES, OPEN_STATUS, Rules
+from docketry.sources.archive import SNAPSHOT_COLUMNS
 from docketry.sources.census import with_census
 from docketry.streaming.sinks import KeyedTable, RunningTotals, start
 
@@ -26,11 +27,14 @@ def start_county_filings(
     The state store picks the latest listing. The counts move by the difference between a touched
     case's new and old row, so a correction can take a case to another court or out of the count.
     """
-    latest, totals = _latest_cases(overviews.sparkSession, out_dir), _filings(overviews.sparkSession, out_dir)
+    latest = _latest_cases(overviews.sparkSession, out_dir)
+    totals = _filings(overviews.sparkSession, out_dir)
 
     def counted(cases: DataFrame, sign: int) -> DataFrame:
         return cases.where(F.col("filed") >= F.lit(since)).selectExpr(
-            "location", f"{sign}L AS filings", f"if(status = '{OPEN_STATUS}', {sign}L, 0) AS open_cases"
+            "location",
+            f"{sign}L AS filings",
+            f"if(status = '{OPEN_STATUS}', {sign}L, 0) AS open_cases",
         )
 
     def store(touched: DataFrame, batch_id: int) -> None:
@@ -38,10 +42,10 @@ def start_county_filings(
         totals.add(counted(new, 1).union(counted(latest.before(batch_id, new), -1)), batch_id)
 
     listings = overviews.select(
-        "case_code", "snapshot_date", "case_year", "location", "status", parse_date("date").alias("filed")
+        "case_code", *SNAPSHOT_COLUMNS, "location", "status", parse_date("date").alias("filed")
     )
     newest = last_per_key(listings, ["case_code"], "snapshot_date", "case_year")
-    return start(newest, out_dir, store, every, "update")
+    return start("county_filings", newest, out_dir, store, every, "update")
 
 
 def read_county_filings(spark: SparkSession, out_dir: str, census: DataFrame) -> DataFrame:
@@ -60,7 +64,13 @@ def start_weekly_judgments(
         counts = weekly_judgment_counts(batch, overviews, since)
         _weekly_judgments(batch.sparkSession, out_dir).add(counts, batch_id)
 
-    return start(judgments.select("case_code", "case_type", "date"), out_dir, store, every)
+    return start(
+        "weekly_judgments",
+        judgments.select("case_code", "case_type", "date"),
+        out_dir,
+        store,
+        every,
+    )
 
 
 def read_weekly_judgments(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -100,7 +110,7 @@ def start_docket_spells(
         )
         .select("case_code", F.array(spell).alias("spells"))
     )
-    return start(one_day_spells, out_dir, store, every)
+    return start("docket_spells", one_day_spells, out_dir, store, every)
 
 
 def merge_spells(spells: DataFrame, max_gap_days: int) -> DataFrame:
@@ -140,7 +150,8 @@ def _filings(spark: SparkSession, out_dir: str) -> RunningTotals:
 
 
 def _weekly_judgments(spark: SparkSession, out_dir: str) -> RunningTotals:
-    return RunningTotals(spark, f"{out_dir}/weekly_judgments", ["location", "week", "judgment_type"])
+    cell = ["location", "week", "judgment_type"]
+    return RunningTotals(spark, f"{out_dir}/weekly_judgments", cell)
 
 
 def _spells(spark: SparkSession, out_dir: str) -> KeyedTable:

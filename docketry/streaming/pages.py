@@ -35,7 +35,7 @@ def start_page_ingest(
         ]
         run_together(spark, writes)
 
-    return start(pages, out_dir, store, every)
+    return start("page_ingest", pages, out_dir, store, every)
 
 
 def read_ingested_tables(
@@ -55,7 +55,9 @@ def read_rejected_pages(spark: SparkSession, out_dir: str) -> DataFrame:
     return _rejected_pages(spark, out_dir).history()
 
 
-def start_crawl_progress(pages: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
+def start_crawl_progress(
+    pages: DataFrame, out_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the number of fetched and of broken pages per UTC hour and page kind."""
     progress = (
         pages.groupBy(F.window("fetched_at", "1 hour"), "kind")
@@ -75,7 +77,8 @@ def start_crawl_progress(pages: DataFrame, out_dir: str, every: str | None = Non
             "last_fetched_at",
         )
     )
-    return start(progress, out_dir, _progress(pages.sparkSession, out_dir).upsert, every, "update")
+    table = _progress(pages.sparkSession, out_dir)
+    return start("crawl_progress", progress, out_dir, table.upsert, every, "update")
 
 
 def read_crawl_progress(spark: SparkSession, out_dir: str) -> DataFrame:

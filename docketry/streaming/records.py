@@ -30,7 +30,9 @@ _CHILD_KINDS = tuple(kind for kind in TABLE_OF_KIND if kind != "overview")
 _DETAIL_KINDS = ("party", "lawyer", "judgment", "event")
 
 
-def start_record_store(records: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
+def start_record_store(
+    records: DataFrame, out_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Store each record in its table exactly once, and quarantine the rejected ones.
 
     Spark's state store remembers the ids it has seen. An overview with a lower id displaces the
@@ -57,12 +59,14 @@ def start_record_store(records: DataFrame, out_dir: str, every: str | None = Non
         writes = [partial(store_children, routed, batch_id, kind) for kind in _CHILD_KINDS]
         run_together(spark, [partial(store_overviews, routed, batch_id), *writes])
 
-    return start(with_route(distinct_records(records)), out_dir, store, every)
+    return start("record_store", with_route(distinct_records(records)), out_dir, store, every)
 
 
 def read_record_store(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The six tables as stored so far, equal to those that the batch job writes."""
-    tables = {TABLE_OF_KIND[kind]: _children(spark, out_dir, kind).history() for kind in _CHILD_KINDS}
+    tables = {
+        TABLE_OF_KIND[kind]: _children(spark, out_dir, kind).history() for kind in _CHILD_KINDS
+    }
     return {
         "case_overviews": stored_rows(_overviews(spark, out_dir).read(), "overview"),
         **tables,
@@ -92,7 +96,9 @@ def stored_per_case(tables: Tables) -> DataFrame:
     )
 
 
-def start_status_changes(records: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
+def start_status_changes(
+    records: DataFrame, out_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the changes of status from each of a case's sightings to the next.
 
     A sighting is the case's first overview in a scrape. A case's row holds one per scrape and is
@@ -120,7 +126,8 @@ def start_status_changes(records: DataFrame, out_dir: str, every: str | None = N
         cases.upsert(merged.withColumn("changes", F.expr(changes)), batch_id)
 
     listings = filled_records(records, "overview")
-    return start(listings.select("case_code", F.array(sighting).alias("sightings")), out_dir, store, every)
+    sightings = listings.select("case_code", F.array(sighting).alias("sightings"))
+    return start("status_changes", sightings, out_dir, store, every)
 
 
 def read_status_changes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -152,7 +159,9 @@ def start_missing_details(
             batch.where(F.col("kind").isin(*_DETAIL_KINDS))
             .groupBy(*OVERVIEW_KEY, F.expr(slot).alias("own"))
             .agg(F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last"))
-            .selectExpr(*OVERVIEW_KEY, "stack(2, own, last, own - 1, first) AS (slot, answered_at)"),
+            .selectExpr(
+                *OVERVIEW_KEY, "stack(2, own, last, own - 1, first) AS (slot, answered_at)"
+            ),
             batch_id,
         )
         listed = batch.where(F.col("kind") == "overview").select(
@@ -168,7 +177,7 @@ def start_missing_details(
         )
         unanswered.write(still_waiting.drop("slot"), batch_id)
 
-    return start(records.dropna(subset="case_code"), out_dir, store, every)
+    return start("missing_details", records.dropna(subset="case_code"), out_dir, store, every)
 
 
 def read_missing_details(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ _BATCH = "batch_id"
 
 
 def start(
+    name: str,
     stream: DataFrame,
     out_dir: str,
     store: Callable[[DataFrame, int], object],
@@ -31,7 +32,7 @@ def start(
     return (
         stream.writeStream.foreachBatch(store)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        .option("checkpointLocation", f"{out_dir}/checkpoints/{name}")
         .trigger(**trigger)
         .start()
     )

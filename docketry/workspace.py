@@ -7,8 +7,9 @@ reach, so losing an executor never loses them.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 from uuid import uuid4
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
@@ -69,3 +71,10 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def run_for_each(
+    spark: SparkSession, keys: Collection[Key], action: Callable[[Key], Result]
+) -> dict[Key, Result]:
+    """Run one action for each key, all at the same time, and return the results by key."""
+    return dict(zip(keys, run_together(spark, (partial(action, key) for key in keys))))

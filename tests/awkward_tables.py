@@ -14,7 +14,9 @@ from docketry.schemas import CASE_TABLES, CHILD_TABLES, RECORD_FIELDS, TABLE_OF_
 from docketry.sources.exports import FILE_NAMES
 from tests.random_pages import random_crawl
 
-ODD_TEXT = [None, "", "NA", " ", "a; b", 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf", "é𝒳"]
+ODD_TEXT = [
+    None, "", "NA", " ", "a; b", 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf", "é𝒳"
+]
 ODD_DATES = [None, "", "unknown", "02/30/2022", "2022-01-05", "1/5/22", "01/05/2202", "\t1/5/2022"]
 EDGE_DAYS = [
     *("03/16/2020", "03/17/2020", "03/21/2020", "03/22/2020", "02/01/2021", "2/2/2021"),
@@ -29,7 +31,16 @@ NAMES = [
 ]
 ADDRESSES = [
     *("1 Elm St Town, OR 97201", "1 ELM ST Apt 2 Town, OR 97201-1234 ", "2 Oak Rd #4 Unit"),
-    *("apt unit 5 x", "Unit 7", "3 Ash Ln\n97401", "97401", "4 Fir Ave 972011", "aptos #", None, ""),
+    *(
+        "apt unit 5 x",
+        "Unit 7",
+        "3 Ash Ln\n97401",
+        "97401",
+        "4 Fir Ave 972011",
+        "aptos #",
+        None,
+        "",
+    ),
     *("NA", "5 Elm St 00100", "6 Elm St 00100", "7 Elm St 00101", None, None, None),
 ]
 JUDGMENT_TYPES = [
@@ -40,7 +51,14 @@ JUDGMENT_TYPES = [
 ]
 DECISIONS = [
     *(None, None, None, "Default", "STIPULATED", "Vacated", "set-aside", "Set Aside: FTA", "Trial"),
-    *("$1,234.50 and $7", "$1234,56", "$0", "$ 5 or $12.5", "$999,999,999,999.99", "$1000000000000"),
+    *(
+        "$1,234.50 and $7",
+        "$1234,56",
+        "$0",
+        "$ 5 or $12.5",
+        "$999,999,999,999.99",
+        "$1000000000000",
+    ),
     *("$1234.50", "$75.10", "$80", "$5 vacated", *ODD_TEXT),
 ]
 TITLES = [
@@ -49,7 +67,9 @@ TITLES = [
     *("Writ - Execution", "WRIT - x", "Written Notice", "Notice - Hearing", " hearing ", "", None),
 ]
 RESULTS = [None, None, "Held", "FTA - Default", "Failure to Appear", "fta", ""]
-TIMES = [None, "9:00 AM", "12:30 AM", "12:00 PM", "01:15 PM) (Judicial", "13:00 PM", "0:10 AM", "9 AM"]
+TIMES = [
+    None, "9:00 AM", "12:30 AM", "12:00 PM", "01:15 PM) (Judicial", "13:00 PM", "0:10 AM", "9 AM"
+]
 STATUSES = ["Open", "Closed", "Closed", "Closed ", "closed", "On Appeal", "Inactive", ""]
 LOCATIONS = ["Multnomah", "Multnomah", "Multnomah", "Lane", "lane", "Polk", "Zero", "Ünïon", None]
 SCRAPE_DAYS = {
@@ -97,7 +117,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 def _date(draw: random.Random) -> str | None:
     day = date(2022, 1, 1) + timedelta(draw.randrange(12) * 30 + draw.randrange(2))
-    return draw.choice([draw.choice(ODD_DATES), *draw.sample(EDGE_DAYS, 4), *[f"{day:%m/%d/%Y}"] * 7])
+    return draw.choice(
+        [draw.choice(ODD_DATES), *draw.sample(EDGE_DAYS, 4), *[f"{day:%m/%d/%Y}"] * 7]
+    )
 
 
 def _code(draw: random.Random, codes: list[str]) -> str | None:
@@ -145,7 +167,9 @@ def _history(draw: random.Random) -> list[dict]:
                 redrawn = _fields(draw, "case_overviews").items()
                 listing |= {name: value for name, value in redrawn if draw.random() < 0.2}
                 if draw.random() < 0.6:
-                    rows.append({**listing, "case_code": code, "case_year": year, "snapshot_date": day})
+                    rows.append(
+                        {**listing, "case_code": code, "case_year": year, "snapshot_date": day}
+                    )
     return rows
 
 
@@ -163,7 +187,9 @@ def _export(draw: random.Random) -> list[dict]:
             row_id = draw.choice([row["id"]] * 20 + ['"7"', "1.0", "NA", " 5", "9" * 20])
             keys = [f'"{number}"'] + [str(row_id)] * (table in CHILD_TABLES)
             text = ",".join(keys + [cell(row[name]) for name in names])
-            damaged = [None, "", text[:-1], text[: len(text) // 2], text + ",", text + "\n", f"x{text}"]
+            damaged = [
+                None, "", text[:-1], text[: len(text) // 2], text + ",", text + "\n", f"x{text}"
+            ]
             text = draw.choice([text] * 40 + damaged)
             records.append({"file_name": FILE_NAMES[table], "row_no": 3 * number, "csv_text": text})
     return records

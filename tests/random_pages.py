@@ -10,16 +10,27 @@ BASE_URL = "https://court.example/"
 WORDS = [
     *("x", " ", "\n", "O&#x27;NEIL mc-GEE", "Zoéy &eacute;", "1 < 2", "Retained", "CANCELED"),
     *("Judgment - General", "Et Al", "Removed:&nbsp;1/2/2022", "Removed:", "Created: 1/3/2022"),
-    *("Result: Held", "Result:\nFTA", "Signed:", "Issued:", "Landlord/Tenant - General", "Complaint"),
+    *(
+        "Result: Held",
+        "Result:\nFTA",
+        "Signed:",
+        "Issued:",
+        "Landlord/Tenant - General",
+        "Complaint",
+    ),
     *(" (9:00 AM) (Judicial Officer Poe, Lee)", "(:)\n(Officer:&nbsp;Roe\n)", "Officer )"),
 ]
-NOISE = ["<br>", "<!-- <table> -->", "<script>'<td>'</script>", "<img alt='a>b'>", "</u>", "<span/>"]
+NOISE = [
+    "<br>", "<!-- <table> -->", "<script>'<td>'</script>", "<img alt='a>b'>", "</u>", "<span/>"
+]
 CHAINS = [
     *("b", "b", "i", "s", "a", "nobr", "div", "div", "b/a", "a/b", "b/s", "i/s", "div/i", "table"),
     *("table/tr/td", "table/tr/th/i", "div/table/tr/th", "div/table/tr/td"),
     *("div/table/tr/td/nonobr/table/tr/td", "div/table/tr/td/nonobr/table/tr/td/nobr"),
 ]
-HEADINGS = ["Defendant", "Plaintiff", "Agent", "OTHER EVENTS AND HEARINGS", "1/2/2022", "a<br>Agent"]
+HEADINGS = [
+    "Defendant", "Plaintiff", "Agent", "OTHER EVENTS AND HEARINGS", "1/2/2022", "a<br>Agent"
+]
 
 
 def random_crawl(draw: random.Random, size: int = 90) -> list[dict]:
@@ -36,7 +47,9 @@ def random_crawl(draw: random.Random, size: int = 90) -> list[dict]:
                 "kind": draw.choice([kind] * 20 + ["Search", None]),
                 "location": draw.choice(["Multnomah", "Lane", None]),
                 "html": draw.choice([html] * 24 + unusable),
-                "fetched_at": datetime(2023, 1, 15, tzinfo=UTC) + timedelta(minutes=draw.randrange(200)),
+                "fetched_at": datetime(2023, 1, 15, tzinfo=UTC) + timedelta(
+                    minutes=draw.randrange(200)
+                ),
             }
         )
     return pages
@@ -67,7 +80,9 @@ def _listing(draw: random.Random) -> str:
 def _row(draw: random.Random) -> str:
     cells = [_cell(draw, "th", draw.choice(HEADINGS)), _cell(draw, "th", _jumble(draw, 1))]
     cells += [_cell(draw, "td", _jumble(draw, depth)) for depth in (1, 0, 2)]
-    return "<tr>" + "".join(cells[draw.choice([0, 0, 0, 2]) :]) + draw.choice(["</tr>", "</TR>", ""])
+    return "<tr>" + "".join(cells[draw.choice([0, 0, 0, 2]) :]) + draw.choice(
+        ["</tr>", "</TR>", ""]
+    )
 
 
 def _cell(draw: random.Random, tag: str, content: str) -> str:

@@ -88,7 +88,9 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=_sort_key)
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]
+) -> None:
     """Fail unless both hold the same rows, in any order and up to floating-point error."""
     if isinstance(expected, DataFrame | pa.Table):
         expected = rows_of(expected)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -11,9 +13,9 @@ from docketry.extraction.markup import flatten
 from docketry.extraction.pages import page_records, parse_pages, rejected_pages
 from docketry.plans import pages as jobs
 from docketry.plans.definitions import definition
-from docketry.plans.publishing import flat_file, yearly_run
+from docketry.plans.publishing import flat_file, weekly_refresh, yearly_run
 from docketry.schemas import RECORD_FIELDS, SCRAPE_SCHEMAS
-from docketry.sources.archive import SnapshotArchive
+from docketry.sources.archive import Scrape, SnapshotArchive
 from tests import page_model
 from tests.random_pages import BASE_URL
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, write_folder
@@ -71,7 +73,11 @@ def cases(crawl) -> dict[str, dict]:
 
 def complete(crawl: list[dict], kind: str) -> list[tuple[dict, page_model.Node]]:
     pages = (page for page in crawl if page["kind"] == kind and page["html"])
-    return [(page, page_model.parse(page["html"])) for page in pages if "</html>" in page["html"].lower()]
+    return [
+        (page, page_model.parse(page["html"]))
+        for page in pages
+        if "</html>" in page["html"].lower()
+    ]
 
 
 def stored_records(case: dict) -> dict[str, list[tuple]]:
@@ -99,7 +105,10 @@ def test_hand_written_pages(spark):
     )
     assert_rows(
         page_records(parsed, "lawyers"),
-        [(1, "Roe, Sam", "Pat Vale", "Retained", True), (2, "Acme LLC", "Kim O'Neil", "Retained", False)],
+        [
+            (1, "Roe, Sam", "Pat Vale", "Retained", True),
+            (2, "Acme LLC", "Kim O'Neil", "Retained", False),
+        ],
     )
     assert_rows(
         page_records(parsed, "judgments"),
@@ -109,10 +118,19 @@ def test_hand_written_pages(spark):
         ],
     )
     assert_rows(
-        page_records(parsed, "case_events").select("title", "creation_date", "link", "officer", "time", "result"),
+        page_records(parsed, "case_events").select(
+            "title", "creation_date", "link", "officer", "time", "result"
+        ),
         [
             ("Complaint", "01/03/2022", "docs?id=1", None, None, None),
-            ("Hearing", None, None, "Poe, Lee", "9:00 AM) (Judicial Officer Poe, Lee", "FTA - Default"),
+            (
+                "Hearing",
+                None,
+                None,
+                "Poe, Lee",
+                "9:00 AM) (Judicial Officer Poe, Lee",
+                "FTA - Default",
+            ),
         ],
     )
     assert_rows(parsed.select("file_urls").dropna(), [([f"{BASE_URL}file?id=7"],)])
@@ -139,7 +157,9 @@ def test_overviews(spark, data_dir, crawl):
 
 
 def test_layouts(spark, data_dir, crawl):
-    expected = [(page["page_id"], *page_model.layout(tree)) for page, tree in complete(crawl, "detail")]
+    expected = [
+        (page["page_id"], *page_model.layout(tree)) for page, tree in complete(crawl, "detail")
+    ]
     assert_rows(jobs.page_layouts(spark, data_dir), expected)
 
 
@@ -168,7 +188,9 @@ def test_links(spark, data_dir, cases, small_is_hot):
     assert_rows(jobs.link_case_pages(spark, data_dir), expected)
 
 
-def test_ingest_stores_each_linked_record_once_in_page_order(spark, data_dir, cases, tmp_path, small_is_hot):
+def test_ingest_stores_each_linked_record_once_in_page_order(
+    spark, data_dir, cases, tmp_path, small_is_hot
+):
     summary = jobs.ingest_pages(spark, data_dir, str(tmp_path))
     expected = {code: stored_records(case) for code, case in cases.items()}
     assert_rows(
@@ -194,11 +216,18 @@ def test_ingest_stores_each_linked_record_once_in_page_order(spark, data_dir, ca
 def test_yearly_run_gives_the_legacy_flat_file_of_its_year(spark, data_dir, cases, tmp_path):
     tables = {name: [] for name in SCRAPE_SCHEMAS}
     for code in (code for code in cases if code.startswith("22LT")):
-        rows = {name: [(n, code, *row) for n, row in enumerate(records)] for name, records in stored_records(cases[code]).items()}
+        rows = {
+            name: [(n, code, *row) for n, row in enumerate(records)]
+            for name, records in stored_records(cases[code]).items()
+        }
         for name, values in {"case_overviews": [cases[code]["overview"]], **rows}.items():
-            tables[name] += [dict(zip(SCRAPE_SCHEMAS[name].names, row), case_year=2022) for row in values]
+            tables[name] += [
+                dict(zip(SCRAPE_SCHEMAS[name].names, row), case_year=2022) for row in values
+            ]
     flat = yearly_run(spark, data_dir, str(tmp_path / "out"))
-    assert_matches_sql(flat, write_folder(tmp_path / "tables", **tables), definition("legacy_flat_file"))
+    assert_matches_sql(
+        flat, write_folder(tmp_path / "tables", **tables), definition("legacy_flat_file")
+    )
     archived = SnapshotArchive(spark, str(tmp_path / "out/archive")).read("case_events")
     assert archived.count() == len(tables["case_events"])
     assert len(list(tmp_path.glob("out/yearly_exports/2022/20230115/*.csv"))) == 7
@@ -212,6 +241,28 @@ def test_a_second_ingest_adds_no_rows_and_its_tables_feed_the_flat_file(spark, t
     assert_rows(flat, [("22LT00001", "Pat Vale", "Judgment - Limited", 1)])
 
 
+def test_the_2018_layout_puts_agents_first_and_misses_linked_judgments(spark, tmp_path):
+    data_dir = write_folder(tmp_path / "in", court_pages=CRAWL)
+    assert jobs.ingest_pages(
+        spark, data_dir, str(tmp_path), as_in_2018=True
+    ).first().n_judgments == 1
+    sides = pq.read_table(tmp_path / "case_parties.parquet").sort_by("id")["party_side"]
+    assert sides.to_pylist() == ["Agent", "Defendant", "Plaintiff"]
+
+
+def test_the_weekly_run_stacks_what_yearly_runs_archived(spark, tmp_path):
+    earlier = {**CRAWL[0], "page_id": 4, "html": SEARCH_PAGE.replace("22LT", "21LT")}
+    data_dir, out_dir = write_folder(tmp_path / "in", court_pages=[*CRAWL, earlier]), str(tmp_path)
+    scrapes = (Scrape(2021, date(2023, 1, 1)), Scrape(2022, date(2023, 1, 8)))
+    for scrape in (*scrapes, scrapes[1]):
+        yearly_run(spark, data_dir, out_dir, *scrape)
+    flat = weekly_refresh(spark, data_dir, out_dir, scrapes=scrapes)
+    assert_rows(
+        flat.select("case_code", "defendant_names"),
+        [("21LT00001", "Roe, Sam"), ("22LT00001", "Roe, Sam")],
+    )
+
+
 def test_hostile_pages_neither_fail_nor_hide_the_end_of_a_long_page(spark):
     event = "<tr><th>1/2/2022<td><td><td><b>Letter</b>"
     pages = [
@@ -219,13 +270,21 @@ def test_hostile_pages_neither_fail_nor_hide_the_end_of_a_long_page(spark):
         f"<html>{'<' * 200_000}{'<a b=' * 20_000}></html>",
         f"{TOP}<table><tr><th>OTHER EVENTS AND HEARINGS{event * 5000}</html>",
     ]
-    rows = [{"page_id": number, "kind": "detail", "html": html} for number, html in enumerate(pages)]
+    rows = [
+        {"page_id": number, "kind": "detail", "html": html} for number, html in enumerate(pages)
+    ]
     crawl = frame(spark, "court_pages", rows)
     assert_rows(rejected_pages(crawl).select("page_id", "error"), [(1, "no_table")])
     assert page_records(parse_pages(crawl), "case_events").where("title = 'Letter'").count() == 5000
 
 
-@given(st.lists(st.sampled_from("<table> </table> <tr> </tr> <td> <b> </b> <a href= ' \" < > <!-- x &".split())))
+@given(
+    st.lists(
+        st.sampled_from(
+            "<table> </table> <tr> </tr> <td> <b> </b> <a href= ' \" < > <!-- x &".split()
+        )
+    )
+)
 def test_any_markup_gives_rows_that_lie_within_the_nodes(pieces):
     nodes, rows = flatten("".join(pieces))
     assert all(1 <= row["start"] <= row["start"] + row["size"] <= len(nodes) + 1 for row in rows)

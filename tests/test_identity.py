@@ -10,7 +10,9 @@ from string import ascii_uppercase
 from docketry.plans.people import tenant_identity_resolution
 from tests.support import rows_of, write_folder
 
-ELM, OAK, ASH = (f"{street} Town, OR 97201" for street in ("1 Elm St Apt 2", "5 Oak Rd", "9 Ash Ln"))
+ELM, OAK, ASH = (
+    f"{street} Town, OR 97201" for street in ("1 Elm St Apt 2", "5 Oak Rd", "9 Ash Ln")
+)
 
 
 def resolve(spark, folder, sightings: list[tuple]) -> list[int | None]:
@@ -19,7 +21,9 @@ def resolve(spark, folder, sightings: list[tuple]) -> list[int | None]:
     for number, (name, addr, landlord, court) in enumerate(sightings):
         case = {"case_code": f"C{number}", "case_year": 2022}
         overviews.append({**case, "location": court})
-        parties.append({**case, "id": number, "name": name, "addr": addr, "party_side": "Defendant"})
+        parties.append(
+            {**case, "id": number, "name": name, "addr": addr, "party_side": "Defendant"}
+        )
         parties.append({**case, "id": -1 - number, "name": landlord, "party_side": "Plaintiff"})
     data_dir = write_folder(folder, case_overviews=overviews, case_parties=parties)
     found = dict(rows_of(tenant_identity_resolution(spark, data_dir), "id", "person_id"))
@@ -48,7 +52,9 @@ def test_each_rule_and_its_limit(spark, tmp_path, small_is_hot):
         "a sharer of that last name": [("Roe, Lee", None, "C", "Coos")],
         "a sharer of that first name": [("Doe, Sam", None, "C", "Coos")],
     }
-    people |= {letter: [(f"{letter}ee, {letter}oo", None, "G", "Lane")] for letter in ascii_uppercase}
+    people |= {
+        letter: [(f"{letter}ee, {letter}oo", None, "G", "Lane")] for letter in ascii_uppercase
+    }
     nobodies = [(name, ELM, "A", "Lane") for name in ("All Occupants", "", None)]
     truth = [who for who, sightings in people.items() for _ in sightings]
     found = resolve(spark, tmp_path, [*sum(people.values(), []), *nobodies])

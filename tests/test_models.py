@@ -19,7 +19,7 @@ from docketry.plans import modelling
 from docketry.plans.definitions import definition
 from docketry.plans.inputs import Inputs
 from docketry.sources.tables import read_tables
-from tests.support import assert_matches_sql, assert_rows, read_rows, rows_of, write_folder
+from tests.support import assert_matches_sql, assert_rows, read_rows, rows_of, run_sql, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,9 @@ def planted_dir(tmp_path_factory) -> str:
     for number in range(5000):
         filed = date(2020, 1, 1) + timedelta(int(1065 * draw.random() ** 0.4))
         court, counsel = draw.randrange(5), draw.random() < 0.2
-        location = draw.choice([f"Court {court}"] * 30 + [None, "New" if filed.year > 2021 else None])
+        location = draw.choice(
+            [f"Court {court}"] * 30 + [None, "New" if filed.year > 2021 else None]
+        )
         evicted = draw.random() < 1 / (1 + math.exp(1 - 0.5 * court + 1.5 * counsel))
         decided = filed + timedelta(int(draw.lognormvariate(2.5 + 0.3 * court + counsel, 0.3)))
         kind = "Judgment - General" if evicted else "Judgment - General Dismissal"
@@ -48,6 +50,7 @@ def metrics_in(path) -> dict[str, float]:
 
 def test_eviction_model_ranks_and_is_calibrated(spark, planted_dir, tmp_path):
     scored = modelling.eviction_judgment_model(spark, planted_dir, str(tmp_path))
+    assert_matches_sql(scored.drop("probability"), planted_dir, definition("held_out_outcomes"))
     labels, chances = np.array(rows_of(scored, "label", "probability")).T
     area = np.heaviside(chances[labels == 1, None] - chances[labels == 0], 0.5).mean()
     assert area > 0.68 and abs(chances.mean() - labels.mean()) < 0.05
@@ -58,6 +61,7 @@ def test_eviction_model_ranks_and_is_calibrated(spark, planted_dir, tmp_path):
 
 def test_duration_model_beats_the_median(spark, planted_dir, tmp_path):
     scored = modelling.days_to_judgment_model(spark, planted_dir, str(tmp_path))
+    assert_matches_sql(scored.drop("predicted_days"), planted_dir, definition("held_out_durations"))
     actual, predicted = np.array(rows_of(scored, "actual_days", "predicted_days")).T
     reported = metrics_in(tmp_path / "duration_model_metrics.parquet")
     assert reported["mean_absolute_error"] == pytest.approx(np.abs(actual - predicted).mean())
@@ -91,11 +95,11 @@ def test_segments_are_tight_and_settled(spark, typical_dir, tmp_path):
 def test_forecast_beats_last_year_and_ignores_the_future(spark, planted_dir):
     cases = Inputs(spark, planted_dir).cases
     forecast = modelling.filing_forecast(spark, planted_dir)
-    a_year_on = cases.selectExpr("location", "add_months(trunc(filed, 'month'), 12) AS month")
-    errors = forecast.join(a_year_on.groupBy("location", "month").count(), ["location", "month"], "left")
-    ours, naive = errors.selectExpr(
-        "sum(abs(actual - forecast))", "sum(abs(actual - zeroifnull(count)))"
-    ).first()
-    assert forecast.count() == 18 and ours < 0.5 * naive
-    blind = forecast_filings(cases.where("filed < '2022-09-01'"), date(2020, 1, 1), date(2022, 8, 1), 3)
+    truth = run_sql(planted_dir, definition("held_out_filings"))
+    assert_rows(forecast.drop("forecast"), truth.drop_columns("year_before"))
+    ours, naive = (sum(abs(row[2] - row[3]) for row in rows_of(rows)) for rows in (forecast, truth))
+    assert ours < 0.5 * naive
+    blind = forecast_filings(
+        cases.where("filed < '2022-09-01'"), date(2020, 1, 1), date(2022, 8, 1), 3
+    )
     assert_rows(blind.drop("actual"), forecast.drop("actual"))

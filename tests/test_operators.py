@@ -83,7 +83,9 @@ def test_only_a_short_table_is_broadcast(many_partitions):
 
 
 def test_block_sizes_change_no_result(spark, typical_dir, small_is_hot):
-    parties, events = (read_table(spark, typical_dir, name) for name in ("case_parties", "case_events"))
+    parties, events = (
+        read_table(spark, typical_dir, name) for name in ("case_parties", "case_events")
+    )
     assert_rows(party_lists(parties, block_bits=1), party_lists(parties, block_bits=62))
     assert_rows(docket_transitions(events, block_bits=1), docket_transitions(events, block_bits=62))
 
@@ -101,7 +103,9 @@ def test_a_crowded_case_is_not_expanded_into_pairs(spark):
 
 def test_connected_components_of_chains_stars_and_loops(spark, small_is_hot):
     draw = random.Random(3)
-    edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(900, 1000)] + [(5000, 5000)]
+    edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(900, 1000)] + [
+        (5000, 5000)
+    ]
     edges += [(draw.randrange(2000, 2400), draw.randrange(2000, 2400)) for _ in range(200)]
     group = {node: node for edge in edges if edge[0] != edge[1] for node in edge}
     for one, other in (edge for edge in edges if edge[0] != edge[1]):

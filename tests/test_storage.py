@@ -17,12 +17,11 @@ from docketry.operators.history import replayed_exports
 from docketry.operators.parties import party_lists
 from docketry.operators.rows import ROW_ORDER
 from docketry.operators.snapshots import carry_forward, stack_years
-from docketry.plans import cases, publishing, snapshots, storage
+from docketry.plans import cases, imports, publishing, snapshots, storage
 from docketry.schemas import CASE_TABLES, SCRAPE_SCHEMAS, STORED_TABLES
 from docketry.sources.archive import Scrape, SnapshotArchive
-from docketry.sources.census import read_census, with_units_gap
 from docketry.sources.database import Database
-from docketry.sources.document_files import read_document_files, write_document_files
+from docketry.sources.document_files import write_document_files
 from docketry.sources.exports import FILE_NAMES, read_export, write_export
 from docketry.sources.tables import read_table, read_tables
 from docketry.sources.versions import VersionedTable
@@ -76,13 +75,22 @@ def test_malformed_csv_records_are_set_aside(spark, tmp_path, line_end):
     assert_rows(export.rejected, [("lawyers.csv", n, lawyers[n - 1]) for n in (2, 3, 4)])
 
 
-def test_census_keeps_leading_zeros_and_reports_a_gap(spark, tmp_path):
+def test_a_half_written_export_is_refused_rather_than_read_as_empty(spark, tmp_path):
+    for name in CASE_TABLES:
+        (tmp_path / FILE_NAMES[name] / "_temporary").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="did not finish"):
+        read_export(spark, str(tmp_path))
+
+
+def test_census_keeps_leading_zeros_and_reports_a_gap(spark, tmp_path, caplog):
     path = tmp_path / "census.csv"
     path.write_text(
         '"","GEOID","NAM","AllPov","NHWhite","RentrUntsP","RentrUnts","POC"\n'
-        '"1","007","Lane",1.5,NA,3,40,5\n"2","008","Polk",1,2,3,NA,5\n"3","00","Oregon",1,2,3,42,5\n'
+        '"1","007","Lane",1.5,NA,3,40,5\n"2","008","Polk",1,2,3,NA,5\n'
+        '"3","00","Oregon",1,2,3,42,5\n'
     )
-    census = with_units_gap(read_census(spark, str(path)))
+    census = imports.import_census(spark, str(tmp_path), str(path))
+    assert caplog.messages == ["Oregon has 2 more renter units than its counties"]
     assert_rows(
         census.select("geoid", "nhwhite", "units_gap"),
         [("007", None, None), ("008", 2.0, None), ("00", 2.0, 2)],
@@ -101,7 +109,9 @@ def test_stacked_years_keep_the_order_they_are_given_in(spark):
 
 def test_a_case_is_carried_whole_and_after_the_current_rows(spark):
     old = records("case_code", ("C1",), ("C1",), ("C2",), ("C2",), (None,))
-    previous = frame(spark, "case_events", old).withColumn("row_no", 9 - F.col("id")).drop("case_year")
+    previous = frame(spark, "case_events", old).withColumn(
+        "row_no", 9 - F.col("id")
+    ).drop("case_year")
     merged = carry_forward(frame(spark, "case_events", old[:1]), previous)
     assert [row.id for row in merged.orderBy(ROW_ORDER).collect()] == [1, 5, 4, 3]
 
@@ -109,13 +119,17 @@ def test_a_case_is_carried_whole_and_after_the_current_rows(spark):
 def test_weekly_runs_chain_so_that_no_case_is_ever_lost(spark, tmp_path):
     out = tmp_path / "out"
     seed = [{"file_name": "case_overviews.csv", "row_no": 1, "csv_text": '"1","A",,,,,"Open",'}]
-    first = write_folder(tmp_path / "1", case_overviews=listings("B", "C", status="Open"), last_export=seed)
+    first = write_folder(
+        tmp_path / "1", case_overviews=listings("B", "C", status="Open"), last_export=seed
+    )
     second = write_folder(tmp_path / "2", case_overviews=listings("C", "D", status="Closed"))
     publishing.weekly_refresh(spark, first, str(out), date(2022, 12, 18), date(2022, 12, 10))
     first_files = files_under(out)
     written = []
     for _ in range(2):
-        flat = publishing.weekly_refresh(spark, second, str(out), date(2022, 12, 25), date(2022, 12, 18))
+        flat = publishing.weekly_refresh(
+            spark, second, str(out), date(2022, 12, 25), date(2022, 12, 18)
+        )
         written.append({path: csv_lines(path) for path in out.rglob("*.csv") if path.is_dir()})
     expected = [("A", "Open"), ("B", "Open"), ("C", "Closed"), ("D", "Closed")]
     assert_rows(flat.select("case_code", "status"), expected)
@@ -135,7 +149,9 @@ def test_replayed_exports_equal_running_the_refreshes_in_turn(spark, awkward_dir
         export = fresh + [row for row in export if row[2] not in {code for *_, code in fresh}]
         expected += [(run_date, *row, row not in fresh) for row in export]
     replayed = replayed_exports(read_table(spark, awkward_dir, "overview_history"))
-    assert_rows(replayed["run_date", "snapshot_date", "case_year", "case_code", "carried"], expected)
+    assert_rows(
+        replayed["run_date", "snapshot_date", "case_year", "case_code", "carried"], expected
+    )
 
 
 def test_archiving_a_year_again_touches_no_other(spark, awkward_dir, tmp_path):
@@ -143,7 +159,9 @@ def test_archiving_a_year_again_touches_no_other(spark, awkward_dir, tmp_path):
     before = files_under(tmp_path)
     snapshots.archive_tables(spark, awkward_dir, str(tmp_path), only_year=2022)
     changed = before.items() ^ files_under(tmp_path).items()
-    assert changed and all("case_year=2022" in path.parts for path, _ in changed if path.suffix == ".parquet")
+    assert changed and all(
+        "case_year=2022" in path.parts for path, _ in changed if path.suffix == ".parquet"
+    )
     archive = SnapshotArchive(spark, str(tmp_path / "archive"))
     for name in STORED_TABLES:
         assert_rows(archive.read(name).drop("snapshot_date"), read_table(spark, awkward_dir, name))
@@ -153,7 +171,9 @@ def test_a_withdrawn_scrape_is_gone_until_it_is_collected_again(spark, tmp_path)
     archive, day = SnapshotArchive(spark, str(tmp_path)), date(2022, 12, 10)
 
     def collect(year: int, code: str) -> None:
-        tables = {name: frame(spark, name, listings(code)) for name in ("case_overviews", "lawyers")}
+        tables = {
+            name: frame(spark, name, listings(code)) for name in ("case_overviews", "lawyers")
+        }
         archive.replace(Scrape(year, day), tables)
 
     collect(2021, "kept")
@@ -230,7 +250,9 @@ def database(spark, tmp_path) -> Database:
 
 def test_loading_a_database_twice_keeps_every_value_once(spark, awkward_dir, database):
     stored = read_tables(spark, awkward_dir, STORED_TABLES)
-    tables = {name: rows.where("case_year = 2022").drop("case_year") for name, rows in stored.items()}
+    tables = {
+        name: rows.where("case_year = 2022").drop("case_year") for name, rows in stored.items()
+    }
     tables["judgments"] = tables["judgments"].withColumn("decision", F.repeat("decision", 9000))
     for _ in range(2):
         database.replace_tables(tables)
@@ -239,19 +261,32 @@ def test_loading_a_database_twice_keeps_every_value_once(spark, awkward_dir, dat
         assert_rows(database.read_table(name), rows)
 
 
+def test_tables_come_back_whole_from_their_yearly_databases(spark, awkward_dir, tmp_path):
+    url = f"jdbc:derby:{tmp_path}/cases_{{year}};create=true"
+    storage.database_refresh(spark, awkward_dir, url)
+    assert imports.import_databases(spark, str(tmp_path), url).count() == 3
+    for name in STORED_TABLES:
+        assert_rows(read_table(spark, str(tmp_path), name), read_table(spark, awkward_dir, name))
+
+
 def test_the_database_refuses_a_repeated_key(spark, database):
     with pytest.raises(Py4JJavaError, match="duplicate key"):
-        database.replace_tables({"case_overviews": frame(spark, "case_overviews", listings("A", "A"))})
+        database.replace_tables(
+            {"case_overviews": frame(spark, "case_overviews", listings("A", "A"))}
+        )
 
 
 def test_document_files_stay_inside_their_folder(spark, tmp_path):
-    rows = [("22LT1", "a b+c.gz", b"1"), ("..", "../x", b"2"), ("", "_y", b"3"), ("gone", "z", None)]
+    rows = [
+        ("22LT1", "a b+c.gz", b"1"), ("..", "../x", b"2"), ("", "_y", b"3"), ("gone", "z", None)
+    ]
     documents = spark.createDataFrame(rows, "code string, name string, content binary")
     for _ in range(2):
         write_document_files(documents, str(tmp_path / "by case"), "code", "name")
     assert [path.name for path in tmp_path.iterdir()] == ["by case"]
+    imports.import_documents(spark, str(tmp_path), str(tmp_path / "by case"))
     assert_rows(
-        read_document_files(spark, str(tmp_path / "by case")),
+        read_table(spark, str(tmp_path), "court_documents"),
         [("22LT1/a b%2Bc.gz", b"1"), ("%2E./%2E.%2Fx", b"2"), ("%/%5Fy", b"3")],
     )
 
