@@ -6,8 +6,9 @@ person. The looser the name match, the more else has to agree:
 
 * at the same address, names may differ by a typing slip or have their parts reversed, and a bare
   first initial joins the only full name that fits it;
-* against the same landlord in the same court, the names must be equal;
-* within a court, an equal name is enough to follow a move, unless namesakes are to be expected.
+* an equal name is enough to follow a move anywhere if the name is rare, and within a court if it
+  is rare enough for a court of that size;
+* a common name also needs the same landlord in the same court.
 
 A key that several middle initials hold is split by initial, which keeps apart relatives and
 namesakes wherever the court wrote the initial down.
@@ -38,8 +39,8 @@ _MIN_LENGTH_FOR_SLIPS = 10
 def resolve_tenants(cases: DataFrame, parties: DataFrame, max_namesakes: float = 0.05) -> DataFrame:
     """Every defendant record with its ``person_id`` and that person's records and cases.
 
-    Placeholders, companies and unreadable names are nobody and get nulls. ``max_namesakes`` is the
-    expected number of other bearers of a name in a court above which the name alone proves nothing.
+    Placeholders, companies and unreadable names are nobody and get nulls. A name is rare where
+    the expected number of its other bearers is at most ``max_namesakes``.
     """
     records = materialize(_records(cases, parties), "defendants")
     persons = records.select("profile", *_PROFILE).dropna(subset="profile")
@@ -112,24 +113,28 @@ def _initials_at_home(profiles: DataFrame) -> DataFrame:
 
 
 def _equal_names(profiles: DataFrame, max_namesakes: float) -> DataFrame:
-    """Keys on the court and the name, and also on the landlord unless the name is rare there.
+    """Keys on the name, with as much of court and landlord as its commonness calls for.
 
-    The expected number of namesakes treats first and last names as independent: the share of a
-    court's other names with this first name, times the number with this last name.
+    The expected number of namesakes treats first and last names as independent: the share of
+    other names with this first name, times the number of others with this last name.
     """
-    spelled_out = profiles.where(F.isnotnull("location") & (F.length("first_name") > 1))
-    names = materialize(spelled_out.select("location", *_NAME).distinct(), "names")
+    spelled_out = profiles.where(F.length("first_name") > 1)
+    names = materialize(spelled_out.select(*_NAME).distinct(), "names")
     counted = names
-    for count, parts in (("n_last", ["last_name"]), ("n_first", ["first_name"]), ("n_names", [])):
-        sizes = names.groupBy("location", *parts).agg(F.count("*").alias(count))
-        counted = HotKeys.find(names, "location", *parts).join(counted, sizes)
-    rarity = counted.selectExpr(
-        "location", *_NAME, f"(n_first - 1) / n_names * (n_last - 1) <= {max_namesakes} AS rare"
+    for part in _NAME:
+        sharers = names.groupBy(part).agg((F.count("*") - 1).alias(f"same_{part}"))
+        counted = HotKeys.find(names, part).join(counted, sharers)
+    namesakes = F.col("same_first_name") / max(names.count(), 1) * F.col("same_last_name")
+    court_share = F.count("*") / max(spelled_out.count(), 1)
+    courts = spelled_out.groupBy("location").agg(court_share.alias("court_share"))
+    scope = (
+        F.when(namesakes <= max_namesakes, "")
+        .when(namesakes * F.col("court_share") <= max_namesakes, F.col("location"))
+        .otherwise(F.concat("location", F.lit("|"), "landlord_key"))
     )
-    named = spread_join(spelled_out, rarity, ["location", *_NAME])
-    telling = named.where("rare OR landlord_key IS NOT NULL")
-    landlord = F.when(~F.col("rare"), F.col("landlord_key"))
-    return _keys(telling, "equal", "location", _full_name(), landlord)
+    placed = spread_join(spelled_out, courts, ["location"], "left")
+    scoped = HotKeys.find(spelled_out, *_NAME).join(placed, counted).withColumn("scope", scope)
+    return _keys(scoped.dropna(subset="scope"), "equal", _full_name(), "scope")
 
 
 def _split_by_initial(keys: DataFrame) -> DataFrame:

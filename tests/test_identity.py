@@ -32,29 +32,31 @@ def resolve(spark, folder, sightings: list[tuple]) -> list[int | None]:
 
 def test_each_rule_and_its_limit(spark, tmp_path, small_is_hot):
     people = {
-        "typos, spellings, an initial and a move": [
+        "typos, spellings, an initial and two moves": [
             ("Marlowe, Jordan T", ELM, "A", "Lane"),
             ("Marlwoe, Jordan", "1 ELM STREET #2 Town, OR", "B", "Lane"),
             ("Jordan Márlowe", ELM, "C", "Lane"),
             ("Jordan, Marlowe", ELM, "C", None),
             ("Marlowe, J", ELM, "D", "Lane"),
             ("MARLOWE, JORDAN, Jr", OAK, "E", "Lane"),
+            ("Marlowe, Jordan", ASH, "F", "Polk"),
         ],
         "a relative at that address": [("Marlowe, Casey", ELM, "A", "Lane")],
-        "a namesake in another court": [("Marlowe, Jordan", ASH, "F", "Polk")],
         "a parent": [("Quill, Robin A", ASH, "A", "Lane"), ("Quill, Robin A", None, "A", "Lane")],
         "their child": [("Quill, Robin B", ASH, "A", "Lane")],
         "one of two siblings": [("Vale, Dana", OAK, "A", "Lane")],
         "the other sibling": [("Vale, Drew", OAK, "A", "Lane")],
         "an initial that fits both": [("Vale, D", OAK, "A", "Lane")],
-        "a common name": [("Roe, Sam", ELM, "A", "Coos"), ("Roe, Sam", None, "A", "Coos")],
-        "its bearer elsewhere in the court": [("Roe, Sam", OAK, "B", "Coos")],
-        "a sharer of that last name": [("Roe, Lee", None, "C", "Coos")],
-        "a sharer of that first name": [("Doe, Sam", None, "C", "Coos")],
-    }
-    people |= {
-        letter: [(f"{letter}ee, {letter}oo", None, "G", "Lane")] for letter in ascii_uppercase
+        "a common name": [("Roe, Sam", ELM, "A", "Lane"), ("Roe, Sam", None, "A", "Lane")],
+        "a namesake with another landlord": [("Roe, Sam", OAK, "B", "Lane")],
+        "a namesake who moves in a small court": [
+            ("Roe, Sam", ASH, "A", "Coos"),
+            ("Roe, Sam", None, "B", "Coos"),
+        ],
     }
+    sharers = [name for part in ("Al", "Bo", "Cy") for name in (f"Roe, {part}", f"{part}, Sam")]
+    strangers = [f"{letter}ee, {letter}oo" for letter in ascii_uppercase]
+    people |= {name: [(name, None, "G", "Lane")] for name in (*sharers, *strangers)}
     nobodies = [(name, ELM, "A", "Lane") for name in ("All Occupants", "", None)]
     truth = [who for who, sightings in people.items() for _ in sightings]
     found = resolve(spark, tmp_path, [*sum(people.values(), []), *nobodies])
