@@ -13,7 +13,7 @@ from docketry.functions.dates import parse_date, parse_hour
 from docketry.functions.text import is_one_of, or_zero
 from docketry.operators.events import docket_step, is_failure_to_appear, is_hearing, is_writ
 from docketry.operators.judgments import is_undone, judgment_summary
-from docketry.operators.rows import ROW_ORDER, with_row_order
+from docketry.operators.rows import ROW_ORDER, with_known, with_row_order
 from docketry.operators.skew import HotKeys, spread_join
 from docketry.rules import DEFAULT_RULES, Rules
 
@@ -102,10 +102,9 @@ def docket_transitions(events: DataFrame, block_bits: int = 18) -> DataFrame:
     hot = HotKeys.find(events, "case_code")
     block = F.when(hot.holds(), F.struct("day", "source", F.shiftright("place", block_bits)))
     steps = (
-        with_row_order(events)
-        .withColumns({"day": parse_date("date"), "step": docket_step()})
-        .dropna(subset=["case_code", "title", "day"])
-        .select("case_code", "day", "row_order.*", "step")
+        with_row_order(events.dropna(subset=["case_code", "title"]))
+        .transform(with_known, "day", parse_date("date"))
+        .select("case_code", "day", f"{ROW_ORDER}.*", docket_step().alias("step"))
         .withColumn("block", block)
     )
     in_block = Window.partitionBy("case_code", "block").orderBy("day", "source", "place")
@@ -184,7 +183,7 @@ def match_writs(events: DataFrame, judgments: DataFrame, rules: Rules = DEFAULT_
     ruling = F.struct(ROW_ORDER, "day", "case_type", is_undone(rules).alias("undone"))
     rulings = (
         with_row_order(judgments)
-        .withColumn("day", parse_date("date"))
+        .transform(with_known, "day", parse_date("date"))
         .select("case_code", "day", ruling.alias("ruling"))
     )
     so_far = Window.partitionBy("case_code").orderBy("day")

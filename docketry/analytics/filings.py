@@ -16,7 +16,7 @@ from docketry.functions.dates import date_series, month_start, week_start
 from docketry.functions.text import rate_per_100
 from docketry.operators.judgments import with_first_judgment
 from docketry.operators.parties import parties_on_side
-from docketry.operators.rows import ROW_ORDER, fill_periods, top_per_key, with_row_order
+from docketry.operators.rows import ROW_ORDER, fill_periods, top_per_key, with_known, with_row_order
 from docketry.operators.skew import HotKeys
 from docketry.rules import DEFAULT_RULES, DEFENDANT, Rules
 from docketry.sources.census import with_census
@@ -135,13 +135,12 @@ def zip_filings(outcomes: DataFrame, parties: DataFrame) -> DataFrame:
 def building_hotspots(cases: DataFrame, parties: DataFrame, top: int) -> DataFrame:
     """The ``top`` buildings of each location by the number of cases against their tenants."""
     defendants = parties_on_side(parties, DEFENDANT)
-    homes = defendants.select("case_code", building_of("addr").alias("building")).distinct()
+    homes = with_known(defendants, "building", building_of("addr")).select("case_code", "building")
     counts = (
         HotKeys.find(defendants, "case_code")
-        .join(homes, cases.select("case_code", "location").dropna())
+        .join(homes.distinct(), cases.select("case_code", "location").dropna())
         .groupBy("location", "building")
-        .agg(F.count("building").alias("n_cases"))
-        .where("n_cases > 0")
+        .agg(F.count("*").alias("n_cases"))
     )
     ranked = top_per_key(counts, ["location"], top, F.desc("n_cases"), "building")
     return ranked.select("location", "position", "building", "n_cases")

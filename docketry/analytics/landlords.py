@@ -16,7 +16,7 @@ from docketry.operators.parties import (
     on_side,
     parties_on_side,
 )
-from docketry.operators.rows import top_per_key, union_all
+from docketry.operators.rows import top_per_key, union_all, with_known
 from docketry.operators.similarity import pairs_within_two_edits
 from docketry.operators.skew import HotKeys, spread_join
 from docketry.rules import AGENT, DEFENDANT, PARTY_SIDES, PLAINTIFF
@@ -186,10 +186,9 @@ def network_rank(parties: DataFrame, lawyers: DataFrame) -> DataFrame:
     meetings = CasePairs(case_landlords(parties).select("case_code", landlord), _agents(parties))
     retained = (
         _retainers(lawyers, parties, PLAINTIFF)
-        .withColumn("landlord_key", name_key("party_name"))
+        .transform(with_known, "landlord_key", name_key("party_name"))
         .select("case_code", landlord, _node(F.lit("lawyer"), "lawyer_key"))
         .toDF("case_code", "member", "partner")
-        .dropna()
         .distinct()
     )
     edges = meetings.uncrowded().unionByName(retained).groupBy("member", "partner").count()
@@ -242,13 +241,13 @@ def _retainers(lawyers: DataFrame, parties: DataFrame, *sides: str) -> DataFrame
     """The distinct ``lawyer_key`` of each case, client and side, for clients on those sides."""
     client = ("case_code", "party_name")
     clients = parties_on_side(parties, *sides).select("case_code", "name", "party_side").distinct()
-    counsel = lawyers.select(*client, name_key("name").alias("lawyer_key")).dropna().distinct()
-    return counsel.join(clients.toDF(*client, "party_side"), list(client))
+    counsel = with_known(lawyers, "lawyer_key", name_key("name")).select(*client, "lawyer_key")
+    return counsel.distinct().join(clients.toDF(*client, "party_side"), list(client))
 
 
 def _agents(parties: DataFrame) -> DataFrame:
-    agent = _node(F.lit("agent"), name_key("name")).alias("member")
-    return parties_on_side(parties, AGENT).select("case_code", agent).dropna().distinct()
+    agents = with_known(parties_on_side(parties, AGENT), "key", name_key("name"))
+    return agents.select("case_code", _node(F.lit("agent"), "key").alias("member")).distinct()
 
 
 def _node(role: Column, key: Column | str) -> Column:

@@ -11,7 +11,7 @@ from docketry.functions.dates import month_start, parse_date
 from docketry.operators.cases import moratorium_flag, with_evidence, with_outcome
 from docketry.operators.events import fta_flags
 from docketry.operators.judgments import any_judgment_flags, is_undone, with_first_judgment
-from docketry.operators.rows import fill_periods
+from docketry.operators.rows import fill_periods, with_known
 from docketry.operators.skew import HotKeys
 from docketry.rules import DEFAULT_RULES, Rules
 from docketry.schemas import Tables
@@ -183,9 +183,8 @@ def money_awards(cases: DataFrame, judgments: DataFrame, rules: Rules = DEFAULT_
     dollars = F.replace(F.regexp_extract("decision", _DOLLARS, 1), F.lit(","))
     distinct = (
         judgments.where(F.col("decision").contains("$") & ~is_undone(rules))
-        .withColumns({"day": parse_date("date"), "amount": dollars.try_cast(_BELOW_A_TRILLION)})
-        .select("case_code", "day", "amount")
-        .dropna(subset="amount")
+        .transform(with_known, "amount", dollars.try_cast(_BELOW_A_TRILLION))
+        .select("case_code", parse_date("date").alias("day"), "amount")
         .distinct()
     )
     group = F.struct("location", F.year("day").alias("judgment_year")).alias("group")

@@ -10,6 +10,7 @@ from docketry.functions.names import name_key
 from docketry.operators.graph import groups_sharing_links
 from docketry.operators.pairs import CasePairs
 from docketry.operators.parties import case_landlords, case_tenants, named_tenants
+from docketry.operators.rows import with_known
 from docketry.operators.skew import HotKeys
 
 
@@ -41,9 +42,8 @@ def distinct_tenants(cases: DataFrame, parties: DataFrame, precision_bits: int =
 
 def household_groups(parties: DataFrame) -> DataFrame:
     """Each case's group: the cases linked to it by a tenant with the same address or landlord."""
-    at_home = named_tenants(parties).select(
-        "case_code", F.concat("tenant_key", F.lit(" at "), name_key("addr"))
-    )
+    housed = with_known(named_tenants(parties), "addr_key", name_key("addr"))
+    at_home = housed.select("case_code", F.concat("tenant_key", F.lit(" at "), "addr_key"))
     sued_by = (
         CasePairs(case_tenants(parties), case_landlords(parties))
         .recurring()

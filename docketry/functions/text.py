@@ -15,8 +15,9 @@ NULL_TEXT = "NA"
 
 def matches(text: ColumnOrName, pattern: str, ignore_case: bool = True) -> Column:
     """Whether the pattern occurs in the text. False on null, so it is safe to negate."""
-    found = F.regexp_like(text, F.lit(f"(?iu){pattern}" if ignore_case else pattern))
-    return F.coalesce(found, F.lit(False))
+    if ignore_case:
+        pattern = ("(?i)" if pattern.isascii() else "(?iu)") + pattern
+    return F.coalesce(F.regexp_like(text, F.lit(pattern)), F.lit(False))
 
 
 def is_one_of(column: str, values: Sequence[str]) -> Column:

@@ -72,7 +72,7 @@ def predict_days_to_judgment(cases: DataFrame, cutoff: date, model_path: str) ->
     if n_training:
         training = training.withColumn("label", F.log1p("actual_days"))
         fitted = _fit(LinearRegression(**_ridge(n_training), solver="l-bfgs"), training)
-        residual = F.percentile_approx(F.col("label") - F.col("prediction"), 0.5)
+        residual = F.percentile_approx(F.col("label") - F.col("prediction"), 0.5, accuracy=200)
         (shift,) = fitted.transform(training).agg(residual).first()
         days = f"greatest(0D, least({MAX_DAYS_TO_JUDGMENT}D, expm1(prediction + {shift!r}D)))"
         to_days = SQLTransformer(statement=f"SELECT *, {days} AS predicted_days FROM __THIS__")

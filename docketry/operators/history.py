@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.dates import parse_date, search_window_start
+from docketry.operators.rows import with_known
 from docketry.operators.skew import broadcast_if_small
 from docketry.rules import OPEN_STATUS
 from docketry.schemas import OVERVIEW_FIELDS
@@ -150,10 +151,9 @@ def coverage_gaps(history: DataFrame, share: float) -> DataFrame:
     search = ["case_year", "location", "window_start"]
     window_start = search_window_start("filed", F.trunc("filed", "year")).alias("window_start")
     found = (
-        history.withColumn("filed", parse_date("date"))
+        with_known(history.dropna(subset="location"), "filed", parse_date("date"))
         .groupBy("case_year", "location", window_start, "snapshot_date")
         .count()
-        .dropna(subset=search)
         .groupBy(*search)
         .agg(F.map_from_entries(F.collect_list(F.struct("snapshot_date", "count"))).alias("found"))
     )

@@ -69,7 +69,7 @@ def lawyer_lists(lawyers: DataFrame, parties: DataFrame) -> DataFrame:
         ),
     )
     lists = {
-        f"{role}_{who}": distinct_list_text(collect_in_order(who, role, F.isnotnull(role)))
+        f"{role}_{who}": distinct_list_text(collect_in_order(role, "parties", "lawyer")[who])
         for role in _CLIENT_SIDES
         for who in ("parties", "lawyer")
     }

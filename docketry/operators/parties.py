@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.lists import collect_in_order, distinct_list_text, list_text
+from docketry.functions.lists import collect_in_order, list_text
 from docketry.functions.names import head_of_household, name_key
-from docketry.operators.rows import with_row_order
+from docketry.functions.text import NULL_TEXT, ColumnOrName
+from docketry.operators.rows import ROW_ORDER, with_known, with_row_order
+from docketry.operators.skew import HotKeys
 from docketry.rules import AGENT, DEFENDANT, PARTY_SIDES, PLAINTIFF
 
 _NAME_LISTS = {"plaintiff_name": PLAINTIFF, "defendant_names": DEFENDANT, "agent_name": AGENT}
@@ -29,35 +31,40 @@ def party_lists(parties: DataFrame, block_bits: int = 16) -> DataFrame:
     Repeated and removed parties are listed; a side without parties is null. ``zip`` is the last
     word of the address list, whatever that is.
 
-    The rows are first sorted and joined in blocks of ``2 ** block_bits`` consecutive ids, so the
-    task that finishes a very large case only concatenates finished pieces of its own output.
+    Every row is a piece of its case's lists. Those of a very large case are first joined in blocks
+    of ``2 ** block_bits`` consecutive ids, so the task that finishes it only concatenates parts of
+    its own output.
     """
-    rows = with_row_order(parties_on_side(parties, *PARTY_SIDES)).select(
-        "case_code", "party_side", "name", "addr", "row_order.source", "row_order.place"
-    )
-    block = F.struct("source", F.shiftright("place", block_bits)).alias("block")
-    pieces = rows.groupBy("case_code", block).agg(
-        F.array_distinct(collect_in_order("addr", "place", on_side(DEFENDANT))).alias("addrs"),
-        *(
-            list_text(collect_in_order("name", "place", on_side(side))).alias(column)
-            for column, side in _NAME_LISTS.items()
-        ),
+    rows = with_row_order(parties_on_side(parties, *PARTY_SIDES))
+    shown = F.coalesce("name", F.lit(NULL_TEXT))
+    pieces = rows.select(
+        "case_code",
+        ROW_ORDER,
+        F.when(on_side(DEFENDANT), F.array("addr")).otherwise(F.array()).alias("addrs"),
+        *(F.when(on_side(side), shown).alias(column) for column, side in _NAME_LISTS.items()),
     )
-    lists = pieces.groupBy("case_code").agg(
-        distinct_list_text(F.flatten(collect_in_order("addrs", "block"))).alias("defendant_addr"),
-        *(
-            list_text(collect_in_order(column, "block", F.isnotnull(column))).alias(column)
-            for column in _NAME_LISTS
-        ),
+    hot = HotKeys.find(rows, "case_code")
+    if hot.hashes:
+        block = (f"{ROW_ORDER}.source", F.shiftright(f"{ROW_ORDER}.place", block_bits))
+        blocks = _joined_pieces(pieces.where(hot.holds()), "case_code", *block)
+        pieces = pieces.where(~hot.holds()).union(blocks)
+    return (
+        _joined_pieces(pieces, "case_code")
+        .withColumn("defendant_addr", list_text("addrs"))
+        .select("case_code", "plaintiff_name", "defendant_names", "defendant_addr", "agent_name")
+        .withColumn("zip", F.substring_index("defendant_addr", " ", -1))
     )
-    return lists.select(
-        "case_code",
-        "plaintiff_name",
-        "defendant_names",
-        "defendant_addr",
-        "agent_name",
-        F.substring_index("defendant_addr", " ", -1).alias("zip"),
+
+
+def _joined_pieces(pieces: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """The pieces of each group, in row order, as one longer piece."""
+    ordered = collect_in_order(ROW_ORDER, "addrs", *_NAME_LISTS)
+    joined = pieces.groupBy(*keys).agg(
+        ordered[0][ROW_ORDER].alias(ROW_ORDER),
+        F.array_distinct(F.flatten(ordered["addrs"])).alias("addrs"),
+        *(list_text(F.array_compact(ordered[column])).alias(column) for column in _NAME_LISTS),
     )
+    return joined.select(pieces.columns)
 
 
 def with_head_of_household(cases: DataFrame) -> DataFrame:
@@ -70,12 +77,8 @@ def named_tenants(parties: DataFrame) -> DataFrame:
 
     The comma leaves out placeholders such as "All Occupants".
     """
-    return (
-        parties_on_side(parties, DEFENDANT)
-        .where(F.col("name").contains(","))
-        .withColumn("tenant_key", name_key("name"))
-        .dropna(subset="tenant_key")
-    )
+    named = parties_on_side(parties, DEFENDANT).where(F.col("name").contains(","))
+    return with_known(named, "tenant_key", name_key("name"))
 
 
 def case_tenants(parties: DataFrame) -> DataFrame:
@@ -85,8 +88,7 @@ def case_tenants(parties: DataFrame) -> DataFrame:
 
 def named_landlords(parties: DataFrame) -> DataFrame:
     """The plaintiffs, with or without a case, whose name has a ``landlord_key``."""
-    keyed = parties.where(on_side(PLAINTIFF)).withColumn("landlord_key", name_key("name"))
-    return keyed.dropna(subset="landlord_key")
+    return with_known(parties.where(on_side(PLAINTIFF)), "landlord_key", name_key("name"))
 
 
 def case_landlords(parties: DataFrame) -> DataFrame:

@@ -40,6 +40,15 @@ def with_row_order(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ROW_ORDER, order_key(F.col("case_year"), stored_place(rows)))
 
 
+def with_known(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column and keep the rows where it is not null.
+
+    A plain filter would be pushed below the column and compute a costly value, such as a parsed
+    date or a name key, a second time. Spark does not push filters through an explode.
+    """
+    return rows.withColumn(name, F.explode(F.array(value))).where(F.isnotnull(name))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -16,7 +16,7 @@ from docketry.functions.dates import (
     parse_date,
     search_window_start,
 )
-from docketry.operators.rows import fill_periods, number_rows
+from docketry.operators.rows import fill_periods, number_rows, with_known
 
 FORTNIGHTLY, MONTHLY = "15_day", "month"
 _WINDOWS_PER_YEAR = 25
@@ -34,7 +34,7 @@ def search_cases(
     """The listings of a court whose code has the prefix and that were ``filed`` in the range."""
     return (
         overviews.where(F.col("case_code").startswith(prefix) & (F.col("location") == location))
-        .withColumn("filed", parse_date("date"))
+        .transform(with_known, "filed", parse_date("date"))
         .where(F.col("filed").between(first_day, last_day))
     )
 

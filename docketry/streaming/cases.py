@@ -12,7 +12,7 @@ from docketry.analytics.reports import weekly_judgment_counts
 from docketry.functions.dates import parse_date
 from docketry.functions.text import rate_per_100
 from docketry.operators.events import is_hearing
-from docketry.operators.rows import last_per_key
+from docketry.operators.rows import last_per_key, with_known
 from docketry.rules import DEFAULT_RULES, OPEN_STATUS, Rules
 from docketry.sources.archive import SNAPSHOT_COLUMNS
 from docketry.sources.census import with_census
@@ -99,8 +99,7 @@ def start_docket_spells(
         cases.upsert(merged.agg(F.collect_list(spell).alias("spells")), batch_id)
 
     one_day_spells = (
-        events.withColumn("first_date", parse_date("date"))
-        .dropna(subset=["case_code", "first_date"])
+        with_known(events.dropna(subset="case_code"), "first_date", parse_date("date"))
         .withColumns(
             {
                 "last_date": F.col("first_date"),
