@@ -228,7 +228,7 @@ def _relays(meetings: CasePairs) -> tuple[DataFrame, DataFrame]:
 
 def _degrees(meetings: CasePairs, arcs: DataFrame) -> DataFrame:
     """Each node's number of neighbours when the arcs leave out the crowded cases."""
-    of_lawyers = arcs.where("startswith(node, 'lawyer:') OR startswith(neighbour, 'lawyer:')")
+    of_lawyers = arcs.where("endswith(node, ':lawyer') OR endswith(neighbour, ':lawyer')")
     parts = (
         of_lawyers.groupBy("node").count(),
         meetings.partner_counts(),
@@ -251,10 +251,10 @@ def _agents(parties: DataFrame) -> DataFrame:
 
 
 def _node(role: Column, key: Column | str) -> Column:
-    """A role and a name key as one value; null without a key. Keys hold no colon."""
-    return F.concat(role, F.lit(":"), key)
+    """A name key and a role as one value. Keys hold no colon."""
+    return F.concat(key, F.lit(":"), role)
 
 
 def _role_and_key(node: str) -> tuple[Column, Column]:
-    role, key = F.substring_index(node, ":", 1), F.substring_index(node, ":", -1)
+    key, role = F.substring_index(node, ":", 1), F.substring_index(node, ":", -1)
     return role.alias("role"), key.alias("name_key")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Sequence
 from datetime import date
 from types import NoneType
@@ -30,9 +30,9 @@ _OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The parser, made from the signatures and docstrings of the jobs."""
-    parser = argparse.ArgumentParser(prog="docketry", description="Jobs on court records.")
+    parser = ArgumentParser(prog="docketry", description="Jobs on court records.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in (all_jobs() | import_jobs()).items():
         text = inspect.getdoc(job).replace("``", "")
@@ -57,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         rows.show()
 
 
-def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+def _add_options(command: ArgumentParser, job: Job) -> None:
     hints = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         if parameter.default is parameter.empty:
@@ -65,7 +65,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             continue
         option = f"--{name.replace('_', '-')}"
         if hints[name] is bool:
-            command.add_argument(option, action="store_true")
+            command.add_argument(option, action=BooleanOptionalAction, default=parameter.default)
             continue
         kind = next((arg for arg in get_args(hints[name]) if arg is not NoneType), hints[name])
         command.add_argument(

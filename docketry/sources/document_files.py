@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from functools import partial
+from hashlib import sha256
 from urllib.parse import quote, urlparse
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.sources import filesystem
 
+# Where a document goes if its path is both a file and a folder, as an object store allows.
+_CLASHES = "%clashes"
+_MAX_NAME_LENGTH = 240
+
 
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder as ``path``, relative to the folder, and ``content``.
@@ -25,31 +34,43 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(path.alias("path"), "content")
 
 
-def write_document_files(documents: DataFrame, folder: str, *path_columns: str) -> None:
-    """Write each non-null ``content`` as a file, one folder level per path column.
+def write_document_files(documents: DataFrame, folder: str, names: Column) -> None:
+    """Write each non-null ``content`` as a file; ``names`` is an array of its folders and name.
 
     The executors write the files themselves, and a retry or rerun writes the same bytes to the
-    same place. Names come from scraped text, so anything that could leave the folder or hide the
-    file is percent-encoded.
+    same place.
     """
-    root = filesystem.qualified(documents.sparkSession, folder)
+    spark = documents.sparkSession
+    write = partial(_write_batches, filesystem.qualified(spark, folder))
+    present = documents.select(names.alias("names"), "content").dropna()
+    present.mapInArrow(write, "unused int").write.format("noop").mode("overwrite").save()
+    filesystem.mark_complete(spark, folder)
 
-    def safe(name: str) -> str:
-        encoded = quote(name, safe=" ") or "%"
-        return f"%{ord(encoded[0]):X}{encoded[1:]}" if encoded[0] in "._" else encoded
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
+def _write_batches(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = FileSystem.from_uri(root_uri)
 
-        files, base = FileSystem.from_uri(root)
-        for batch in batches:
-            for *folders, name, content in zip(*(column.to_pylist() for column in batch.columns)):
-                parent = "/".join([base, *map(safe, folders)])
-                files.create_dir(parent)
-                with files.open_output_stream(f"{parent}/{safe(name)}", compression=None) as file:
-                    file.write(content)
-        return iter(())
+    def write(path: str, content: bytes) -> None:
+        files.create_dir(path.rpartition("/")[0])
+        with files.open_output_stream(path, compression=None) as file:
+            file.write(content)
 
-    present = documents.select(*path_columns, "content").dropna()
-    present.mapInArrow(write, "unused int").write.format("noop").mode("overwrite").save()
-    filesystem.mark_complete(documents.sparkSession, folder)
+    for batch in batches:
+        for names, content in zip(batch["names"].to_pylist(), batch["content"].to_pylist()):
+            try:
+                write("/".join([root, *map(_safe, names)]), content)
+            except (FileExistsError, IsADirectoryError, NotADirectoryError):
+                write(f"{root}/{_CLASHES}/{_safe('/'.join(names))}", content)
+    return iter(())
+
+
+def _safe(name: str) -> str:
+    """A name from scraped text, encoded so that it cannot leave its folder, hide or be too long."""
+    encoded = quote(name, safe=" ") or "%"
+    if len(encoded) > _MAX_NAME_LENGTH:
+        return sha256(name.encode()).hexdigest() + encoded[-_MAX_NAME_LENGTH // 2 :]
+    return f"%{ord(encoded[0]):X}{encoded[1:]}" if encoded[0] in "._" else encoded
+
+
+# Sending this module with the task spares executors an installation of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

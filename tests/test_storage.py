@@ -212,6 +212,17 @@ def test_merging_a_feed_again_changes_no_field(spark, awkward_dir, tmp_path, mer
     assert_rows(merge(spark, awkward_dir, str(tmp_path)).drop("action"), once)
 
 
+@pytest.mark.parametrize("merge", [storage.upsert_overviews, storage.merge_case_events])
+def test_a_feed_may_come_in_parts_and_out_of_order(spark, awkward_dir, tmp_path, merge):
+    stored = {name: read_rows(f"{awkward_dir}/{name}.parquet") for name in CASE_TABLES}
+    feed = read_rows(f"{awkward_dir}/scraped_records.parquet")
+    for part in range(2):
+        data_dir = write_folder(tmp_path / str(part), scraped_records=feed[part::2], **stored)
+        merged = merge(spark, data_dir, str(tmp_path / "out"))
+    of_last_run = ("action", "snapshot_date")
+    assert_rows(merged.drop(*of_last_run), merge(spark, awkward_dir).drop(*of_last_run))
+
+
 def test_deduplicated_events_have_no_copies_left(spark, awkward_dir, tmp_path):
     storage.dedupe_case_events(spark, awkward_dir, str(tmp_path))
     again = dedupe_events(read_table(spark, str(tmp_path), "case_events"))
@@ -282,7 +293,7 @@ def test_document_files_stay_inside_their_folder(spark, tmp_path):
     ]
     documents = spark.createDataFrame(rows, "code string, name string, content binary")
     for _ in range(2):
-        write_document_files(documents, str(tmp_path / "by case"), "code", "name")
+        write_document_files(documents, str(tmp_path / "by case"), F.array("code", "name"))
     assert [path.name for path in tmp_path.iterdir()] == ["by case"]
     imports.import_documents(spark, str(tmp_path), str(tmp_path / "by case"))
     assert_rows(
@@ -291,12 +302,27 @@ def test_document_files_stay_inside_their_folder(spark, tmp_path):
     )
 
 
+def test_every_document_is_unpacked_whatever_its_path(spark, tmp_path):
+    contents = {
+        "full/a": b"%PDF", "b": b"1", "b/c": b"2", "b/c/d": b"3", "full": b"4", "é" * 300: b""
+    }
+    store = [{"path": path, "content": content} for path, content in contents.items()]
+    storage.detect_file_types(spark, write_folder(tmp_path, court_documents=store), str(tmp_path))
+    folder = tmp_path / "typed_documents"
+    written = [path.read_bytes() for path in files_under(folder) if "_SUCCESS" not in path.name]
+    assert sorted(written) == sorted(contents.values())
+    assert (folder / "full/a.pdf").read_bytes() == b"%PDF"
+
+
 def test_case_folders_hold_the_bytes_of_the_case_documents(spark, typical_dir, tmp_path):
-    listed = storage.export_case_documents(spark, typical_dir).dropna(subset="sha256")
+    listed = storage.export_case_documents(spark, typical_dir, str(tmp_path)).dropna(
+        subset="sha256"
+    )
     found = storage.export_case_folders(spark, typical_dir, str(tmp_path))
-    on_disk = [
-        (f"{path.parent.name}/{path.stem}", hashlib.sha256(path.read_bytes()).hexdigest())
-        for path in Path(tmp_path, "case_folders").glob("*/*")
-    ]
-    assert_rows(listed.select("target_path", "sha256"), on_disk)
+    for folder in ("case_documents", "case_folders"):
+        on_disk = [
+            (f"{path.parent.name}/{path.stem}", hashlib.sha256(path.read_bytes()).hexdigest())
+            for path in Path(tmp_path, folder).glob("*/*")
+        ]
+        assert_rows(listed.select("target_path", "sha256"), on_disk)
     assert_rows(found.select("n_bytes", "sha256"), listed.where("n_bytes > 0")["n_bytes", "sha256"])
