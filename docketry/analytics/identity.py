@@ -32,8 +32,9 @@ _RECORD = ("case_year", "id", "case_code", "name")
 _NAME = ("last_name", "first_name")
 _PROFILE = (*_NAME, "initial", "home", "landlord_key", "location")
 
-# In a shorter name, one changed letter is more often another name than a slip.
-_MIN_LENGTH_FOR_SLIPS = 10
+# In a shorter name, one changed letter is more often another name than a slip. A longer text is
+# no name, and has to match exactly.
+_LENGTHS_WITH_SLIPS = (10, 200)
 
 
 def resolve_tenants(cases: DataFrame, parties: DataFrame, max_namesakes: float = 0.05) -> DataFrame:
@@ -93,8 +94,8 @@ def _keys(profiles: DataFrame, rule: str, *parts: Column | str) -> DataFrame:
 
 
 def _slips_at_home(profiles: DataFrame) -> DataFrame:
-    long_enough = (F.length("spelling") >= _MIN_LENGTH_FOR_SLIPS) & (F.length("first_name") > 1)
-    variants = F.when(long_enough, with_one_deletion("spelling")).otherwise(F.array("spelling"))
+    may_slip = F.length("spelling").between(*_LENGTHS_WITH_SLIPS) & (F.length("first_name") > 1)
+    variants = F.when(may_slip, with_one_deletion("spelling")).otherwise(F.array("spelling"))
     spelled = (
         profiles.dropna(subset="home")
         .withColumn("spelling", F.concat_ws(" ", *_NAME))
@@ -109,7 +110,7 @@ def _initials_at_home(profiles: DataFrame) -> DataFrame:
     spelled_out = F.when(F.length("first_name") > 1, F.col("first_name"))
     fits_one = F.bool_or(spelled_out.isNull()) & (F.min(spelled_out) == F.max(spelled_out))
     unambiguous = lettered.groupBy(family).agg(fits_one.alias("fits_one")).where("fits_one")
-    return _keys(lettered.join(unambiguous, family), "initial", *family)
+    return _keys(spread_join(lettered, unambiguous, family), "initial", *family)
 
 
 def _equal_names(profiles: DataFrame, max_namesakes: float) -> DataFrame:

@@ -7,7 +7,8 @@ executor costs one stage at most.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
@@ -109,51 +110,72 @@ def page_rank(
     Chebyshev acceleration needs under a third of the steps of plain power iteration. The scores
     are returned once a step changes none by more than ``tolerance`` of its value.
     """
-    hubs = HotKeys.find(arcs, "node")
-    busy_relays = relays and HotKeys.find(relays, "node")
-    weights = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("total")), "nodes")
-    n_nodes = weights.count()
+    nodes = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("total")), "nodes")
+    n_nodes = nodes.count()
+    number = _numbering(nodes.select("node"), relays)
+    ends = {"node": number("node"), "neighbour": number("neighbour")}
     # A loop of share 0 hands each node its own last two scores, so a step reads the scores once.
-    shares = materialize(
-        hubs.join(arcs, weights)
+    shares = (
+        spread_join(arcs, nodes, ["node"])
         .selectExpr("node", "neighbour", "weight / total AS share")
-        .union(weights.selectExpr("node", "node", "0D")),
-        "shares",
+        .union(nodes.selectExpr("node", "node", "0D"))
     )
+    along_arcs = _sender(shares.withColumns(ends))
+    from_relays = None if relays is None else _sender(relays.withColumns(ends))
 
     def step(scores: DataFrame, push: float) -> DataFrame:
-        flows = hubs.join(shares, scores).selectExpr(
+        flows = along_arcs(scores).selectExpr(
             "neighbour AS node",
             "score * share AS flow",
             "if(share = 0, score, NULL) AS score",
             "if(share = 0, previous, NULL) AS previous",
         )
         received = _sum_per_node(flows)
-        if relays is not None:
+        if from_relays:
             received = materialize(received, "flows")
-            passed_on = busy_relays.join(relays, received)
-            passed_on = passed_on.selectExpr("neighbour AS node", "flow * share AS flow")
+            relayed = from_relays(received).selectExpr("neighbour AS node", "flow * share AS flow")
             direct = received.where("score IS NOT NULL")
-            received = _sum_per_node(direct.unionByName(passed_on, allowMissingColumns=True))
+            received = _sum_per_node(direct.unionByName(relayed, allowMissingColumns=True))
         plain = f"{1 - damping!r}D + {damping!r}D * flow"
         return received.selectExpr(
             "node", f"previous + {push!r}D * ({plain} - previous) AS score", "score AS previous"
         )
 
-    scores = weights.selectExpr("node", "1D AS score", "1D AS previous")
+    # Scores average 1 while they are iterated, and are scaled to sum to 1 at the end.
+    scores = nodes.select(number("node"), F.lit(1.0), F.lit(1.0)).toDF("node", "score", "previous")
     pushes = _chebyshev_weights(damping)
     for _ in range(0, max_steps, _STEPS_PER_WRITE):
         for push in islice(pushes, _STEPS_PER_WRITE):
             scores = step(scores, push)
         scores = materialize(scores, "scores")
         if scores.where(f"abs(score - previous) > {tolerance!r}D * score").isEmpty():
-            ranked = weights.join(scores, "node")
-            return ranked.selectExpr("node", "total AS weight", f"score / {n_nodes} AS score")
+            scores = scores.withColumnRenamed("node", "number")
+            named = nodes.join(scores, number("node") == F.col("number"))
+            return named.selectExpr("node", "total AS weight", f"score / {n_nodes} AS score")
     raise RuntimeError(f"PageRank did not converge in {max_steps} steps")
 
 
+def _numbering(names: DataFrame, relays: DataFrame | None) -> Callable[[str], Column]:
+    """A hash that is checked to tell all nodes apart. Numbers join far faster than names."""
+    if relays is not None:
+        names = names.union(relays.select("node").distinct())
+    hashes = (partial(F.xxhash64, F.lit(seed)) for seed in count())
+    return next(
+        hashed
+        for hashed in hashes
+        if names.groupBy(hashed("node")).count().where("count > 1").isEmpty()
+    )
+
+
+def _sender(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins one row per node to the links leaving it, with hubs spread."""
+    links = materialize(links, "links")
+    return partial(HotKeys.find(links, "node").join, links)
+
+
 def _sum_per_node(flows: DataFrame) -> DataFrame:
-    return flows.groupBy("node").sum().toDF("node", "flow", "score", "previous")
+    amounts = ("flow", "score", "previous")
+    return flows.groupBy("node").sum(*amounts).toDF("node", *amounts)
 
 
 def _chebyshev_weights(radius: float) -> Iterator[float]:

@@ -70,7 +70,7 @@ def final_judgments(judgments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         .agg(
             F.sum("n").alias("n"),
             F.count("*").alias("n_distinct"),
-            list_text(collect_in_order(ROW_ORDER, "case_type")["case_type"]).alias("judgment"),
+            list_text(collect_in_order([ROW_ORDER], "case_type")["case_type"]).alias("judgment"),
         )
     )
 

@@ -14,7 +14,7 @@ from docketry.functions.lists import collect_in_order, distinct_list_text
 from docketry.functions.text import any_flag
 from docketry.operators.parties import on_side, parties_on_side
 from docketry.operators.rows import ROW_ORDER, repeat_rows, with_row_order
-from docketry.operators.skew import spread_join
+from docketry.operators.skew import HotKeys
 from docketry.rules import AGENT, DEFENDANT, PARTY_SIDES, PLAINTIFF
 
 REPRESENTATION_FLAGS = ("landlord_has_lawyer", "tenant_has_lawyer", "agent")
@@ -31,10 +31,13 @@ def attach_party_side(lawyers: DataFrame, parties: DataFrame) -> DataFrame:
     """Each lawyer record once for every party it names, with that party's ``party_side``.
 
     A record that names no party stays, with a null side. Equal parties are counted before the
-    join and repeated after it, so the join itself never multiplies rows.
+    join and repeated after it, so the join itself never multiplies rows. The lawyers of a name
+    that is frequent in either table are spread out, and so is the repeating.
     """
+    retained = lawyers.select("*", _client("party_name"))
     sides = parties.groupBy(_client("name"), "party_side").agg(F.count("*").alias("n_parties"))
-    matched = spread_join(lawyers.select("*", _client("party_name")), sides, ["client"], "left")
+    hot = HotKeys.find(parties.select(_client("name")).union(retained.select("client")), "client")
+    matched = hot.join(retained, sides, "left")
     return repeat_rows(matched.drop("client").fillna(1, "n_parties"), "n_parties")
 
 
@@ -59,21 +62,13 @@ def lawyer_lists(lawyers: DataFrame, parties: DataFrame) -> DataFrame:
         .groupBy(_client("party_name"), F.col("name").alias("lawyer"))
         .agg(F.min(ROW_ORDER).alias("lawyer_order"))
     )
-    pairs = counsel.join(clients, "client").select(
-        "client.case_code",
-        F.col("client.name").alias("parties"),
-        "lawyer",
-        *(
-            F.when(F.isnotnull(role), F.struct(role, "lawyer_order")).alias(role)
-            for role in _CLIENT_SIDES
-        ),
-    )
-    lists = {
-        f"{role}_{who}": distinct_list_text(collect_in_order(role, "parties", "lawyer")[who])
-        for role in _CLIENT_SIDES
-        for who in ("parties", "lawyer")
-    }
-    return pairs.groupBy("case_code").agg(*(text.alias(name) for name, text in lists.items()))
+    pairs = counsel.join(clients, "client").withColumn("parties", F.col("client.name"))
+    lists = []
+    for role in _CLIENT_SIDES:
+        ordered = collect_in_order([role, "lawyer_order"], "parties", "lawyer")
+        lists.append(distinct_list_text(ordered["parties"]).alias(f"{role}_parties"))
+        lists.append(distinct_list_text(ordered["lawyer"]).alias(f"{role}_lawyer"))
+    return pairs.groupBy("client.case_code").agg(*lists)
 
 
 def with_representation(cases: DataFrame, lawyers: DataFrame, parties: DataFrame) -> DataFrame:

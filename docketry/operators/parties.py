@@ -58,9 +58,9 @@ def party_lists(parties: DataFrame, block_bits: int = 16) -> DataFrame:
 
 def _joined_pieces(pieces: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The pieces of each group, in row order, as one longer piece."""
-    ordered = collect_in_order(ROW_ORDER, "addrs", *_NAME_LISTS)
+    ordered = collect_in_order([ROW_ORDER], "addrs", *_NAME_LISTS)
     joined = pieces.groupBy(*keys).agg(
-        ordered[0][ROW_ORDER].alias(ROW_ORDER),
+        F.min(ROW_ORDER).alias(ROW_ORDER),
         F.array_distinct(F.flatten(ordered["addrs"])).alias("addrs"),
         *(list_text(F.array_compact(ordered[column])).alias(column) for column in _NAME_LISTS),
     )
