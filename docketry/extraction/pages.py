@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docketry.extraction import fields
 from docketry.extraction.markup import TOKEN, with_markup
 from docketry.functions.text import is_one_of, matches
+from docketry.operators.skew import on_all_cores
 
 SEARCH, DETAIL, DOCUMENTS = PAGE_KINDS = ("search", "detail", "documents")
 
@@ -65,7 +66,7 @@ def parse_pages(
     are used. The input may be a stream.
     """
     needed = pages.select("page_id", "url", "kind", "location", "html")
-    flattened = with_markup(_on_all_cores(needed))
+    flattened = with_markup(on_all_cores(needed, "page_id"))
     links = F.filter(F.expr(fields.document_links()), lambda link: link.text.contains(wanted))
     file_urls = F.transform(links, lambda link: absolute_url(base_url, link.href))
     return flattened.withColumn("party_table", _on(DETAIL, fields.party_table())).select(
@@ -91,14 +92,3 @@ def page_records(parsed: DataFrame, name: str, *keep: str) -> DataFrame:
 
 def _on(kind: str, expression: str) -> Column:
     return F.expr(f"CASE WHEN kind = '{kind}' THEN {expression} END")
-
-
-def _on_all_cores(pages: DataFrame) -> DataFrame:
-    """Spread an input that is too small to give every core a file; leave a large one in place.
-
-    Pages compress so well that a few megabytes on disk are many seconds of parsing.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.isStreaming or pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores, "page_id")

@@ -40,7 +40,10 @@ class HotKeys:
 
     def holds(self) -> Column:
         """Whether a row's key is one of the hot ones."""
-        return F.xxhash64(*self.keys).isin(*self.hashes) if self.hashes else F.lit(False)
+        if not self.hashes:
+            return F.lit(False)
+        keys, hashes = ", ".join(f"`{key}`" for key in self.keys), ", ".join(map(str, self.hashes))
+        return F.expr(f"xxhash64({keys}) IN ({hashes})")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(lookup, keys, how)``, with the hot rows dealt out over all partitions.
@@ -52,6 +55,8 @@ class HotKeys:
             raise ValueError(f"a {how} join would repeat the copied lookup rows")
         if not self.hashes:
             return rows.join(lookup, list(self.keys), how)
+        if rows.select(*self.keys).dtypes != lookup.select(*self.keys).dtypes:
+            raise TypeError("the keys must have the same types on both sides to hash alike")
         n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_salts = F.when(self.holds(), 4 * n_partitions).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
@@ -85,3 +90,14 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     rows = checkpoint(rows)
     return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a scan that is too small to give every core a file; leave a large one in place.
+
+    This is for text that compresses so well that a few megabytes are many seconds of work.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, key)

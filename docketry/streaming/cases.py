@@ -61,7 +61,8 @@ def start_weekly_judgments(
     """Keep the number of judgments per location, week and type, against fixed overviews."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        counts = weekly_judgment_counts(batch, overviews, since)
+        concerned = overviews.join(batch.select("case_code").distinct(), "case_code", "left_semi")
+        counts = weekly_judgment_counts(batch, concerned, since)
         _weekly_judgments(batch.sparkSession, out_dir).add(counts, batch_id)
 
     return start(

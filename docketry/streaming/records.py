@@ -21,6 +21,7 @@ from docketry.operators.feed import (
     with_route,
 )
 from docketry.operators.rows import count_per_key, first_per_key
+from docketry.operators.skew import spread_join
 from docketry.schemas import TABLE_OF_KIND, Tables
 from docketry.sources.versions import VersionedTable
 from docketry.streaming.sinks import KeyedTable, start
@@ -148,41 +149,41 @@ def start_missing_details(
     are remembered per case and slot, and the range join becomes a join on equal keys.
     """
     span = patience // timedelta(microseconds=1)
-    slot = f"unix_micros(scraped_at) div {span}"
     key = [*OVERVIEW_KEY, "slot"]
-    answers_it = f"unix_micros(answered_at) - unix_micros(scraped_at) BETWEEN 0 AND {span}"
+    slots = KeyedTable(records.sparkSession, f"{out_dir}/detail_times", key)
+    unanswered = _unanswered(records.sparkSession, out_dir)
+    answered = f"last_here >= moment OR first_next <= moment + {span}"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        answers = VersionedTable(batch.sparkSession, f"{out_dir}/answers")
-        unanswered = _unanswered(batch.sparkSession, out_dir)
-        new_answers = answers.write(
-            batch.where(F.col("kind").isin(*_DETAIL_KINDS))
-            .groupBy(*OVERVIEW_KEY, F.expr(slot).alias("own"))
-            .agg(F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last"))
-            .selectExpr(
-                *OVERVIEW_KEY, "stack(2, own, last, own - 1, first) AS (slot, answered_at)"
-            ),
-            batch_id,
+        # An overview adds no time, but touching its slot fetches the details that came before it.
+        times = batch.selectExpr(*key, "if(kind = 'overview', NULL, moment) AS detail").selectExpr(
+            *OVERVIEW_KEY,
+            "stack(2, slot, detail, NULL, slot - 1, NULL, detail) AS (slot, last_here, first_next)",
         )
-        listed = batch.where(F.col("kind") == "overview").select(
-            "record_id", "case_code", "snapshot_date", "scraped_at", "overview.url"
+        touched = (
+            times.union(slots.before(batch_id, times))
+            .groupBy(key)
+            .agg(F.max("last_here").alias("last_here"), F.min("first_next").alias("first_next"))
         )
-        waiting = distinct_records(unanswered.current(before=batch_id, like=listed).union(listed))
-        known = answers.history(before=batch_id + 1, like=new_answers)
-        matching = " AND ".join([*(f"waiting.{name} = known.{name}" for name in key), answers_it])
-        still_waiting = (
-            waiting.withColumn("slot", F.expr(slot))
-            .alias("waiting")
-            .join(known.alias("known"), F.expr(matching), "left_anti")
-        )
-        unanswered.write(still_waiting.drop("slot"), batch_id)
-
-    return start("missing_details", records.dropna(subset="case_code"), out_dir, store, every)
+        listed = batch.where(F.col("kind") == "overview")
+        waiting = unanswered.current(before=batch_id, like=listed).union(listed)
+        checked = spread_join(waiting, slots.upsert(touched, batch_id), key, "left")
+        still_waiting = checked.where(f"({answered}) IS NOT TRUE").select(listed.columns)
+        unanswered.write(distinct_records(still_waiting), batch_id)
+
+    timed = (
+        records.where(F.isnotnull("case_code") & F.col("kind").isin("overview", *_DETAIL_KINDS))
+        .select("record_id", *OVERVIEW_KEY, "scraped_at", "kind", "overview.url")
+        .withColumn("moment", F.unix_micros("scraped_at"))
+        .withColumn("slot", F.expr(f"(moment - pmod(moment, {span})) div {span}"))
+    )
+    return start("missing_details", timed, out_dir, store, every)
 
 
 def read_missing_details(spark: SparkSession, out_dir: str) -> DataFrame:
     """The overviews that are unanswered so far."""
-    return _unanswered(spark, out_dir).current()
+    waiting = _unanswered(spark, out_dir).current()
+    return waiting.select("record_id", "case_code", "snapshot_date", "scraped_at", "url")
 
 
 def _overviews(spark: SparkSession, out_dir: str) -> KeyedTable:

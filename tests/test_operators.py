@@ -62,6 +62,14 @@ def test_spreading_changes_no_join(many_partitions, how):
     assert_rows(spread_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+def test_spreading_refuses_what_it_would_get_wrong(many_partitions):
+    rows, lookup = skewed(many_partitions, 70_000), many_partitions.range(9).toDF("key")
+    with pytest.raises(ValueError, match="full join"):
+        spread_join(rows, lookup, ["key"], "full")
+    with pytest.raises(TypeError, match="same types"):
+        spread_join(rows, lookup.selectExpr("int(key) AS key"), ["key"])
+
+
 def test_a_hot_key_is_dealt_out_over_the_partitions(many_partitions):
     rows, lookup = skewed(many_partitions, 120_000), many_partitions.range(997).toDF("key")
     sizes = spread_join(rows, lookup, ["key"], "left").groupBy(F.spark_partition_id()).count()
