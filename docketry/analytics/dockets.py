@@ -213,7 +213,7 @@ def event_delays(cases: DataFrame, events: DataFrame, accuracy: int = 2000) -> D
     Each percentile is a delay that occurs, off in rank by at most ``1 / accuracy`` of the events.
     """
     steps = events.dropna(subset=["case_code", "title"]).select(
-        "case_code", docket_step().alias("step"), parse_date("date").alias("day")
+        "id", "case_code", docket_step().alias("step"), parse_date("date").alias("day")
     )
     delay = F.datediff("day", "filed")
     return (

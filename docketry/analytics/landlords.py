@@ -132,7 +132,7 @@ def name_variants(parties: DataFrame, min_length: int = 10) -> DataFrame:
 def portfolios(parties: DataFrame) -> DataFrame:
     """Each landlord's portfolio: all the names that chains of shared addresses link it to."""
     plaintiffs = named_landlords(parties).withColumn("office", name_key("addr"))
-    filings = materialize(plaintiffs.select("landlord_key", "office", "case_code"), "plaintiffs")
+    filings = materialize(plaintiffs.select("id", "landlord_key", "office", "case_code"), "filings")
     offices = filings.select("landlord_key", "office").distinct()
     groups = groups_sharing_links(filings.select("landlord_key").distinct(), offices)
     members = materialize(groups.toDF("landlord_key", "portfolio_key", "n_landlords"), "portfolios")

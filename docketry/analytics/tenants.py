@@ -22,7 +22,7 @@ def distinct_tenants(cases: DataFrame, parties: DataFrame, precision_bits: int =
     """
     dimensions = ["location", "filing_year"]
     placed = cases.select("case_code", "location", F.year("filed").alias("filing_year")).dropna()
-    tenants = named_tenants(parties).select("case_code", "tenant_key")
+    tenants = named_tenants(parties).select("id", "case_code", "tenant_key")
     sketches = (
         HotKeys.find(parties, "case_code")
         .join(tenants, placed)
@@ -50,7 +50,7 @@ def household_groups(parties: DataFrame) -> DataFrame:
         .select("case_code", F.concat("member", F.lit(" sued by "), "partner"))
     )
     cases = parties.select("case_code").dropna().distinct()
-    groups = groups_sharing_links(cases, at_home.union(sued_by))
+    groups = groups_sharing_links(cases, at_home.distinct().union(sued_by))
     return groups.toDF("case_code", "group_code", "n_cases")
 
 

@@ -12,8 +12,8 @@ from typing import get_args, get_origin, get_type_hints
 
 from docketry.plans.catalog import Job, all_jobs, import_jobs
 from docketry.rules import Rules
+from docketry.scrapes import Scrape
 from docketry.session import build_session
-from docketry.sources.archive import Scrape
 
 
 def scrape(text: str) -> Scrape:

@@ -76,7 +76,7 @@ def _merges(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
 def groups_sharing_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Group nodes that share a link, directly or through others; the rest stand alone.
 
-    ``nodes`` has one column of distinct values and ``links`` has two, a node and a link. The
+    ``nodes`` has one column and ``links`` two, a node and a link; neither repeats a row. The
     holders of a link are tied to the least of them rather than to each other, so the number of
     edges stays linear. Returns ``node``, ``group`` and ``size``.
     """
@@ -98,7 +98,7 @@ def page_rank(
     arcs: DataFrame,
     relays: DataFrame | None = None,
     damping: float = 0.85,
-    tolerance: float = 1e-8,
+    tolerance: float = 1e-10,
     max_steps: int = 500,
 ) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node`` of an undirected graph, and its ``weight``.

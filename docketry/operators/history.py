@@ -14,7 +14,7 @@ from docketry.operators.rows import with_known
 from docketry.operators.skew import broadcast_if_small
 from docketry.rules import OPEN_STATUS
 from docketry.schemas import OVERVIEW_FIELDS
-from docketry.sources.archive import SNAPSHOT_COLUMNS
+from docketry.scrapes import SNAPSHOT_COLUMNS
 
 
 def scrape_calendar(history: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from docketry.functions.lists import collect_in_order, distinct_list_text
 from docketry.functions.text import any_flag
 from docketry.operators.parties import on_side, parties_on_side
-from docketry.operators.rows import ROW_ORDER, repeat_rows, with_row_order
+from docketry.operators.rows import ROW_ORDER, first_per_key, repeat_rows, with_row_order
 from docketry.operators.skew import HotKeys
 from docketry.rules import AGENT, DEFENDANT, PARTY_SIDES, PLAINTIFF
 
@@ -45,7 +45,8 @@ def lawyer_lists(lawyers: DataFrame, parties: DataFrame) -> DataFrame:
     """Per case, the distinct represented parties and the distinct lawyers of each side.
 
     Lists follow the order of the parties, then that of their lawyers. Both tables are reduced to
-    first occurrences before they meet, so repeated rows are never collected.
+    first occurrences before they meet, and so is each list of a very large case before it is
+    collected, so that case gathers nothing but its own output.
     """
     clients = (
         with_row_order(parties_on_side(parties, *_CLIENT_SIDES.values()))
@@ -62,13 +63,32 @@ def lawyer_lists(lawyers: DataFrame, parties: DataFrame) -> DataFrame:
         .groupBy(_client("party_name"), F.col("name").alias("lawyer"))
         .agg(F.min(ROW_ORDER).alias("lawyer_order"))
     )
-    pairs = counsel.join(clients, "client").withColumn("parties", F.col("client.name"))
-    lists = []
-    for role in _CLIENT_SIDES:
-        ordered = collect_in_order([role, "lawyer_order"], "parties", "lawyer")
-        lists.append(distinct_list_text(ordered["parties"]).alias(f"{role}_parties"))
-        lists.append(distinct_list_text(ordered["lawyer"]).alias(f"{role}_lawyer"))
-    return pairs.groupBy("client.case_code").agg(*lists)
+    lists = {
+        f"{role}_{who}": (role, value)
+        for role in _CLIENT_SIDES
+        for who, value in (("parties", "client.name"), ("lawyer", "lawyer"))
+    }
+    stacked = ", ".join(f"'{name}', {role}, {value}" for name, (role, value) in lists.items())
+    entries = (
+        counsel.join(clients, "client")
+        .selectExpr(
+            "client.case_code",
+            "lawyer_order",
+            f"stack({len(lists)}, {stacked}) AS (list, party_order, value)",
+        )
+        .dropna(subset="party_order")
+    )
+    order = ["party_order", "lawyer_order"]
+    hot = HotKeys.find(lawyers, "case_code")
+    if hot.hashes:
+        firsts = first_per_key(entries.where(hot.holds()), ["case_code", "list", "value"], *order)
+        entries = entries.where(~hot.holds()).union(firsts)
+    texts = (
+        distinct_list_text(F.expr(f"filter(entries, e -> e.list = '{name}').value")).alias(name)
+        for name in lists
+    )
+    in_order = collect_in_order(order, "list", "value").alias("entries")
+    return entries.groupBy("case_code").agg(in_order).select("case_code", *texts)
 
 
 def with_representation(cases: DataFrame, lawyers: DataFrame, parties: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ class HotKeys:
         """``rows.join(lookup, keys, how)``, with the hot rows dealt out over all partitions.
 
         The lookup rows of hot keys are copied to each partition, so ``lookup`` should be the side
-        with few rows per key. The salt is a hash of the row, so a retried task repeats it.
+        with few rows per key. The salt is a hash of the row, so a retried task repeats it; the
+        rows should therefore be distinct, if only by an id.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the copied lookup rows")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from docketry.sources.archive import Scrape
+from docketry.scrapes import Scrape
 
 RUN_DATE = date(2022, 12, 18)
 PREVIOUS_RUN = date(2022, 12, 10)

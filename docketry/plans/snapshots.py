@@ -13,8 +13,9 @@ from docketry.operators import history, search, snapshots
 from docketry.operators.rows import ROW_ORDER, union_all
 from docketry.plans import defaults
 from docketry.schemas import STORED_TABLES
+from docketry.scrapes import Scrape
 from docketry.sources import filesystem
-from docketry.sources.archive import Scrape, SnapshotArchive
+from docketry.sources.archive import SnapshotArchive
 from docketry.sources.exports import (
     Export,
     check_records,
@@ -26,6 +27,7 @@ from docketry.sources.tables import (
     read_table,
     read_tables,
     replace_partitions,
+    require_apart,
     table_path,
     write_table,
     write_tables,
@@ -41,6 +43,7 @@ def read_last_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Returns every record with whether it was accepted and, if so, its fields.
     """
     out_dir = out_dir or new_dir(spark, "read_last_export")
+    require_apart(spark, data_dir, out_dir)
     checked = materialize(check_records(read_table(spark, data_dir, "last_export")), "records")
     export = export_from_records(checked)
     write_tables(spark, {**export.tables, "rejected_records": export.rejected}, out_dir)
@@ -75,6 +78,7 @@ def carry_forward_tables(
     Returns the number of rows of each table and case, and whether they were carried.
     """
     out_dir = out_dir or new_dir(spark, "carry_forward_tables")
+    require_apart(spark, data_dir, out_dir)
     previous = load_previous_export(spark, data_dir, out_dir, previous_run)
     tables = snapshots.consolidate(spark, read_tables(spark, data_dir), previous.tables)
     written = write_tables(spark, {**tables, "rejected_records": previous.rejected}, out_dir)

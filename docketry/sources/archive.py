@@ -3,45 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.schemas import CASE_YEAR, SCRAPE_SCHEMAS, SNAPSHOT_DATE, Tables
+from docketry.scrapes import SNAPSHOT_COLUMNS, Scrape
 from docketry.sources import filesystem
 from docketry.sources.tables import replace_partitions
 from docketry.workspace import run_for_each
 
-SNAPSHOT_COLUMNS = ("case_year", "snapshot_date")
 _WITHDRAWN = "_WITHDRAWN"
 
 
-class Scrape(NamedTuple):
-    """One collection of all the cases of a year."""
-
-    case_year: int
-    snapshot_date: date
-
-    @classmethod
-    def from_folder(cls, folder: str) -> Scrape:
-        """The scrape that a path starting with its two partition folders names."""
-        year, day = (part.split("=")[1] for part in folder.split("/")[:2])
-        return cls(int(year), date.fromisoformat(day))
-
-    @property
-    def folder(self) -> str:
-        """The scrape's partition within a table of the archive."""
-        return f"case_year={self.case_year}/snapshot_date={self.snapshot_date}"
-
-    def holds(self) -> Column:
-        """Whether a row belongs to this scrape."""
-        same_day = F.col("snapshot_date") == F.lit(self.snapshot_date)
-        return (F.col("case_year") == self.case_year) & same_day
-
-
 @dataclass(frozen=True)
 class SnapshotArchive:
     """Parquet tables under ``root/<table>/case_year=Y/snapshot_date=D``.

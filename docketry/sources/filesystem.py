@@ -37,9 +37,10 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute URI of a path."""
+    """The absolute URI of a path, the same however the path was spelled."""
     file_system, resolved = _resolve(spark, path)
-    return file_system.makeQualified(resolved).toUri().toString()
+    _, absolute = _resolve(spark, file_system.makeQualified(resolved).toString())
+    return absolute.toUri().toString()
 
 
 def _resolve(spark: SparkSession, path: str):

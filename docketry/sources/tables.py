@@ -30,6 +30,12 @@ def read_tables(
     return {name: read_table(spark, folder, name) for name in names}
 
 
+def require_apart(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Stop a job whose output tables are named like stored ones from writing over those."""
+    if filesystem.qualified(spark, data_dir) == filesystem.qualified(spark, out_dir):
+        raise ValueError(f"this job would replace the stored tables in {data_dir}; write elsewhere")
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the table of that name and return it as read from the written files."""
     path = table_path(folder, name)

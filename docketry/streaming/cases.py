@@ -14,7 +14,7 @@ from docketry.functions.text import rate_per_100
 from docketry.operators.events import is_hearing
 from docketry.operators.rows import last_per_key, with_known
 from docketry.rules import DEFAULT_RULES, OPEN_STATUS, Rules
-from docketry.sources.archive import SNAPSHOT_COLUMNS
+from docketry.scrapes import SNAPSHOT_COLUMNS
 from docketry.sources.census import with_census
 from docketry.streaming.sinks import KeyedTable, RunningTotals, start
 
@@ -38,7 +38,7 @@ def start_county_filings(
         )
 
     def store(touched: DataFrame, batch_id: int) -> None:
-        new = latest.upsert(touched, batch_id)
+        new = latest.upsert(touched.hint("rebalance"), batch_id)
         totals.add(counted(new, 1).union(counted(latest.before(batch_id, new), -1)), batch_id)
 
     listings = overviews.select(

@@ -77,8 +77,11 @@ def start_crawl_progress(
             "last_fetched_at",
         )
     )
-    table = _progress(pages.sparkSession, out_dir)
-    return start("crawl_progress", progress, out_dir, table.upsert, every, "update")
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        _progress(changed.sparkSession, out_dir).upsert(changed.hint("rebalance"), batch_id)
+
+    return start("crawl_progress", progress, out_dir, store, every, "update")
 
 
 def read_crawl_progress(spark: SparkSession, out_dir: str) -> DataFrame:

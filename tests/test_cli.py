@@ -7,7 +7,7 @@ from datetime import date
 from docketry import Moratorium, Rules
 from docketry.cli import build_parser, main
 from docketry.plans.catalog import all_jobs
-from docketry.sources.archive import Scrape
+from docketry.scrapes import Scrape
 from tests.support import read_rows
 
 

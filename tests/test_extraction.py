@@ -15,7 +15,8 @@ from docketry.plans import pages as jobs
 from docketry.plans.definitions import definition
 from docketry.plans.publishing import flat_file, weekly_refresh, yearly_run
 from docketry.schemas import RECORD_FIELDS, SCRAPE_SCHEMAS
-from docketry.sources.archive import Scrape, SnapshotArchive
+from docketry.scrapes import Scrape
+from docketry.sources.archive import SnapshotArchive
 from tests import page_model
 from tests.random_pages import BASE_URL
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, write_folder

@@ -19,7 +19,8 @@ from docketry.operators.rows import ROW_ORDER
 from docketry.operators.snapshots import carry_forward, stack_years
 from docketry.plans import cases, imports, publishing, snapshots, storage
 from docketry.schemas import CASE_TABLES, SCRAPE_SCHEMAS, STORED_TABLES
-from docketry.sources.archive import Scrape, SnapshotArchive
+from docketry.scrapes import Scrape
+from docketry.sources.archive import SnapshotArchive
 from docketry.sources.database import Database
 from docketry.sources.document_files import write_document_files
 from docketry.sources.exports import FILE_NAMES, read_export, write_export
@@ -223,6 +224,17 @@ def test_a_feed_may_come_in_parts_and_out_of_order(spark, awkward_dir, tmp_path,
     assert_rows(merged.drop(*of_last_run), merge(spark, awkward_dir).drop(*of_last_run))
 
 
+@pytest.mark.parametrize(
+    "job", [storage.dedupe_case_events, snapshots.read_last_export, snapshots.carry_forward_tables]
+)
+def test_no_job_writes_over_the_stored_tables(spark, tmp_path, job):
+    data_dir = write_folder(tmp_path)
+    before = files_under(tmp_path)
+    with pytest.raises(ValueError, match="write elsewhere"):
+        job(spark, data_dir, f"file:{data_dir}/./")
+    assert files_under(tmp_path) == before
+
+
 def test_deduplicated_events_have_no_copies_left(spark, awkward_dir, tmp_path):
     storage.dedupe_case_events(spark, awkward_dir, str(tmp_path))
     again = dedupe_events(read_table(spark, str(tmp_path), "case_events"))
