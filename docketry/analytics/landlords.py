@@ -1,25 +1,18 @@
-"""Who files: landlords, the owners behind their names, and the lawyers and agents they use."""
+"""Who files: the busiest landlords, their repeat filings, and the owners behind their names."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.names import name_key
-from docketry.functions.text import or_zero
-from docketry.operators.graph import both_ways, groups_sharing_links, page_rank
+from docketry.operators.graph import groups_sharing_links
 from docketry.operators.pairs import CasePairs
-from docketry.operators.parties import (
-    case_landlords,
-    case_tenants,
-    named_landlords,
-    on_side,
-    parties_on_side,
-)
-from docketry.operators.rows import top_per_key, union_all, with_known
+from docketry.operators.parties import case_landlords, case_tenants, named_landlords, on_side
+from docketry.operators.rows import number_rows, top_per_key
 from docketry.operators.similarity import pairs_within_two_edits
 from docketry.operators.skew import HotKeys, spread_join
-from docketry.rules import AGENT, DEFENDANT, PARTY_SIDES, PLAINTIFF
+from docketry.rules import PARTY_SIDES
 from docketry.workspace import materialize
 
 # Sketches are merged in two levels, so that no task receives one from every other task.
@@ -46,8 +39,8 @@ def top_landlords(outcomes: DataFrame, parties: DataFrame, top: int) -> DataFram
 def serial_filings(cases: DataFrame, parties: DataFrame) -> DataFrame:
     """Every case of each landlord and tenant who share several, numbered in filing order.
 
-    A pair's history is worked out over its filing days, which the calendar bounds. Only cases of
-    one pair on one day are ranked against each other.
+    A pair's history is worked out over its filing days, which the calendar bounds. The order within
+    a day comes from one distributed sort, so no pair's cases meet in a task.
     """
     dated = cases.select("case_code", "filed").dropna()
     pair = ["landlord_key", "tenant_key"]
@@ -57,14 +50,16 @@ def serial_filings(cases: DataFrame, parties: DataFrame) -> DataFrame:
         .join(shared, dated)
         .selectExpr("partner AS landlord_key", "member AS tenant_key", "case_code", "filed")
     )
+    filings = number_rows(filings, "place", *pair, "filed", "case_code")
     history = Window.partitionBy(*pair)
     by_day = history.orderBy(F.unix_date("filed"))
     days = (
         filings.groupBy(*pair, "filed")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("place").alias("first_place"))
         .select(
             *pair,
             "filed",
+            "first_place",
             F.sum("count").over(history).alias("n_shared"),
             (F.sum("count").over(by_day) - F.col("count")).alias("n_before"),
             F.zeroifnull(F.sum("count").over(by_day.rangeBetween(-365, -1))).alias("n_in_year"),
@@ -72,10 +67,9 @@ def serial_filings(cases: DataFrame, parties: DataFrame) -> DataFrame:
         )
         .where("n_shared > 1")
     )
-    nth = F.row_number().over(Window.partitionBy(*pair, "filed").orderBy("case_code"))
     return (
-        filings.join(days, [*pair, "filed"])
-        .withColumn("nth", nth)
+        spread_join(filings, days, [*pair, "filed"])
+        .withColumn("nth", F.col("place") - F.col("first_place") + 1)
         .selectExpr(
             *pair,
             "case_code",
@@ -142,119 +136,3 @@ def portfolios(parties: DataFrame) -> DataFrame:
         .agg(F.count_distinct("case_code").alias("n_cases"))
     )
     return spread_join(members, caseloads, ["portfolio_key"]).select(*members.columns, "n_cases")
-
-
-def representative_caseloads(
-    outcomes: DataFrame, parties: DataFrame, lawyers: DataFrame
-) -> DataFrame:
-    """Per lawyer and side, and per agent: cases, courts, landlords, evictions and dismissals."""
-    role = F.when(on_side(DEFENDANT), "tenant_lawyer").otherwise("landlord_lawyer")
-    counsel = _retainers(lawyers, parties, DEFENDANT, PLAINTIFF).select(
-        "case_code", _node(role, "lawyer_key").alias("member")
-    )
-    results = outcomes.select("case_code", "location", "judgment_general", "judgment_dismissal")
-    roles = counsel.distinct().union(_agents(parties))
-    acted = materialize(HotKeys.find(parties, "case_code").join(roles, results), "representatives")
-    landlords = CasePairs(acted.select("case_code", "member"), case_landlords(parties))
-    return (
-        acted.groupBy("member")
-        .agg(
-            F.count("*").alias("n_cases"),
-            F.count_distinct("location").alias("n_locations"),
-            F.sum("judgment_general").alias("n_evictions"),
-            F.sum("judgment_dismissal").alias("n_dismissals"),
-        )
-        .join(landlords.partner_counts().toDF("member", "n_landlords"), "member", "left")
-        .select(
-            *_role_and_key("member"),
-            "n_cases",
-            "n_locations",
-            or_zero("n_landlords"),
-            "n_evictions",
-            "n_dismissals",
-        )
-    )
-
-
-def network_rank(parties: DataFrame, lawyers: DataFrame) -> DataFrame:
-    """PageRank in the network that ties landlords to their lawyers and to their cases' agents.
-
-    An edge weighs as many cases as tie its two ends. The landlords and agents of a crowded case
-    exchange their scores through two relays instead of an edge for every pair.
-    """
-    landlord = _node(F.lit("landlord"), "landlord_key")
-    meetings = CasePairs(case_landlords(parties).select("case_code", landlord), _agents(parties))
-    retained = (
-        _retainers(lawyers, parties, PLAINTIFF)
-        .transform(with_known, "landlord_key", name_key("party_name"))
-        .select("case_code", landlord, _node(F.lit("lawyer"), "lawyer_key"))
-        .toDF("case_code", "member", "partner")
-        .distinct()
-    )
-    edges = meetings.uncrowded().unionByName(retained).groupBy("member", "partner").count()
-    arcs = materialize(both_ways(edges.toDF("node", "neighbour", "weight")), "arcs")
-    if meetings.crowded is None:
-        scores, degrees = page_rank(arcs), arcs.groupBy("node").count()
-    else:
-        into_relays, relays = _relays(meetings)
-        scores, degrees = page_rank(arcs.union(into_relays), relays), _degrees(meetings, arcs)
-    return scores.join(degrees.toDF("node", "n_neighbours"), "node").select(
-        *_role_and_key("node"), "n_neighbours", "weight", "score"
-    )
-
-
-def _relays(meetings: CasePairs) -> tuple[DataFrame, DataFrame]:
-    """For the crowded cases, each name's arc to the other side's relay, and the relays' arcs."""
-    landlords = spread_join(meetings.members, meetings.crowded, ["case_code"]).selectExpr(
-        "member AS name",
-        "'landlords of ' || case_code AS own_relay",
-        "n_members AS n_own",
-        "'agents of ' || case_code AS other_relay",
-        "n_partners AS n_other",
-    )
-    agents = spread_join(meetings.partners, meetings.crowded, ["case_code"]).selectExpr(
-        "partner AS name",
-        "'agents of ' || case_code AS own_relay",
-        "n_partners AS n_own",
-        "'landlords of ' || case_code AS other_relay",
-        "n_members AS n_other",
-    )
-    names = materialize(landlords.union(agents), "relays")
-    return (
-        names.selectExpr("name AS node", "other_relay AS neighbour", "n_other AS weight"),
-        names.selectExpr("own_relay AS node", "name AS neighbour", "1 / n_own AS share"),
-    )
-
-
-def _degrees(meetings: CasePairs, arcs: DataFrame) -> DataFrame:
-    """Each node's number of neighbours when the arcs leave out the crowded cases."""
-    of_lawyers = arcs.where("endswith(node, ':lawyer') OR endswith(neighbour, ':lawyer')")
-    parts = (
-        of_lawyers.groupBy("node").count(),
-        meetings.partner_counts(),
-        CasePairs(meetings.partners, meetings.members).partner_counts(),
-    )
-    return union_all(part.toDF("node", "n") for part in parts).groupBy("node").sum("n")
-
-
-def _retainers(lawyers: DataFrame, parties: DataFrame, *sides: str) -> DataFrame:
-    """The distinct ``lawyer_key`` of each case, client and side, for clients on those sides."""
-    client = ("case_code", "party_name")
-    clients = parties_on_side(parties, *sides).select("case_code", "name", "party_side").distinct()
-    counsel = with_known(lawyers, "lawyer_key", name_key("name")).select(*client, "lawyer_key")
-    return counsel.distinct().join(clients.toDF(*client, "party_side"), list(client))
-
-
-def _agents(parties: DataFrame) -> DataFrame:
-    agents = with_known(parties_on_side(parties, AGENT), "key", name_key("name"))
-    return agents.select("case_code", _node(F.lit("agent"), "key").alias("member")).distinct()
-
-
-def _node(role: Column, key: Column | str) -> Column:
-    """A name key and a role as one value. Keys hold no colon."""
-    return F.concat(key, F.lit(":"), role)
-
-
-def _role_and_key(node: str) -> tuple[Column, Column]:
-    key, role = F.substring_index(node, ":", 1), F.substring_index(node, ":", -1)
-    return role.alias("role"), key.alias("name_key")

@@ -18,13 +18,21 @@ from docketry.workspace import new_dir
 
 
 def case_party_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each case's parties as ordered lists, with its ZIP code and head of household."""
+    """Each case's parties as ordered lists, with its ZIP code and head of household.
+
+    The head of household is the first defendant listed. The ZIP code is simply the last word of the
+    address list; ``zip_filings`` uses a checked one.
+    """
     lists = parties.party_lists(read_table(spark, data_dir, "case_parties"))
     return parties.with_head_of_household(lists)
 
 
 def lawyers_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lawyer record with the side of every party it names."""
+    """Each lawyer record with the side of every party it names.
+
+    The court lists only a lawyer's client, so this is how a tenant's lawyer is told from a
+    landlord's. A record whose client is not listed stays, with a null side.
+    """
     sided = lawyers.attach_party_side(
         read_table(spark, data_dir, "lawyers"), read_table(spark, data_dir, "case_parties")
     )
@@ -40,7 +48,11 @@ def lawyers_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_lawyer_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each case's tenant and landlord lawyers, and the parties they represent."""
+    """Each case's tenant and landlord lawyers, and the parties they represent.
+
+    These lists decide whether the flat file counts a side as represented. Lawyers who were struck
+    out still count, and those of agents do not.
+    """
     return lawyers.lawyer_lists(
         read_table(spark, data_dir, "lawyers"), read_table(spark, data_dir, "case_parties")
     )
@@ -53,7 +65,11 @@ def base_flat_file(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 
 
 def moratorium_flags(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Whether each listing was filed under the moratoria, with and without their end dates."""
+    """Whether each listing was filed under the moratoria, with and without their end dates.
+
+    Filings under a ban are few and unusual, so studies need to tell them apart. The open-ended
+    flags are the legacy flat file's. A flag is null where a missing date or court leaves it open.
+    """
     moratoria = {
         "oregon_moratorium": rules.state_moratorium,
         "multnomah_moratorium": rules.county_moratorium,
@@ -70,12 +86,19 @@ def moratorium_flags(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
 
 
 def final_judgments(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each case's last judgments that are not supplemental, vacated or set aside."""
+    """Each case's last judgments that are not supplemental, vacated or set aside.
+
+    Judgments get amended and undone, so only those of the last day say how a case ended. A case
+    with an undated one gets no row.
+    """
     return judgments.final_judgments(read_table(spark, data_dir, "judgments"), rules)
 
 
 def evidence_flags(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each case's liens, first appearances, stipulated agreements, writs and defaults."""
+    """Each case's liens, first appearances, stipulated agreements, writs and defaults.
+
+    A flag is 1 if any event or judgment of the case shows it; ``evidence_trail`` lists those rows.
+    """
     return cases.evidence_flags(
         read_table(spark, data_dir, "case_events"), read_table(spark, data_dir, "judgments"), rules
     )
@@ -89,7 +112,11 @@ def evidence_trail(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 
 
 def case_outcomes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each listing's final judgment, as eviction or dismissal, and as open, pending or closed."""
+    """Each listing's final judgment, as eviction or dismissal, and as open, pending or closed.
+
+    The court's own status says little about the result, so a case it calls closed is pending here
+    until a judgment evicts, dismisses or creates a lien.
+    """
     named = parties.parties_on_side(read_table(spark, data_dir, "case_parties"), *PARTY_SIDES)
     return (
         cases.with_unlisted_cases(read_table(spark, data_dir, "case_overviews"), named)
@@ -130,12 +157,20 @@ def judgment_type_counts(
 def any_judgment_flags(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The legacy flags: whether any judgment of a case is general, a lien or a dismissal."""
+    """The legacy flags: whether any judgment of a case is general, a lien or a dismissal.
+
+    Unlike ``case_outcomes`` this also counts vacated and superseded judgments, so several flags may
+    be set at once.
+    """
     return judgments.any_judgment_flags(read_table(spark, data_dir, "judgments"), rules)
 
 
 def fta_flags(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The legacy failure-to-appear flags of each case."""
+    """The legacy failure-to-appear flags of each case.
+
+    They say whether a party ever missed a hearing, was defaulted for it, or missed the very first
+    one, which is how many tenants lose without being heard.
+    """
     return events.fta_flags(read_table(spark, data_dir, "case_events"), rules)
 
 
@@ -147,7 +182,10 @@ def search_cases(
     first_day: date = defaults.REPORT_START,
     last_day: date = date(defaults.CURRENT_YEAR, 12, 30),
 ) -> DataFrame:
-    """All listings with a case number prefix, court and range of filing dates, in filing order."""
+    """All listings with a case number prefix, court and range of filing dates, in filing order.
+
+    It answers the court portal's search from the stored listings, with no limit on the matches.
+    """
     overviews = read_table(spark, data_dir, "case_overviews")
     found = search.search_cases(overviews, prefix, location, first_day, last_day)
     return search.in_filing_order(
@@ -158,5 +196,9 @@ def search_cases(
 def search_window_grid(
     spark: SparkSession, data_dir: str, years: tuple[int, ...] = defaults.CASE_YEARS
 ) -> DataFrame:
-    """The crawl's grid of courts by filing windows, with the listings that each search finds."""
+    """The crawl's grid of courts by filing windows, with the listings that each search finds.
+
+    Empty searches are included, which shows where a crawl spends requests for nothing and where a
+    window may be too full. Both 15-day and monthly windows are laid out.
+    """
     return search.search_grid(read_table(spark, data_dir, "case_overviews"), years)

@@ -56,7 +56,11 @@ def days_to_judgment_model(
 def representation_effect(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """How lawyers, agents and the moratorium go with the odds of eviction, all else equal."""
+    """How lawyers, agents and the moratorium go with the odds of eviction, all else equal.
+
+    An odds ratio below 1 goes with fewer evictions. It is an association: tenants who find a lawyer
+    may have stronger cases to begin with.
+    """
     return odds.representation_effect(_features(spark, data_dir, rules))
 
 
@@ -68,7 +72,11 @@ def landlord_segments(
     min_cases: int = 3,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Cluster repeat filers by volume, representation and outcomes; write a report per segment."""
+    """Cluster repeat filers by volume, representation and outcomes; write a report per segment.
+
+    The segments separate ways of filing, such as through lawyers or through agents. Their numbers
+    carry no meaning; the report says what each is like.
+    """
     out_dir = out_dir or new_dir(spark, "landlord_segments")
     data = Inputs(spark, data_dir, rules)
     profiles = segments.landlord_profiles(data.represented(data.outcomes), data.parties, min_cases)
@@ -84,7 +92,11 @@ def filing_forecast(
     last_month: date = date(2022, 8, 1),
     horizon: int = 3,
 ) -> DataFrame:
-    """Forecast each county's filings for the months after ``last_month``, beside what happened."""
+    """Forecast each county's filings for the months after ``last_month``, beside what happened.
+
+    It serves to plan court and legal aid capacity. With an earlier ``last_month`` it is its own
+    test.
+    """
     cases = Inputs(spark, data_dir).cases
     return forecast.forecast_filings(cases, first_month, last_month, horizon)
 

@@ -11,34 +11,57 @@ from docketry.workspace import materialize, new_dir
 
 
 def extract_case_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One case listing from each result row of the search pages."""
+    """One case listing from each result row of the search pages.
+
+    Like the other extraction jobs it keeps repeats and names records by page and position, for
+    checking the field rules against the pages. ``ingest_pages`` makes the case tables.
+    """
     return pages.page_records(_parsed(spark, data_dir, SEARCH), "case_overviews", "page_id")
 
 
 def page_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each detail page keeps its parties and docket, and its first document link."""
+    """Where each detail page keeps its parties and docket, and its first document link.
+
+    A table of related cases shifts the others by one. Counts of the layouts, and of pages without a
+    link, are the first sign that the portal has changed.
+    """
     return _parsed(spark, data_dir, DETAIL).selectExpr(
         "page_id", "party_table", "party_table + 1 AS docket_table", "first_link"
     )
 
 
 def extract_parties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The defendants, agents and plaintiffs on the detail pages."""
+    """The defendants, agents and plaintiffs on the detail pages.
+
+    Each has its address and any note that it was removed or stands for others. ``position_2018`` is
+    its place in the older order, with agents first.
+    """
     return pages.page_records(_parsed(spark, data_dir, DETAIL), "case_parties", "page_id")
 
 
 def extract_lawyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active and struck-out lawyers on the detail pages."""
+    """The active and struck-out lawyers on the detail pages.
+
+    Each has the name of the client, and its own name in title case, since the court mixes capitals
+    freely.
+    """
     return pages.page_records(_parsed(spark, data_dir, DETAIL), "lawyers", "page_id")
 
 
 def extract_judgments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The judgments on the dockets of the detail pages."""
+    """The judgments on the dockets of the detail pages.
+
+    Each has its type, date, the party it is against and its decision. ``bold_title`` marks those
+    that the 2018 collection would have found.
+    """
     return pages.page_records(_parsed(spark, data_dir, DETAIL), "judgments", "page_id")
 
 
 def extract_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events and hearings on the dockets of the detail pages."""
+    """The events and hearings on the dockets of the detail pages.
+
+    Each has its dates and status and, for a hearing, the officer, the time and the result.
+    """
     return pages.page_records(_parsed(spark, data_dir, DETAIL), "case_events", "page_id")
 
 
@@ -48,13 +71,20 @@ def extract_document_links(
     base_url: str = DEFAULT_BASE_URL,
     wanted: str = WANTED_DOCUMENT,
 ) -> DataFrame:
-    """For each documents page, the URLs of the documents whose link text contains ``wanted``."""
+    """For each documents page, the URLs of the documents whose link text contains ``wanted``.
+
+    These are the files for the crawler to download; by default the complaints.
+    """
     complete = pages.complete_pages(read_table(spark, data_dir, "court_pages"), DOCUMENTS)
     return pages.parse_pages(complete, base_url, wanted).select("page_id", "file_urls")
 
 
 def rejected_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine the unusable pages, html included, and list each with its error."""
+    """Quarantine the unusable pages, html included, and list each with its error.
+
+    A page of unknown kind, or one that is empty, cut off or without a table, would otherwise just
+    yield nothing, and the cases on it would go missing unnoticed.
+    """
     rejected = pages.rejected_pages(read_table(spark, data_dir, "court_pages"))
     written = write_table(rejected, out_dir or new_dir(spark, "rejected_pages"), "rejected_pages")
     return written.select("page_id", "url", "kind", "error")
@@ -63,7 +93,10 @@ def rejected_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def link_case_pages(
     spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL
 ) -> DataFrame:
-    """Each listed case with its detail and documents pages, and what is left to fetch."""
+    """Each listed case with its detail and documents pages, and what is left to fetch.
+
+    The rows with a ``refetch_url`` are the work list for resuming an interrupted crawl.
+    """
     sound = pages.sound_pages(read_table(spark, data_dir, "court_pages"))
     needed = ("page_id", "url", "kind", "case_overviews", "first_link")
     parsed = materialize(pages.parse_pages(sound).select(*needed), "pages")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.analytics import identity, landlords, tenants
+from docketry.analytics import identity, landlords, representatives, tenants
 from docketry.plans.inputs import Inputs
 from docketry.rules import DEFAULT_RULES, Rules
 
@@ -12,13 +12,20 @@ from docketry.rules import DEFAULT_RULES, Rules
 def top_landlords(
     spark: SparkSession, data_dir: str, top: int = 10, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The landlords with the most filings in each county, with their share and their evictions."""
+    """The landlords with the most filings in each county, with their share and their evictions.
+
+    Spellings that differ only in letter case, spacing or punctuation count as one landlord.
+    """
     data = Inputs(spark, data_dir, rules)
     return landlords.top_landlords(data.outcomes, data.parties, top)
 
 
 def serial_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cases in which a landlord sues the same tenant again and again."""
+    """The cases in which a landlord sues the same tenant again and again.
+
+    Such filings serve to collect rent rather than to remove anyone. Each case has its number in the
+    series, the days since the one before, and the pair's cases in the preceding year.
+    """
     data = Inputs(spark, data_dir)
     return landlords.serial_filings(data.cases, data.parties)
 
@@ -26,49 +33,81 @@ def serial_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 def representative_caseloads(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Every lawyer's and agent's cases, courts and landlords, and how the cases ended."""
+    """Every lawyer's and agent's cases, courts and landlords, and how the cases ended.
+
+    A lawyer who acts for both tenants and landlords has a row for each role.
+    """
     data = Inputs(spark, data_dir, rules)
-    return landlords.representative_caseloads(data.outcomes, data.parties, data.lawyers)
+    return representatives.representative_caseloads(data.outcomes, data.parties, data.lawyers)
 
 
 def landlord_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landlord names grouped by shared offices, which reveals owners who file under many names."""
+    """Landlord names grouped by shared offices, which reveals owners who file under many names.
+
+    Links chain, so a shared mail drop or manager can join unrelated owners. Check large portfolios.
+    """
     return landlords.portfolios(Inputs(spark, data_dir).parties)
 
 
 def landlord_name_variants(spark: SparkSession, data_dir: str, min_length: int = 10) -> DataFrame:
-    """The pairs of landlord names that are probably misspellings of each other."""
+    """The pairs of landlord names that are probably misspellings of each other.
+
+    Typos split a landlord's cases over several keys. These are all the pairs that are one or two
+    edits apart; shorter names are left out because they are often that close by chance.
+    """
     return landlords.name_variants(Inputs(spark, data_dir).parties, min_length)
 
 
 def filing_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landlords, lawyers and agents by how central they are in who files with whom."""
+    """Landlords, lawyers and agents by how central they are in who files with whom.
+
+    The score is a PageRank and sums to 1. It brings out the lawyers and agents who serve many
+    landlords, which a count of cases does not.
+    """
     data = Inputs(spark, data_dir)
-    return landlords.network_rank(data.parties, data.lawyers)
+    return representatives.network_rank(data.parties, data.lawyers)
 
 
 def approx_frequent_parties(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
-    """The names that dominate each side: mass filers, busy agents and placeholder defendants."""
+    """The names that dominate each side: mass filers, busy agents and placeholder defendants.
+
+    A name is reported if it has about ``share`` of its side's rows or more. It is a cheap first
+    look at new data.
+    """
     return landlords.frequent_parties(Inputs(spark, data_dir).parties, share)
 
 
 def approx_distinct_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the different tenants sued per county and year, with subtotals."""
+    """An estimate of the different tenants sued per county and year, with subtotals.
+
+    Filings overstate the people affected. A tenant sued in several years or counties counts once in
+    each subtotal.
+    """
     data = Inputs(spark, data_dir)
     return tenants.distinct_tenants(data.cases, data.parties)
 
 
 def household_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cases grouped by household, so that households can be counted instead of filings."""
+    """Cases grouped by household, so that households can be counted instead of filings.
+
+    Cases are linked by a tenant of the same name at the same address or against the same landlord.
+    """
     return tenants.household_groups(Inputs(spark, data_dir).parties)
 
 
 def tenant_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which defendant records are one person, despite typos, initials, reversed names and moves."""
+    """Which defendant records are one person, despite typos, initials, reversed names and moves.
+
+    It is meant for counting people. Matches are likely rather than certain, so they must not be
+    used to decide anything about an individual.
+    """
     data = Inputs(spark, data_dir)
     return identity.resolve_tenants(data.cases, data.parties)
 
 
 def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each party's address split into standard parts, ready for geocoding."""
+    """Each party's address split into standard parts, ready for geocoding.
+
+    Spellings of one address then agree, so it needs to be looked up only once.
+    """
     return tenants.standard_addresses(Inputs(spark, data_dir).parties)

@@ -94,7 +94,11 @@ def carry_forward_tables(
 def carry_forward_replay(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the overviews that each past run would have exported, and return their sizes."""
+    """Write the overviews that each past run would have exported, and return their sizes.
+
+    This is a backfill from the archived scrapes, for seeing what was published on a given date and
+    how much of it was carried over rather than fresh.
+    """
     path = table_path(out_dir or new_dir(spark, "carry_forward_replay"), "replayed_exports")
     exports = history.replayed_exports(_history(spark, data_dir))
     replace_partitions(spark, {path: exports}, "run_date")
@@ -104,7 +108,10 @@ def carry_forward_replay(
 def select_snapshots(
     spark: SparkSession, data_dir: str, scrapes: tuple[Scrape, ...] = defaults.ARCHIVED_SCRAPES
 ) -> DataFrame:
-    """The overviews of the listed scrapes, ranked in that order. Empty scrapes are logged."""
+    """The overviews of the listed scrapes, ranked in that order. Empty scrapes are logged.
+
+    Finished years are scraped less often than the current one, so each has its own date.
+    """
     archived = _history(spark, data_dir)
     report_empty_scrapes(archived, scrapes)
     return snapshots.select_scrapes(archived, scrapes).drop(ROW_ORDER)
@@ -125,7 +132,11 @@ def archive_tables(
     earlier_years_scraped: date = defaults.EARLIER_YEARS_SCRAPED,
     only_year: int | None = None,
 ) -> DataFrame:
-    """Archive the six tables, or one year of them, and return the archive's inventory."""
+    """Archive the six tables, or one year of them, and return the archive's inventory.
+
+    Unlike the CSV export, the archive keeps every type and value. The current year is filed under
+    the run date and the others under the day they were last scraped; a rerun replaces only those.
+    """
     archive = SnapshotArchive.under(spark, out_dir or new_dir(spark, "archive_tables"))
     tables = read_tables(spark, data_dir, STORED_TABLES)
     if only_year is not None:
@@ -155,26 +166,42 @@ def rollback_last_run(
 
 
 def vanished_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cases, sealed or missed, that earlier scrapes saw and this week's lacks."""
+    """The cases, sealed or missed, that earlier scrapes saw and this week's lacks.
+
+    Each comes with its last known state and the number of scrapes it has missed since. A long
+    absence suggests that the court sealed it.
+    """
     overviews = read_table(spark, data_dir, "case_overviews")
     return history.vanished_cases(_history(spark, data_dir), overviews)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cases added, removed and changed from each scrape to the next."""
+    """The cases added, removed and changed from each scrape to the next.
+
+    The court shows only the present state of a case, so this log is the only record of corrections.
+    A change names the fields that differ.
+    """
     return history.change_log(_history(spark, data_dir))
 
 
 def case_status_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the periods during which each case had each status."""
+    """Write the periods during which each case had each status.
+
+    Each period runs from ``valid_from`` up to, but not including, ``valid_to``, so the table
+    answers what a case's status was on any past date.
+    """
     periods = history.status_periods(_history(spark, data_dir))
     return write_table(periods, out_dir or new_dir(spark, "case_status_history"), "status_history")
 
 
 def scrape_coverage_gaps(spark: SparkSession, data_dir: str, share: float = 0.5) -> DataFrame:
-    """The searches that failed silently, finding under ``share`` of their earlier cases."""
+    """The searches that failed silently, finding under ``share`` of their earlier cases.
+
+    A failed search looks like an empty one. Cases rarely vanish in bulk, though, so a sharp drop
+    for one court and filing window gives it away.
+    """
     return history.coverage_gaps(_history(spark, data_dir), share).drop("n_later")
 
 

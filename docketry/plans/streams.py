@@ -22,7 +22,10 @@ from docketry.workspace import new_dir
 def stream_ingest_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = DEFAULT_BASE_URL
 ) -> DataFrame:
-    """Extract and store pages as they land, ending with the same tables as the batch ingest."""
+    """Extract and store pages as they land, ending with the same tables as the batch ingest.
+
+    Pages are parsed while the crawl is still running, and may arrive in any order.
+    """
     out_dir = out_dir or new_dir(spark, "stream_ingest_pages")
     stream = backfill(spark, data_dir, "court_pages", out_dir)
     pages.start_page_ingest(stream, out_dir, base_url).awaitTermination()
@@ -33,7 +36,10 @@ def stream_ingest_pages(
 def stream_crawl_progress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Count the pages fetched, and the share that is broken, per hour and page kind."""
+    """Count the pages fetched, and the share that is broken, per hour and page kind.
+
+    A rise in broken pages shows a failing crawl while there is still time to stop it.
+    """
     out_dir = out_dir or new_dir(spark, "stream_crawl_progress")
     stream = backfill(spark, data_dir, "court_pages", out_dir)
     pages.start_crawl_progress(stream, out_dir).awaitTermination()
@@ -43,7 +49,10 @@ def stream_crawl_progress(
 def stream_store_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store each record of the feed exactly once, and return the rows per scrape and case."""
+    """Store each record of the feed exactly once, and return the rows per scrape and case.
+
+    The crawler may deliver a record late or twice. The tables still end as the batch job's do.
+    """
     out_dir = out_dir or new_dir(spark, "stream_store_records")
     stream = backfill(spark, data_dir, "scraped_records", out_dir)
     records.start_record_store(stream, out_dir).awaitTermination()
@@ -53,7 +62,10 @@ def stream_store_records(
 def stream_status_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """List the cases whose status changed between scrapes, such as closings and reinstatements."""
+    """List the cases whose status changed between scrapes, such as closings and reinstatements.
+
+    A record that arrives late can add, alter or withdraw a change.
+    """
     out_dir = out_dir or new_dir(spark, "stream_status_changes")
     stream = backfill(spark, data_dir, "scraped_records", out_dir)
     records.start_status_changes(stream, out_dir).awaitTermination()
@@ -63,7 +75,10 @@ def stream_status_changes(
 def stream_missing_details(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """List the cases whose detail page yielded nothing, so that they can be fetched again."""
+    """List the cases whose detail page yielded nothing, so that they can be fetched again.
+
+    A listing is missing its details if none of them was scraped within ten minutes after it.
+    """
     out_dir = out_dir or new_dir(spark, "stream_missing_details")
     stream = backfill(spark, data_dir, "scraped_records", out_dir)
     records.start_missing_details(stream, out_dir).awaitTermination()
@@ -76,7 +91,10 @@ def stream_county_filings(
     out_dir: str | None = None,
     since: date = defaults.REPORT_START,
 ) -> DataFrame:
-    """Count each county's filings and open cases as scrapes arrive and correct earlier ones."""
+    """Count each county's filings and open cases as scrapes arrive and correct earlier ones.
+
+    Each case counts once, by its latest listing, so an old row that arrives late changes nothing.
+    """
     out_dir = out_dir or new_dir(spark, "stream_county_filings")
     stream = backfill(spark, data_dir, "overview_history", out_dir)
     cases.start_county_filings(stream, out_dir, since).awaitTermination()
@@ -89,7 +107,10 @@ def stream_weekly_judgments(
     out_dir: str | None = None,
     since: date = defaults.REPORT_START,
 ) -> DataFrame:
-    """Count every county's judgments per week and type as they arrive."""
+    """Count every county's judgments per week and type as they arrive.
+
+    This keeps the figures of the weekly report current between runs, and for all counties.
+    """
     out_dir = out_dir or new_dir(spark, "stream_weekly_judgments")
     stream = backfill(spark, data_dir, "judgments", out_dir)
     overviews = read_table(spark, data_dir, "case_overviews")
@@ -100,7 +121,10 @@ def stream_weekly_judgments(
 def stream_docket_spells(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_gap_days: int = 30
 ) -> DataFrame:
-    """Track each case's spells of docket activity, to see dormant cases come back to life."""
+    """Track each case's spells of docket activity, to see dormant cases come back to life.
+
+    A spell ends when more than ``max_gap_days`` pass without an event.
+    """
     out_dir = out_dir or new_dir(spark, "stream_docket_spells")
     stream = backfill(spark, data_dir, "case_events", out_dir)
     cases.start_docket_spells(stream, out_dir, max_gap_days).awaitTermination()

@@ -24,7 +24,10 @@ def monthly_filing_rates(
     first_month: date = defaults.FIRST_DAY,
     last_month: date = defaults.RUN_DATE.replace(day=1),
 ) -> DataFrame:
-    """Each county's monthly filings, their change over a year and the trailing annual rate."""
+    """Each county's monthly filings, their change over a year and the trailing annual rate.
+
+    Months without filings are included, and the rate over twelve months evens out the seasons.
+    """
     data = Inputs(spark, data_dir)
     return filings.monthly_filing_rates(data.cases, data.census, first_month, last_month)
 
@@ -35,7 +38,11 @@ def open_case_backlog(
     first_week: date = date(2019, 12, 29),
     last_week: date = defaults.RUN_DATE,
 ) -> DataFrame:
-    """Each court's weekly backlog of cases that are filed but have no judgment yet."""
+    """Each court's weekly backlog of cases that are filed but have no judgment yet.
+
+    It is rebuilt from filing and judgment dates, so it reaches back before the first scrape. Both
+    bounds are Sundays.
+    """
     data = Inputs(spark, data_dir)
     return filings.weekly_backlog(data.cases, data.judgments, first_week, last_week)
 
@@ -46,25 +53,39 @@ def demographic_correlation(
     years: tuple[int, ...] = defaults.CASE_YEARS,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """How county filing rates go with poverty, renting and the share of people of colour."""
+    """How county filing rates go with poverty, renting and the share of people of colour.
+
+    Counties weigh equally, and each year stands alone. The figures describe places, and say nothing
+    about which households are sued.
+    """
     data = Inputs(spark, data_dir)
     return filings.demographic_correlation(data.cases, data.census, years, rules)
 
 
 def zip_filings(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Filings and eviction judgments per ZIP code and year, for maps."""
+    """Filings and eviction judgments per ZIP code and year, for maps.
+
+    A case counts once, at the first defendant's address that ends in a well-formed ZIP code.
+    """
     data = Inputs(spark, data_dir, rules)
     return filings.zip_filings(data.outcomes, data.parties)
 
 
 def building_hotspots(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The buildings with the most filings in each county."""
+    """The buildings with the most filings in each county.
+
+    A building is an address without its apartment number. The list shows where outreach to tenants
+    would reach the most of them.
+    """
     data = Inputs(spark, data_dir)
     return filings.building_hotspots(data.cases, data.parties, top)
 
 
 def review_sample(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
-    """A reproducible sample of cases with documents from every county and year, to read by hand."""
+    """A reproducible sample of cases with documents from every county and year, to read by hand.
+
+    Small counties get as many cases as large ones, so use ``weight`` for statewide estimates.
+    """
     data = Inputs(spark, data_dir)
     return filings.stratified_sample(data.cases, data.files, size)
 
@@ -76,7 +97,11 @@ def moratorium_period_outcomes(
     last_day: date = defaults.RUN_DATE,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Each county's filing pace and outcomes before, during and after the state moratorium."""
+    """Each county's filing pace and outcomes before, during and after the state moratorium.
+
+    The periods differ in length, so the pace is filings per day, also given against the pace
+    before.
+    """
     data = Inputs(spark, data_dir, rules)
     return outcomes.period_outcomes(data.outcomes, first_day, last_day, rules)
 
@@ -84,7 +109,11 @@ def moratorium_period_outcomes(
 def outcomes_by_representation(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """How outcomes differ with who represents the tenant and the landlord."""
+    """How outcomes differ with who represents the tenant and the landlord.
+
+    It gives the shares of evictions, dismissals, defaults, agreements and writs per filing year.
+    ``representation_effect`` weighs the same factors against each other.
+    """
     data = Inputs(spark, data_dir, rules)
     cases = with_evidence(data.represented(data.outcomes), data.events, rules)
     return outcomes.outcomes_by_representation(cases)
@@ -93,7 +122,10 @@ def outcomes_by_representation(
 def outcome_cube(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Write the dashboard's counts for every combination of county, month and case type."""
+    """Write the dashboard's counts for every combination of county, month and case type.
+
+    All subtotals are included, so the dashboard only has to look rows up.
+    """
     data = Inputs(spark, data_dir, rules)
     cube = outcomes.outcome_cube(with_evidence(data.outcomes, data.events, rules))
     return write_table(cube, out_dir or new_dir(spark, "outcome_cube"), "outcome_cube")
@@ -102,7 +134,10 @@ def outcome_cube(
 def rule_version_comparison(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per county, how many listings the legacy and the current flat file classify differently."""
+    """Per county, how many listings the legacy and the current flat file classify differently.
+
+    Use it to see whether figures published under the older rules compare with today's.
+    """
     tables = read_tables(spark, data_dir, ("case_overviews", "judgments", "case_events"))
     return outcomes.compare_rule_versions(tables, rules)
 
@@ -110,14 +145,21 @@ def rule_version_comparison(
 def judgment_survival(
     spark: SparkSession, data_dir: str, as_of: date = defaults.RUN_DATE
 ) -> DataFrame:
-    """How long cases last until a judgment, with and without a tenant lawyer."""
+    """How long cases last until a judgment, with and without a tenant lawyer.
+
+    An average over decided cases would make recent filings look fast, so this is a Kaplan-Meier
+    curve, in which undecided cases count for as long as they have lasted.
+    """
     data = Inputs(spark, data_dir)
     cases = data.represented(data.cases)
     return outcomes.judgment_survival(cases, data.judgments, "tenant_has_lawyer", as_of)
 
 
 def money_awards(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The money that judgments award, per county and year."""
+    """The money that judgments award, per county and year.
+
+    Amounts are read from the text of decisions that still stand, and are summed as exact decimals.
+    """
     data = Inputs(spark, data_dir)
     return outcomes.money_awards(data.cases, data.judgments, rules)
 
@@ -125,32 +167,50 @@ def money_awards(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULE
 def officer_default_rates(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """How often hearings end in a failure to appear before each officer and in their court."""
+    """How often hearings end in a failure to appear before each officer and in their court.
+
+    Only hearings that were held and have a result count. The court's own rate is the yardstick,
+    since courts differ in whom they see.
+    """
     data = Inputs(spark, data_dir)
     return dockets.officer_default_rates(data.cases, data.events, rules)
 
 
 def hearing_calendar(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each court's hearings, cancellations and failures to appear by weekday and hour."""
+    """Each court's hearings, cancellations and failures to appear by weekday and hour.
+
+    It shows when legal aid is needed at the courthouse, and which times tenants find hard to make.
+    """
     data = Inputs(spark, data_dir)
     return dockets.hearing_calendar(data.cases, data.events, rules)
 
 
 def case_timelines(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each case's filing, first hearing, final judgment, first writ and last activity."""
+    """Each case's filing, first hearing, final judgment, first writ and last activity.
+
+    The days from filing show how much time a tenant had at each stage. Mistyped dates are not
+    corrected, so a duration may be negative.
+    """
     data = Inputs(spark, data_dir, rules)
     return dockets.case_timelines(data.outcomes, data.events, rules)
 
 
 def docket_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which docket entry follows which, how often and after how long."""
+    """Which docket entry follows which, how often and after how long.
+
+    This maps the paths that cases take through the court. The shares of a step's successors sum to
+    1.
+    """
     return dockets.docket_transitions(Inputs(spark, data_dir).events)
 
 
 def stipulation_outcomes(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Whether each stipulated agreement was followed by a claim of breach, and by eviction."""
+    """Whether each stipulated agreement was followed by a claim of breach, and by eviction.
+
+    An agreement looks like a good result on the day it is made. This shows whether it lasted.
+    """
     data = Inputs(spark, data_dir)
     return dockets.stipulation_outcomes(data.events, data.judgments, rules)
 
@@ -158,12 +218,19 @@ def stipulation_outcomes(
 def writ_judgment_match(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each writ with the judgment behind it, which exposes writs with none or an undone one."""
+    """Each writ with the judgment behind it, which exposes writs with none or an undone one.
+
+    A writ orders the tenant's removal and should rest on a judgment that stands. The match is the
+    case's latest judgment on or before the writ's day.
+    """
     data = Inputs(spark, data_dir)
     return dockets.match_writs(data.events, data.judgments, rules)
 
 
 def approx_event_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the days from filing to each kind of docket entry, per county."""
+    """Estimated percentiles of the days from filing to each kind of docket entry, per county.
+
+    Percentiles are used because mistyped years would ruin a mean.
+    """
     data = Inputs(spark, data_dir)
     return dockets.event_delays(data.cases, data.events)
