@@ -6,6 +6,7 @@ import csv
 import io
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime
@@ -88,6 +89,11 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=_sort_key)
 
 
+def columns_of(table: pa.Table) -> list[tuple[str, str]]:
+    """The names and types of the columns, without time zones and the names of list items."""
+    return [(field.name, re.sub(r"<.*|, tz=[^]]*", "", str(field.type))) for field in table.schema]
+
+
 def assert_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]
 ) -> None:

@@ -6,7 +6,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from docketry.extraction.markup import flatten
@@ -279,6 +279,7 @@ def test_hostile_pages_neither_fail_nor_hide_the_end_of_a_long_page(spark):
     assert page_records(parse_pages(crawl), "case_events").where("title = 'Letter'").count() == 5000
 
 
+@settings(deadline=None)
 @given(
     st.lists(
         st.sampled_from(
