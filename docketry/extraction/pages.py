@@ -16,22 +16,25 @@ SEARCH, DETAIL, DOCUMENTS = PAGE_KINDS = ("search", "detail", "documents")
 DEFAULT_BASE_URL = "https://court.example/"
 WANTED_DOCUMENT = "Complaint"
 
+_CLOSING_TAG = "</html>"
+
 # Skips text, comments, scripts and other tags until a table starts.
 _HAS_TABLE = rf"(?is)\A(?:[^<]++|(?!<table(?![^\s/>]))(?:{TOKEN}|<))*+<table"
 
 
 def is_complete() -> Column:
-    """Whether a page was stored up to its closing tag."""
-    return matches("html", r"\A(?s:.*)</html>")
+    """Whether a page was stored up to its closing tag. Most need no pattern to tell."""
+    usual = F.coalesce(F.col("html").contains(_CLOSING_TAG), F.lit(False))
+    return usual | matches("html", _CLOSING_TAG)
 
 
 def page_error() -> Column:
-    """The first reason why a page is unusable, or null for a sound page."""
+    """Why a page is unusable, or null for a sound page."""
     return (
         F.when(~is_one_of("kind", PAGE_KINDS), "unknown_kind")
-        .when(~matches("html", r"[^ \t\r\n]", ignore_case=False), "empty")
-        .when(~is_complete(), "truncated")
-        .when(~F.col("html").rlike(_HAS_TABLE), "no_table")
+        .when(is_complete(), F.when(~F.col("html").rlike(_HAS_TABLE), "no_table"))
+        .when(F.col("html").rlike(r"[^ \t\r\n]"), "truncated")
+        .otherwise("empty")
     )
 
 

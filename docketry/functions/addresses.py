@@ -97,7 +97,7 @@ def address_parts(addr: str) -> Column:
     """
     text = F.upper(addr)
     for pattern, replacement in (
-        (r"[\d-]{8,}\([A-Z]\)|[.|]", ""),
+        (r"[\d-]{8,14}\([A-Z]\)|[.|]", ""),
         (r"[\h\v]{2,}|[\h\v&&[^ ]]", " "),
         (" ?,[ ,]*", ", "),
         (r"^[ ,]+|[ ,]+$", ""),

@@ -45,7 +45,7 @@ def person_name(name: ColumnOrName) -> Column:
         (r'"[^"]*"|\([^)]*\)|\b(?:also known as|aka)\b.*|\b(?:jr|sr|ii|iii|iv)\b', " "),
         (r"(?U)\s+", " "),
         (r"[^\p{L} ,]", ""),
-        (rf".*\b(?:{'|'.join(_NOT_A_PERSON)})\b.*", ""),
+        (rf"^.*\b(?:{'|'.join(_NOT_A_PERSON)})\b.*", ""),
         (r"^ *(\p{L}+(?: +\p{L}(?= ))?) +([^,]*\p{L})[ ,]*$", "$2,$1"),
         (r"^(?: *(\p{L}[^,]*),[ ,]*(\p{L}+)(?: +(\p{L}))?)?.*", "$1,$2,$3"),
         (" ", ""),

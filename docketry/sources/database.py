@@ -85,8 +85,8 @@ class Database:
         writer = rows.write.options(batchsize=10_000, numPartitions=self.max_connections)
         try:
             writer.jdbc(self.url, _quoted(name), "append", dict(self.properties))
-        except Py4JJavaError:
-            if not attempts_left:
+        except Py4JJavaError as error:
+            if not attempts_left or "SPARK_JOB_CANCELLED" in str(error):
                 raise
             _log.warning("loading %s failed; starting it again", _quoted(name))
             return False
