@@ -46,9 +46,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hubs = HotKeys.find(edges, "node")
         merges = materialize(_merges(edges, hubs, seed=len(passes)), "merges")
         passes.append(merges)
-        for _ in ("one end", "the other end"):
-            edges = hubs.join(edges, merges).selectExpr("neighbour AS node", "merged AS neighbour")
-        edges = simplified(edges)
+        # The first end's old name stays on for the second join, so a hub's rows remain distinct.
+        halfway = hubs.join(edges, merges).toDF("old_name", "node", "first_end")
+        renamed = hubs.join(halfway, merges).select("first_end", "merged")
+        edges = simplified(renamed.toDF("node", "neighbour"))
 
     labels = (passes.pop() if passes else edges).toDF("node", "label")
     for merges in reversed(passes):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.rows import count_per_key, last_per_key
-from docketry.operators.skew import balanced_join, spread_join
+from docketry.operators.skew import HotKeys, balanced_join, spread_join
 from docketry.workspace import materialize, run_together
 
 # A case is crowded if both sides have more names than this. Any other case has at most this many
@@ -70,8 +70,8 @@ class CasePairs:
         largest = materialize(last_per_key(in_crowds, ["member"], "n_partners", "case_code"))
         listed = materialize(self._pairs_except(largest, ["case_code", "member"]), "pairs")
         looked_up = (
-            spread_join(listed.drop("case_code"), largest.select("member", "case_code"), ["member"])
-            .distinct()
+            HotKeys.find(listed, "member")
+            .join(listed.drop("case_code").distinct(), largest.select("member", "case_code"))
             .join(self.partners, ["case_code", "partner"], "left_semi")
         )
         return largest, listed, looked_up

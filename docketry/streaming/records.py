@@ -21,7 +21,7 @@ from docketry.operators.feed import (
     with_route,
 )
 from docketry.operators.rows import count_per_key, first_per_key
-from docketry.operators.skew import spread_join
+from docketry.operators.skew import HotKeys
 from docketry.schemas import TABLE_OF_KIND, Tables
 from docketry.sources.versions import VersionedTable
 from docketry.streaming.sinks import KeyedTable, start
@@ -167,9 +167,10 @@ def start_missing_details(
         )
         listed = batch.where(F.col("kind") == "overview")
         waiting = unanswered.current(before=batch_id, like=listed).union(listed)
-        checked = spread_join(waiting, slots.upsert(touched, batch_id), key, "left")
+        known = slots.upsert(touched, batch_id)
+        checked = HotKeys.find(waiting, *key).join(distinct_records(waiting), known, "left")
         still_waiting = checked.where(f"({answered}) IS NOT TRUE").select(listed.columns)
-        unanswered.write(distinct_records(still_waiting), batch_id)
+        unanswered.write(still_waiting, batch_id)
 
     timed = (
         records.where(F.isnotnull("case_code") & F.col("kind").isin("overview", *_DETAIL_KINDS))
