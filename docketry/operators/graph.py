@@ -18,7 +18,7 @@ from docketry.operators.skew import HotKeys, spread_join
 from docketry.workspace import materialize
 
 _HOPS_PER_PASS = 3
-_STEPS_PER_WRITE = 10
+_STEPS_PER_WRITE = 5
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -114,29 +114,15 @@ def page_rank(
     nodes = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("total")), "nodes")
     n_nodes = nodes.count()
     number = _numbering(nodes.select("node"), relays)
-    ends = {"node": number("node"), "neighbour": number("neighbour")}
-    # A loop of share 0 hands each node its own last two scores, so a step reads the scores once.
-    shares = (
-        spread_join(arcs, nodes, ["node"])
-        .selectExpr("node", "neighbour", "weight / total AS share")
-        .union(nodes.selectExpr("node", "node", "0D"))
-    )
-    along_arcs = _sender(shares.withColumns(ends))
-    from_relays = None if relays is None else _sender(relays.withColumns(ends))
+    shares = spread_join(arcs, nodes, ["node"]).withColumn("share", F.expr("weight / total"))
+    hops = [_hop(shares, nodes, number, kept=0.0)]
+    if relays is not None:
+        hops.append(_hop(relays, nodes, number, kept=1.0))
 
     def step(scores: DataFrame, push: float) -> DataFrame:
-        flows = along_arcs(scores).selectExpr(
-            "neighbour AS node",
-            "score * share AS flow",
-            "if(share = 0, score, NULL) AS score",
-            "if(share = 0, previous, NULL) AS previous",
-        )
-        received = _sum_per_node(flows)
-        if from_relays:
-            received = materialize(received, "flows")
-            relayed = from_relays(received).selectExpr("neighbour AS node", "flow * share AS flow")
-            direct = received.where("score IS NOT NULL")
-            received = _sum_per_node(direct.unionByName(relayed, allowMissingColumns=True))
+        received = scores.withColumn("flow", F.col("score"))
+        for hop in hops:
+            received = hop(received)
         plain = f"{1 - damping!r}D + {damping!r}D * flow"
         return received.selectExpr(
             "node", f"previous + {push!r}D * ({plain} - previous) AS score", "score AS previous"
@@ -168,15 +154,30 @@ def _numbering(names: DataFrame, relays: DataFrame | None) -> Callable[[str], Co
     )
 
 
-def _sender(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that joins one row per node to the links leaving it, with hubs spread."""
-    links = materialize(links, "links")
-    return partial(HotKeys.find(links, "node").join, links)
+def _hop(
+    links: DataFrame, nodes: DataFrame, number: Callable[[str], Column], kept: float
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that sends each node's ``flow`` along its links and adds up what arrives.
 
-
-def _sum_per_node(flows: DataFrame) -> DataFrame:
-    amounts = ("flow", "score", "previous")
-    return flows.groupBy("node").sum(*amounts).toDF("node", *amounts)
+    Every node also gets a loop, on which it keeps that share of its flow. The loop carries the
+    node's own scores too, so a hop reads its input once and many hops make a plan of linear size.
+    """
+    loops = nodes.select("node", "node", F.lit(kept))
+    named = links.select("node", "neighbour", "share").union(loops)
+    ends = {end: number(end) for end in ("node", "neighbour")}
+    numbered = materialize(named.withColumns(ends), "links")
+    hubs = HotKeys.find(numbered, "node")
+    totals = [
+        F.expr("sum(flow * share) AS flow"),
+        F.expr("max(score) FILTER (WHERE node = neighbour) AS score"),
+        F.expr("max(previous) FILTER (WHERE node = neighbour) AS previous"),
+    ]
+
+    def hop(rows: DataFrame) -> DataFrame:
+        arrived = hubs.join(numbered, rows).groupBy("neighbour").agg(*totals)
+        return arrived.withColumnRenamed("neighbour", "node")
+
+    return hop
 
 
 def _chebyshev_weights(radius: float) -> Iterator[float]:
