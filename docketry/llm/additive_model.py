@@ -38,7 +38,7 @@ class Term:
 
     def cells(self, rows: np.ndarray) -> np.ndarray:
         """The cell of the flattened table in which each row of features falls."""
-        bins = [np.searchsorted(e, rows[:, feature]) for feature, e in zip(self.features, self.edges)]
+        bins = [np.searchsorted(edges, rows[:, n]) for n, edges in zip(self.features, self.edges)]
         return np.ravel_multi_index(bins, self.table.shape)
 
 
@@ -72,7 +72,8 @@ def fit_additive_model(rows: np.ndarray, labels: np.ndarray, boosting: Boosting)
         for _ in range(n_rounds):
             for term, cells in zip(terms, binned):
                 sums = _histogram(cells, _derivatives(scores, labels), term.table.shape)
-                tree = _tree(sums, boosting.n_leaves) if term.table.ndim == 1 else _pair_tree(sums)[1]
+                is_pair = len(term.features) == 2
+                tree = _pair_tree(sums)[1] if is_pair else _tree(sums, boosting.n_leaves)
                 term.table[...] += boosting.learning_rate * tree
                 scores += boosting.learning_rate * tree.ravel()[cells]
 

@@ -86,7 +86,7 @@ def cell_bytes(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 def bundle(keys: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The distinct values of sorted keys, each with its fixed-width records in one binary cell.
 
-    A Spark row costs far more than a record of a few bytes, so such records are shuffled in bundles.
+    A Spark row costs far more than a record of a few bytes, so these are shuffled in bundles.
     """
     bounds = run_bounds(keys)
     offsets = (bounds * (records.nbytes // max(len(records), 1))).astype(np.int64)

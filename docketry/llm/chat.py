@@ -101,8 +101,9 @@ class TurnRules:
             reached, chosen = {}, {}
             for state, cost in costs.items():
                 for price, steps in self._moves[state, role if role in self.follows else START]:
-                    if cost + price < reached.get(steps[-1].role, inf):
-                        reached[steps[-1].role], chosen[steps[-1].role] = cost + price, (state, steps)
+                    onward = steps[-1].role
+                    if cost + price < reached.get(onward, inf):
+                        reached[onward], chosen[onward] = cost + price, (state, steps)
             costs = reached
             choices.append(chosen)
         return costs, choices

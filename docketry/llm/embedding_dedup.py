@@ -54,7 +54,8 @@ def near_duplicate_vectors(
         raise ValueError("threshold must be a cosine")
     rows = embeddings.select(sortable_id("vec_id").alias("id"), _usable_vector().alias("vector"))
     with Scratch(embeddings.sparkSession) as scratch:
-        points = rows.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+        equal = rows.dropna().groupBy("vector")
+        points = equal.agg(F.min("id").alias("id"), F.count("*").alias("n"))
         node = F.struct("id", F.xxhash64("vector").alias("digest")).alias("node")
         points = scratch.write(points.select(node, "n", "vector"), "points")
 
@@ -90,7 +91,8 @@ def near_blocks(blocks: DataFrame, epsilon: float, n_axes: int, scratch: Scratch
     boxes = blocks.select("block", "low", "high")
     if boxes.count() <= 1:
         return boxes.selectExpr("block AS one", "block AS other")
-    longer = boxes.groupBy(F.expr(f"block DIV {FAN_OUT} AS block")).agg(*_box("low", "high", n_axes))
+    united = boxes.groupBy(F.expr(f"block DIV {FAN_OUT} AS block"))
+    longer = united.agg(*_box("low", "high", n_axes))
     pairs = near_blocks(scratch.write(longer, "boxes"), epsilon, n_axes, scratch)
     for end in ("one", "other"):
         parts = F.sequence(F.col(end) * FAN_OUT, F.col(end) * FAN_OUT + FAN_OUT - 1)
@@ -156,7 +158,7 @@ def _box(low: str, high: str, n_axes: int) -> list[Column]:
 
 
 def _compared(pairs: DataFrame, blocks: DataFrame, threshold: float, epsilon: float) -> DataFrame:
-    """Per pair of blocks, each linked ``node`` with its ``n_links`` and a connected ``neighbour``."""
+    """Per pair of blocks, each linked ``node``, its ``n_links`` and a connected ``neighbour``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -40,7 +40,9 @@ CROWD = 16
 _HASH_BITS = 56
 
 
-def near_duplicate_groups(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, width: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id``, and whether it is ``kept``.
 
     Two documents link if the Jaccard similarity of their sets of ``width``-word shingles reaches
@@ -83,8 +85,10 @@ def similar_pairs(documents: DataFrame, width: int = 5, threshold: float = 0.8)
         links = join.verified(join.candidates(apart)).where("linked")
         links = links.select("doc", "other", "similarity")
         links = links.union(join.copies.select("doc", "original", F.lit(1.0)))
-        ends = {"doc_id": F.least("doc.id", "other.id"), "other_id": F.greatest("doc.id", "other.id")}
-        named = links.withColumns(ends).select(*(original_id(n).alias(n) for n in ends), "similarity")
+        ids = ("doc.id", "other.id")
+        ends = {"doc_id": F.least(*ids), "other_id": F.greatest(*ids)}
+        named = links.withColumns(ends).withColumns({end: original_id(end) for end in ends})
+        named = named.select(*ends, "similarity")
         return materialize(named, "similar-pairs")
 
 
@@ -96,7 +100,9 @@ class _Join:
     the set's ``size`` and the ``rest`` of it from that token on.
     """
 
-    def __init__(self, documents: DataFrame, width: int, threshold: float, scratch: Scratch) -> None:
+    def __init__(
+        self, documents: DataFrame, width: int, threshold: float, scratch: Scratch
+    ) -> None:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
         self._width, self._scratch = width, scratch
@@ -223,7 +229,8 @@ class _Join:
 
         shared = recurring(originals, shingles, total_bytes / 5, {}, report, "owner long, n long")
         shared = shared.groupBy("owner").agg(F.sum("n").alias("n_shared"))
-        sizes = self.sizes.groupBy("doc").agg(F.max("size").alias("size"), F.count("*").alias("n_rows"))
+        counts = F.max("size").alias("size"), F.count("*").alias("n_rows")
+        sizes = self.sizes.groupBy("doc").agg(*counts)
         sizes = sizes.join(self.copies, "doc", "left_anti")
         joined = sizes.select("*", owner()).join(shared, "owner")
         return joined.where(_at_least("n_shared", self._threshold, "size")).select("doc", "n_rows")
@@ -296,7 +303,8 @@ class _Join:
             chosen.where("doc <> pivot.doc")
             .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
             .where(_at_least("a.size", self._threshold, "b.size"))
-            .selectExpr("a.doc", "b.doc AS other", "int(a.size) AS rest", "int(b.size) AS other_rest")
+            .selectExpr("a.doc", "b.doc", "int(a.size)", "int(b.size)")
+            .toDF("doc", "other", "rest", "other_rest")
             .distinct()
         )
 

@@ -143,7 +143,9 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return with_derived(documents, prediction, lambda found: {name: found[name] for name in names})
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, whose language is told with at least that score.
 
     A model that has learned no language cannot judge, and rejects only texts without a letter.

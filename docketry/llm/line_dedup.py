@@ -83,12 +83,11 @@ def cut_chunks(
             return F.array_join(F.flatten(gaps), "\n")
 
         text = F.when(found.isNull(), F.col("text")).otherwise(let(_lines(), remaining))
-        n_lost = F.zeroifnull(F.aggregate(cuts["n_lines"], F.lit(0).cast("long"), lambda a, b: a + b))
+        n_lost = F.zeroifnull(_n_lines(cuts)).cast("long")
         return {"text": text} | ({count_as: n_lost} if count_as else {})
 
     def has_lines_left(found: Column) -> Column:
-        n_lost = F.aggregate(found["chunks"]["n_lines"], F.lit(0), lambda a, b: a + b)
-        return found.isNull() | (n_lost < F.size(_lines()))
+        return found.isNull() | (_n_lines(found["chunks"]) < F.size(_lines()))
 
     keep = has_lines_left if drop_emptied else None
     return with_findings(documents, _as_lookup(chunks), columns, keep)
@@ -145,6 +144,10 @@ def _lines_in(lines: Column, chunk: Column) -> Column:
     return F.slice(lines, chunk["start"] + 1, chunk["n_lines"])
 
 
+def _n_lines(chunks: Column) -> Column:
+    return F.aggregate(chunks["n_lines"], F.lit(0), lambda total, n_lines: total + n_lines)
+
+
 def _is_multiline(lines: Column, chunk: Column) -> Column:
     return F.size(F.filter(_lines_in(lines, chunk), lambda line: line.rlike(r"\S"))) >= 2
 

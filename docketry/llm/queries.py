@@ -113,11 +113,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out(), "score", predicted)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
     pieces = pack_documents(_texts(spark, data_dir), tokenizer_file(tokenizer_dir), END_OF_DOCUMENT)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    in_document = ("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pieces.select(*in_document, "sequence_id", "offset")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ def recurring(
         marks = np.concatenate([known, open_.take(repeated)])
         return report(marks["owner"].astype("V8").view("<i8"), marks)
 
-    dealt = texts.select(owner(), "text").mapInArrow(deal, "bucket long, known boolean, marks binary")
+    owned = texts.select(owner(), "text")
+    dealt = owned.mapInArrow(deal, "bucket long, known boolean, marks binary")
     return dealt.groupBy("bucket").applyInArrow(compare, schema)
 
 

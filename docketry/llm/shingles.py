@@ -41,7 +41,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def overlap_if_at_least(one: np.ndarray, other: np.ndarray, needed: int, depth: int = 2) -> int:
-    """The number of tokens that two sorted sets share, or 0 if the suffix filter rules it too few."""
+    """How many tokens two sorted sets share, or 0 if the suffix filter shows it to be too few."""
     if _most_shared(one, other, depth) < needed:
         return 0
     return int(np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one))

@@ -87,14 +87,15 @@ def repeated_spans(documents: DataFrame, min_length: int = 100, screen: bool = T
             suspects = scratch.write(_suspects(originals, min_length, total_bytes), "suspects")
             originals = originals.select("*", owner()).join(_as_lookup(suspects), "owner")
         else:
-            originals = originals.withColumn("spans", _up_to(F.octet_length("text") - min_length + 1))
+            n_strings = F.octet_length("text") - min_length + 1
+            originals = originals.withColumn("spans", _up_to(n_strings))
         spans = _sorted_out(originals, min_length, scratch)
         whole = copies.select("doc", _up_to(F.col("size")).alias("spans"))
         return materialize(spans.unionByName(whole), "repeated-spans")
 
 
 def _sorted_out(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
-    """Sort the suffixes that start in the ``spans`` of the texts, and return the spans to remove."""
+    """Sort the suffixes that start in the texts' ``spans``, and return the spans to remove."""
     schema = f"doc {texts.schema['doc'].dataType.simpleString()}, offset long, data binary"
     pieces = texts.mapInArrow(partial(_cut, length=length), f"{schema}, anchor long, phase long")
     pieces = scratch.write(pieces, "pieces")
@@ -227,7 +228,8 @@ def _united(ranges: DataFrame, key: str) -> DataFrame:
         packed = lists.flatten().to_numpy()
         rows = lists.value_parent_indices().to_numpy().astype(np.int64) << 32
         starts, ends = merge_ranges(rows | packed >> 32, rows | packed & 0xFFFFFFFF)
-        spans = pa.StructArray.from_arrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])
+        offsets = [starts & 0xFFFFFFFF, ends & 0xFFFFFFFF]
+        spans = pa.StructArray.from_arrays(offsets, ["start", "end"])
         return pa.ListArray.from_arrays(np.searchsorted(starts >> 32, range(len(lists) + 1)), spans)
 
     packed = F.shiftleft("start", 32) + F.col("end")

@@ -68,8 +68,8 @@ class Blocks:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in (batch.slice(index, 1) for index in range(len(batch))):
-                    strings = [cell_bytes(row[name])[0].reshape(-1, n) for name, n in widths.items()]
-                    yield from function(row, strings)
+                    cells = ((cell_bytes(row[name])[0], width) for name, width in widths.items())
+                    yield from function(row, [data.reshape(-1, width) for data, width in cells])
 
         return self.table.mapInArrow(apply, schema)
 
@@ -117,7 +117,7 @@ def later_occurrences(blocks: Blocks, depth: int, last_place: int, scratch: Scra
 
 
 def rank_suffixes(blocks: Blocks, depth: int, scratch: Scratch) -> Blocks:
-    """For each position, a symbol that compares as its next ``depth`` symbols do; 0 if it has fewer.
+    """For each position, a symbol that compares as its next ``depth`` do; 0 if it has fewer.
 
     The given table is discarded if ``scratch`` wrote it.
     """
@@ -184,7 +184,8 @@ def _sort_and_name(blocks: Blocks, order: Order, scratch: Scratch) -> Blocks:
         answers = pa.concat_tables([answers, bundles.filter(pc.equal(bundles["kind"], _NOTE))])
         return answers.append_column("size", [np.full(len(answers), len(senders))])
 
-    answers = blocks.map(deal, _BUNDLES).groupBy("range").applyInArrow(rank, f"{_BUNDLES}, size long")
+    dealt = blocks.map(deal, _BUNDLES)
+    answers = dealt.groupBy("range").applyInArrow(rank, f"{_BUNDLES}, size long")
     answers = scratch.write(answers, "ranks")
     stride = answers.agg(F.max("size")).first()[0] or 0
     width = _width_of(ranges.count * stride)

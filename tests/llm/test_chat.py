@@ -48,7 +48,8 @@ def least_cost(roles: list[str | None], rules: TurnRules) -> int:
     """Try every role for every message, each either merged or opening a turn."""
 
     def cost_of(chosen: tuple[str, ...]) -> int:
-        total = rules.insert * (chosen[-1] != "assistant" and FEWEST_BETWEEN[chosen[-1], "assistant"] + 1)
+        is_closed = chosen[-1] == "assistant"
+        total = 0 if is_closed else rules.insert * (FEWEST_BETWEEN[chosen[-1], "assistant"] + 1)
         for given_role, (before, role) in zip(roles, pairwise([START, *chosen])):
             total += (role != given_role) * (rules.relabel if given_role in ROLES else rules.label)
             opening = rules.insert * FEWEST_BETWEEN.get((before, role), 1000)
@@ -61,7 +62,7 @@ def least_cost(roles: list[str | None], rules: TurnRules) -> int:
 @settings(deadline=None)
 @given(
     st.lists(st.sampled_from([*ROLES, None, "robot"]), min_size=1, max_size=5),
-    st.fixed_dictionaries(dict.fromkeys(["merge", "insert", "relabel", "label"], st.integers(1, 6))),
+    st.fixed_dictionaries(dict.fromkeys("merge insert relabel label".split(), st.integers(1, 6))),
 )
 def test_the_repair_is_legal_and_the_cheapest(roles, costs):
     rules = TurnRules(**costs)
@@ -94,7 +95,8 @@ def test_a_long_conversation_is_repaired_in_parts_at_the_same_cost(spark, size):
     random = Random(size)
     roles = {conv: random.choices([*ROLES, None], k=n) for conv, n in enumerate((300, 50, 8, 7, 1))}
     rows = [(conv, n, role, f"m{n}") for conv, own in roles.items() for n, role in enumerate(own)]
-    parts = sorted(format_conversations(messages(spark, rows * 2), messages_per_part=size).collect())
+    result = format_conversations(messages(spark, rows * 2), messages_per_part=size)
+    parts = sorted(result.collect())
     assert max(part.n_messages for part in parts) == size
     for conv, own in roles.items():
         mine = [part for part in parts if part.conv_id == conv]

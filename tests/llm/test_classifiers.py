@@ -101,7 +101,8 @@ def test_held_out_rows_are_told_right_and_never_learned(
 
     for row in tested:
         row[label] = wrong
-    pq.write_table(pq.read_table(f"{typical_dir}/documents.parquet"), tmp_path / "documents.parquet")
+    texts = pq.read_table(f"{typical_dir}/documents.parquet")
+    pq.write_table(texts, tmp_path / "documents.parquet")
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{table}.parquet")
     assert_rows(job(spark, str(tmp_path)), result)
 
@@ -117,9 +118,9 @@ def test_features_of_a_text_worked_by_hand():
 def test_only_a_pair_table_can_learn_an_interaction():
     rows = np.random.default_rng(0).normal(size=(6000, 5))
     labels = ((rows[:, 1] > 0) ^ (rows[:, 3] > 0)).astype(float)
-    alone, paired = (fit_additive_model(rows[:4000], labels[:4000], Boosting(n_pairs=n)) for n in (0, 1))
-    right = [np.mean((m.probabilities(rows[4000:]) > 0.5) == labels[4000:]) for m in (alone, paired)]
-    assert right[0] < 0.6 and right[1] > 0.95 and paired.terms[-1].features == (1, 3)
+    models = [fit_additive_model(rows[:4000], labels[:4000], Boosting(n_pairs=n)) for n in (0, 1)]
+    alone, paired = (np.mean(m.probabilities(rows[4000:]).round() == labels[4000:]) for m in models)
+    assert alone < 0.6 and paired > 0.95 and models[1].terms[-1].features == (1, 3)
 
 
 def test_a_feature_s_table_takes_the_shape_of_its_effect():

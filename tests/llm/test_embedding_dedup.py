@@ -21,7 +21,7 @@ def brute_force(rows: list[tuple], threshold: float = 0.9) -> list[tuple]:
 
     linked = np.eye(len(rows), dtype=bool)
     for size in {len(vector) for _, vector in rows if is_usable(vector)}:
-        places = [n for n, (_, vector) in enumerate(rows) if is_usable(vector) and len(vector) == size]
+        places = [n for n, (_, own) in enumerate(rows) if is_usable(own) and len(own) == size]
         matrix = np.array([rows[n][1] for n in places])
         norms = np.linalg.norm(matrix, axis=1)
         linked[np.ix_(places, places)] |= matrix @ matrix.T / np.outer(norms, norms) >= threshold

@@ -72,7 +72,7 @@ def test_no_link_between_different_texts_is_lost(spark, small_is_hot):
 def test_a_crowd_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     random, counts, verified = Random(2), [], jaccard_join._Join.verified
     base = words(random, 200)
-    rows = [(doc_id, " ".join(changed(random, base, random.randint(1, 2)))) for doc_id in range(900)]
+    rows = [(n, " ".join(changed(random, base, random.randint(1, 2)))) for n in range(900)]
 
     def counted(join, pairs):
         counts.append((checked := verified(join, pairs)).count())

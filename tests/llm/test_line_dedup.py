@@ -34,7 +34,7 @@ def corpus() -> list[tuple]:
     random = Random(2)
     parts = [lines(random, size) for size in (1, 2, 7, 30)] + [["", "", " "], ["same"] * 9]
     texts = [
-        "\n".join(line for part in random.choices(parts, k=3) for line in part + lines(random, n % 3))
+        "\n".join(line for own in random.choices(parts, k=3) for line in own + lines(random, n % 3))
         for n in range(60)
     ]
     twice = (-1, "\n".join(lines(random, 12)))
@@ -58,7 +58,8 @@ def test_a_passage_is_found_at_every_shift_and_own_lines_stay(spark):
     random = Random(5)
     passage, own = lines(random, 60), [lines(random, count + 2) for count in range(12)]
     texts = ["\n".join(mine[:-2] + passage + mine[-2:]) for mine in own]
-    result = dict(rows_of(remove_repeated_chunks(documents(spark, enumerate(texts))), "doc_id", "text"))
+    shortened = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    result = dict(rows_of(shortened, "doc_id", "text"))
     assert result.pop(0) == texts[0]
     for doc_id, text in result.items():
         assert [line for line in text.split("\n") if line not in passage] == own[doc_id]
@@ -69,7 +70,7 @@ def test_chunks_tile_a_text_and_have_two_lines_at_least(spark):
     random = Random(7)
     given = documents(spark, [(n, "\n".join(lines(random, n))) for n in [*range(1, 40), 4000]])
     for n_lines, chunks in given.select("doc_id", chunks_of(F.split("text", "\n"))).collect():
-        assert [n for start, size in chunks for n in range(start, start + size)] == [*range(n_lines)]
+        assert [start + n for start, size in chunks for n in range(size)] == [*range(n_lines)]
         assert min(size for _, size in chunks) >= min(2, n_lines)
         assert n_lines < 4000 or 3.5 < n_lines / len(chunks) < 4.5
 

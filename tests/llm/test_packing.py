@@ -103,11 +103,12 @@ def test_the_order_in_which_a_task_gets_its_rows_does_not_matter(spark):
 def test_the_job_packs_every_id_once_with_little_padding(spark, typical_dir):
     ids = {r["doc_id"]: ids_of(r["text"]) for r in read_rows(f"{typical_dir}/documents.parquet")}
     pieces = queries.packed_pieces(spark, typical_dir).collect()
-    ends = {n: own[-1].start + own[-1].length for n, own in grouped(pieces, "doc_id", "start").items()}
+    ends = {n: sum(p.length for p in own) for n, own in grouped(pieces, "doc_id", "start").items()}
     assert ends == {doc_id: len(own) for doc_id, own in ids.items()}
     for piece in pieces:
         assert piece.ids_crc32 == crc32(id_bytes(ids[piece.doc_id][piece.start :][: piece.length]))
         assert piece.doc_tokens == ends[piece.doc_id]
-    fills = [sum(p.length for p in own) for own in grouped(pieces, "sequence_id", "offset").values()]
+    sequences = grouped(pieces, "sequence_id", "offset").values()
+    fills = [sum(piece.length for piece in own) for own in sequences]
     padding = sum(4096 - fill for fill in fills if fill.bit_count() > 1)
     assert max(fills) <= 4096 and padding < 0.01 * sum(fills)

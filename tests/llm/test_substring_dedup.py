@@ -42,7 +42,8 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
 def corpus() -> list[tuple]:
     random = Random(3)
     passage, base = prose(random, 60), words(random, 400)
-    texts = [f"{prose(random, random.randint(0, 30))} {passage} {prose(random, 9)}" for _ in range(40)]
+    leads = (prose(random, random.randint(0, 30)) for _ in range(40))
+    texts = [f"{lead} {passage} {prose(random, 9)}" for lead in leads]
     texts += [" ".join(changed(random, base, n)) for n in (0, 0, 1, 5, 20, 60)]
     texts += [passage[start : start + size] for start in (0, 7) for size in range(88, 104)]
     texts += ["a" * size for size in (99, 100, 101)] + ["b" * 101, "xyz" * 900, "\0" * 150]
@@ -97,7 +98,7 @@ def test_full_recursion_orders_suffixes_like_their_prefixes(spark, monkeypatch):
         found = set()
         for block, symbols in ranked.table.collect():
             ranks = as_numbers(np.frombuffer(symbols, np.uint8).reshape(len(strings[block]), -1))
-            found |= {(rank, strings[block][n : n + depth]) for n, rank in enumerate(ranks.tolist())}
+            found |= {(int(rank), strings[block][n : n + depth]) for n, rank in enumerate(ranks)}
     assert all((rank == 0) == (b"\0" in prefix) for rank, prefix in found)
     ranks, prefixes = zip(*sorted(pair for pair in found if pair[0]))
     assert len(set(ranks)) == len(ranks) > 500 and list(prefixes) == sorted(set(prefixes))
