@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. An empty table stays empty, and each operator's
-docstring says what it does with nulls and repeated rows.
+but the last return the columns that they were given. An empty table stays empty, and each
+operator's docstring says what it does with nulls and repeated rows.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated runs of lines, drop the documents that have no others, and recount ``n_chars``."""
+    """Cut repeated runs of lines, drop documents that have no others, and recount ``n_chars``."""
     shortened = remove_repeated_chunks(docs, drop_emptied=True)
     if "n_chars" not in docs.columns:
         return shortened
