@@ -23,8 +23,8 @@ from docketry.schemas import OVERVIEW_FIELDS, RECORD_FIELDS, Tables
 DETAIL_TABLES = ("case_parties", "lawyers", "judgments", "case_events")
 DOCUMENT_LINKS = "document_links"
 
-# A child row's id is its case's number times this, plus its position on the page.
-_IDS_PER_CASE = 1 << 24
+# A child row's id is its case's number times this, plus its position on the page, which is an INT.
+_IDS_PER_CASE = 1 << 31
 
 
 def link_pages(parsed: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:

@@ -4,12 +4,13 @@ Court pages are not XML, so Spark's own ``xpath`` cannot read them. This helper
 extraction that runs in Python, and it knows nothing about courts. It yields, in page order:
 
 ``nodes``
-    Every text inside a table row or caption, and the start of every marked element there.
-    ``path`` leads to the text's parent or to the element, like ``/td[3]/b[1]``, and ends in
-    ``tag``; ``text`` is null for an element; ``row`` is the index of the innermost row.
+    Every text inside a table row or caption, and the start of every marked element there. The
+    text's parent, or the element, is a ``tag`` that lies ``depth`` steps below the outermost row,
+    and ``path`` holds the last of those steps, like ``/td[3]/b[1]``. ``text`` is null for an
+    element, and ``row`` is the index of the innermost row.
 ``rows``
-    Every row and caption, nested ones too. Its nodes are ``size`` nodes from ``start`` (counted
-    from 1), and the first ``prefix`` characters of their paths lead to the row itself.
+    Every row and caption, nested ones too, with its own ``depth``. Its nodes are ``size`` nodes
+    from ``start`` (counted from 1), and ``children`` says the same of each ``step`` below it.
     ``table_no`` is its table's place among sibling tables, ``parent`` identifies that table,
     ``next`` is the index of the following row in it, and ``leading`` says that nothing at all
     precedes the row in it.
@@ -19,7 +20,8 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Set
 from html import unescape
 
 import pyarrow as pa
@@ -47,14 +49,17 @@ _TABLE_PARTS = _ROWS | _CELLS | {"table", "thead", "tbody", "tfoot"}
 _ENDED_BY = {"td": _CELLS, "th": _CELLS, "tr": _ROWS}
 _USUAL_PARENT = {"td": "tr", "th": "tr", "tr": "table"}
 
-# As in a browser, the content of elements nested deeper than this goes to their parent.
-_MAX_DEPTH = 512
+# No field rule may name more steps than this. With its depth, that much of a node's path decides
+# every rule, so a page of any depth takes space in proportion to its length.
+PATH_STEPS = 12
 _PAGES_PER_BATCH = 256
 
 _INT, _TEXT = pa.int32(), pa.string()
-_NODES = pa.list_(pa.struct(dict.fromkeys(("tag", "path", "text", "href"), _TEXT) | {"row": _INT}))
-_ROW_FIELDS = {"tag": _TEXT, "leading": pa.bool_()} | dict.fromkeys(
-    ("index", "table_no", "parent", "next", "start", "size", "prefix"), _INT
+_NODE_FIELDS = dict.fromkeys(("tag", "path", "text", "href"), _TEXT) | {"row": _INT, "depth": _INT}
+_NODES = pa.list_(pa.struct(_NODE_FIELDS))
+_CHILDREN = pa.list_(pa.struct({"step": _TEXT, "start": _INT, "size": _INT}))
+_ROW_FIELDS = {"tag": _TEXT, "leading": pa.bool_(), "children": _CHILDREN} | dict.fromkeys(
+    ("index", "table_no", "parent", "next", "start", "size", "depth"), _INT
 )
 _TABLE_ROWS = pa.list_(pa.struct(_ROW_FIELDS))
 
@@ -62,23 +67,35 @@ _TABLE_ROWS = pa.list_(pa.struct(_ROW_FIELDS))
 class _Open:
     """An element whose end has not been seen yet."""
 
-    __slots__ = ("tag", "nth", "path", "row", "children", "last_row")
+    __slots__ = ("tag", "nth", "path", "depth", "start", "row", "children", "last_row")
 
-    def __init__(self, tag: str, nth: int, path: str, row: int | None) -> None:
-        self.tag, self.nth, self.path, self.row = tag, nth, path, row
+    def __init__(self, tag: str, nth: int, start: int, parent: _Open | None) -> None:
+        self.tag, self.nth, self.start, self.row = tag, nth, start, parent and parent.row
         self.children: dict[str, int] = {}
         self.last_row: dict | None = None
+        if self.row is None:
+            self.path, self.depth = "", 0
+        else:
+            self.path, self.depth = f"{parent.path}/{tag}[{nth}]", parent.depth + 1
+            if self.depth > PATH_STEPS:
+                self.path = self.path[self.path.index("/", 1) :]
 
 
 def flatten(html: str) -> tuple[list[tuple], list[dict]]:
     """The ``nodes`` and ``rows`` of one page. No markup makes this fail."""
-    nodes, rows, stack = [], [], [_Open("", 0, "", None)]
+    nodes, rows, stack = [], [], [_Open("", 0, 1, None)]
+    open_at: dict[str, list[int]] = defaultdict(list)
 
-    def end(depth: int) -> None:
-        while len(stack) > depth:
+    def end(level: int) -> None:
+        while len(stack) > level:
             element = stack.pop()
+            open_at[element.tag].pop()
+            size = len(nodes) + 1 - element.start
             if element.tag in _ROWS:
-                rows[element.row]["size"] = len(nodes) + 1 - rows[element.row]["start"]
+                rows[element.row]["size"] = size
+            elif size and stack[-1].tag in _ROWS:
+                step = f"{element.tag}[{element.nth}]"
+                rows[element.row]["children"].append((step, element.start, size))
 
     pieces = iter(_TOKEN.split(html) + [None] * _TOKEN.groups)
     text = ""
@@ -86,36 +103,36 @@ def flatten(html: str) -> tuple[list[tuple], list[dict]]:
         text += more_text
         parent, tag = stack[-1], (tag or script_tag or "").lower()
         if slash:
-            depth = len(stack) - 1 if parent.tag == tag else _depth_of(stack, {tag})
-            if not depth:
+            level = len(stack) - 1 if parent.tag == tag else _level_of(open_at, {tag})
+            if not level:
                 continue
         if text and parent.row is not None:
-            nodes.append((parent.tag, parent.path, unescape(text), None, parent.row))
+            nodes.append((parent.tag, parent.path, unescape(text), None, parent.row, parent.depth))
         if text or not tag:
             parent.children[""], text = 1, ""
         if slash:
-            end(depth)
+            end(level)
         elif tag:
             if tag in _ENDED_BY and parent.tag != _USUAL_PARENT[tag]:
-                end(_depth_of(stack, _ENDED_BY[tag]) or len(stack))
+                end(_level_of(open_at, _ENDED_BY[tag]) or len(stack))
                 parent = stack[-1]
-            nth = parent.children.get(tag, 0) + 1
-            path = "" if parent.row is None else f"{parent.path}/{tag}[{nth}]"
-            element = _Open(tag, nth, path, len(rows) if tag in _ROWS else parent.row)
+            element = _Open(tag, parent.children.get(tag, 0) + 1, len(nodes) + 1, parent)
             if tag in _ROWS:
-                rows.append(_new_row(element, parent, len(nodes) + 1))
+                element.row = len(rows)
+                rows.append(_new_row(element, parent))
             elif parent.row is not None and (tag in _MARKED or script):
-                nodes.append((tag, path, script, _href(attributes or ""), parent.row))
-            parent.children[tag] = nth
+                href = _href(attributes or "")
+                nodes.append((tag, element.path, script, href, parent.row, element.depth))
+            parent.children[tag] = element.nth
+            open_at[tag].append(len(stack))
             stack.append(element)
-            is_empty = tag in _CHILDLESS or attributes and _closes_itself(attributes)
-            if is_empty or len(stack) > _MAX_DEPTH:
+            if tag in _CHILDLESS or attributes and _closes_itself(attributes):
                 end(len(stack) - 1)
     end(1)
     return nodes, rows
 
 
-def _new_row(element: _Open, parent: _Open, start: int) -> dict:
+def _new_row(element: _Open, parent: _Open) -> dict:
     before = parent.last_row if element.tag == "tr" else None
     row = {
         "tag": element.tag,
@@ -123,8 +140,9 @@ def _new_row(element: _Open, parent: _Open, start: int) -> dict:
         "index": element.row,
         "table_no": parent.nth if parent.tag == "table" else None,
         "parent": before["parent"] if before else element.row,
-        "start": start,
-        "prefix": len(element.path),
+        "start": element.start,
+        "depth": element.depth,
+        "children": [],
     }
     if before:
         before["next"] = element.row
@@ -133,18 +151,17 @@ def _new_row(element: _Open, parent: _Open, start: int) -> dict:
     return row
 
 
-def _depth_of(stack: list[_Open], tags: frozenset[str] | set[str]) -> int:
-    """Where the innermost open element with one of the tags is, or 0.
+def _level_of(open_at: Mapping[str, list[int]], tags: Set[str]) -> int:
+    """Where on the stack the innermost open element with one of the tags is, or 0.
 
     Parts of a table are not looked for outside their table, nor other elements outside their cell.
     """
-    limits = {"table"} if tags <= _TABLE_PARTS else _TABLE_PARTS
-    for depth in range(len(stack) - 1, 0, -1):
-        if stack[depth].tag in tags:
-            return depth
-        if stack[depth].tag in limits:
-            break
-    return 0
+
+    def innermost(wanted: Set[str]) -> int:
+        return max((open_at[tag][-1] for tag in wanted if open_at[tag]), default=0)
+
+    level = innermost(tags)
+    return level if level >= innermost({"table"} if tags <= _TABLE_PARTS else _TABLE_PARTS) else 0
 
 
 def _closes_itself(attributes: str) -> bool:

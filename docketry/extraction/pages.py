@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ DEFAULT_BASE_URL = "https://court.example/"
 WANTED_DOCUMENT = "Complaint"
 
 _CLOSING_TAG = "</html>"
+_REJECTED = "rejected"
 
 # Skips text, comments, scripts and other tags until a table starts.
 _HAS_TABLE = rf"(?is)\A(?:[^<]++|(?!<table(?![^\s/>]))(?:{TOKEN}|<))*+<table"
@@ -58,17 +61,38 @@ def absolute_url(base_url: str, link: Column | str) -> Column:
     return F.concat(F.lit(base_url), link)
 
 
+def parse_crawl(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Check and parse all pages in one pass. :func:`split_crawl` divides the written result."""
+    is_sound = F.isnull("error")
+    checked = pages.withColumn("error", page_error()).withColumns(
+        {
+            _REJECTED: F.when(~is_sound, F.struct(*pages.columns, "error")),
+            "html": F.when(is_sound, F.col("html")),
+        }
+    )
+    return parse_pages(checked, base_url, keep=[_REJECTED])
+
+
+def split_crawl(crawl: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound pages as :func:`parse_pages` gives them, and the :func:`rejected_pages`."""
+    rejected = crawl.where(F.isnotnull(_REJECTED)).select(f"{_REJECTED}.*")
+    return crawl.where(F.isnull(f"{_REJECTED}.error")).drop(_REJECTED), rejected
+
+
 def parse_pages(
-    pages: DataFrame, base_url: str = DEFAULT_BASE_URL, wanted: str = WANTED_DOCUMENT
+    pages: DataFrame,
+    base_url: str = DEFAULT_BASE_URL,
+    wanted: str = WANTED_DOCUMENT,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per page with an array for each kind of record, null where its kind has none.
 
     Search pages give ``case_overviews``. Detail pages give ``party_table``, ``first_link``,
     ``case_parties``, ``lawyers``, ``judgments`` and ``case_events``. Documents pages give
     ``file_urls``, the links whose text contains ``wanted``. Spark computes only the columns that
-    are used. The input may be a stream.
+    are used, and passes on those named in ``keep``. The input may be a stream.
     """
-    needed = pages.select("page_id", "url", "kind", "location", "html")
+    needed = pages.select("page_id", "url", "kind", "location", "html", *keep)
     flattened = with_markup(on_all_cores(needed, "page_id"))
     links = F.filter(F.expr(fields.document_links()), lambda link: link.text.contains(wanted))
     file_urls = F.transform(links, lambda link: absolute_url(base_url, link.href))
@@ -84,6 +108,7 @@ def parse_pages(
         _on(DETAIL, fields.judgments()).alias("judgments"),
         _on(DETAIL, fields.events()).alias("case_events"),
         F.when(F.col("kind") == DOCUMENTS, file_urls).alias("file_urls"),
+        *keep,
     )
 
 

@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import re
 
+from docketry.extraction.markup import PATH_STEPS
+
 
 def at(path: str) -> str:
-    """Whether the node ``n`` lies at the path. Its tag rules out most nodes cheaply."""
+    """Whether the node ``n`` lies at the path. Depth and tag rule out most nodes cheaply."""
     steps = path.removeprefix("//").split("/")
+    if len(steps) > PATH_STEPS:
+        raise ValueError(f"{path} has over {PATH_STEPS} steps; raise PATH_STEPS")
     pattern = "/".join(re.escape(step) if "[" in step else rf"{step}\[\d+\]" for step in steps)
-    anchor = "" if path.startswith("//") else "^"
-    return f"(n.tag = '{steps[-1].partition('[')[0]}' AND n.path RLIKE r'{anchor}/{pattern}$')"
+    depth = f"n.depth {'>=' if path.startswith('//') else '='} {len(steps)}"
+    return f"({depth} AND n.tag = '{steps[-1].partition('[')[0]}' AND n.path RLIKE r'/{pattern}$')"
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -25,10 +29,10 @@ def let(name: str, value: str, body: str) -> str:
 
 
 def cells_of(row: str) -> str:
-    """The nodes of a row, with paths that start at that row."""
+    """The nodes of a row, with their depth below that row."""
     own = f"slice(nodes, {row}.start, {row}.size)"
-    node = f"struct(n.tag, substr(n.path, {row}.prefix + 1) AS path, n.text, n.href, n.row)"
-    return f"if({row}.prefix = 0, {own}, transform({own}, n -> {node}))"
+    node = f"struct(n.tag, n.path, n.text, n.href, n.row, n.depth - {row}.depth AS depth)"
+    return f"if({row}.depth = 0, {own}, transform({own}, n -> {node}))"
 
 
 def rows_of_table(number: int | str, tag: str = "tr") -> str:
@@ -59,7 +63,9 @@ def texts(path: str, cells: str = "cells") -> str:
 
 def texts_below(cell: str, direct: bool = True) -> str:
     """All texts inside a cell such as ``th[2]``, or only those within its child elements."""
-    return texts_where(f"startswith(n.path, '/{cell}{'' if direct else '/'}')")
+    child = f"filter(row.children, c -> c.step = '{cell}')"
+    inside = f"flatten(transform({child}, c -> slice(nodes, c.start, c.size)))"
+    return texts_where("true" if direct else "n.depth > row.depth + 1", inside)
 
 
 def hrefs_where(condition: str, cells: str = "cells") -> str:
@@ -79,8 +85,8 @@ def has_element(path: str) -> str:
 
 def texts_after(cell: str, tag: str) -> str:
     """The cell's own texts that follow its first child with the tag; null without that child."""
-    step = "if(text IS NULL, coalesce(seen, array()), array_append(seen, text))"
-    return f"reduce({_texts_and(cell, tag)}, CAST(NULL AS ARRAY<STRING>), (seen, text) -> {step})"
+    first_child = "int(nullif(array_position(transform(run, text -> text IS NULL), true), 0))"
+    return let("run", _texts_and(cell, tag), f"array_compact(slice(run, {first_child}, size(run)))")
 
 
 def text_after_each(cell: str, tag: str) -> str:
@@ -92,12 +98,11 @@ def text_after_each(cell: str, tag: str) -> str:
 def element_after_each(cell: str, tag: str, wanted: str) -> str:
     """The texts of the cell's first ``wanted`` child after each of its children with the tag."""
     either = " OR ".join(at(f"{cell}/{child}") for child in (tag, wanted))
-    children = f"filter(cells, n -> n.text IS NULL AND ({either})).path"
-    follows = (
-        f"startswith(path, '/{cell}/{wanted}[') AND startswith(get(run, i - 1), '/{cell}/{tag}[')"
-    )
-    chosen = let("run", children, f"filter(run, (path, i) -> {follows})")
-    return let("chosen", chosen, texts_where("array_contains(chosen, n.path)"))
+    children = f"filter(cells, n -> n.text IS NULL AND ({either}))"
+    follows = f"n.tag = '{wanted}' AND get(run, i - 1).tag = '{tag}'"
+    chosen = let("run", children, f"filter(run, (n, i) -> {follows}).path")
+    is_chosen = f"{at(f'{cell}/{wanted}')} AND array_contains(chosen, n.path)"
+    return let("chosen", chosen, texts_where(is_chosen))
 
 
 def _texts_and(cell: str, tag: str) -> str:
@@ -107,7 +112,7 @@ def _texts_and(cell: str, tag: str) -> str:
 
 def join_text(values: str) -> str:
     """The texts joined by one space, untrimmed; null if there are none."""
-    return f"reduce({values}, CAST(NULL AS STRING), (joined, text) -> concat_ws(' ', joined, text))"
+    return let("found", values, "if(size(found) > 0, array_join(found, ' '), NULL)")
 
 
 def first_text(*alternatives: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.extraction import ingest, pages
 from docketry.extraction.pages import DEFAULT_BASE_URL, DETAIL, DOCUMENTS, SEARCH, WANTED_DOCUMENT
-from docketry.sources.tables import read_table, write_table, write_tables
+from docketry.sources.tables import read_table, require_apart, write_table, write_tables
 from docketry.workspace import materialize, new_dir
 
 
@@ -123,6 +123,7 @@ def ingest_pages(
     and missed judgments whose title is a link.
     """
     out_dir = out_dir or new_dir(spark, "ingest_pages")
+    require_apart(spark, data_dir, out_dir)
     parsed = store_parsed_pages(read_table(spark, data_dir, "court_pages"), out_dir, base_url)
     tables = ingest.case_tables(parsed, ingest.link_pages(parsed, base_url), as_in_2018)
     return ingest.ingest_summary(write_tables(spark, tables, out_dir))
@@ -130,11 +131,10 @@ def ingest_pages(
 
 def store_parsed_pages(crawl: DataFrame, folder: str, base_url: str) -> DataFrame:
     """Parse the sound pages once into a written table, and quarantine the others beside it."""
-    tables = {
-        "parsed_pages": pages.parse_pages(pages.sound_pages(crawl), base_url),
-        "rejected_pages": pages.rejected_pages(crawl),
-    }
-    return write_tables(crawl.sparkSession, tables, folder)["parsed_pages"]
+    written = write_table(pages.parse_crawl(crawl, base_url), folder, "parsed_pages")
+    parsed, rejected = pages.split_crawl(written)
+    write_table(rejected, folder, "rejected_pages")
+    return parsed
 
 
 def _parsed(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

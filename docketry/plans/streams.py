@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.extraction.ingest import ingest_summary
 from docketry.extraction.pages import DEFAULT_BASE_URL
 from docketry.plans import defaults
-from docketry.sources.tables import read_table, write_tables
+from docketry.sources.tables import read_table, require_apart, write_tables
 from docketry.streaming import cases, pages, records
 from docketry.streaming.arrivals import backfill
 from docketry.workspace import new_dir
@@ -27,6 +27,7 @@ def stream_ingest_pages(
     Pages are parsed while the crawl is still running, and may arrive in any order.
     """
     out_dir = out_dir or new_dir(spark, "stream_ingest_pages")
+    require_apart(spark, data_dir, out_dir)
     stream = backfill(spark, data_dir, "court_pages", out_dir)
     pages.start_page_ingest(stream, out_dir, base_url).awaitTermination()
     tables = pages.read_ingested_tables(spark, out_dir, base_url)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.sources import filesystem
 
 VERSION = "version"
+BUCKET = "bucket"
 _COMMITTED = "_COMMITTED"
 
 
@@ -29,11 +30,24 @@ class VersionedTable:
         numbers = sorted(int(marker.split("/")[0].split("=")[1]) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
+    def has(self, version: int) -> bool:
+        """Whether that version is complete."""
+        return bool(filesystem.find(self.spark, self._folder(version), _COMMITTED))
+
+    def folders(self, version: int) -> dict[int | None, str]:
+        """The folder of each bucket of a version, or under None the one that has all its rows."""
+        folder = self._folder(version)
+        buckets = filesystem.find(self.spark, folder, f"{BUCKET}=*")
+        return {int(name.split("=")[1]): f"{folder}/{name}" for name in buckets} or {None: folder}
+
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Write the given version, by default the next one, and return it as read back."""
+        """Write the given version, by default the next one, and return it as read back.
+
+        Rows with a column ``bucket`` get a folder for each of its values.
+        """
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        rows.write.mode("overwrite").parquet(self._folder(version))
+        rows.write.parquet(self._folder(version), "overwrite", [BUCKET] * (BUCKET in rows.columns))
         filesystem.touch(self.spark, f"{self._folder(version)}/{_COMMITTED}")
         return self.spark.read.schema(rows.schema).parquet(self._folder(version))
 
@@ -42,21 +56,12 @@ class VersionedTable:
 
         ``like`` supplies the schema, and with it a table that has no version yet reads as empty.
         """
-        return self._read(self.versions(before)[-1:], like)
-
-    def history(
-        self, before: int | None = None, like: DataFrame | None = None, after: int = -1
-    ) -> DataFrame:
-        """The rows of all complete versions, for a table whose versions each add rows."""
-        return self._read([number for number in self.versions(before) if number > after], like)
-
-    def _read(self, versions: list[int], like: DataFrame | None) -> DataFrame:
-        if not versions:
+        if not (versions := self.versions(before)):
             if like is None:
                 raise FileNotFoundError(f"{self.path} has no complete version")
             return like.limit(0)
         reader = self.spark.read if like is None else self.spark.read.schema(like.schema)
-        return reader.parquet(*map(self._folder, versions))
+        return reader.parquet(self._folder(versions[-1]))
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{VERSION}={version}"

@@ -38,7 +38,7 @@ def start_county_filings(
         )
 
     def store(touched: DataFrame, batch_id: int) -> None:
-        new = latest.upsert(touched.hint("rebalance"), batch_id)
+        new = latest.upsert(touched, batch_id)
         totals.add(counted(new, 1).union(counted(latest.before(batch_id, new), -1)), batch_id)
 
     listings = overviews.select(
@@ -58,10 +58,16 @@ def read_county_filings(spark: SparkSession, out_dir: str, census: DataFrame) ->
 def start_weekly_judgments(
     judgments: DataFrame, overviews: DataFrame, out_dir: str, since: date, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the number of judgments per location, week and type, against fixed overviews."""
+    """Keep the number of judgments per location, week and type, against fixed overviews.
+
+    Their locations are indexed once at the start, so that a batch looks up only its own cases.
+    """
+    courts = KeyedTable(judgments.sparkSession, f"{out_dir}/case_locations", ["case_code"])
+    listings = F.collect_list(F.struct("location")).alias("listings")
+    indexed = courts.upsert(overviews.groupBy("case_code").agg(listings), 0)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        concerned = overviews.join(batch.select("case_code").distinct(), "case_code", "left_semi")
+        concerned = courts.before(1, batch, indexed).select("case_code", F.inline("listings"))
         counts = weekly_judgment_counts(batch, concerned, since)
         _weekly_judgments(batch.sparkSession, out_dir).add(counts, batch_id)
 

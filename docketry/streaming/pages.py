@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docketry.extraction.ingest import case_tables, link_pages
-from docketry.extraction.pages import (
-    DEFAULT_BASE_URL,
-    is_complete,
-    parse_pages,
-    rejected_pages,
-    sound_pages,
-)
+from docketry.extraction.pages import DEFAULT_BASE_URL, is_complete, parse_crawl, split_crawl
 from docketry.sources.versions import VersionedTable
-from docketry.streaming.sinks import KeyedTable, start
-from docketry.workspace import run_together
+from docketry.streaming.sinks import BatchLog, KeyedTable, start
 
 
 def start_page_ingest(
@@ -27,13 +20,7 @@ def start_page_ingest(
     """Store the records of each sound page, and quarantine the other pages, as they arrive."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = parse_pages(sound_pages(batch), base_url)
-        writes = [
-            partial(_parsed_pages(spark, out_dir).write, parsed, batch_id),
-            partial(_rejected_pages(spark, out_dir).write, rejected_pages(batch), batch_id),
-        ]
-        run_together(spark, writes)
+        _crawl(batch.sparkSession, out_dir).append(parse_crawl(batch, base_url), batch_id)
 
     return start("page_ingest", pages, out_dir, store, every)
 
@@ -43,16 +30,20 @@ def read_ingested_tables(
 ) -> dict[str, DataFrame]:
     """The case tables of all pages stored so far, equal to those of a batch ingest.
 
-    Links are followed on reading, so a page may arrive before or long after the one that leads
-    to it.
+    Links are followed at the first reading after a batch, and kept for later ones. So a page may
+    arrive before or long after the one that leads to it.
     """
-    parsed = _parsed_pages(spark, out_dir).history()
-    return case_tables(parsed, link_pages(parsed, base_url))
+    batch_id = _crawl(spark, out_dir).last_batch()
+    parsed, _ = split_crawl(_crawl(spark, out_dir).read(batch_id))
+    links = VersionedTable(spark, f"{out_dir}/links/{crc32(base_url.encode()):08x}")
+    if not links.has(batch_id):
+        links.write(link_pages(parsed, base_url), batch_id)
+    return case_tables(parsed, links.current(before=batch_id + 1))
 
 
 def read_rejected_pages(spark: SparkSession, out_dir: str) -> DataFrame:
     """The pages quarantined so far, with their ``error``."""
-    return _rejected_pages(spark, out_dir).history()
+    return split_crawl(_crawl(spark, out_dir).read())[1]
 
 
 def start_crawl_progress(
@@ -79,7 +70,7 @@ def start_crawl_progress(
     )
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        _progress(changed.sparkSession, out_dir).upsert(changed.hint("rebalance"), batch_id)
+        _progress(changed.sparkSession, out_dir).upsert(changed, batch_id)
 
     return start("crawl_progress", progress, out_dir, store, every, "update")
 
@@ -89,12 +80,8 @@ def read_crawl_progress(spark: SparkSession, out_dir: str) -> DataFrame:
     return _progress(spark, out_dir).read()
 
 
-def _parsed_pages(spark: SparkSession, out_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir}/parsed_pages")
-
-
-def _rejected_pages(spark: SparkSession, out_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir}/rejected_pages")
+def _crawl(spark: SparkSession, out_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{out_dir}/parsed_pages")
 
 
 def _progress(spark: SparkSession, out_dir: str) -> KeyedTable:

@@ -23,9 +23,8 @@ from docketry.operators.feed import (
 from docketry.operators.rows import count_per_key, first_per_key
 from docketry.operators.skew import HotKeys
 from docketry.schemas import TABLE_OF_KIND, Tables
-from docketry.sources.versions import VersionedTable
-from docketry.streaming.sinks import KeyedTable, start
-from docketry.workspace import materialize, run_together
+from docketry.streaming.sinks import BatchLog, KeyedTable, cached, start
+from docketry.workspace import run_together
 
 _CHILD_KINDS = tuple(kind for kind in TABLE_OF_KIND if kind != "overview")
 _DETAIL_KINDS = ("party", "lawyer", "judgment", "event")
@@ -50,15 +49,15 @@ def start_record_store(
         rejected = routed.where(F.col("outcome") != STORED).unionByName(
             beaten.withColumn("outcome", F.lit(DUPLICATE_KEY))
         )
-        _rejected(spark, out_dir).write(rejected, batch_id)
+        _rejected(spark, out_dir).append(rejected, batch_id)
 
     def store_children(routed: DataFrame, batch_id: int, kind: str) -> None:
-        _children(spark, out_dir, kind).write(stored_rows(routed, kind), batch_id)
+        _children(spark, out_dir, kind).append(stored_rows(routed, kind), batch_id)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        routed = materialize(batch, "routed")
-        writes = [partial(store_children, routed, batch_id, kind) for kind in _CHILD_KINDS]
-        run_together(spark, [partial(store_overviews, routed, batch_id), *writes])
+        with cached(batch) as routed:
+            writes = [partial(store_children, routed, batch_id, kind) for kind in _CHILD_KINDS]
+            run_together(spark, [partial(store_overviews, routed, batch_id), *writes])
 
     return start("record_store", with_route(distinct_records(records)), out_dir, store, every)
 
@@ -66,7 +65,7 @@ def start_record_store(
 def read_record_store(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The six tables as stored so far, equal to those that the batch job writes."""
     tables = {
-        TABLE_OF_KIND[kind]: _children(spark, out_dir, kind).history() for kind in _CHILD_KINDS
+        TABLE_OF_KIND[kind]: _children(spark, out_dir, kind).read() for kind in _CHILD_KINDS
     }
     return {
         "case_overviews": stored_rows(_overviews(spark, out_dir).read(), "overview"),
@@ -77,7 +76,7 @@ def read_record_store(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]
 
 def read_rejected_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """The records quarantined so far, with their ``outcome``."""
-    return _rejected(spark, out_dir).history()
+    return _rejected(spark, out_dir).read()
 
 
 def stored_per_case(tables: Tables) -> DataFrame:
@@ -165,12 +164,12 @@ def start_missing_details(
             .groupBy(key)
             .agg(F.max("last_here").alias("last_here"), F.min("first_next").alias("first_next"))
         )
-        listed = batch.where(F.col("kind") == "overview")
-        waiting = unanswered.current(before=batch_id, like=listed).union(listed)
+        listed = batch.where(F.col("kind") == "overview").withColumn("waits", F.lit(True))
         known = slots.upsert(touched, batch_id)
+        waiting = unanswered.before(batch_id, known, listed).where("waits").union(listed)
         checked = HotKeys.find(waiting, *key).join(distinct_records(waiting), known, "left")
-        still_waiting = checked.where(f"({answered}) IS NOT TRUE").select(listed.columns)
-        unanswered.write(still_waiting, batch_id)
+        checked = checked.withColumn("waits", F.expr(f"({answered}) IS NOT TRUE"))
+        unanswered.upsert(checked.select(listed.columns), batch_id)
 
     timed = (
         records.where(F.isnotnull("case_code") & F.col("kind").isin("overview", *_DETAIL_KINDS))
@@ -183,7 +182,7 @@ def start_missing_details(
 
 def read_missing_details(spark: SparkSession, out_dir: str) -> DataFrame:
     """The overviews that are unanswered so far."""
-    waiting = _unanswered(spark, out_dir).current()
+    waiting = _unanswered(spark, out_dir).read().where("waits")
     return waiting.select("record_id", "case_code", "snapshot_date", "scraped_at", "url")
 
 
@@ -191,17 +190,17 @@ def _overviews(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/case_overviews", OVERVIEW_KEY)
 
 
-def _children(spark: SparkSession, out_dir: str, kind: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir}/{TABLE_OF_KIND[kind]}")
+def _children(spark: SparkSession, out_dir: str, kind: str) -> BatchLog:
+    return BatchLog(spark, f"{out_dir}/{TABLE_OF_KIND[kind]}")
 
 
-def _rejected(spark: SparkSession, out_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir}/rejected_records")
+def _rejected(spark: SparkSession, out_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{out_dir}/rejected_records")
 
 
 def _status_changes(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/status_changes", ["case_code"])
 
 
-def _unanswered(spark: SparkSession, out_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir}/unanswered")
+def _unanswered(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/unanswered", ["record_id"], [*OVERVIEW_KEY, "slot"])

@@ -6,16 +6,19 @@ is replayed after a stop sees what it saw the first time and overwrites its own
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docketry.operators.rows import last_per_key
-from docketry.sources.versions import VersionedTable
+from docketry.sources.versions import BUCKET, VersionedTable
 
 BATCHES_PER_COMPACTION = 20
+ROWS_PER_BUCKET = 250_000
+_MAX_BUCKET_BITS = 16
 _BATCH = "batch_id"
 
 
@@ -38,46 +41,118 @@ def start(
     )
 
 
-class KeyedTable:
-    """One current row per key.
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that a batch uses several times, computed once and released afterwards."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
-    A batch writes only the keys it touches, and reads take each key's newest row. Every
-    ``BATCHES_PER_COMPACTION`` batches the whole table is written, and reads start from there, so
-    their cost does not grow with the age of the stream.
+
+class BatchLog:
+    """The rows that the batches added, in few folders however old the stream is.
+
+    Every ``BATCHES_PER_COMPACTION`` batches are merged into one version, as many of those into one
+    again, and so on. A row is thus rewritten only a few times in its life.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._changes = VersionedTable(spark, f"{path}/changes")
         self._compacted = VersionedTable(spark, f"{path}/compacted")
-        self._keys = list(keys)
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows and return them as written."""
+        written = self._write(self._changes, rows, batch_id)
+        if (span := _span(batch_id)) > 1:
+            folders = self._folders(range(batch_id + 1 - span, batch_id))
+            earlier = self._scan([folder for _, folder in folders], written)
+            self._write(self._compacted, self._merged(earlier.unionByName(written)), batch_id)
+        return written
+
+    def last_batch(self) -> int:
+        """The number of the newest complete batch."""
+        if not (versions := self._changes.versions()):
+            raise FileNotFoundError(f"{self._changes.path} has no complete version")
+        return versions[-1]
+
+    def read(self, until: int | None = None) -> DataFrame:
+        """The table as of a batch, by default the newest."""
+        batches = range((self.last_batch() if until is None else until) + 1)
+        return self._merged(self._spark.read.parquet(*(path for _, path in self._folders(batches))))
+
+    def _folders(self, batches: range) -> Iterator[tuple[int | None, str]]:
+        """The bucket and path of each folder of the fewest versions that hold those batches."""
+        batch_id = batches.stop - 1
+        while batch_id in batches:
+            if _span(batch_id) > 1 and self._compacted.has(batch_id):
+                yield from self._compacted.folders(batch_id).items()
+                batch_id -= _span(batch_id)
+            else:
+                if self._changes.has(batch_id):
+                    yield from self._changes.folders(batch_id).items()
+                batch_id -= 1
+
+    def _scan(self, folders: list[str], like: DataFrame) -> DataFrame:
+        return self._spark.read.schema(like.schema).parquet(*folders) if folders else like.limit(0)
+
+    def _write(self, table: VersionedTable, rows: DataFrame, batch_id: int) -> DataFrame:
+        return table.write(rows, batch_id)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class KeyedTable(BatchLog):
+    """One current row per key: a batch writes the keys it touches, and reads take the newest.
+
+    A large version is split into buckets by a hash of the ``lookup`` columns, by default the keys.
+    A batch reads only the buckets that its own rows fall in, so its cost follows its size.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], lookup: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, path)
+        self._keys, self._lookup = list(keys), list(lookup or keys)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the new row of each key and return those rows as written."""
-        written = self._changes.write(_stamped(rows, batch_id), batch_id)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            whole = self._newest(self._log(batch_id, written).unionByName(written))
-            self._compacted.write(_stamped(whole, batch_id), batch_id)
-        return written.drop(_BATCH)
-
-    def before(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """What the table held before the batch for the keys of ``rows``, in the same columns."""
-        earlier = self._log(batch_id, _stamped(rows, batch_id))
-        touched = rows.select(self._keys).distinct()
-        return self._newest(earlier.join(touched, self._keys, "left_semi")).select(rows.columns)
-
-    def read(self) -> DataFrame:
+        return self.append(_stamped(rows, batch_id), batch_id).drop(_BATCH)
+
+    def before(self, batch_id: int, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """What the table held before the batch for the lookup values of ``rows``.
+
+        It comes in the columns of ``like``, or else in those of ``rows``.
+        """
+        like, touched = like or rows, rows.select(self._lookup).distinct()
+        folders, wanted = list(self._folders(range(batch_id))), {None}
+        if bits := max((bucket.bit_length() - 1 for bucket, _ in folders if bucket), default=0):
+            finest = touched.select(self._bucket(bits)).distinct().collect()
+            wanted |= {bucket >> coarser for (bucket,) in finest for coarser in range(bits)}
+        paths = [path for bucket, path in folders if bucket in wanted]
+        earlier = self._scan(paths, _stamped(like, batch_id))
+        return self._merged(earlier.join(touched, self._lookup, "left_semi"))[like.columns]
+
+    def read(self, until: int | None = None) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self._log())
+        return super().read(until).drop(_BATCH)
 
-    def _log(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
-        compactions = self._compacted.versions(before)
-        if not compactions:
-            return self._changes.history(before, like)
-        base = self._compacted.current(before, like)
-        return base.unionByName(self._changes.history(before, base, after=compactions[-1]))
+    def _bucket(self, bits: int) -> Column:
+        """A 1 and the first bits of the hash, so a coarser bucket's number starts a finer one's."""
+        return F.shiftrightunsigned(F.xxhash64(*self._lookup), 64 - bits) + (1 << bits)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return last_per_key(changes, self._keys, _BATCH).drop(_BATCH)
+    def _write(self, table: VersionedTable, rows: DataFrame, batch_id: int) -> DataFrame:
+        with cached(rows):
+            bits = min(_MAX_BUCKET_BITS, (rows.count() // ROWS_PER_BUCKET).bit_length())
+            if not bits:
+                return table.write(rows.coalesce(1), batch_id)
+            bucketed = rows.withColumn(BUCKET, self._bucket(bits)).hint("rebalance", BUCKET)
+            return table.write(bucketed, batch_id).drop(BUCKET)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self._keys, _BATCH)
 
 
 class RunningTotals:
@@ -98,5 +173,13 @@ class RunningTotals:
         return self._totals.current()
 
 
+def _span(batch_id: int) -> int:
+    """How many batches, ending with this one, are merged into one version after it."""
+    span = 1
+    while (batch_id + 1) % (span * BATCHES_PER_COMPACTION) == 0:
+        span *= BATCHES_PER_COMPACTION
+    return span
+
+
 def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(_BATCH, F.lit(batch_id).cast("long"))

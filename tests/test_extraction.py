@@ -279,6 +279,19 @@ def test_hostile_pages_neither_fail_nor_hide_the_end_of_a_long_page(spark):
     assert page_records(parse_pages(crawl), "case_events").where("title = 'Letter'").count() == 5000
 
 
+def test_thousands_of_unclosed_tags_change_no_record(spark):
+    deep = "<font>" * 5000
+    pages = [
+        DETAIL_PAGE,
+        DETAIL_PAGE.replace("<body>", f"<body>{deep}{'</u>' * 5000}"),
+        DETAIL_PAGE.replace("<body>", f"<body><table><tr><td>{deep}"),
+        DETAIL_PAGE.replace("Roe, Sam", f"Roe,{deep} Sam"),
+    ]
+    rows = [{"page_id": n, "kind": "detail", "html": html} for n, html in enumerate(pages)]
+    plain, *others = parse_pages(frame(spark, "court_pages", rows)).drop("page_id").collect()
+    assert len(set(pages)) == 4 and plain.case_events and others == [plain] * 3
+
+
 @settings(deadline=None)
 @given(
     st.lists(
