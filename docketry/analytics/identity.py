@@ -1,6 +1,6 @@
 """Deciding which defendant records are the same person.
 
-Records are never compared in pairs. Each distinct profile (a name with its address, landlord and
+Records are never compared in pairs. Each distinct profile (a name with its address, landlords and
 court) emits match keys, and profiles that share a key, directly or through others, are one
 person. The looser the name match, the more else has to agree:
 
@@ -8,10 +8,11 @@ person. The looser the name match, the more else has to agree:
   first initial joins the only full name that fits it;
 * an equal name is enough to follow a move anywhere if the name is rare, and within a court if it
   is rare enough for a court of that size;
-* a common name also needs the same landlord in the same court.
+* a common name also needs a landlord in common, in the same court.
 
 A key that several middle initials hold is split by initial, which keeps apart relatives and
-namesakes wherever the court wrote the initial down.
+namesakes wherever the court wrote the initial down. And a difference of one letter is no slip if a
+case lists both spellings, or if both are names that many others bear, like Mario and Maria.
 """
 
 from __future__ import annotations
@@ -22,19 +23,21 @@ from pyspark.sql import functions as F
 from docketry.functions.addresses import address_parts
 from docketry.functions.names import person_name
 from docketry.operators.graph import groups_sharing_links
-from docketry.operators.parties import named_landlords, on_side
-from docketry.operators.similarity import with_one_deletion
+from docketry.operators.pairs import CasePairs
+from docketry.operators.parties import case_landlords, on_side
+from docketry.operators.rows import union_all
+from docketry.operators.similarity import with_slip_signatures
 from docketry.operators.skew import HotKeys, spread_join
 from docketry.rules import DEFENDANT
 from docketry.workspace import materialize
 
 _RECORD = ("case_year", "id", "case_code", "name")
 _NAME = ("last_name", "first_name")
-_PROFILE = (*_NAME, "initial", "home", "landlord_key", "location")
+_PROFILE = (*_NAME, "initial", "home", "landlords", "location")
 
-# In a shorter name, one changed letter is more often another name than a slip. A longer text is
-# no name, and has to match exactly.
-_LENGTHS_WITH_SLIPS = (10, 200)
+# A spelling is a name of its own, not a slip, if this many other names share it, and at least this
+# share of those that have the spelling that it resembles.
+_LEAST_BEARERS, _LEAST_SHARE = 2, 0.05
 
 
 def resolve_tenants(cases: DataFrame, parties: DataFrame, max_namesakes: float = 0.05) -> DataFrame:
@@ -43,13 +46,21 @@ def resolve_tenants(cases: DataFrame, parties: DataFrame, max_namesakes: float =
     Placeholders, companies and unreadable names are nobody and get nulls. A name is rare where
     the expected number of its other bearers is at most ``max_namesakes``.
     """
-    records = materialize(_records(cases, parties), "defendants")
-    persons = records.select("profile", *_PROFILE).dropna(subset="profile")
-    profiles = materialize(persons.dropDuplicates(["profile"]), "profiles")
-    keys = (
-        _slips_at_home(profiles)
-        .union(_initials_at_home(profiles))
-        .union(_equal_names(profiles, max_namesakes))
+    landlords = materialize(case_landlords(parties), "landlords")
+    # All the landlords of a case go by one hash.
+    as_set = F.bit_xor(F.xxhash64("landlord_key")).alias("landlords")
+    sets = landlords.groupBy("case_code").agg(as_set)
+    in_sets = spread_join(landlords, sets, ["case_code"]).select("landlords", "landlord_key")
+    records = materialize(_records(cases, parties, sets), "defendants")
+    persons = records.dropna(subset="profile")
+    profiles = persons.select("profile", *_PROFILE).dropDuplicates(["profile"])
+    profiles = materialize(_with_bearers(materialize(profiles, "profiles")), "profiles")
+    keys = union_all(
+        [
+            _slips_at_home(profiles, persons),
+            _initials_at_home(profiles),
+            _equal_names(profiles, in_sets.distinct(), max_namesakes),
+        ]
     )
     people = groups_sharing_links(profiles.select("profile"), _split_by_initial(keys))
     people = people.selectExpr("node AS profile", "group AS person_id")
@@ -63,14 +74,12 @@ def resolve_tenants(cases: DataFrame, parties: DataFrame, max_namesakes: float =
     return counted.select(*_RECORD, *_NAME, "person_id", "n_records", "n_cases")
 
 
-def _records(cases: DataFrame, parties: DataFrame) -> DataFrame:
+def _records(cases: DataFrame, parties: DataFrame, landlords: DataFrame) -> DataFrame:
     """The defendants with the fields of their profile, and its fingerprint ``profile``."""
-    landlords = named_landlords(parties).groupBy("case_code")
-    landlords = landlords.agg(F.min("landlord_key").alias("landlord_key"))
     context = cases.select("case_code", "location").join(landlords, "case_code", "full")
     place = F.concat_ws("|", "unit", F.coalesce("town", "zip"))
     home = F.concat("house_number", F.lit("|"), "street", F.lit("|"), place)
-    fingerprint = F.xxhash64(*(F.coalesce(name, F.lit("")) for name in _PROFILE))
+    fingerprint = F.xxhash64(*(F.concat_ws("", name) for name in _PROFILE))
     defendants = parties.where(on_side(DEFENDANT)).select(*_RECORD, "addr")
     return (
         HotKeys.find(defendants, "case_code")
@@ -93,15 +102,45 @@ def _keys(profiles: DataFrame, rule: str, *parts: Column | str) -> DataFrame:
     return profiles.select("profile", "initial", F.xxhash64(F.lit(rule), *parts).alias("key"))
 
 
-def _slips_at_home(profiles: DataFrame) -> DataFrame:
-    may_slip = F.length("spelling").between(*_LENGTHS_WITH_SLIPS) & (F.length("first_name") > 1)
-    variants = F.when(may_slip, with_one_deletion("spelling")).otherwise(F.array("spelling"))
-    spelled = (
-        profiles.dropna(subset="home")
-        .withColumn("spelling", F.concat_ws(" ", *_NAME))
-        .withColumn("variant", F.explode(F.array_union(variants, F.array(_full_name()))))
-    )
-    return _keys(spelled, "slip", "home", "variant")
+def _with_bearers(profiles: DataFrame) -> DataFrame:
+    """Add the number of other names with the same last and first name, and the ``namesakes``.
+
+    That expected number treats first and last names as independent: the share of other names with
+    this first name, times the number of others with this last name. A bare initial gets nulls.
+    """
+    names = materialize(profiles.where(_is_spelled_out()).select(*_NAME).distinct(), "names")
+    counted = names
+    for part in _NAME:
+        sharers = names.groupBy(part).agg((F.count("*") - 1).alias(f"same_{part}"))
+        counted = HotKeys.find(names, part).join(counted, sharers)
+    namesakes = F.col("same_first_name") / max(names.count(), 1) * F.col("same_last_name")
+    return spread_join(profiles, counted.withColumn("namesakes", namesakes), _NAME, "left")
+
+
+def _is_spelled_out() -> Column:
+    return F.length("first_name") > 1
+
+
+def _slips_at_home(profiles: DataFrame, records: DataFrame) -> DataFrame:
+    def signed(rows: DataFrame) -> DataFrame:
+        spelled = rows.where(_is_spelled_out()).withColumn("spelling", F.concat_ws(" ", *_NAME))
+        return with_slip_signatures(spelled, "spelling")
+
+    def varies(text: str) -> Column:
+        return F.min(F.xxhash64(text)) < F.max(F.xxhash64(text))
+
+    def are_own_names(part: str) -> Column:
+        least = F.greatest(F.lit(_LEAST_BEARERS), _LEAST_SHARE * F.max(f"same_{part}"))
+        return varies(part) & (F.min(f"same_{part}") >= least)
+
+    listed = signed(records.dropna(subset="case_code")).groupBy("signature", "case_code")
+    told_apart = listed.agg(varies("spelling").alias("both")).where("both").select("signature")
+    housed, slip = profiles.dropna(subset="home"), ["signature", "home"]
+    is_slip = varies("spelling") & ~are_own_names("last_name") & ~are_own_names("first_name")
+    slips = signed(housed).groupBy(slip).agg(is_slip.alias("is_slip")).where("is_slip")
+    slips = materialize(slips.join(told_apart.distinct(), "signature", "left_anti"), "slips")
+    mistyped = _keys(spread_join(signed(housed), slips, slip), "slip", *slip)
+    return mistyped.union(_keys(housed, "same", "home", _full_name()))
 
 
 def _initials_at_home(profiles: DataFrame) -> DataFrame:
@@ -113,29 +152,27 @@ def _initials_at_home(profiles: DataFrame) -> DataFrame:
     return _keys(spread_join(lettered, unambiguous, family), "initial", *family)
 
 
-def _equal_names(profiles: DataFrame, max_namesakes: float) -> DataFrame:
-    """Keys on the name, with as much of court and landlord as its commonness calls for.
-
-    The expected number of namesakes treats first and last names as independent: the share of
-    other names with this first name, times the number of others with this last name.
-    """
-    spelled_out = profiles.where(F.length("first_name") > 1)
-    names = materialize(spelled_out.select(*_NAME).distinct(), "names")
-    counted = names
-    for part in _NAME:
-        sharers = names.groupBy(part).agg((F.count("*") - 1).alias(f"same_{part}"))
-        counted = HotKeys.find(names, part).join(counted, sharers)
-    namesakes = F.col("same_first_name") / max(names.count(), 1) * F.col("same_last_name")
+def _equal_names(profiles: DataFrame, landlords: DataFrame, max_namesakes: float) -> DataFrame:
+    """Keys on the name, with as much of court and landlord as its commonness calls for."""
+    spelled_out = profiles.where(_is_spelled_out())
     court_share = F.count("*") / max(spelled_out.count(), 1)
     courts = spelled_out.groupBy("location").agg(court_share.alias("court_share"))
-    scope = (
-        F.when(namesakes <= max_namesakes, "")
-        .when(namesakes * F.col("court_share") <= max_namesakes, F.col("location"))
-        .otherwise(F.concat("location", F.lit("|"), "landlord_key"))
+    scope = F.when(F.col("namesakes") <= max_namesakes, "").when(
+        F.col("namesakes") * F.col("court_share") <= max_namesakes, F.col("location")
+    )
+    scoped = spread_join(spelled_out, courts, ["location"], "left").withColumn("scope", scope)
+    common = scoped.where("scope IS NULL").dropna(subset=["location", "landlords"])
+    common = materialize(common.withColumn("member", F.xxhash64(_full_name(), "location")), "names")
+    tenancy = ["landlords", "member"]
+    shared = CasePairs(common.select(tenancy).distinct(), landlords).recurring(all_partners=False)
+    sued_again = spread_join(common, shared.toDF(*tenancy, "partner"), tenancy)
+    return union_all(
+        [
+            _keys(scoped.dropna(subset="scope"), "equal", _full_name(), "scope"),
+            _keys(common, "same landlords", *tenancy),
+            _keys(sued_again, "shared landlord", "member", "partner"),
+        ]
     )
-    placed = spread_join(spelled_out, courts, ["location"], "left")
-    scoped = HotKeys.find(spelled_out, *_NAME).join(placed, counted).withColumn("scope", scope)
-    return _keys(scoped.dropna(subset="scope"), "equal", _full_name(), "scope")
 
 
 def _split_by_initial(keys: DataFrame) -> DataFrame:

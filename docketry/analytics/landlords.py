@@ -44,15 +44,14 @@ def serial_filings(cases: DataFrame, parties: DataFrame) -> DataFrame:
     """
     dated = cases.select("case_code", "filed").dropna()
     pair = ["landlord_key", "tenant_key"]
-    shared = CasePairs(case_tenants(parties), case_landlords(parties)).recurring()
-    filings = (
-        HotKeys.find(parties, "case_code")
-        .join(shared, dated)
-        .selectExpr("partner AS landlord_key", "member AS tenant_key", "case_code", "filed")
+    hot = HotKeys.find(parties, "case_code")
+    tenants = hot.join(case_tenants(parties), dated, "left_semi")
+    shared = CasePairs(tenants, case_landlords(parties)).recurring()
+    filings = hot.join(shared, dated).selectExpr(
+        "partner AS landlord_key", "member AS tenant_key", "case_code", "filed"
     )
     filings = number_rows(filings, "place", *pair, "filed", "case_code")
-    history = Window.partitionBy(*pair)
-    by_day = history.orderBy(F.unix_date("filed"))
+    by_day = Window.partitionBy(*pair).orderBy(F.unix_date("filed"))
     days = (
         filings.groupBy(*pair, "filed")
         .agg(F.count("*").alias("count"), F.min("place").alias("first_place"))
@@ -60,12 +59,10 @@ def serial_filings(cases: DataFrame, parties: DataFrame) -> DataFrame:
             *pair,
             "filed",
             "first_place",
-            F.sum("count").over(history).alias("n_shared"),
             (F.sum("count").over(by_day) - F.col("count")).alias("n_before"),
             F.zeroifnull(F.sum("count").over(by_day.rangeBetween(-365, -1))).alias("n_in_year"),
             F.lag("filed").over(by_day).alias("day_before"),
         )
-        .where("n_shared > 1")
     )
     return (
         spread_join(filings, days, [*pair, "filed"])

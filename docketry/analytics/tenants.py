@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.addresses import address_parts
+from docketry.functions.addresses import address_parts, is_doubtful
 from docketry.functions.names import name_key
 from docketry.operators.graph import groups_sharing_links
 from docketry.operators.pairs import CasePairs
@@ -46,7 +46,7 @@ def household_groups(parties: DataFrame) -> DataFrame:
     at_home = housed.select("case_code", F.concat("tenant_key", F.lit(" at "), "addr_key"))
     sued_by = (
         CasePairs(case_tenants(parties), case_landlords(parties))
-        .recurring()
+        .recurring(all_members=False, all_partners=False)
         .select("case_code", F.concat("member", F.lit(" sued by "), "partner"))
     )
     cases = parties.select("case_code").dropna().distinct()
@@ -57,21 +57,23 @@ def household_groups(parties: DataFrame) -> DataFrame:
 def standard_addresses(parties: DataFrame) -> DataFrame:
     """Each party that has an address, with its parts and one standard line for a geocoder.
 
-    ``geocodable`` says that there is a house number, a street, and a ZIP code or a town and state.
+    ``geocodable`` says that there is a house number, a street, and a ZIP code or a town and state,
+    and that the split is not in doubt.
     """
     line = """
         nullif(concat_ws(', ',
-            nullif(concat_ws(' ', house_number, street, '#' || unit), ''),
+            nullif(concat_ws(' ', house_number, street, if(unit LIKE '% %', '', '#') || unit), ''),
             town,
             nullif(concat_ws(' ', state, zip), '')), '') AS standard_address
     """
-    geocodable = """
+    is_complete = F.expr("""
         house_number IS NOT NULL AND street IS NOT NULL
-            AND (zip IS NOT NULL OR town IS NOT NULL AND state IS NOT NULL) AS geocodable
-    """
+            AND (zip IS NOT NULL OR town IS NOT NULL AND state IS NOT NULL)
+    """)
     parts = F.inline(F.array(address_parts("addr")))
     return (
         parties.dropna(subset="addr")
         .select("case_year", "id", "case_code", "party_side", "addr", parts)
-        .selectExpr("*", line, geocodable)
+        .selectExpr("*", line)
+        .withColumn("geocodable", is_complete & ~is_doubtful("street", "town"))
     )

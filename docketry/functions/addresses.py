@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docketry.functions.text import capture
+from docketry.functions.text import capture, matches
 
 # Common spellings and their standard postal abbreviations.
 STREET_TYPES = {
@@ -40,7 +40,60 @@ DIRECTIONS = {
     "WEST": "W",
     "NORTHWEST": "NW",
 }
-STATES = {"CALIFORNIA": "CA", "IDAHO": "ID", "NEVADA": "NV", "OREGON": "OR", "WASHINGTON": "WA"}
+STATES = {
+    "ALABAMA": "AL",
+    "ALASKA": "AK",
+    "ARIZONA": "AZ",
+    "ARKANSAS": "AR",
+    "CALIFORNIA": "CA",
+    "COLORADO": "CO",
+    "CONNECTICUT": "CT",
+    "DELAWARE": "DE",
+    "DISTRICT OF COLUMBIA": "DC",
+    "FLORIDA": "FL",
+    "GEORGIA": "GA",
+    "HAWAII": "HI",
+    "IDAHO": "ID",
+    "ILLINOIS": "IL",
+    "INDIANA": "IN",
+    "IOWA": "IA",
+    "KANSAS": "KS",
+    "KENTUCKY": "KY",
+    "LOUISIANA": "LA",
+    "MAINE": "ME",
+    "MARYLAND": "MD",
+    "MASSACHUSETTS": "MA",
+    "MICHIGAN": "MI",
+    "MINNESOTA": "MN",
+    "MISSISSIPPI": "MS",
+    "MISSOURI": "MO",
+    "MONTANA": "MT",
+    "NEBRASKA": "NE",
+    "NEVADA": "NV",
+    "NEW HAMPSHIRE": "NH",
+    "NEW JERSEY": "NJ",
+    "NEW MEXICO": "NM",
+    "NEW YORK": "NY",
+    "NORTH CAROLINA": "NC",
+    "NORTH DAKOTA": "ND",
+    "OHIO": "OH",
+    "OKLAHOMA": "OK",
+    "OREGON": "OR",
+    "PENNSYLVANIA": "PA",
+    "RHODE ISLAND": "RI",
+    "SOUTH CAROLINA": "SC",
+    "SOUTH DAKOTA": "SD",
+    "TENNESSEE": "TN",
+    "TEXAS": "TX",
+    "UTAH": "UT",
+    "VERMONT": "VT",
+    "VIRGINIA": "VA",
+    "WASHINGTON": "WA",
+    "WEST VIRGINIA": "WV",
+    "WISCONSIN": "WI",
+    "WYOMING": "WY",
+}
+BUILDING_PARTS = {"BUILDING": "BLDG", "FLOOR": "FL"}
 UNIT_WORDS = ("APARTMENT", "APT", "LOT", "ROOM", "RM", "SPACE", "SPC", "SUITE", "STE", "UNIT")
 
 ADDRESS_PARTS = ("house_number", "street", "unit", "town", "state", "zip", "zip_plus4")
@@ -55,25 +108,32 @@ _SHORT_DIRECTION = _any_of(DIRECTIONS.values())
 _DIRECTION = _any_of([*DIRECTIONS, *DIRECTIONS.values()])
 _UNIT_MARK = rf"(?:{_any_of(UNIT_WORDS)}(?: #? ?|#)|# ?)"
 _WORD_END = "(?![^ ,|])"
+_BUILDING_PART = rf"{_any_of([*BUILDING_PARTS, *BUILDING_PARTS.values()])} (?!{_TYPE}\b)[^ ,|]+"
+_UNIT_START = rf"(?:{_UNIT_MARK}|{_BUILDING_PART})"
 
 # In "Old Court Road" the later type ends the street, but a following "St" may start a town.
 _LAST_TYPE = rf"{_TYPE}(?! (?!ST ){_TYPE}{_WORD_END})"
+# So may a direction that is spelled out, unless the street plainly ends with it.
+_LAST_DIRECTION = rf" (?:{_SHORT_DIRECTION}|{_DIRECTION}(?=[,|]| {_UNIT_START}))"
 
 # Two letters are a state after a comma, or before a ZIP code unless they end a street.
 _STATE = rf"{_any_of(STATES)}|(?<=, )[A-Z]{{2}}|(?!{_TYPE} |{_SHORT_DIRECTION} )[A-Z]{{2}}(?=,? \d)"
 _TAIL = rf"^(.*?)(?:,? ({_STATE}))?(?:,? (?<!BOX )(\d{{5}})(?:-(\d{{4}}))?)?$"
 _STREET = (
     rf"PO BOX \w+|(?:{_DIRECTION} )?(?:HIGHWAY|HWY) \d\w*"
-    rf"|(?:{_SHORT_DIRECTION} )?[^,|#]+? {_LAST_TYPE}(?: {_SHORT_DIRECTION})?{_WORD_END}"
-    rf"|[^,|]*?(?= {_UNIT_MARK}|[,|])"
+    rf"|(?:{_SHORT_DIRECTION} )?[^,|#]+? {_LAST_TYPE}(?:{_LAST_DIRECTION})?{_WORD_END}"
+    rf"|[^,|]*?(?= {_UNIT_START}|[,|])"
 )
+_NUMBER = r"\d+[A-Z]?(?:-\d+)?(?: \d/\d)?"
+_UNITS = rf"(?:(?:, | )?(?:{_BUILDING_PART}|{_UNIT_MARK}[^ ,|]+))++"
+_UNIT_FIRST = rf"^({_UNITS}),? ({_NUMBER} (?:{_STREET}))"
 _HEAD = (
-    rf"^(?:(\d+[A-Z]?(?:-\d+)?(?: \d/\d)?) )?({_STREET})"
-    rf"(?:,? {_UNIT_MARK}([^ ,|]+))?[, ]*([^|]*)"
+    rf"^(?:({_NUMBER}) )?({_STREET})((?:,? {_BUILDING_PART})*+)"
+    rf"(?:,? {_UNIT_MARK}([^ ,|]+))?((?:,? {_BUILDING_PART})*+)[, ]*([^|]*)"
 )
 # A direction is split off to be abbreviated, unless it is the name, as in "North Street".
 _STREET_WORDS = (
-    rf"^([^|]*)\|(?:({_DIRECTION}) (?!{_TYPE}\|))?([^|]*?)(?: ({_TYPE}))?( {_SHORT_DIRECTION})?\|"
+    rf"^([^|]*)\|(?:({_DIRECTION}) (?!{_TYPE}\|))?([^|]*?)(?: ({_TYPE}))?(?: ({_DIRECTION}))?\|"
 )
 
 
@@ -92,8 +152,9 @@ def building_of(addr: str) -> Column:
 def address_parts(addr: str) -> Column:
     """A struct of ``ADDRESS_PARTS`` in upper case with postal abbreviations, null where absent.
 
-    ``unit`` is the bare designation, so "Apt 4", "Unit 4" and "#4" agree. Phone numbers, which
-    extraction can leave in front of an address, are dropped.
+    ``unit`` is the bare designation, so "Apt 4", "Unit 4" and "#4" agree; with a building or a
+    floor it reads "BLDG 2 #4". Phone numbers, which extraction can leave in front of an address,
+    are dropped.
     """
     text = F.upper(addr)
     for pattern, replacement in (
@@ -103,21 +164,37 @@ def address_parts(addr: str) -> Column:
         (r"^[ ,]+|[ ,]+$", ""),
         (r"^(?:P O|POST OFFICE) BOX", "PO BOX"),
         (_TAIL, "$1|$2|$3|$4"),
-        (_HEAD, "$1|$2|$3|$4"),
+        (_UNIT_FIRST, "$2 $1"),
+        (_HEAD, "$1|$2|$3$5|$4|$6"),
         (_STREET_WORDS, "$1|$2|$3|$4|$5|"),
     ):
         text = F.regexp_replace(text, pattern, replacement)
     return F.transform(F.array(F.split(text, r"\|")), _standard_parts)[0]
 
 
+def is_doubtful(street: str, town: str) -> Column:
+    """Whether a town holds more than a name, or a street without a town may have swallowed it."""
+    ends_plainly = rf"(?: {_TYPE}|\d|^(?:{_SHORT_DIRECTION} )?[^ ]+)(?: {_SHORT_DIRECTION})?$"
+    return matches(town, r"[,#\d]") | F.isnull(town) & ~matches(street, ends_plainly)
+
+
 def _standard_parts(pieces: Column) -> Column:
-    number, direction, name, kind, after, unit, town, state, *zips = (pieces[i] for i in range(10))
-    direction, kind = _abbreviated(direction, DIRECTIONS), _abbreviated(kind, STREET_TYPES)
-    street = F.concat(F.trim(F.concat_ws(" ", direction, name, kind)), after)
+    number, before, name, kind, after, building, unit, town, state, *zips = (
+        pieces[place] for place in range(11)
+    )
+    before, after = (_abbreviated(direction, DIRECTIONS) for direction in (before, after))
+    street = _joined(" ", before, name, _abbreviated(kind, STREET_TYPES), after)
+    for long, short in {",": "", **BUILDING_PARTS}.items():
+        building = F.replace(building, F.lit(long), F.lit(short))
+    unit = _joined(" #", F.trim(building), unit)
     parts = zip(ADDRESS_PARTS, (number, street, unit, town, _abbreviated(state, STATES), *zips))
     return F.struct(*(F.when(part != "", part).alias(label) for label, part in parts))
 
 
+def _joined(separator: str, *words: Column) -> Column:
+    return F.array_join(F.array_remove(F.array(*words), ""), separator)
+
+
 def _abbreviated(word: Column, abbreviations: Mapping[str, str]) -> Column:
     entries = ",".join(f"{long}:{short}" for long, short in abbreviations.items())
     return F.coalesce(F.try_element_at(F.str_to_map(F.lit(entries)), word), word)

@@ -7,21 +7,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.rows import count_per_key, last_per_key
-from docketry.operators.skew import HotKeys, balanced_join, spread_join
+from docketry.operators.rows import count_per_key, first_per_key, last_per_key, union_all
+from docketry.operators.skew import balanced_join, spread_join
 from docketry.workspace import materialize, run_together
 
 # A case is crowded if both sides have more names than this. Any other case has at most this many
 # pairs per name, so its pairs can simply be listed.
 CROWD = 16
 
+_PAIR = ["member", "partner"]
+_MEETING = ["case_code", *_PAIR]
+_CIRCLES = ["member_circle", "partner_circle"]
+
 
 class CasePairs:
     """Questions about the pairs of a ``member`` and a ``partner`` that share a case.
 
-    A consolidated case with thousands of landlords and tenants has millions of pairs, nearly all
-    of which meet nowhere else. So each member's largest crowded case is never expanded: the
-    pairs found in its other cases are looked up there, and the rest are only counted.
+    Consolidated cases with thousands of landlords and tenants have millions of pairs, which are
+    never listed just to be counted or linked; see :class:`_Circles`.
 
     Both inputs are distinct rows of ``case_code`` and a name. ``crowded`` holds the crowded
     cases with their ``n_members`` and ``n_partners``, or is None if there are none.
@@ -40,44 +43,108 @@ class CasePairs:
 
     def uncrowded(self) -> DataFrame:
         """Every ``case_code``, ``member`` and ``partner`` of the cases that are not crowded."""
-        return self._pairs_except(self.crowded, ["case_code"])
+        if self.crowded is None:
+            return balanced_join(self.members, self.partners, ["case_code"])
+        return _pairs_except(self.members, self.partners, self.crowded.select("case_code"))
 
-    def recurring(self) -> DataFrame:
-        """Rows like :meth:`uncrowded` that hold all cases of every pair that shares several."""
+    def recurring(self, all_members: bool = True, all_partners: bool = True) -> DataFrame:
+        """Every ``case_code`` of each ``member`` and ``partner`` that share several.
+
+        Where the rows serve only to link cases, one member, or one partner, may stand for all that
+        have the same crowded cases. The same cases are then still linked, directly or in a chain.
+        """
+        listed = materialize(self.uncrowded(), "pairs")
+        pairs = listed.groupBy(_PAIR).agg(F.count("*").alias("n_listed"))
         if self.crowded is None:
-            return self.uncrowded()
-        _, listed, looked_up = self._around_largest_cases()
-        return listed.unionByName(looked_up)
+            return spread_join(listed, pairs.where("n_listed > 1"), _PAIR).select(_MEETING)
+        circles = _Circles(self, pairs)
+        pairs = circles.known_pairs.where("n_listed + n_crowded > 1")
+        members, partners = (
+            names if every else first_per_key(names, [f"{side}_circle"], side)
+            for side, names, every in zip(_PAIR, circles.names, (all_members, all_partners))
+        )
+        with_members = balanced_join(circles.repeated_meetings(), members, ["member_circle"])
+        parts = (
+            spread_join(listed, pairs.select(_PAIR), _PAIR),
+            pairs.where("n_crowded > 0"),
+            balanced_join(materialize(with_members, "pairs"), partners, ["partner_circle"]),
+        )
+        return union_all(part.select(_MEETING) for part in parts).distinct()
 
     def partner_counts(self) -> DataFrame:
         """The number of distinct partners, ``n_partners``, of each member that has any."""
+        pairs = self.uncrowded().select(_PAIR).distinct()
         if self.crowded is None:
-            distinct = F.count_distinct("partner").alias("n_partners")
-            return self.uncrowded().groupBy("member").agg(distinct)
-        largest, listed, looked_up = self._around_largest_cases()
-        pair = ["member", "partner"]
-        elsewhere = listed.select(pair).distinct().join(looked_up, pair, "left_anti")
-        return (
-            elsewhere.select("member", F.lit(1).alias("n_partners"))
-            .union(largest.select("member", "n_partners"))
-            .groupBy("member")
-            .agg(F.sum("n_partners").alias("n_partners"))
+            return pairs.groupBy("member").agg(F.count("*").alias("n_partners"))
+        circles = _Circles(self, pairs)
+        met_apart = circles.known_pairs.where("n_crowded = 0").select("member", F.lit(1))
+        counts = circles.partners_in_crowds().union(met_apart)
+        return counts.groupBy("member").agg(F.sum("n_partners").alias("n_partners"))
+
+
+class _Circles:
+    """Who meets whom in crowded cases, worked out once for all names with the same such cases.
+
+    Those names are a circle. A member circle's largest case is not expanded even into circles: the
+    pairs known from other cases are looked up there, and the rest are only counted.
+
+    ``known_pairs`` are the given pairs with the number ``n_crowded`` of crowded cases that they
+    share, and one of those as ``case_code``.
+    """
+
+    def __init__(self, cases: CasePairs, pairs: DataFrame) -> None:
+        (members, member_seats), (partners, partner_seats) = run_together(
+            pairs.sparkSession,
+            (partial(_circles_of, side, cases.crowded) for side in (cases.members, cases.partners)),
         )
+        self.names = members, partners
+        sized = spread_join(member_seats, cases.crowded, ["case_code"])
+        largest = last_per_key(sized, ["member_circle"], "n_partners", "case_code")
+        self._largest = materialize(largest, "circles")
+        largest = self._largest.select("case_code", "member_circle")
+        elsewhere = _pairs_except(member_seats.drop("n_names"), partner_seats, largest)
+        elsewhere = materialize(elsewhere, "circle-pairs")
 
-    def _around_largest_cases(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Each member's largest crowded case, its pairs elsewhere, and those that recur there."""
-        in_crowds = spread_join(self.members, self.crowded, ["case_code"])
-        largest = materialize(last_per_key(in_crowds, ["member"], "n_partners", "case_code"))
-        listed = materialize(self._pairs_except(largest, ["case_code", "member"]), "pairs")
-        looked_up = (
-            HotKeys.find(listed, "member")
-            .join(listed.drop("case_code").distinct(), largest.select("member", "case_code"))
-            .join(self.partners, ["case_code", "partner"], "left_semi")
+        for side, names in zip(_PAIR, self.names):
+            pairs = spread_join(materialize(pairs, "pairs"), names, [side], "left")
+        pairs = materialize(pairs, "pairs")
+        asked = pairs.select(_CIRCLES).dropna().union(elsewhere.select(_CIRCLES)).distinct()
+        asked = materialize(spread_join(asked, largest, ["member_circle"]), "circle-pairs")
+        found = spread_join(asked, partner_seats, ["case_code", "partner_circle"])
+        meetings = elsewhere.unionByName(found.withColumn("in_largest", F.lit(True)), True)
+        self._meetings = materialize(meetings, "circle-pairs")
+        self._totals = self._meetings.groupBy(*_CIRCLES, "n_names").agg(
+            F.count("*").alias("n_crowded"),
+            F.min("case_code").alias("case_code"),
+            F.bool_or("in_largest").alias("in_largest"),
         )
-        return largest, listed, looked_up
+        known = spread_join(pairs, self._totals, _CIRCLES, "left").fillna(0, "n_crowded")
+        self.known_pairs = materialize(known, "pairs")
+
+    def repeated_meetings(self) -> DataFrame:
+        """Each ``case_code`` of the two circles that share several."""
+        repeated = self._totals.where("n_crowded > 1").select(_CIRCLES)
+        return materialize(spread_join(self._meetings, repeated, _CIRCLES), "circle-pairs")
+
+    def partners_in_crowds(self) -> DataFrame:
+        """Each ``member`` of a crowded case with the ``n_partners`` of all its crowded cases."""
+        beyond = self._totals.where("in_largest IS NULL").select("member_circle", "n_names")
+        counts = self._largest.select("member_circle", "n_partners").union(beyond)
+        reach = counts.groupBy("member_circle").agg(F.sum("n_partners").alias("n_partners"))
+        return spread_join(self.names[0], reach, ["member_circle"]).select("member", "n_partners")
+
+
+def _circles_of(names: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each name's circle, a 128-bit hash of its crowded cases; and each case's sized circles."""
+    side = names.columns[1]
+    circle = f"{side}_circle"
+    seated = materialize(spread_join(names, crowded, ["case_code"], "left_semi"), "names")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "case_code")).alias(half) for half in "ab")
+    circles = materialize(seated.groupBy(side).agg(F.struct(*halves).alias(circle)), "circles")
+    seats = spread_join(seated, circles, [side]).groupBy("case_code", circle)
+    return circles, materialize(seats.agg(F.count("*").alias("n_names")), "circles")
+
 
-    def _pairs_except(self, skipped: DataFrame | None, keys: list[str]) -> DataFrame:
-        members = self.members
-        if skipped is not None:
-            members = materialize(spread_join(members, skipped.select(keys), keys, "left_anti"))
-        return balanced_join(members, self.partners, ["case_code"])
+def _pairs_except(members: DataFrame, partners: DataFrame, skipped: DataFrame) -> DataFrame:
+    members = materialize(spread_join(members, skipped, skipped.columns, "left_anti"), "names")
+    return balanced_join(members, partners, ["case_code"])

@@ -2,39 +2,45 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.operators.rows import union_all
+from docketry.operators.skew import spread_join
+from docketry.workspace import materialize
+
 # Deleting two characters gives a number of variants that grows with the square of the length, so
 # longer strings mask two of a fixed number of segments instead.
 _LONGEST_FOR_DELETIONS = 40
 _SEGMENTS = 8
 _MAX_DISTANCE = 2
 
+# More keys than this with one signature are told apart by what that signature masks.
+CROWD = 16
+
 
-def with_one_deletion(text: str) -> Column:
-    """The text and its variants without one character.
+def with_slip_signatures(rows: DataFrame, text: str) -> DataFrame:
+    """Each row once per ``signature``: a hash of its text, whole or without one character.
 
-    Two texts share a variant if they differ by one slip of the finger: a character missed,
-    added, mistyped or swapped with the next.
+    Two texts share one if they differ by one slip of the finger: a character missed, added,
+    mistyped or swapped with the next.
     """
-    without = f"concat(left({text}, i), substr({text}, i + 2))"
-    return F.expr(f"array_distinct(transform(sequence(0, length({text})), i -> {without}))")
+    return (
+        rows.withColumn("_at", F.expr(f"explode(sequence(0, length({text})))"))
+        .where(f"_at = 0 OR substr({text}, _at, 1) <> substr({text}, _at + 1, 1)")
+        .withColumn("signature", F.expr(f"xxhash64(left({text}, _at) || substr({text}, _at + 2))"))
+        .drop("_at")
+    )
 
 
 def pairs_within_two_edits(keys: DataFrame) -> DataFrame:
     """Every pair of distinct values of ``key`` whose Levenshtein ``distance`` is 1 or 2.
 
-    Each key emits signatures such that every true pair shares one. A signature keeps nearly all
-    of its key, so keys that merely end alike, as company names do, never meet, and the number of
-    candidates follows the size of the result. Each candidate is then measured exactly.
+    Keys are joined on their :func:`edit_signatures`, and each candidate is then measured exactly.
     """
-    length = F.length("key")
-    signatures = _deletion_signatures(keys.where(length <= _LONGEST_FOR_DELETIONS)).union(
-        _segment_signatures(keys.where(length > _LONGEST_FOR_DELETIONS - _MAX_DISTANCE))
-    )
+    signatures = edit_signatures(keys)
     distance = F.levenshtein("key_a", "key_b", _MAX_DISTANCE)
     return (
         signatures.toDF("key_a", "signature")
@@ -46,21 +52,42 @@ def pairs_within_two_edits(keys: DataFrame) -> DataFrame:
     )
 
 
-def _deletion_signatures(keys: DataFrame) -> DataFrame:
-    """Hashes of each key without up to two of its characters."""
+def edit_signatures(keys: DataFrame) -> DataFrame:
+    """The distinct ``signature`` values of each ``key``; keys two edits apart share one.
+
+    A short key leaves out two characters and a long one masks two segments. Names that end alike
+    may differ only in those, so where many keys share such a signature, the masked text is signed
+    in its turn. Thus many keys share a signature only if they are all but equal.
+    """
+    texts, found = keys.selectExpr("key", "key AS text", "0L AS context"), []
+    while True:
+        found.append(_deletion_signatures(texts.where(F.length("text") <= _LONGEST_FOR_DELETIONS)))
+        long_ones = texts.where(F.length("text") > _LONGEST_FOR_DELETIONS - _MAX_DISTANCE)
+        if long_ones.isEmpty():
+            return union_all(found).repartition("signature").distinct()
+        masked = materialize(_segment_signatures(long_ones).distinct(), "signatures")
+        sizes = masked.groupBy("context").count().where("count > 1")
+        shared = materialize(spread_join(masked, sizes, ["context"]), "signatures")
+        few = shared.where(F.col("count") <= CROWD)
+        found.append(few.selectExpr("key", "context AS signature"))
+        texts = shared.where(F.col("count") > CROWD).drop("count")
+
+
+def _deletion_signatures(texts: DataFrame) -> DataFrame:
+    """Hashes of each key's context with its text, less up to two characters."""
     return (
-        keys.selectExpr("key", "explode(sequence(0, length(key))) AS i")
-        .selectExpr("key", "i", "concat(left(key, i), substr(key, i + 2)) AS rest")
-        .selectExpr("key", "rest", "explode(sequence(i, length(rest))) AS j")
-        .selectExpr("key", "xxhash64(concat(left(rest, j), substr(rest, j + 2)))")
+        texts.selectExpr("*", "explode(sequence(0, length(text))) AS i")
+        .selectExpr("key", "context", "i", "concat(left(text, i), substr(text, i + 2)) AS rest")
+        .selectExpr("key", "context", "rest", "explode(sequence(i, length(rest))) AS j")
+        .selectExpr("key", "xxhash64(context, left(rest, j) || substr(rest, j + 2)) AS signature")
     )
 
 
-def _segment_signatures(keys: DataFrame) -> DataFrame:
-    """Hashes of what is left of each key around two masked segments.
+def _segment_signatures(texts: DataFrame) -> DataFrame:
+    """Two masked segments of each text as the new ``text``, and a hash of the rest as ``context``.
 
-    Segments are cut by the length ``n`` of the shorter key of a pair. Two edits fall in at most
-    two of them, which leaves a head, a middle and a tail unchanged. The other key is ``extra``
+    Segments are cut by the length ``n`` of the shorter text of a pair. Two edits fall in at most
+    two of them, which leaves a head, a middle and a tail unchanged. The other text is ``extra``
     characters longer, and has that middle ``shift`` characters further on.
     """
     masks = ", ".join(
@@ -74,12 +101,24 @@ def _segment_signatures(keys: DataFrame) -> DataFrame:
     def start(segment: str) -> str:
         return f"int(n * ({segment}) div {_SEGMENTS})"
 
-    head = f"left(key, {start('first')})"
-    middle_length = f"{start('second')} - {start('first + 1')}"
-    middle = f"substr(key, {start('first + 1')} + shift + 1, {middle_length})"
-    tail = f"right(key, n - {start('second + 1')})"
+    def part(begin: str, end: str) -> str:
+        return f"substr(text, {begin} + 1, {end} - ({begin}))"
+
+    cuts = [
+        "0",
+        start("first"),
+        f"{start('first + 1')} + shift",
+        f"{start('second')} + shift",
+        f"{start('second + 1')} + extra",
+        "n + extra",
+    ]
+    head, one, middle, other, tail = (part(*ends) for ends in pairwise(cuts))
     return (
-        keys.selectExpr("key", f"inline(array({masks}))")
-        .withColumn("n", F.length("key") - F.col("extra"))
-        .selectExpr("key", f"xxhash64(n, first, second, {head}, {middle}, {tail})")
+        texts.selectExpr("*", f"inline(array({masks}))")
+        .withColumn("n", F.length("text") - F.col("extra"))
+        .selectExpr(
+            "key",
+            f"{one} || {other} AS text",
+            f"xxhash64(context, n, first, second, {head}, {middle}, {tail}) AS context",
+        )
     )

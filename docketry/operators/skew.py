@@ -8,7 +8,8 @@ joins find the hot keys first and spread only those.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,10 @@ _SAMPLED_PER_HOT_KEY = 50
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the most frequent values of some key columns."""
+    """The hashes of the most frequent values of some key columns, with their estimated rows."""
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
+    hashes: Mapping[int, float]
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> HotKeys:
@@ -36,21 +37,18 @@ class HotKeys:
         fraction = min(1.0, _SAMPLED_PER_HOT_KEY / MIN_HOT_ROWS)
         counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
         hot = counts.where(F.col("count") >= MIN_HOT_ROWS * fraction).orderBy(F.desc("count"))
-        return cls(keys, tuple(key for key, _ in hot.take(MAX_HOT_KEYS)))
+        return cls(keys, {key: count / fraction for key, count in hot.take(MAX_HOT_KEYS)})
 
     def holds(self) -> Column:
         """Whether a row's key is one of the hot ones."""
-        if not self.hashes:
-            return F.lit(False)
-        keys, hashes = ", ".join(f"`{key}`" for key in self.keys), ", ".join(map(str, self.hashes))
-        return F.expr(f"xxhash64({keys}) IN ({hashes})")
+        return self._is_among(self.hashes) if self.hashes else F.lit(False)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(lookup, keys, how)``, with the hot rows dealt out over all partitions.
 
-        The lookup rows of hot keys are copied to each partition, so ``lookup`` should be the side
-        with few rows per key. The salt is a hash of the row, so a retried task repeats it; the
-        rows should therefore be distinct, if only by an id.
+        A hot key's lookup rows are copied more often the more rows it has, so ``lookup`` should be
+        the side with few rows per key. The salt is a hash of the row, so a retried task repeats
+        it; the rows should therefore be distinct, if only by an id.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the copied lookup rows")
@@ -59,11 +57,22 @@ class HotKeys:
         if rows.select(*self.keys).dtypes != lookup.select(*self.keys).dtypes:
             raise TypeError("the keys must have the same types on both sides to hash alike")
         n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_salts = F.when(self.holds(), 4 * n_partitions).otherwise(1)
+        n_salts = self._n_salts(most=4 * n_partitions)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
+    def _n_salts(self, most: int) -> Column:
+        by_salts = defaultdict(list)
+        for key, n_rows in self.hashes.items():
+            by_salts[min(most, 4 << int(n_rows / MIN_HOT_ROWS).bit_length())].append(key)
+        choices = (F.when(self._is_among(keys), n_salts) for n_salts, keys in by_salts.items())
+        return F.coalesce(*choices, F.lit(1))
+
+    def _is_among(self, hashes: Collection[int]) -> Column:
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        return F.expr(f"xxhash64({keys}) IN ({', '.join(map(str, hashes))})")
+
 
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -75,12 +84,13 @@ def spread_join(
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of two cheap scans in which each hot key is spread on the side it crowds."""
     hot_left, hot_right = HotKeys.find(left, *keys), HotKeys.find(right, *keys)
-    only_right = HotKeys(tuple(keys), tuple(set(hot_right.hashes) - set(hot_left.hashes)))
-    if not only_right.hashes:
+    heavier = {key: n for key, n in hot_right.hashes.items() if n > hot_left.hashes.get(key, 0)}
+    on_right = HotKeys(tuple(keys), heavier)
+    if not on_right.hashes:
         return hot_left.join(left, right)
-    flipped = only_right.holds()
+    flipped = on_right.holds()
     return hot_left.join(left.where(~flipped), right.where(~flipped)).unionByName(
-        only_right.join(right.where(flipped), left.where(flipped))
+        on_right.join(right.where(flipped), left.where(flipped))
     )
 
 

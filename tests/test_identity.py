@@ -16,16 +16,18 @@ ELM, OAK, ASH = (
 
 
 def resolve(spark, folder, sightings: list[tuple]) -> list[int | None]:
-    """The person found for each (name, address, landlord, court), which is a case of its own."""
-    overviews, parties = [], []
-    for number, (name, addr, landlord, court) in enumerate(sightings):
-        case = {"case_code": f"C{number}", "case_year": 2022}
-        overviews.append({**case, "location": court})
+    """The person found for each (name, address, landlords, court), by default a case of its own."""
+    overviews, parties = {}, []
+    for number, (name, addr, landlords, court, *code) in enumerate(sightings):
+        case = {"case_code": code[0] if code else f"C{number}", "case_year": 2022}
+        overviews[case["case_code"]] = {**case, "location": court}
         parties.append(
             {**case, "id": number, "name": name, "addr": addr, "party_side": "Defendant"}
         )
-        parties.append({**case, "id": -1 - number, "name": landlord, "party_side": "Plaintiff"})
-    data_dir = write_folder(folder, case_overviews=overviews, case_parties=parties)
+        for landlord in landlords.split(" and "):
+            plaintiff = {"id": -len(parties), "name": landlord, "party_side": "Plaintiff"}
+            parties.append(case | plaintiff)
+    data_dir = write_folder(folder, case_overviews=overviews.values(), case_parties=parties)
     found = dict(rows_of(tenant_identity_resolution(spark, data_dir), "id", "person_id"))
     return [found[number] for number in range(len(sightings))]
 
@@ -47,7 +49,30 @@ def test_each_rule_and_its_limit(spark, tmp_path, small_is_hot):
         "one of two siblings": [("Vale, Dana", OAK, "A", "Lane")],
         "the other sibling": [("Vale, Drew", OAK, "A", "Lane")],
         "an initial that fits both": [("Vale, D", OAK, "A", "Lane")],
-        "a common name": [("Roe, Sam", ELM, "A", "Lane"), ("Roe, Sam", None, "A", "Lane")],
+        "a common name": [
+            ("Roe, Sam", ELM, "A", "Lane"),
+            ("Roe, Sam", None, "A", "Lane"),
+            ("Roe, Sam", None, "A and Z", "Lane"),
+            ("Roe, Sam", None, "Y and Z", "Lane"),
+        ],
+        "a typo in a short name": [
+            ("Cruz, Jose", ELM, "A", "Lane"),
+            ("Cruz, Jsoe", ELM, "B", "Lane"),
+        ],
+        "a typo in a very long name": [
+            (f"{'Abc' * 100}, Kim", ELM, "A", "Lane"),
+            (f"{'Abc' * 99}Ab, Kim", ELM, "B", "Lane"),
+        ],
+        "one of two in a case": [
+            ("Garcia, Mario", ELM, "A", "Lane", "joint"),
+            ("Garcia, Mario", OAK, "B", "Lane"),
+        ],
+        "the other, a letter apart": [
+            ("Garcia, Maria", ELM, "A", "Lane", "joint"),
+            ("Garcia, Maria", OAK, "B", "Lane"),
+        ],
+        "a usual first name": [("Ng, Jon", ASH, "A", "Lane")],
+        "another usual one, a letter apart": [("Ng, Jan", ASH, "A", "Lane")],
         "a namesake with another landlord": [("Roe, Sam", OAK, "B", "Lane")],
         "a namesake who moves in a small court": [
             ("Roe, Sam", ASH, "A", "Coos"),
@@ -55,6 +80,7 @@ def test_each_rule_and_its_limit(spark, tmp_path, small_is_hot):
         ],
     }
     sharers = [name for part in ("Al", "Bo", "Cy") for name in (f"Roe, {part}", f"{part}, Sam")]
+    sharers += [f"{last}{first}, {first}" for last in ("Mac", "Fitz") for first in ("Jon", "Jan")]
     strangers = [f"{letter}ee, {letter}oo" for letter in ascii_uppercase]
     people |= {name: [(name, None, "G", "Lane")] for name in (*sharers, *strangers)}
     nobodies = [(name, ELM, "A", "Lane") for name in ("All Occupants", "", None)]
