@@ -113,16 +113,20 @@ def demographic_correlation(
     return rates.selectExpr(f"array({fits}) AS fits").selectExpr("inline(fits)")
 
 
-def zip_filings(outcomes: DataFrame, parties: DataFrame) -> DataFrame:
-    """Cases and evictions per filing year and ZIP code, that of the first defendant with one."""
-    zips = (
+def case_zips(parties: DataFrame) -> DataFrame:
+    """Each case's ``zip``: the ZIP code of its first defendant with a well-formed one."""
+    return (
         with_row_order(parties_on_side(parties, DEFENDANT))
         .withColumn("zip", valid_zip("addr"))
         .groupBy("case_code")
         .agg(F.min_by("zip", F.when(F.isnotnull("zip"), F.col(ROW_ORDER))).alias("zip"))
     )
+
+
+def zip_filings(outcomes: DataFrame, parties: DataFrame) -> DataFrame:
+    """Cases and evictions per filing year and ZIP code."""
     return (
-        outcomes.join(zips, "case_code", "left")
+        outcomes.join(case_zips(parties), "case_code", "left")
         .groupBy("zip", F.year("filed").alias("filing_year"))
         .agg(
             F.count("*").alias("n_cases"),

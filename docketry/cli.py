@@ -10,7 +10,7 @@ from datetime import date
 from types import NoneType
 from typing import get_args, get_origin, get_type_hints
 
-from docketry.plans.catalog import Job, all_jobs, import_jobs
+from docketry.plans.catalog import Job, all_commands
 from docketry.rules import Rules
 from docketry.scrapes import Scrape
 from docketry.session import build_session
@@ -34,7 +34,7 @@ def build_parser() -> ArgumentParser:
     """The parser, made from the signatures and docstrings of the jobs."""
     parser = ArgumentParser(prog="docketry", description="Jobs on court records.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in (all_jobs() | import_jobs()).items():
+    for name, job in all_commands().items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)

@@ -6,6 +6,8 @@ to one row per case first, so the joins are balanced and share one partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from docketry.operators.judgments import (
     judgment_summary,
 )
 from docketry.operators.rows import union_all
-from docketry.operators.skew import spread_join
+from docketry.operators.skew import HotKeys, spread_join
 from docketry.rules import CLOSED_STATUS, DEFAULT_RULES, NO_JUDGMENT, OPEN_STATUS, Moratorium, Rules
 from docketry.schemas import OVERVIEW_FIELDS
 
@@ -50,8 +52,7 @@ def with_unlisted_cases(overviews: DataFrame, *children: DataFrame) -> DataFrame
     This gives the rows of a full join but, unlike one, stays partitioned by ``case_code``, so the
     joins that follow need no further shuffle of the growing rows.
     """
-    codes = union_all(child.select("case_code") for child in children).dropna().distinct()
-    stand_ins = codes.withColumn("stands_in", F.lit(True))
+    stand_ins = _codes_in(children).withColumn("stands_in", F.lit(True))
     listings_first = Window.partitionBy("case_code").orderBy(F.asc_nulls_first("stands_in"))
     return (
         overviews.unionByName(stand_ins, allowMissingColumns=True)
@@ -61,6 +62,30 @@ def with_unlisted_cases(overviews: DataFrame, *children: DataFrame) -> DataFrame
     )
 
 
+def describe_listings(
+    listings: DataFrame,
+    children: Sequence[DataFrame],
+    describe: Callable[[DataFrame], DataFrame],
+    hot: HotKeys,
+) -> DataFrame:
+    """The listings with the columns that ``describe`` adds by ``case_code``.
+
+    A case known only from a child table gets a listing that is otherwise null.
+
+    Usually the rows are shuffled once, by code, and all joins keep that partitioning. But listings
+    restored from an export may repeat a code, or lack one, any number of times. If there are such
+    ``hot`` codes, each code is described once instead and its listings are spread out to meet it.
+    """
+    if not hot.hashes:
+        return describe(with_unlisted_cases(listings, *children))
+    listed = listings.select("case_code").distinct()
+    unlisted = _codes_in(children).join(listed, "case_code", "left_anti")
+    code = F.struct("case_code")
+    rows = listings.unionByName(unlisted, allowMissingColumns=True).withColumn("code", code)
+    cases = describe(listed.union(unlisted)).withColumn("code", code).drop("case_code")
+    return HotKeys.find(listings.withColumn("code", code), "code").join(rows, cases).drop("code")
+
+
 def moratorium_flag(filed: Column, moratorium: Moratorium) -> Column:
     """1 if filed under the moratorium, 0 if known not to be, and null if that can't be told."""
     under = filed >= F.lit(moratorium.start)
@@ -168,6 +193,10 @@ def evidence_rows(
     return of_judgments.union(of_events)
 
 
+def _codes_in(tables: Sequence[DataFrame]) -> DataFrame:
+    return union_all(table.select("case_code") for table in tables).dropna().distinct()
+
+
 def _evidence() -> dict[str, Column]:
     return {
         "fa": F.zeroifnull("fa"),

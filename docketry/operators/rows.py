@@ -17,6 +17,8 @@ ROW_ORDER = "row_order"
 # monotonically_increasing_id() keeps a row's place within its partition in the lower 33 bits.
 _PLACE_BITS = 33
 
+MIN_ROWS_PER_RANGE = 50_000
+
 
 def order_key(source: Column, place: Column) -> Column:
     """A row's rank: first by the source it was stacked from, then by its place in that source."""
@@ -107,6 +109,46 @@ def number_rows(rows: DataFrame, name: str, *order: ColumnOrName) -> DataFrame:
     return placed.select(number.alias(name), "*").drop("_place")
 
 
+def number_by_row_order(rows: DataFrame, name: str) -> DataFrame:
+    """Like :func:`number_rows` by ``row_order``, for a stored table in which that is unique.
+
+    The ranges are chosen and counted on the order columns alone. Being fixed, they need no
+    checkpoint, and the other columns are read and shuffled once, when the result is written.
+    """
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.lit(np.arange(1, most + 1) / most)
+    places = F.percentile_approx("place", shares, 10 * most)
+    by_source = rows.select(f"{ROW_ORDER}.*").dropna().groupBy("source")
+    sources = sorted(by_source.agg(F.count("*"), places).collect())
+    wanted = max(MIN_ROWS_PER_RANGE, sum(n_rows for _, n_rows, _ in sources) / most)
+    marks = np.array([(source, place) for source, _, own in sources for place in own], np.int64)
+    reached = np.repeat([n_rows / most for _, n_rows, _ in sources], most).cumsum() // wanted
+    bounds = marks[np.diff(reached, prepend=0) > 0]
+
+    ranged, sizes = rows.withColumn("_range", F.lit(0)), {}
+    if len(bounds):
+        ranged = rows.withColumn("_range", _n_bounds_passed(bounds))
+        sizes = dict(ranged.groupBy("_range").count().collect())
+    starts = np.cumsum([1, *(sizes.get(index, 0) for index in range(len(bounds)))])
+    placed = ranged.repartitionById(len(starts), "_range")
+    placed = placed.sortWithinPartitions(f"{ROW_ORDER}.source", f"{ROW_ORDER}.place")
+    place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
+    return placed.select((F.get(F.lit(starts), "_range") + place).alias(name), *rows.columns)
+
+
+def _n_bounds_passed(bounds: np.ndarray) -> Column:
+    """A binary search for a row's order among sorted pairs of source and place."""
+    sources, places = (F.lit(np.ascontiguousarray(column)) for column in bounds.T)
+
+    def advance(passed: Column, step: Column) -> Column:
+        index = passed + step - 1
+        is_past = F.col(ROW_ORDER) > order_key(F.get(sources, index), F.get(places, index))
+        return F.when((index < len(bounds)) & is_past, passed + step).otherwise(passed)
+
+    steps = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def repeat_rows(rows: DataFrame, times: str, block: int = 1 << 16) -> DataFrame:
     """Each row as often as its column ``times`` says, which must be at least 1.
 

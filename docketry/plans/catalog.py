@@ -16,6 +16,8 @@ from docketry.plans import (
     pages,
     people,
     publishing,
+    releases,
+    routines,
     snapshots,
     storage,
     streams,
@@ -27,14 +29,30 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """The jobs that work on a data folder and need no other argument."""
+    return {name: job for name, job in all_commands().items() if not _needs_more(job)}
+
+
+def all_commands() -> dict[str, Job]:
+    """Those jobs, and the ones that must also be told a source or an output folder."""
     return _jobs_in(
-        publishing, cases, pages, snapshots, storage, studies, people, modelling, streams
+        publishing,
+        routines,
+        releases,
+        cases,
+        pages,
+        snapshots,
+        storage,
+        imports,
+        studies,
+        people,
+        modelling,
+        streams,
     )
 
 
-def import_jobs() -> dict[str, Job]:
-    """The jobs that fill a data folder, each of which also takes its source."""
-    return _jobs_in(imports)
+def _needs_more(job: Job) -> bool:
+    further = list(inspect.signature(job).parameters.values())[2:]
+    return any(parameter.default is parameter.empty for parameter in further)
 
 
 def _jobs_in(*modules: ModuleType) -> dict[str, Job]:

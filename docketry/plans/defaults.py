@@ -7,6 +7,7 @@ from docketry.scrapes import Scrape
 RUN_DATE = date(2022, 12, 18)
 PREVIOUS_RUN = date(2022, 12, 10)
 CRAWL_DATE = date(2023, 1, 15)
+RETRACTED_RUN = date(2023, 1, 1)
 
 CASE_YEARS = (2020, 2021, 2022)
 CURRENT_YEAR = CASE_YEARS[-1]

@@ -22,6 +22,7 @@ from docketry.sources.exports import (
     export_folder,
     export_from_records,
     read_export,
+    withdraw_export,
 )
 from docketry.sources.tables import (
     read_table,
@@ -56,7 +57,8 @@ def load_previous_export(
     """The export that the run of that date wrote under ``out_dir``.
 
     The first run has none, and starts from the records in the table ``last_export``. If there are
-    earlier exports but not that one, the date is wrong, and going on would lose cases for good.
+    earlier exports but not that one, the date is wrong, and going on would lose cases for good. An
+    export that was withdrawn is refused too.
     """
     exported = filesystem.find(spark, f"{out_dir}/exports", "[0-9]*")
     if date_label(previous_run) in exported:
@@ -154,17 +156,42 @@ def rollback_last_run(
     case_year: int = defaults.CURRENT_YEAR,
     snapshot_date: date = defaults.PREVIOUS_RUN,
 ) -> DataFrame:
-    """Withdraw one scrape from the archive under ``out_dir``, and return the snapshots that remain.
+    """Take back one scrape and the export of its date, and return the snapshots that remain.
 
-    If there is no archive yet, it is first built from the table ``overview_history``.
+    If there is no archive under ``out_dir`` yet, it is first built from the table
+    ``overview_history``. See :func:`undo_run` for what becomes of the files.
     """
-    archive = SnapshotArchive.under(spark, out_dir or new_dir(spark, "rollback_last_run"))
+    out_dir = out_dir or new_dir(spark, "rollback_last_run")
+    archive, scrape = SnapshotArchive.under(spark, out_dir), Scrape(case_year, snapshot_date)
+    own = filesystem.OwnFiles(spark)
     if not filesystem.find(spark, archive.root, "case_overviews/case_year=*"):
-        archive.add({"case_overviews": _history(spark, data_dir)})
-    archive.withdraw(Scrape(case_year, snapshot_date))
+        with own.noting(archive.root, f"*/{scrape.folder}/*"):
+            archive.add({"case_overviews": _history(spark, data_dir)})
+    undo_run(spark, out_dir, scrape, own)
     return snapshots.snapshot_inventory(archive.read("case_overviews"))
 
 
+def undo_run(
+    spark: SparkSession, out_dir: str, scrape: Scrape, own: filesystem.OwnFiles | None = None
+) -> None:
+    """Withdraw a run's export and snapshot, so that no job reads them or restores from them.
+
+    The export goes first, so a stop midway carries nothing forward. Of the run's files, only those
+    that this job itself wrote, ``own``, are removed; any others are marked, and their folders are
+    logged for whoever is to erase them. A missing, half-written or undone run is no error, and an
+    undone one may be published again.
+    """
+    archive = SnapshotArchive.under(spark, out_dir)
+    export = export_folder(f"{out_dir}/exports", scrape.snapshot_date)
+    withdraw_export(spark, export)
+    archive.withdraw(scrape)
+    if own:
+        own.remove()
+    for root, folders in ((export, "*"), (archive.root, f"*/{scrape.folder}")):
+        if filesystem.find(spark, root, f"{folders}/part-*"):
+            _log.warning("withdrawn, but left for you to erase: %s/%s", root, folders)
+
+
 def vanished_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases, sealed or missed, that earlier scrapes saw and this week's lacks.
 

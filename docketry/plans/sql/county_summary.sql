@@ -11,7 +11,8 @@ WITH counts AS (
     WHERE date >= '2022-01-01'
     GROUP BY ROLLUP (location)
 )
-SELECT row_number() OVER (ORDER BY is_total, place NULLS LAST)::INT AS position, place AS location,
+SELECT row_number() OVER (ORDER BY is_total, place NULLS LAST, geoid)::INT AS position,
+    place AS location,
     counts.* EXCLUDE (is_total, place),
     allpov AS poverty_rate, rentruntsp AS percent_renter_units, rentrunts AS renter_units,
     poc AS percent_poc, 100 * filings / nullif(rentrunts, 0) AS filing_rate

@@ -16,5 +16,5 @@ SELECT location, month, filings,
     filings - lag(filings, 12) OVER w AS year_change,
     100 * filings_12m / nullif(rentrunts, 0) AS annual_rate
 FROM counts
-LEFT JOIN census ON nam = location
+LEFT JOIN ${one_census} ON nam = location
 WINDOW w AS (PARTITION BY location ORDER BY month)

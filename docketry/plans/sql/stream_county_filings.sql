@@ -5,6 +5,6 @@ WITH latest AS (
 SELECT location, count(*) AS filings, count(*) FILTER (status = 'Open') AS open_cases,
     100 * count(*) / nullif(rentrunts, 0) AS filing_rate
 FROM latest
-LEFT JOIN census ON nam = location
+LEFT JOIN ${one_census} ON nam = location
 WHERE filed >= '2022-01-01'
 GROUP BY location, rentrunts

@@ -1,11 +1,5 @@
-WITH zips AS (
-    SELECT DISTINCT ON (case_code) case_code, regexp_extract(addr, ' (\d{5})(-\d{4})? *$', 1) AS zip
-    FROM case_parties
-    WHERE party_side = 'Defendant' AND zip <> ''
-    ORDER BY case_year, id
-)
 SELECT zip, year(filed)::INT AS filing_year, count(*) AS n_cases,
     sum(judgment_general)::BIGINT AS n_evictions, count(DISTINCT location) AS n_locations
 FROM ${case_facts}
-LEFT JOIN zips USING (case_code)
+LEFT JOIN ${case_zips} USING (case_code)
 GROUP BY ALL

@@ -132,6 +132,7 @@ class Rules:
     hearing_mention_pattern: str = "hearing"
     writ_pattern: str = "^writ -"
     hearing_pattern: str = "^hearing"
+    court_date_pattern: str = "^(?:hearing|appearance|trial)"
 
     # Pattern on an event's result.
     fta_pattern: str = "Failure to Appear|FTA"

@@ -11,14 +11,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from docketry.functions.text import NULL_TEXT, ColumnOrName
-from docketry.operators.rows import ROW_ORDER, number_rows
+from docketry.operators.rows import ROW_ORDER, number_by_row_order, number_rows
 from docketry.sources import filesystem
 
 ROW_NUMBER = "row_no"
-MALFORMED = "csv_text"
 
 _FORM = {
     "nullValue": NULL_TEXT,
@@ -37,11 +36,20 @@ def write_csv(
     were written, which are not computed a second time.
     """
     numbered = number_rows(rows, ROW_NUMBER, *order).drop(ROW_ORDER)
-    cells = (F.upper(name) if kind == "boolean" else name for name, kind in numbered.dtypes)
-    _write(numbered.select(*cells).toDF(*_header(numbered, headings)), path, header=True)
+    _write_numbered(numbered, path, headings)
     return numbered.drop(ROW_NUMBER)
 
 
+def write_csv_in_row_order(rows: DataFrame, path: str) -> None:
+    """Like :func:`write_csv` for a stored table with ids, whose wide rows it moves only once."""
+    _write_numbered(number_by_row_order(rows, ROW_NUMBER).drop(ROW_ORDER), path, None)
+
+
+def write_plain_csv(rows: DataFrame, path: str) -> None:
+    """Replace a folder of CSV parts with the rows as they are, without row numbers."""
+    _write(rows, path, header=True)
+
+
 def write_report(numbered: DataFrame, path: str, headings: Mapping[str, str]) -> None:
     """Write an aggregated report, whose first column numbers its lines, as a single CSV part.
 
@@ -55,30 +63,29 @@ def write_report(numbered: DataFrame, path: str, headings: Mapping[str, str]) ->
     _write(one_part.drop("_line"), path, header=False)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, strict: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file or folder as ``row_no`` followed by the declared columns.
 
-    The header must name those columns. A strict read fails on a malformed record; otherwise its
-    text is put in a last column, ``csv_text``, which is null for sound records.
+    The header must name those columns, and a malformed record fails the read.
     """
-    if not filesystem.is_complete(spark, path):
-        raise FileNotFoundError(f"{path} is missing, or the run that wrote it did not finish")
-    fields = [StructField("", LongType()), *schema]
-    if not strict:
-        fields.append(StructField(MALFORMED, StringType()))
+    filesystem.require_complete(spark, path)
     rows = spark.read.csv(
         path,
-        schema=StructType(fields),
+        schema=StructType([StructField("", LongType()), *schema]),
         header=True,
         enforceSchema=False,
         multiLine=True,
-        mode="FAILFAST" if strict else "PERMISSIVE",
-        columnNameOfCorruptRecord=MALFORMED,
+        mode="FAILFAST",
         **_FORM,
     )
     return rows.toDF(ROW_NUMBER, *rows.columns[1:])
 
 
+def _write_numbered(numbered: DataFrame, path: str, headings: Mapping[str, str] | None) -> None:
+    cells = (F.upper(name) if kind == "boolean" else name for name, kind in numbered.dtypes)
+    _write(numbered.select(*cells).toDF(*_header(numbered, headings)), path, header=True)
+
+
 def _header(numbered: DataFrame, headings: Mapping[str, str] | None) -> list[str]:
     return ["", *((headings or {}).get(name, name) for name in numbered.columns[1:])]
 

@@ -1,75 +1,117 @@
-"""Court documents as ordinary files, for the crawler's store and for people who open them."""
+"""Court documents as ordinary files, for the crawler's store and for people who open them.
+
+The executors list, read and write the files through pyarrow, because Spark's own file source passes
+over empty files and over names that start with a dot or an underscore.
+"""
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
-from urllib.parse import quote, urlparse
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from docketry.operators.rows import union_all
 from docketry.sources import filesystem
+from docketry.workspace import materialize
 
 # Where a document goes if its path is both a file and a folder, as an object store allows.
-_CLASHES = "%clashes"
-_MAX_NAME_LENGTH = 240
+_CLASHES = "~clashes"
+# The longest name, in bytes, that common file systems accept.
+_NAME_BYTES = 255
+_BYTES_PER_BATCH = 16 << 20
 
 
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder as ``path``, relative to the folder, and ``content``.
-
-    Spark does not list empty files, or those whose name starts with a dot or an underscore.
+    """Every file below a folder as ``path``, relative to the folder, and ``content``."""
+    root, n_tasks = _root_uri(spark, folder), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folders, files = spark.range(1).selectExpr("'' AS path"), []
+    while not folders.isEmpty():
+        spread = folders.repartition(n_tasks, "path")
+        entries = spread.mapInArrow(partial(_list, root), "path string, is_file boolean")
+        entries = materialize(entries, "listing")
+        folders = entries.where("NOT is_file")
+        files.append(entries.where("is_file"))
+    paths = union_all(files).repartition(n_tasks, "path")
+    return paths.mapInArrow(partial(_read, root), "path string, content binary")
+
+
+def write_document_files(documents: DataFrame, folder: str) -> DataFrame:
+    """Write each non-null ``content`` as a file at its ``path`` below a folder, and list the files.
+
+    The list has ``path``, ``file_path``, ``n_bytes`` and ``sha256``. The two paths differ only
+    where no file in the folder can have that path; the name at fault then gets a hash in front. A
+    retry or a rerun writes the same bytes to the same place.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    prefix = urlparse(filesystem.qualified(spark, folder)).path.rstrip("/") + "/"
-    absolute = F.regexp_replace("_metadata.file_path", "^[^/]*(?://[^/]*)?", "")
-    encoded = F.substr(absolute, F.lit(len(prefix) + 1))
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return files.select(path.alias("path"), "content")
+    write = partial(_write, _root_uri(documents.sparkSession, folder))
+    schema = "path string, file_path string, n_bytes long, sha256 string"
+    return materialize(documents.select("path", "content").dropna().mapInArrow(write, schema))
 
 
-def write_document_files(documents: DataFrame, folder: str, names: Column) -> None:
-    """Write each non-null ``content`` as a file; ``names`` is an array of its folders and name.
+def _root_uri(spark: SparkSession, folder: str) -> str:
+    return re.sub("^s3[an]:", "s3:", filesystem.qualified(spark, folder))
 
-    The executors write the files themselves, and a retry or rerun writes the same bytes to the
-    same place.
-    """
-    spark = documents.sparkSession
-    write = partial(_write_batches, filesystem.qualified(spark, folder))
-    present = documents.select(names.alias("names"), "content").dropna()
-    present.mapInArrow(write, "unused int").write.format("noop").mode("overwrite").save()
-    filesystem.mark_complete(spark, folder)
+
+def _list(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = FileSystem.from_uri(root_uri)
+    for batch in batches:
+        for folder in batch["path"].to_pylist():
+            if found := files.get_file_info(FileSelector(f"{root}/{folder}")):
+                paths = [f"{folder}/{entry.base_name}".removeprefix("/") for entry in found]
+                yield pa.record_batch({"path": paths, "is_file": [one.is_file for one in found]})
 
 
-def _write_batches(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = FileSystem.from_uri(root_uri)
+    rows, n_bytes = [], 0
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with files.open_input_stream(f"{root}/{path}", compression=None) as file:
+            rows.append({"path": path, "content": file.read()})
+        n_bytes += len(path) + len(rows[-1]["content"])
+        if n_bytes >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows, n_bytes = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _write(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = FileSystem.from_uri(root_uri)
 
-    def write(path: str, content: bytes) -> None:
-        files.create_dir(path.rpartition("/")[0])
-        with files.open_output_stream(path, compression=None) as file:
+    def write(path: str, content: bytes) -> str:
+        files.create_dir(f"{root}/{path}".rpartition("/")[0])
+        with files.open_output_stream(f"{root}/{path}", compression=None) as file:
             file.write(content)
+        return path
+
+    def store(path: str, content: bytes) -> dict:
+        try:
+            file_path = write("/".join(map(_possible, path.split("/"))), content)
+        except (FileExistsError, IsADirectoryError, NotADirectoryError):
+            file_path = write(f"{_CLASHES}/{_renamed(path)}", content)
+        digest = sha256(content).hexdigest()
+        return {"path": path, "file_path": file_path, "n_bytes": len(content), "sha256": digest}
 
     for batch in batches:
-        for names, content in zip(batch["names"].to_pylist(), batch["content"].to_pylist()):
-            try:
-                write("/".join([root, *map(_safe, names)]), content)
-            except (FileExistsError, IsADirectoryError, NotADirectoryError):
-                write(f"{root}/{_CLASHES}/{_safe('/'.join(names))}", content)
-    return iter(())
-
-
-def _safe(name: str) -> str:
-    """A name from scraped text, encoded so that it cannot leave its folder, hide or be too long."""
-    encoded = quote(name, safe=" ") or "%"
-    if len(encoded) > _MAX_NAME_LENGTH:
-        return sha256(name.encode()).hexdigest() + encoded[-_MAX_NAME_LENGTH // 2 :]
-    return f"%{ord(encoded[0]):X}{encoded[1:]}" if encoded[0] in "._" else encoded
+        yield pa.RecordBatch.from_pylist([store(**row) for row in batch.to_pylist()])
+
+
+def _possible(name: str) -> str:
+    """The name itself, unless it would leave its folder or no file system would take it."""
+    is_storable = "\0" not in name and len(name.encode()) <= _NAME_BYTES
+    return name if is_storable and name not in ("", ".", "..") else _renamed(name)
+
+
+def _renamed(name: str) -> str:
+    mark = f"{sha256(name.encode()).hexdigest()[:32]}~"
+    ending = re.sub("[/\0]", "_", name).encode()[len(mark) - _NAME_BYTES :]
+    return mark + ending.decode(errors="ignore")
 
 
 # Sending this module with the task spares executors an installation of the package.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(resolved) or file_system.exists(marker)
 
 
+def require_complete(spark: SparkSession, path: str) -> None:
+    """Refuse a half-written folder, which would otherwise read as empty."""
+    if not is_complete(spark, path):
+        raise FileNotFoundError(f"{path} is missing, or the run that wrote it did not finish")
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Leave Spark's usual marker in a written folder, which some clusters are set to omit."""
     touch(spark, f"{folder}/{_SUCCESS}")
@@ -43,6 +51,29 @@ def qualified(spark: SparkSession, path: str) -> str:
     return absolute.toUri().toString()
 
 
+class OwnFiles:
+    """Files that the running job has itself created, which are the only ones it may remove."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: list[str] = []
+
+    @contextmanager
+    def noting(self, folder: str, pattern: str) -> Iterator[None]:
+        """Note the files matching a glob pattern that the enclosed writes add to a folder."""
+        before = set(find(self._spark, folder, pattern))
+        yield
+        added = set(find(self._spark, folder, pattern)) - before
+        self._paths += [f"{folder}/{name}" for name in sorted(added)]
+
+    def remove(self) -> None:
+        """Remove the noted files one by one, and no folder."""
+        while self._paths:
+            file_system, resolved = _resolve(self._spark, self._paths.pop())
+            if file_system.isFile(resolved):
+                file_system.delete(resolved, False)
+
+
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -5,19 +5,23 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
 from docketry.analytics.dockets import docket_transitions
+from docketry.operators.flat_file import build_flat_file
 from docketry.operators.graph import connected_components
 from docketry.operators.pairs import CasePairs
 from docketry.operators.parties import party_lists
 from docketry.operators.rows import number_rows, pivot_headings, repeat_rows
-from docketry.operators.similarity import pairs_within_two_edits
+from docketry.operators.similarity import edit_signatures, pairs_within_two_edits
 from docketry.operators.skew import HotKeys, balanced_join, broadcast_if_small, spread_join
-from docketry.sources.tables import read_table
-from tests.support import assert_rows, edit_distance, plan_of
+from docketry.operators.snapshots import carry_forward
+from docketry.sources.tables import read_table, read_tables
+from docketry.workspace import materialize
+from tests.support import assert_rows, edit_distance, frame, plan_of
 
 
 @pytest.fixture
@@ -104,11 +108,56 @@ def test_a_crowded_case_is_not_expanded_into_pairs(spark):
     pairs = CasePairs(spark.createDataFrame(members), spark.createDataFrame(partners))
     assert_rows(
         pairs.recurring().select("case_code", "member", "partner"),
-        [("big", "m1", "p1"), ("small", "m1", "p1"), ("other", "m2", "new")],
+        [("big", "m1", "p1"), ("small", "m1", "p1")],
     )
     assert_rows(pairs.partner_counts(), [(f"m{n}", 200 + (n == 2)) for n in range(300)])
 
 
+def test_crowded_cases_with_the_same_people_take_linear_work(spark, monkeypatch):
+    sizes = []
+
+    def measured(rows, *label):
+        sizes.append((written := materialize(rows, *label)).count())
+        return written
+
+    monkeypatch.setattr("docketry.operators.pairs.materialize", measured)
+    names = spark.range(2000).selectExpr("if(id < 1000, 'one', 'other')", "id % 1000")
+    pairs = CasePairs(names, names)
+    assert_rows(pairs.partner_counts(), [(name, 1000) for name in range(1000)])
+    links = pairs.recurring(all_members=False, all_partners=False)
+    assert_rows(links, [("one", 0, 0), ("other", 0, 0)])
+    assert max(sizes) == 2000
+
+
+@pytest.mark.parametrize("code", ["'22LT0'", "NULL"])
+def test_listings_that_share_a_code_or_lack_one_are_spread(many_partitions, empty_dir, code):
+    tables = read_tables(many_partitions, empty_dir)
+    restored = many_partitions.range(30_000).selectExpr(
+        f"if(id % 3 = 0, {code}, string(id)) AS case_code", "id AS row_no"
+    )
+    tables["case_overviews"] = carry_forward(tables["case_overviews"], restored)
+    party = {"case_code": "22LT0", "party_side": "Agent", "name": "Ann", "id": 1, "case_year": 2022}
+    tables["case_parties"] = frame(many_partitions, "case_parties", [party])
+    flat = build_flat_file(tables).withColumn("task", F.spark_partition_id()).checkpoint()
+    assert flat.groupBy("task").count().agg(F.max("count")).first()[0] < 7000
+    n_named, n_others = (1, 30_000) if code == "NULL" else (10_000, 20_000)
+    expected = [("Ann", "No Judgment", 0, n_named), (None, "No Judgment", 0, n_others)]
+    assert_rows(flat.groupBy("agent_name", "judgment", "writ").count(), expected)
+
+
+def test_names_with_a_long_common_ending_do_not_all_meet(spark):
+    draw, ending = random.Random(6), "propertymanagementandinvestmentgroupllc"
+    stems = ["".join(draw.choices(ascii_lowercase, k=10)) for _ in range(1000)]
+    close = [(stem, f"{stem[:4]}0{stem[5:]}1") for stem in stems[:50]]
+    keys = [stem + ending for stem in (*stems, *dict(close).values())]
+    keys = spark.createDataFrame(zip(keys), "key string")
+    sizes = edit_signatures(keys).groupBy("signature").count()
+    n_meetings = sizes.agg(F.expr("sum(count * (count - 1))"))
+    assert n_meetings.first()[0] < 100 * len(stems)
+    expected = [(min(pair) + ending, max(pair) + ending, 2) for pair in close]
+    assert_rows(pairs_within_two_edits(keys), expected)
+
+
 def test_connected_components_of_chains_stars_and_loops(spark, small_is_hot):
     draw = random.Random(3)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(900, 1000)] + [
@@ -124,7 +173,9 @@ def test_connected_components_of_chains_stars_and_loops(spark, small_is_hot):
     assert_rows(found, [(node, label, sizes[label]) for node, label in group.items()])
 
 
-def test_every_pair_within_two_edits_is_found_at_any_length(spark):
+@pytest.mark.parametrize("crowd", [16, 4])
+def test_every_pair_within_two_edits_is_found_at_any_length(spark, monkeypatch, crowd):
+    monkeypatch.setattr("docketry.operators.similarity.CROWD", crowd)
     draw = random.Random(5)
 
     def slip(text: str) -> str:
@@ -132,7 +183,7 @@ def test_every_pair_within_two_edits_is_found_at_any_length(spark):
         return text[:at] + draw.choice(["", "a", "é", "𝒳"]) + text[at + draw.randrange(2) :]
 
     keys = set()
-    for length in (3, 10, 11, 20, 37, 38, 39, 40, 41, 42, 43, 90):
+    for length in (3, 10, 11, 20, 37, 38, 39, 40, 41, 42, 43, 90, 170):
         stem = "".join(draw.choices("abé𝒳", k=length))
         keys |= {stem, *(slip(stem) for _ in range(6)), *(slip(slip(stem)) for _ in range(10))}
     close = ((a, b) for a, b in combinations(sorted(keys), 2) if abs(len(a) - len(b)) <= 2)

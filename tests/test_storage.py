@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from datetime import date
-from pathlib import Path
+from itertools import accumulate
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -17,7 +17,7 @@ from docketry.operators.history import replayed_exports
 from docketry.operators.parties import party_lists
 from docketry.operators.rows import ROW_ORDER
 from docketry.operators.snapshots import carry_forward, stack_years
-from docketry.plans import cases, imports, publishing, snapshots, storage
+from docketry.plans import cases, imports, pages, publishing, snapshots, storage, streams
 from docketry.schemas import CASE_TABLES, SCRAPE_SCHEMAS, STORED_TABLES
 from docketry.scrapes import Scrape
 from docketry.sources.archive import SnapshotArchive
@@ -43,7 +43,8 @@ def listings(*codes: str, **same) -> list[dict]:
     return records("case_code", *zip(codes), **same)
 
 
-def test_csv_export_keeps_every_value_but_the_text_na(spark, awkward_dir, tmp_path):
+def test_csv_export_keeps_every_value_but_the_text_na(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("docketry.operators.rows.MIN_ROWS_PER_RANGE", 20)
     write_export(spark, read_tables(spark, awkward_dir), str(tmp_path))
     export = read_export(spark, str(tmp_path))
     assert not export.rejected.collect()
@@ -51,10 +52,9 @@ def test_csv_export_keeps_every_value_but_the_text_na(spark, awkward_dir, tmp_pa
         stored = read_rows(f"{awkward_dir}/{name}.parquet")
         stored.sort(key=lambda row: (row["case_year"], row.get("id", row["case_code"])))
         columns = SCRAPE_SCHEMAS[name].names
-        expected = [
-            (number, *(None if row[column] == "NA" else row[column] for column in columns))
-            for number, row in enumerate(stored, start=1)
-        ]
+        values = [[None if row[name] == "NA" else row[name] for name in columns] for row in stored]
+        heights = (1 + sum(str(value).count("\n") for value in row) for row in values)
+        expected = [(line, *row) for line, row in zip(accumulate(heights, initial=1), values)]
         assert_rows(export.tables[name], expected)
         header, *lines = csv_lines(tmp_path / FILE_NAMES[name])
         assert header == ["", *columns]
@@ -73,7 +73,7 @@ def test_malformed_csv_records_are_set_aside(spark, tmp_path, line_end):
     export = read_export(spark, str(tmp_path))
     assert_rows(export.tables["lawyers"], [(1, 7, "A", "two\nlines", None, "", True)])
     assert_rows(export.tables["lawyers"].select("case_code"), [("A",)])
-    assert_rows(export.rejected, [("lawyers.csv", n, lawyers[n - 1]) for n in (2, 3, 4)])
+    assert_rows(export.rejected, [("lawyers.csv", n, lawyers[n - 2]) for n in (3, 4, 5)])
 
 
 def test_a_half_written_export_is_refused_rather_than_read_as_empty(spark, tmp_path):
@@ -225,7 +225,15 @@ def test_a_feed_may_come_in_parts_and_out_of_order(spark, awkward_dir, tmp_path,
 
 
 @pytest.mark.parametrize(
-    "job", [storage.dedupe_case_events, snapshots.read_last_export, snapshots.carry_forward_tables]
+    "job",
+    [
+        storage.dedupe_case_events,
+        storage.store_scraped_records,
+        snapshots.read_last_export,
+        snapshots.carry_forward_tables,
+        pages.ingest_pages,
+        streams.stream_ingest_pages,
+    ],
 )
 def test_no_job_writes_over_the_stored_tables(spark, tmp_path, job):
     data_dir = write_folder(tmp_path)
@@ -299,19 +307,19 @@ def test_the_database_refuses_a_repeated_key(spark, database):
         )
 
 
-def test_document_files_stay_inside_their_folder(spark, tmp_path):
-    rows = [
-        ("22LT1", "a b+c.gz", b"1"), ("..", "../x", b"2"), ("", "_y", b"3"), ("gone", "z", None)
-    ]
-    documents = spark.createDataFrame(rows, "code string, name string, content binary")
+def test_document_files_keep_every_possible_name_and_stay_inside_their_folder(spark, tmp_path):
+    possible = ["22LT1/a b+c.gz", "22LT1/Peña (1)", "_a/.b", "100%", "é" * 127]
+    impossible = ["../../x", "/_y", "a//b", "nul\0", "é" * 128]
+    contents = {path: b"x" * number for number, path in enumerate(possible + impossible)}
+    documents = spark.createDataFrame([*contents.items(), ("gone", None)], ["path", "content"])
     for _ in range(2):
-        write_document_files(documents, str(tmp_path / "by case"), F.array("code", "name"))
+        listed = write_document_files(documents, str(tmp_path / "by case"))
+    places = dict(rows_of(listed, "path", "file_path"))
+    assert [path for path in contents if places[path] == path] == possible
     assert [path.name for path in tmp_path.iterdir()] == ["by case"]
     imports.import_documents(spark, str(tmp_path), str(tmp_path / "by case"))
-    assert_rows(
-        read_table(spark, str(tmp_path), "court_documents"),
-        [("22LT1/a b%2Bc.gz", b"1"), ("%2E./%2E.%2Fx", b"2"), ("%/%5Fy", b"3")],
-    )
+    imported = read_table(spark, str(tmp_path), "court_documents")
+    assert_rows(imported, [(places[path], content) for path, content in contents.items()])
 
 
 def test_every_document_is_unpacked_whatever_its_path(spark, tmp_path):
@@ -321,20 +329,35 @@ def test_every_document_is_unpacked_whatever_its_path(spark, tmp_path):
     store = [{"path": path, "content": content} for path, content in contents.items()]
     storage.detect_file_types(spark, write_folder(tmp_path, court_documents=store), str(tmp_path))
     folder = tmp_path / "typed_documents"
-    written = [path.read_bytes() for path in files_under(folder) if "_SUCCESS" not in path.name]
-    assert sorted(written) == sorted(contents.values())
+    assert sorted(path.read_bytes() for path in files_under(folder)) == sorted(contents.values())
     assert (folder / "full/a.pdf").read_bytes() == b"%PDF"
+    for row in read_rows(tmp_path / "typed_documents_files.parquet"):
+        content = contents[row["path"].removesuffix(".pdf")]
+        assert (folder / row["file_path"]).read_bytes() == content
 
 
 def test_case_folders_hold_the_bytes_of_the_case_documents(spark, typical_dir, tmp_path):
-    listed = storage.export_case_documents(spark, typical_dir, str(tmp_path)).dropna(
-        subset="sha256"
-    )
-    found = storage.export_case_folders(spark, typical_dir, str(tmp_path))
-    for folder in ("case_documents", "case_folders"):
-        on_disk = [
-            (f"{path.parent.name}/{path.stem}", hashlib.sha256(path.read_bytes()).hexdigest())
-            for path in Path(tmp_path, folder).glob("*/*")
+    def on_disk(root, pattern: str) -> list[tuple]:
+        return [
+            (str(path.relative_to(root)), hashlib.sha256(path.read_bytes()).hexdigest())
+            for path in root.glob(pattern)
         ]
-        assert_rows(listed.select("target_path", "sha256"), on_disk)
-    assert_rows(found.select("n_bytes", "sha256"), listed.where("n_bytes > 0")["n_bytes", "sha256"])
+
+    listed = storage.export_case_documents(spark, typical_dir, str(tmp_path)).where("n_bytes >= 0")
+    found = storage.export_case_folders(spark, typical_dir, str(tmp_path))
+    assert_rows(listed.select("target_path", "sha256"), on_disk(tmp_path / "case_documents", "*/*"))
+    assert_rows(found.select("path", "sha256"), on_disk(tmp_path, "case_folders/1/*/*"))
+    untyped = F.regexp_extract("path", r"case_folders/1/([^.]*)", 1)
+    digest = ("n_bytes", "sha256")
+    assert_rows(found.select(untyped, *digest), listed.select("target_path", *digest))
+
+
+def test_a_document_that_changes_its_type_leaves_no_stale_copy(spark, tmp_path):
+    for content in (b"<html>", b"%PDF"):
+        data_dir = write_folder(
+            tmp_path / "in",
+            case_files=records("case_code path", ("C", "full/a")),
+            court_documents=[{"path": "full/a", "content": content}],
+        )
+        (found,) = storage.export_case_folders(spark, data_dir, str(tmp_path)).collect()
+    assert [path.name for path in (tmp_path / found.path).parent.iterdir()] == ["a.pdf"]
