@@ -26,18 +26,23 @@ _SAMPLED_PER_HOT_KEY = 50
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the most frequent values of some key columns, with their estimated rows."""
+    """The hashes of the most frequent values of some key columns.
+
+    Each comes with its estimated rows, as a multiple of those that make a key hot.
+    """
 
     keys: tuple[str, ...]
     hashes: Mapping[int, float]
 
     @classmethod
-    def find(cls, rows: DataFrame, *keys: str) -> HotKeys:
+    def find(cls, rows: DataFrame, *keys: str, min_rows: int | None = None) -> HotKeys:
         """Count the keys in a sample of the rows. Results never depend on which are found."""
-        fraction = min(1.0, _SAMPLED_PER_HOT_KEY / MIN_HOT_ROWS)
+        min_rows = min_rows or MIN_HOT_ROWS
+        fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
         counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-        hot = counts.where(F.col("count") >= MIN_HOT_ROWS * fraction).orderBy(F.desc("count"))
-        return cls(keys, {key: count / fraction for key, count in hot.take(MAX_HOT_KEYS)})
+        heats = counts.withColumn("count", F.col("count") / (min_rows * fraction))
+        hot = heats.where("count >= 1").orderBy(F.desc("count"))
+        return cls(keys, dict(hot.take(MAX_HOT_KEYS)))
 
     def holds(self) -> Column:
         """Whether a row's key is one of the hot ones."""
@@ -64,8 +69,8 @@ class HotKeys:
 
     def _n_salts(self, most: int) -> Column:
         by_salts = defaultdict(list)
-        for key, n_rows in self.hashes.items():
-            by_salts[min(most, 4 << int(n_rows / MIN_HOT_ROWS).bit_length())].append(key)
+        for key, heat in self.hashes.items():
+            by_salts[min(most, 4 << int(heat).bit_length())].append(key)
         choices = (F.when(self._is_among(keys), n_salts) for n_salts, keys in by_salts.items())
         return F.coalesce(*choices, F.lit(1))
 
