@@ -303,4 +303,4 @@ def test_thousands_of_unclosed_tags_change_no_record(spark):
 def test_any_markup_gives_rows_that_lie_within_the_nodes(pieces):
     nodes, rows = flatten("".join(pieces))
     assert all(1 <= row["start"] <= row["start"] + row["size"] <= len(nodes) + 1 for row in rows)
-    assert all(0 <= row < len(rows) for *_, row in nodes)
+    assert all(0 <= row < len(rows) and depth >= rows[row]["depth"] for *_, row, depth in nodes)
