@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.scratch import Scratch
-from docketry.operators.skew import spread_join
+from docketry.operators.skew import HotKeys
 
 MAX_BROADCAST_BYTES = 64 << 20
+MIN_HOT_ROWS = 250
 _HASHED_ROW_BYTES = 128
 _MISSING_ID = (1 << 63) - 1
 
@@ -62,6 +63,18 @@ def broadcast_if_fits(table: DataFrame, payload_bytes: Column | int = 0) -> Data
     return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table.hint("merge")
 
 
+def hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
+    """The keys to spread in a join. Rows here may carry arrays, so a few hundred make a crowd."""
+    return HotKeys.find(rows, *keys, min_rows=MIN_HOT_ROWS)
+
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join a written table to one with few rows per key, with its ``hot_keys`` salted."""
+    return hot_keys(rows, *keys).join(rows, lookup, how)
+
+
 def with_derived(
     rows: DataFrame, value: Column, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:

@@ -19,9 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.arrays import hashed_words, multipliers, slices
-from docketry.llm.corpus import broadcast_if_fits, keyed_texts, let, with_findings, without
+from docketry.llm.corpus import (
+    broadcast_if_fits,
+    keyed_texts,
+    let,
+    spread_join,
+    with_findings,
+    without,
+)
 from docketry.llm.scratch import Scratch
-from docketry.operators.skew import spread_join
 from docketry.workspace import materialize
 
 # The Bloom filter of the benchmark's seeds never grows beyond 2 ** 28 bits, which is 32 MB.

@@ -11,9 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.corpus import broadcast_if_fits, keyed_texts, let, with_findings
+from docketry.llm.corpus import broadcast_if_fits, keyed_texts, let, spread_join, with_findings
 from docketry.llm.scratch import Scratch
-from docketry.operators.skew import spread_join
 from docketry.workspace import materialize
 
 _CHUNK_BYTES = 32
