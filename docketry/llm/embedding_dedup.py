@@ -21,11 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.arrays import bounds_of, segment_numbers
-from docketry.llm.corpus import n_partitions, original_id, sortable_id
+from docketry.llm.components import components, connect
+from docketry.llm.corpus import n_partitions, original_id, sortable_id, spread_join
 from docketry.llm.scratch import Scratch
-from docketry.operators.graph import connected_components
 from docketry.operators.rows import number_rows
-from docketry.operators.skew import spread_join
 from docketry.workspace import materialize
 
 # The axes are sought among this many leading components, which bounds the collected covariance.
@@ -65,7 +64,7 @@ def near_duplicate_vectors(
         found = scratch.write(_compared(pairs, blocks, threshold, epsilon), "vector-links")
 
         links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        groups = connected_components(found.select("node", "neighbour")).join(links, "node")
+        groups = components(found.select("node", "neighbour"), scratch).join(links, "node")
         results = points.join(groups, "node", "left").select(
             "vector",
             (F.zeroifnull("n_links") + F.col("n") - 1).alias("n_links"),
@@ -224,15 +223,7 @@ class _BlockJoin:
         self._n_links[rows] += linked @ self._copies[columns]
         self._n_links[columns] += self._copies[rows] @ linked
         firsts, seconds = np.nonzero(linked)
-        self._connect(rows[firsts], columns[seconds])
-
-    def _connect(self, ones: np.ndarray, others: np.ndarray) -> None:
-        """Hook the greater root of each link under the lesser, until every link has one root."""
-        while (apart := self._roots[ones] != self._roots[others]).any():
-            ones, others = self._roots[ones[apart]], self._roots[others[apart]]
-            np.minimum.at(self._roots, np.maximum(ones, others), np.minimum(ones, others))
-            while ((onward := self._roots[self._roots]) != self._roots).any():
-                self._roots = onward
+        connect(self._roots, rows[firsts], columns[seconds])
 
 
 def _scaled_rows(vectors: pa.Array) -> np.ndarray:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 from itertools import count
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +17,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.arrays import by_slices, segment_numbers
+from docketry.llm.components import components
 from docketry.llm.corpus import (
     among,
     broadcast_if_fits,
     distinct_texts,
+    hot_keys,
     keyed_texts,
     original_id,
+    spread_join,
     without,
 )
 from docketry.llm.recurrence import Marks, owner, recurring
 from docketry.llm.scratch import Scratch
 from docketry.llm.shingles import overlap_if_at_least, shingle_sets
-from docketry.operators.graph import connected_components
 from docketry.operators.rows import union_all
-from docketry.operators.skew import HotKeys, balanced_join, spread_join
+from docketry.operators.skew import balanced_join
 from docketry.workspace import materialize
 
 # A shingle is crowded while more documents than this, beyond one group, have it in their prefix.
+# The join begins once the average posting meets no more than that.
 CROWD = 16
 
 # A token is a shingle's class of frequency followed by this many bits of its hash.
@@ -118,7 +121,7 @@ class _Join:
         self.suspects = scratch.write(self._suspects(originals, total_bytes), "suspects")
         self.sets = self._ordered_sets(texts.join(broadcast_if_fits(self.suspects), "doc", "semi"))
         self.postings = scratch.write(self._postings(), "postings")
-        self._hot_tokens = HotKeys.find(self.postings, "token")
+        self._hot_tokens = hot_keys(self.postings, "token")
 
     def followers(self) -> DataFrame:
         """Each ``doc`` that links lead from to an earlier one, with the earliest as its ``leader``.
@@ -127,26 +130,23 @@ class _Join:
         crowded shingle are first compared with one pivot each, for as long as that thins the
         crowds, and the join then leaves out the pairs within the groups that this has found.
         """
-        write, tried = self._scratch.write, []
-        groups = self.postings.selectExpr("doc", "doc AS group").limit(0)
+        groups, tried = self.postings.selectExpr("doc", "doc AS group").limit(0), []
 
         def compare(pairs: DataFrame) -> DataFrame:
             for earlier in tried:
                 pairs = pairs.join(earlier, ["doc", "other"], "left_anti")
             tried.append(self.verified(pairs))
-            if tried[-1].where("linked").isEmpty():
-                return groups
-            links = union_all(tried).where("linked").selectExpr("doc AS node", "other AS neighbour")
-            return write(connected_components(links).selectExpr("node AS doc", "group"), "groups")
+            links = union_all(tried).where("linked").select("doc", "other")
+            return components(links, self._scratch).toDF("doc", "group")
 
-        n_before = None
+        allowed, work_before = CROWD * self.postings.count(), inf
         for attempt in count():
-            postings = write(self._with_groups(groups), "grouped-postings")
-            crowded = postings.where(F.col("n_outside") > CROWD)
-            n_outside = crowded.where("NOT in_largest").count()
-            if not n_outside or n_before and 4 * n_outside > 3 * n_before:
+            postings = self._scratch.write(self._with_groups(groups), "grouped-postings")
+            (work,) = postings.agg(F.zeroifnull(F.sum("n_outside"))).first()
+            if work <= allowed or work > 0.75 * work_before:
                 break
-            groups, n_before = compare(self._pivot_pairs(crowded, attempt)), n_outside
+            crowded = postings.where(F.col("n_outside") > CROWD)
+            groups, work_before = compare(self._pivot_pairs(crowded, attempt)), work
             self._scratch.discard(postings)
         leaders = compare(self.candidates(postings)).toDF("original", "leader")
 
@@ -195,7 +195,7 @@ class _Join:
         pairs = self._scratch.write(pairs, "candidates")
         sets = self.sets.hint("merge")
         both = spread_join(pairs, sets, ["doc"])
-        both = HotKeys.find(pairs, "other").join(both, sets.toDF("other", "other_tokens"))
+        both = hot_keys(pairs, "other").join(both, sets.toDF("other", "other_tokens"))
         suffix = F.slice("tokens", -F.col("rest"), "rest")
         other_suffix = F.slice("other_tokens", -F.col("other_rest"), "other_rest")
         both = both.withColumn("total", F.size("tokens").cast("long") + F.size("other_tokens"))

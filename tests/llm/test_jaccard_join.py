@@ -8,8 +8,9 @@ from random import Random
 
 import pytest
 
-from docketry.llm import jaccard_join, queries
+from docketry.llm import components, jaccard_join, queries
 from docketry.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from docketry.llm.scratch import Scratch
 from tests.llm.samples import BLANKS, assert_untouched, changed, documents, prose, words
 from tests.support import assert_rows, read_rows, rows_of
 
@@ -83,6 +84,16 @@ def test_a_crowd_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     assert sum(counts) < 3 * len(rows)
 
 
+def test_links_contracted_in_many_tasks_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 40)
+    chains = spark.range(200).where("id % 25 > 0")
+    links = chains.selectExpr(*(f"struct({end} AS id, 0L AS digest)" for end in ("id", "id - 1")))
+    with Scratch(spark) as scratch:
+        groups = components.components(scratch.write(links.toDF("a", "b"), "links"), scratch)
+        found = groups.selectExpr("node.id AS node", "group.id AS first")
+        assert_rows(found, [(node, node // 25 * 25) for node in range(200)])
+
+
 def test_one_row_of_each_group_stays(spark):
     random = Random(4)
     one, two, three, four = (prose(random, 80) for _ in range(4))
