@@ -41,6 +41,7 @@ CROWD = 16
 
 # A token is a shingle's class of frequency followed by this many bits of its hash.
 _HASH_BITS = 56
+_BYTES_PER_WORD = 5
 
 
 def near_duplicate_groups(
@@ -224,11 +225,8 @@ class _Join:
             hashes, bounds = shingle_sets(texts, width)
             return hashes, segment_numbers(bounds), {}
 
-        def report(owners: np.ndarray, _: np.ndarray) -> pa.Table:
-            return pa.table([*np.unique(owners, return_counts=True)], ["owner", "n"])
-
-        shared = recurring(originals, shingles, total_bytes / 5, {}, report, "owner long, n long")
-        shared = shared.groupBy("owner").agg(F.sum("n").alias("n_shared"))
+        shared = recurring(originals, shingles, total_bytes / _BYTES_PER_WORD)
+        shared = shared.groupBy("owner").agg(F.count("*").alias("n_shared"))
         counts = F.max("size").alias("size"), F.count("*").alias("n_rows")
         sizes = self.sizes.groupBy("doc").agg(*counts)
         sizes = sizes.join(self.copies, "doc", "left_anti")

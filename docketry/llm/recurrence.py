@@ -29,18 +29,13 @@ def owner() -> Column:
 
 
 def recurring(
-    texts: DataFrame,
-    marks_of: Callable[[pa.Array], Marks],
-    n_marks: float,
-    fields: Mapping[str, str],
-    report: Callable[[np.ndarray, np.ndarray], pa.Table],
-    schema: str,
+    texts: DataFrame, marks_of: Callable[[pa.Array], Marks], n_marks: float, **fields: str
 ) -> DataFrame:
-    """Reports on all marks whose fingerprint occurs again anywhere in ``texts``.
+    """The ``owner`` and fields of each mark whose fingerprint occurs again anywhere in ``texts``.
 
     ``marks_of`` gives the marks of some texts: their 64-bit fingerprints, the row that each is
-    from, and their further ``fields``. ``n_marks`` estimates their total, which sizes the buckets.
-    ``report`` turns the owners and fields of some recurring marks into rows of ``schema``.
+    from, and their further ``fields``, for which numpy types are named here. ``n_marks`` estimates
+    their total, which sizes the buckets.
 
     A batch sends at most two marks of one fingerprint to its bucket. The rest are known to recur
     and go anywhere, so that a very common fingerprint crowds no task.
@@ -75,10 +70,12 @@ def recurring(
         first = changes(numbered >> 32)
         repeated = numbered[~(first & np.roll(first, -1))].astype(np.uint32)
         marks = np.concatenate([known, open_.take(repeated)])
-        return report(marks["owner"].astype("V8").view("<i8"), marks)
+        owners = marks["owner"].astype("V8").view("<i8")
+        return pa.table({"owner": owners} | {name: marks[name].astype("i8") for name in fields})
 
     owned = texts.select(owner(), "text")
     dealt = owned.mapInArrow(deal, "bucket long, known boolean, marks binary")
+    schema = ", ".join(f"{name} long" for name in ("owner", *fields))
     return dealt.groupBy("bucket").applyInArrow(compare, schema)
 
 

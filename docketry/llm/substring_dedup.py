@@ -123,15 +123,9 @@ def _suspects(texts: DataFrame, length: int, total_bytes: int) -> DataFrame:
     A string's anchor is its shorter substring of least hash. Equal strings have equal anchors, so
     a string whose anchor is chosen nowhere else is unique.
     """
-
-    def report(owners: np.ndarray, marks: np.ndarray) -> pa.Table:
-        starts = marks["start"].astype(np.int64)
-        return pa.table({"owner": owners, "start": starts, "end": starts + marks["count"]})
-
     n_marks = 2 * total_bytes / (length - _anchor_length(length) + 2)
-    anchors, fields = partial(_anchors, length=length), {"start": "u4", "count": "u2"}
-    found = recurring(texts, anchors, n_marks, fields, report, "owner long, start long, end long")
-    return _united(found, "owner")
+    found = recurring(texts, partial(_anchors, length=length), n_marks, start="u4", count="u2")
+    return _united(found.withColumn("end", F.col("start") + F.col("count")), "owner")
 
 
 def _anchors(texts: pa.Array, length: int) -> Marks:
