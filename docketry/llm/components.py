@@ -21,15 +21,15 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``node`` at either end of a written table of links, the least of its ``group``.
 
     Every task first contracts a bounded share of the links into stars. Only the centres of stars
-    that share a node are left for the general algorithm, which needs many rounds of shuffles.
+    that share a node are left for the general algorithm, which needs many shuffles.
     """
-    links = links.toDF("node", "group")
-    shares = links.repartition(links.count() // LINKS_PER_TASK + 1, "node", "group")
-    stars = scratch.write(shares.mapInArrow(_stars, links.schema.toNullable()), "stars")
+    links, n_tasks = links.toDF("node", "group"), links.count() // LINKS_PER_TASK + 1
+    stars = links.repartition(n_tasks).mapInArrow(_stars, links.schema.toNullable())
+    stars = scratch.write(stars, "stars")
+    if n_tasks == 1:
+        return stars
     centres = stars.groupBy("node").agg(F.min("group").alias("neighbour"))
     touching = stars.join(centres, "node").where("group <> neighbour")
-    if touching.isEmpty():
-        return stars.distinct()
     merged = connected_components(touching.selectExpr("group AS node", "neighbour"))
     members = scratch.write(centres.toDF("member", "node"), "stars")
     labelled = spread_join(members, merged, ["node"], "left")

@@ -59,8 +59,19 @@ def broadcast_if_fits(table: DataFrame, payload_bytes: Column | int = 0) -> Data
 
     ``payload_bytes`` is what a row holds beyond a few fixed-width columns.
     """
+    return F.broadcast(table) if _fits(table, payload_bytes) else table.hint("merge")
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join a written table of narrow rows: by broadcast if it measures small, else with salt."""
+    if _fits(table, 0):
+        return rows.join(F.broadcast(table), keys, how)
+    return spread_join(rows, table.hint("merge"), keys, how)
+
+
+def _fits(table: DataFrame, payload_bytes: Column | int) -> bool:
     (size,) = table.agg(F.sum(F.lit(payload_bytes).cast("long") + _HASHED_ROW_BYTES)).first()
-    return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table.hint("merge")
+    return (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
@@ -135,7 +146,7 @@ def distinct_texts(texts: DataFrame, scratch: Scratch) -> DistinctTexts:
     digests = scratch.write(digests, "digests")
     (total_bytes,) = digests.agg(F.sum("size")).first()
     groups = digests.groupBy("sha").agg(F.min("doc").alias("original"), F.count("*").alias("n"))
-    copies = spread_join(digests, groups.where("n > 1"), ["sha"])
+    copies = look_up(digests, scratch.write(groups.where("n > 1"), "originals"), ["sha"])
     copies = copies.where("doc > original").select("doc", "original", "size").distinct()
     copies = scratch.write(copies, "copies")
     scratch.discard(digests)

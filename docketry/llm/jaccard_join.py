@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 from itertools import count
-from math import ceil, inf
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from docketry.llm.corpus import (
     distinct_texts,
     hot_keys,
     keyed_texts,
+    look_up,
     original_id,
     spread_join,
     without,
@@ -85,8 +86,7 @@ def similar_pairs(documents: DataFrame, width: int = 5, threshold: float = 0.8)
     """
     with Scratch(documents.sparkSession) as scratch:
         join = _Join(documents, width, threshold, scratch)
-        apart = join.postings.withColumns({"group": F.col("doc"), "in_largest": F.lit(False)})
-        links = join.verified(join.candidates(apart)).where("linked")
+        links = join.verified(join.candidates(join.postings)).where("linked")
         links = links.select("doc", "other", "similarity")
         links = links.union(join.copies.select("doc", "original", F.lit(1.0)))
         ids = ("doc.id", "other.id")
@@ -101,7 +101,8 @@ class _Join:
 
     ``suspects`` are the distinct texts with a prefix that holds a shingle of another text. ``sets``
     has their ordered ``tokens``, and ``postings`` a row for each shared ``token`` of a prefix, with
-    the set's ``size`` and the ``rest`` of it from that token on.
+    the set's ``size`` and the ``rest`` of it from that token on. At first, each document is a
+    ``group`` of its own.
     """
 
     def __init__(
@@ -121,8 +122,8 @@ class _Join:
         self.sizes = scratch.write(texts.select("doc", self._size().alias("size")), "set-sizes")
         self.suspects = scratch.write(self._suspects(originals, total_bytes), "suspects")
         self.sets = self._ordered_sets(texts.join(broadcast_if_fits(self.suspects), "doc", "semi"))
-        self.postings = scratch.write(self._postings(), "postings")
-        self._hot_tokens = hot_keys(self.postings, "token")
+        alone = {"group": F.col("doc"), "in_largest": F.lit(False)}
+        self.postings = scratch.write(self._postings(), "postings").withColumns(alone)
 
     def followers(self) -> DataFrame:
         """Each ``doc`` that links lead from to an earlier one, with the earliest as its ``leader``.
@@ -131,27 +132,30 @@ class _Join:
         crowded shingle are first compared with one pivot each, for as long as that thins the
         crowds, and the join then leaves out the pairs within the groups that this has found.
         """
-        groups, tried = self.postings.selectExpr("doc", "doc AS group").limit(0), []
+        write, tried = self._scratch.write, []
 
-        def compare(pairs: DataFrame) -> DataFrame:
+        def groups_after(pairs: DataFrame) -> DataFrame:
             for earlier in tried:
                 pairs = pairs.join(earlier, ["doc", "other"], "left_anti")
             tried.append(self.verified(pairs))
-            links = union_all(tried).where("linked").select("doc", "other")
-            return components(links, self._scratch).toDF("doc", "group")
-
-        allowed, work_before = CROWD * self.postings.count(), inf
-        for attempt in count():
-            postings = self._scratch.write(self._with_groups(groups), "grouped-postings")
-            (work,) = postings.agg(F.zeroifnull(F.sum("n_outside"))).first()
-            if work <= allowed or work > 0.75 * work_before:
-                break
-            crowded = postings.where(F.col("n_outside") > CROWD)
-            groups, work_before = compare(self._pivot_pairs(crowded, attempt)), work
-            self._scratch.discard(postings)
-        leaders = compare(self.candidates(postings)).toDF("original", "leader")
-
-        copies = spread_join(self.copies, leaders, ["original"], "left")
+            return components(union_all(tried).where("linked")["doc", "other"], self._scratch)
+
+        postings = self.postings
+        holders = postings.groupBy("token").agg((F.count("*") - 1).alias("n_outside"))
+        crowded = write(holders.where(F.col("n_outside") > CROWD), "crowded-tokens")
+        allowed, work = CROWD * postings.count(), _total(crowded, "n_outside * (n_outside + 1D)")
+        if work > allowed:
+            crowd = write(look_up(postings, crowded, ["token"]), "crowd")
+            for attempt in count():
+                crowd = self._regrouped(crowd, groups_after(self._pivot_pairs(crowd, attempt)))
+                before, work = work, _total(crowd, "double(n_outside)")
+                if work <= allowed or work > 0.75 * before:
+                    break
+            calm = look_up(postings, crowded, ["token"], "left_anti")
+            postings = calm.unionByName(crowd.drop("n_outside"))
+        leaders = groups_after(self.candidates(postings)).toDF("original", "leader")
+
+        copies = look_up(self.copies, leaders, ["original"], "left")
         copies = copies.selectExpr("doc", "coalesce(leader, original) AS leader")
         return copies.union(leaders.where("original <> leader"))
 
@@ -227,11 +231,10 @@ class _Join:
 
         shared = recurring(originals, shingles, total_bytes / _BYTES_PER_WORD)
         shared = shared.groupBy("owner").agg(F.count("*").alias("n_shared"))
-        counts = F.max("size").alias("size"), F.count("*").alias("n_rows")
-        sizes = self.sizes.groupBy("doc").agg(*counts)
-        sizes = sizes.join(self.copies, "doc", "left_anti")
+        sizes = self.sizes.join(broadcast_if_fits(self.copies.select("doc")), "doc", "left_anti")
         joined = sizes.select("*", owner()).join(shared, "owner")
-        return joined.where(_at_least("n_shared", self._threshold, "size")).select("doc", "n_rows")
+        passed = joined.where(_at_least("n_shared", self._threshold, "size"))
+        return passed.groupBy("owner", "doc").agg(F.count("*").alias("n_rows")).drop("owner")
 
     def _ordered_sets(self, texts: DataFrame) -> DataFrame:
         width = self._width
@@ -244,7 +247,7 @@ class _Join:
         def shingles(column: pa.Array) -> pa.Array:
             return by_slices(hash_lists, column)
 
-        sets = texts.distinct().select("doc", shingles("text").alias("shingles"))
+        sets = texts.select("doc", shingles("text").alias("shingles"))
         sets = self._scratch.write(sets, "shingles")
         held = sets.select("doc", F.explode("shingles").alias("shingle"))
         counts = held.groupBy("shingle").count().where("count > 1")
@@ -252,7 +255,7 @@ class _Join:
         frequency = F.floor(3 * F.log2(F.coalesce("count", F.lit(1))))
         token = F.shiftleft(frequency, _HASH_BITS) + F.col("shingle")
         ordered = spread_join(held, counts, ["shingle"], "left").groupBy("doc")
-        ordered = ordered.agg(F.sort_array(F.collect_list(token)).alias("tokens"))
+        ordered = ordered.agg(F.sort_array(F.collect_set(token)).alias("tokens"))
         ordered = self._scratch.write(ordered, "ordered-sets")
         self._scratch.discard(sets)
         return ordered
@@ -260,41 +263,47 @@ class _Join:
     def _postings(self) -> DataFrame:
         spare = 1 - self._threshold
         n_spare = F.expr(f"size * {spare.numerator} DIV {spare.denominator}").cast("int")
+        classes = f"aggregate(prefix, 0L, (total, token) -> total + (token >> {_HASH_BITS}))"
         return (
             self.sets.withColumn("size", F.size("tokens").cast("long"))
-            .select("doc", "size", F.posexplode(F.slice("tokens", 1, n_spare + 1)))
+            .withColumn("prefix", F.slice("tokens", 1, n_spare + 1))
+            .selectExpr("doc", "size", "prefix", f"float({classes} / size(prefix)) AS commonness")
+            .select("doc", "size", "commonness", F.posexplode("prefix"))
             .where(F.shiftright("col", _HASH_BITS) > 0)
-            .selectExpr("col AS token", "doc", "size", "int(size - pos) AS rest")
+            .selectExpr("col AS token", "doc", "size", "int(size - pos) AS rest", "commonness")
         )
 
-    def _with_groups(self, groups: DataFrame) -> DataFrame:
-        """The postings of the tokens that several groups share, each with its document's ``group``.
+    def _regrouped(self, crowd: DataFrame, groups: DataFrame) -> DataFrame:
+        """The postings of the tokens that several groups still share, each with its new ``group``.
 
         ``in_largest`` says if that is the token's largest, and ``n_outside`` counts the others.
         """
-        postings = self.postings.join(broadcast_if_fits(groups), "doc", "left")
-        postings = postings.withColumn("group", F.coalesce("group", "doc"))
+        write = self._scratch.write
+        merged = look_up(crowd, groups.toDF("group", "merged"), ["group"], "left")
+        merged = merged.withColumn("group", F.coalesce("merged", "group"))
+        crowd = write(merged.drop("merged", "n_outside"), "crowd")
         tokens = (
-            postings.groupBy("token", "group")
+            crowd.groupBy("token", "group")
             .count()
             .groupBy("token")
             .agg(F.max(F.struct("count", "group")).alias("top"), F.sum("count").alias("n"))
             .selectExpr("token", "top.group AS largest", "n - top.count AS n_outside")
         )
-        postings = self._hot_tokens.join(postings, tokens.where("n_outside > 0"))
-        return postings.withColumn("in_largest", F.expr("group = largest")).drop("largest")
+        crowd = look_up(crowd, write(tokens.where("n_outside > 0"), "crowded-tokens"), ["token"])
+        marked = crowd.withColumn("in_largest", F.expr("group = largest"))
+        return write(marked.drop("largest"), "crowd")
 
-    def _pivot_pairs(self, crowded: DataFrame, attempt: int) -> DataFrame:
+    def _pivot_pairs(self, crowd: DataFrame, attempt: int) -> DataFrame:
         """Each document outside a crowded token's largest group, paired with one pivot.
 
-        The first pivots are the documents with the fewest rare shingles, which lie in the middle
-        of their groups. Later ones are drawn by a hash.
+        The first pivots are the documents with the commonest prefixes, which lie in the middle of
+        their groups. Later ones are drawn by a hash.
         """
-        merit = F.xxhash64("doc", F.lit(attempt)) if attempt else F.max(F.expr("rest / size"))
-        merits = crowded.groupBy("doc", "size").agg(merit.alias("merit"))
-        ranked = crowded.join(merits, ["doc", "size"]).groupBy("token")
-        pivots = ranked.agg(F.max(F.struct("merit", "size", "doc")).alias("pivot"))
-        chosen = self._hot_tokens.join(crowded.where("NOT in_largest"), pivots)
+        crowd = crowd.where(F.col("n_outside") > CROWD)
+        merit = F.xxhash64("doc", F.lit(attempt)) if attempt else F.col("commonness")
+        best = F.max(F.struct(merit.alias("merit"), "size", "doc")).alias("pivot")
+        pivots = self._scratch.write(crowd.groupBy("token").agg(best), "pivots")
+        chosen = look_up(crowd.where("NOT in_largest"), pivots, ["token"])
         chosen = chosen.groupBy("doc", "size").agg(F.max("pivot").alias("pivot"))
         ends = F.struct("size", "doc"), F.col("pivot").dropFields("merit")
         return (
@@ -303,10 +312,13 @@ class _Join:
             .where(_at_least("a.size", self._threshold, "b.size"))
             .selectExpr("a.doc", "b.doc", "int(a.size)", "int(b.size)")
             .toDF("doc", "other", "rest", "other_rest")
-            .distinct()
         )
 
 
+def _total(table: DataFrame, expression: str) -> float:
+    return table.agg(F.sum(F.expr(expression))).first()[0] or 0
+
+
 def _at_least(part: Column | str, share: Fraction, whole: Column | str) -> Column:
     """Whether ``part >= share * whole``, in whole numbers."""
     part, whole = (F.col(value) if isinstance(value, str) else value for value in (part, whole))
