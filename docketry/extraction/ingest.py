@@ -19,6 +19,7 @@ from docketry.extraction.pages import (
 from docketry.operators.rows import count_per_key, number_rows
 from docketry.operators.skew import HotKeys
 from docketry.schemas import OVERVIEW_FIELDS, RECORD_FIELDS, Tables
+from docketry.workspace import run_for_each
 
 DETAIL_TABLES = ("case_parties", "lawyers", "judgments", "case_events")
 DOCUMENT_LINKS = "document_links"
@@ -61,12 +62,14 @@ def link_pages(parsed: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame
         .groupBy(F.col("url").alias("documents_url"))
         .agg(F.min("page_id").alias("documents_page_id"))
     )
-    followed = HotKeys.find(fetches, "documents_url").join(details, documents, "left")
+    scans = {"documents_url": fetches, "detail_url": listings}
+    hot = run_for_each(parsed.sparkSession, scans, lambda url: HotKeys.find(scans[url], url))
+    followed = hot["documents_url"].join(details, documents, "left")
     refetch_url = F.when(F.isnull("detail_page_id"), F.col("detail_url")).when(
         F.isnull("documents_page_id"), F.col("documents_url")
     )
     return (
-        HotKeys.find(listings, "detail_url")
+        hot["detail_url"]
         .join(cases, followed, "left")
         .withColumn("refetch_url", refetch_url)
         .drop("detail_url", "documents_url")
@@ -91,16 +94,16 @@ def case_tables(
         return HotKeys.find(owners, "page_id").join(owners, parsed)
 
     tables = {"case_overviews": cases.select("case_code", *OVERVIEW_FIELDS, "case_year")}
-    details = pages_of("detail_page_id")
+    linked = run_for_each(parsed.sparkSession, ("detail_page_id", "documents_page_id"), pages_of)
     for name in DETAIL_TABLES:
-        records = page_records(details, name, *owner)
+        records = page_records(linked["detail_page_id"], name, *owner)
         if as_in_2018 and name == "case_parties":
             records = records.withColumn("position", F.col("position_2018"))
         if as_in_2018 and name == "judgments":
             records = records.where("bold_title")
         tables[name] = records.select(row_id, "case_code", *RECORD_FIELDS[name].names, "case_year")
     tables[DOCUMENT_LINKS] = (
-        pages_of("documents_page_id")
+        linked["documents_page_id"]
         .select(*owner, F.posexplode("file_urls").alias("position", "url"))
         .select(row_id, "case_code", "url", "case_year")
     )

@@ -112,7 +112,8 @@ def _texts_and(cell: str, tag: str) -> str:
 
 def join_text(values: str) -> str:
     """The texts joined by one space, untrimmed; null if there are none."""
-    return let("found", values, "if(size(found) > 0, array_join(found, ' '), NULL)")
+    # Every text gets a space in front, so there is a first space to split at only if there is one.
+    return f"get(split(concat_ws(' ', '', {values}), ' ', 2), 1)"
 
 
 def first_text(*alternatives: str) -> str:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.extraction import ingest, pages
 from docketry.extraction.pages import DEFAULT_BASE_URL, DETAIL, DOCUMENTS, SEARCH, WANTED_DOCUMENT
 from docketry.sources.tables import read_table, require_apart, write_table, write_tables
-from docketry.workspace import materialize, new_dir
+from docketry.workspace import materialize, new_dir, run_together
 
 
 def extract_case_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,17 +126,20 @@ def ingest_pages(
     """
     out_dir = out_dir or new_dir(spark, "ingest_pages")
     require_apart(spark, data_dir, out_dir)
-    parsed = store_parsed_pages(read_table(spark, data_dir, "court_pages"), out_dir, base_url)
-    tables = ingest.case_tables(parsed, ingest.link_pages(parsed, base_url), as_in_2018)
+    crawl = read_table(spark, data_dir, "court_pages")
+    tables = ingest.case_tables(*store_parsed_pages(crawl, out_dir, base_url), as_in_2018)
     return ingest.ingest_summary(write_tables(spark, tables, out_dir))
 
 
-def store_parsed_pages(crawl: DataFrame, folder: str, base_url: str) -> DataFrame:
-    """Parse the sound pages once into a written table, and quarantine the others beside it."""
+def store_parsed_pages(crawl: DataFrame, folder: str, base_url: str) -> tuple[DataFrame, DataFrame]:
+    """Parse a crawl once, quarantine its unusable pages, and return the others and their links."""
     written = write_table(pages.parse_crawl(crawl, base_url), folder, "parsed_pages")
     parsed, rejected = pages.split_crawl(written)
-    write_table(rejected, folder, "rejected_pages")
-    return parsed
+    steps = [
+        partial(ingest.link_pages, parsed, base_url),
+        partial(write_table, rejected, folder, "rejected_pages"),
+    ]
+    return parsed, run_together(crawl.sparkSession, steps)[0]
 
 
 def _parsed(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
