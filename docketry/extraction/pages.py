@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ WANTED_DOCUMENT = "Complaint"
 
 _CLOSING_TAG = "</html>"
 _REJECTED = "rejected"
+_PAGE_FIELDS = ("page_id", "url", "kind", "location")
 
 # Skips text, comments, scripts and other tags until a table starts.
 _HAS_TABLE = rf"(?is)\A(?:[^<]++|(?!<table(?![^\s/>]))(?:{TOKEN}|<))*+<table"
@@ -64,13 +63,13 @@ def absolute_url(base_url: str, link: Column | str) -> Column:
 def parse_crawl(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Check and parse all pages in one pass. :func:`split_crawl` divides the written result."""
     is_sound = F.isnull("error")
-    checked = pages.withColumn("error", page_error()).withColumns(
-        {
-            _REJECTED: F.when(~is_sound, F.struct(*pages.columns, "error")),
-            "html": F.when(is_sound, F.col("html")),
-        }
+    checked = on_all_cores(pages, "page_id").withColumn("error", page_error())
+    divided = checked.select(
+        *_PAGE_FIELDS,
+        F.when(is_sound, F.col("html")).alias("html"),
+        F.when(~is_sound, F.struct(*pages.columns, "error")).alias(_REJECTED),
     )
-    return parse_pages(checked, base_url, keep=[_REJECTED])
+    return _parse(divided, base_url, WANTED_DOCUMENT, _REJECTED)
 
 
 def split_crawl(crawl: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -80,20 +79,20 @@ def split_crawl(crawl: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_pages(
-    pages: DataFrame,
-    base_url: str = DEFAULT_BASE_URL,
-    wanted: str = WANTED_DOCUMENT,
-    keep: Sequence[str] = (),
+    pages: DataFrame, base_url: str = DEFAULT_BASE_URL, wanted: str = WANTED_DOCUMENT
 ) -> DataFrame:
     """One row per page with an array for each kind of record, null where its kind has none.
 
     Search pages give ``case_overviews``. Detail pages give ``party_table``, ``first_link``,
     ``case_parties``, ``lawyers``, ``judgments`` and ``case_events``. Documents pages give
     ``file_urls``, the links whose text contains ``wanted``. Spark computes only the columns that
-    are used, and passes on those named in ``keep``. The input may be a stream.
+    are used. The input may be a stream.
     """
-    needed = pages.select("page_id", "url", "kind", "location", "html", *keep)
-    flattened = with_markup(on_all_cores(needed, "page_id"))
+    return _parse(on_all_cores(pages.select(*_PAGE_FIELDS, "html"), "page_id"), base_url, wanted)
+
+
+def _parse(pages: DataFrame, base_url: str, wanted: str, *keep: str) -> DataFrame:
+    flattened = with_markup(pages)
     links = F.filter(F.expr(fields.document_links()), lambda link: link.text.contains(wanted))
     file_urls = F.transform(links, lambda link: absolute_url(base_url, link.href))
     return flattened.withColumn("party_table", _on(DETAIL, fields.party_table())).select(
