@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +15,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 18
 _ROW_BYTES = 64
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
@@ -66,7 +70,31 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def by_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
     """Apply a function to a column a slice at a time, which bounds the memory that it needs."""
-    return pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
+    result = pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
+    release_memory()
+    return result
+
+
+def releasing(function: BatchFunction) -> BatchFunction:
+    """A function for ``mapInArrow`` that ends its task with ``release_memory``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return run
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    An executor keeps idle Python workers for each kind of task, and their allocators would
+    otherwise each hold on to the most that any task has ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function.
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def cell_bytes(cells: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

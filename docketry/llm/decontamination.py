@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import hashed_words, multipliers, slices
+from docketry.llm.arrays import hashed_words, multipliers, releasing, slices
 from docketry.llm.corpus import (
     broadcast_if_fits,
     keyed_texts,
@@ -181,7 +181,7 @@ def _seeds(texts: DataFrame, rule: OverlapRule, bloom: Broadcast | None = None)
 
     columns = "seed long, word long, n_words long, around array<long>"
     schema = f"{key.name} {key.dataType.simpleString()}, {columns}"
-    return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(seeds, schema)
+    return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(releasing(seeds), schema)
 
 
 def _normalised(texts: pa.Array) -> pa.Array:

@@ -16,6 +16,7 @@ from docketry.llm.arrays import (
     between_spaces,
     by_slices,
     mapped_characters,
+    releasing,
     run_bounds,
     slices,
 )
@@ -119,7 +120,7 @@ def train_language_model(
         filled = np.flatnonzero(totals)
         yield pa.record_batch({"cell": filled, "n": totals[filled]})
 
-    partial = examples.mapInArrow(count, "cell long, n long")
+    partial = examples.mapInArrow(releasing(count), "cell long, n long")
     filled = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), 1 << hasher.bits), np.float32)
     counts.flat[filled["cell"].to_numpy()] = filled["n"].to_numpy()

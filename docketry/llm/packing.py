@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from docketry.llm.arrays import slices
+from docketry.llm.arrays import releasing, slices
 from docketry.llm.tokens import ID_BYTES, TextEncoder, id_bytes
 
 _NUMBERS = ("sequence_id", "offset", "length", "doc_id", "doc_tokens", "start")
 _PIECES = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | {"ids": pa.binary()})
-_BYTES_PER_ENCODING = 8 << 20
+_BYTES_PER_ENCODING = 4 << 20
 _SEQUENCE_BITS = 36
 
 
@@ -130,7 +130,8 @@ def pack_documents(
         yield _as_batch(packer.finish())
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, from_arrow_schema(_PIECES))
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    return ordered.mapInArrow(releasing(pack), from_arrow_schema(_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:

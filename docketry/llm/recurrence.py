@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import bundle, changes, slices, unbundle
+from docketry.llm.arrays import bundle, changes, release_memory, releasing, slices, unbundle
 from docketry.llm.corpus import n_partitions
 
 MARKS_PER_BUCKET = 1 << 20
@@ -63,22 +63,27 @@ def recurring(
                 yield from bundles(batch[rows])
 
     def compare(bucket: pa.Table) -> pa.Table:
-        is_known = bucket["known"].to_numpy()
-        known, open_ = (unbundle(bucket["marks"].filter(m), layout) for m in (is_known, ~is_known))
-        numbered = open_["check"].astype(np.uint64) << 32 | np.arange(len(open_), dtype=np.uint64)
-        numbered.sort()
-        first = changes(numbered >> 32)
-        repeated = numbered[~(first & np.roll(first, -1))].astype(np.uint32)
-        marks = np.concatenate([known, open_.take(repeated)])
+        marks = _recurring_in(bucket, layout)
+        release_memory()
         owners = marks["owner"].astype("V8").view("<i8")
         return pa.table({"owner": owners} | {name: marks[name].astype("i8") for name in fields})
 
     owned = texts.select(owner(), "text")
-    dealt = owned.mapInArrow(deal, "bucket long, known boolean, marks binary")
+    dealt = owned.mapInArrow(releasing(deal), "bucket long, known boolean, marks binary")
     schema = ", ".join(f"{name} long" for name in ("owner", *fields))
     return dealt.groupBy("bucket").applyInArrow(compare, schema)
 
 
+def _recurring_in(bucket: pa.Table, layout: np.dtype) -> np.ndarray:
+    is_known = bucket["known"].to_numpy()
+    known, others = (unbundle(bucket["marks"].filter(m), layout) for m in (is_known, ~is_known))
+    numbered = others["check"].astype(np.uint64) << 32 | np.arange(len(others), dtype=np.uint64)
+    numbered.sort()
+    first = changes(numbered >> 32)
+    repeated = numbered[~(first & np.roll(first, -1))].astype(np.uint32)
+    return np.concatenate([known, others.take(repeated)])
+
+
 def _records(
     batch: pa.RecordBatch, marks_of: Callable[[pa.Array], Marks], layout: np.dtype
 ) -> tuple[np.ndarray, np.ndarray]:
