@@ -18,9 +18,23 @@ from docketry.llm.packing import pack_documents
 from docketry.llm.queries import END_OF_DOCUMENT, read_corpus_table, tokenizer_file
 from docketry.workspace import materialize
 
+ARROW_BATCH_BYTES = 4 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has set its own size.
+
+    The operators work on small slices anyway, and a batch is held outside the executor's heap
+    twice: once in the JVM and once in the Python worker.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages in ``lang``, and drop the texts that are in none or have no letter."""
+    use_small_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -34,16 +48,19 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the folder's benchmark."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents, and return their pieces as placed in training sequences."""
+    use_small_batches(spark)
     return pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT)
 
 
