@@ -114,7 +114,8 @@ def _retainers(lawyers: DataFrame, parties: DataFrame, *sides: str) -> DataFrame
     client = ("case_code", "party_name")
     clients = parties_on_side(parties, *sides).select("case_code", "name", "party_side").distinct()
     counsel = with_known(lawyers, "lawyer_key", name_key("name")).select(*client, "lawyer_key")
-    return counsel.distinct().join(clients.toDF(*client, "party_side"), list(client))
+    hot = HotKeys.find(lawyers, *client)
+    return hot.join(counsel.distinct(), clients.toDF(*client, "party_side"))
 
 
 def _agents(parties: DataFrame) -> DataFrame:

@@ -46,8 +46,10 @@ def lawyer_lists(lawyers: DataFrame, parties: DataFrame) -> DataFrame:
 
     Lists follow the order of the parties, then that of their lawyers. Both tables are reduced to
     first occurrences before they meet, and so is each list of a very large case before it is
-    collected, so that case gathers nothing but its own output.
+    collected, so that case gathers nothing but its own output. The lawyers of a client who has
+    very many are spread over the tasks of the join.
     """
+    hot = HotKeys.find(lawyers, "case_code")
     clients = (
         with_row_order(parties_on_side(parties, *_CLIENT_SIDES.values()))
         .groupBy(_client("name"))
@@ -70,7 +72,8 @@ def lawyer_lists(lawyers: DataFrame, parties: DataFrame) -> DataFrame:
     }
     stacked = ", ".join(f"'{name}', {role}, {value}" for name, (role, value) in lists.items())
     entries = (
-        counsel.join(clients, "client")
+        _hot_clients(lawyers, hot)
+        .join(counsel, clients)
         .selectExpr(
             "client.case_code",
             "lawyer_order",
@@ -79,7 +82,6 @@ def lawyer_lists(lawyers: DataFrame, parties: DataFrame) -> DataFrame:
         .dropna(subset="party_order")
     )
     order = ["party_order", "lawyer_order"]
-    hot = HotKeys.find(lawyers, "case_code")
     if hot.hashes:
         firsts = first_per_key(entries.where(hot.holds()), ["case_code", "list", "value"], *order)
         entries = entries.where(~hot.holds()).union(firsts)
@@ -91,6 +93,13 @@ def lawyer_lists(lawyers: DataFrame, parties: DataFrame) -> DataFrame:
     return entries.groupBy("case_code").agg(in_order).select("case_code", *texts)
 
 
+def _hot_clients(lawyers: DataFrame, hot_cases: HotKeys) -> HotKeys:
+    """The clients of very many lawyer records. Only a hot case can have one, which saves a scan."""
+    if not hot_cases.hashes:
+        return HotKeys(("client",), {})
+    return HotKeys.find(lawyers.where(hot_cases.holds()).select(_client("party_name")), "client")
+
+
 def with_representation(cases: DataFrame, lawyers: DataFrame, parties: DataFrame) -> DataFrame:
     """Add the flags ``landlord_has_lawyer``, ``tenant_has_lawyer`` and ``agent``.
 

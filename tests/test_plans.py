@@ -8,10 +8,11 @@ from types import SimpleNamespace
 import pytest
 
 from docketry.operators.flat_file import build_flat_file
+from docketry.operators.lawyers import lawyer_lists
 from docketry.plans import cases, pages, snapshots, studies
 from docketry.sources.tables import read_tables
 from docketry.workspace import materialize, shared_dir
-from tests.support import plan_of
+from tests.support import frame, plan_of, records, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,16 @@ def test_number_of_shuffles(at_scale, typical_dir, job, shuffles):
     assert steps(plan_of(job(at_scale, typical_dir)), "Exchange") == shuffles
 
 
+def test_the_many_lawyers_of_one_client_are_spread_over_the_join(at_scale, small_is_hot):
+    names = [f"Lawyer {number}" for number in range(40)]
+    retained = records("name", *zip(names), case_code="A", party_name="Roe, Sam")
+    tenant = records("name party_side", ("Roe, Sam", "Defendant"), case_code="A")
+    lawyers, parties = frame(at_scale, "lawyers", retained), frame(at_scale, "case_parties", tenant)
+    lists = lawyer_lists(lawyers, parties)
+    assert re.search(r"hashpartitioning\(client#\d+, _salt", plan_of(lists))
+    assert rows_of(lists, "tenant_lawyer") == [("; ".join(names),)]
+
+
 def test_a_study_reads_only_the_columns_it_uses(at_scale, typical_dir):
     plan = plan_of(studies.officer_default_rates(at_scale, typical_dir))
     assert "struct<case_code:string,location:string,case_year:int>" in plan
