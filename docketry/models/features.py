@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.cases import latest_cases, moratorium_flag, with_outcome
@@ -13,19 +13,29 @@ from docketry.rules import DEFAULT_RULES, Rules
 from docketry.schemas import Tables
 
 # None of these depends on a case's status or judgments, which are what the models predict.
-FEATURES = ("location", "case_type", "landlord_key", *REPRESENTATION_FLAGS, "oregon_moratorium")
+CATEGORIES = ("location", "case_type")
+FLAGS = (*REPRESENTATION_FLAGS, "oregon_moratorium")
+
+# Landlords are hashed before they are gathered, so no case has more traits of theirs than this.
+N_BUCKETS = 1 << 16
 
 
 def case_features(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per case with a filing date: its ``FEATURES`` and its outcome."""
+    """One row per case with a filing date: its ``FLAGS``, its ``traits`` and its outcome.
+
+    The traits name the case's ``CATEGORIES``, the flags that are set, and each of its landlords.
+    """
+    bucket = F.pmod(F.xxhash64("landlord_key"), N_BUCKETS)
     landlords = named_landlords(tables["case_parties"]).groupBy("case_code")
     return (
         latest_cases(tables["case_overviews"])
         .dropna(subset="filed")
         .withColumn("oregon_moratorium", moratorium_flag(F.col("filed"), rules.state_moratorium))
-        .join(landlords.agg(F.min("landlord_key").alias("landlord_key")), "case_code", "left")
+        .join(landlords.agg(F.collect_set(bucket).alias("landlords")), "case_code", "left")
         .transform(with_representation, tables["lawyers"], tables["case_parties"])
         .transform(with_outcome, tables["judgments"], rules)
+        .withColumn("traits", _traits())
+        .drop("landlords")
     )
 
 
@@ -35,6 +45,15 @@ def evicted_or_dismissed(cases: DataFrame) -> DataFrame:
     return decided.withColumn("label", F.col("judgment_general"))
 
 
-def feature_hasher() -> FeatureHasher:
+def feature_hasher() -> HashingTF:
     """Hashing needs no list of courts or landlords, and takes unseen and null ones as they come."""
-    return FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1 << 15)
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=N_BUCKETS, binary=True)
+
+
+def _traits() -> Column:
+    of_case = F.array(
+        *(F.concat(F.lit(f"{name}="), name) for name in CATEGORIES),
+        *(F.when(F.col(name) == 1, name) for name in FLAGS),
+    )
+    of_landlords = F.transform("landlords", lambda bucket: F.concat(F.lit("landlord="), bucket))
+    return F.array_compact(F.concat(of_case, F.coalesce(of_landlords, F.array())))

@@ -18,7 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.models.features import FEATURES, evicted_or_dismissed, feature_hasher
+from docketry.models.features import evicted_or_dismissed, feature_hasher
 from docketry.workspace import materialize
 
 MAX_DAYS_TO_JUDGMENT = 730
@@ -89,7 +89,7 @@ def predict_days_to_judgment(cases: DataFrame, cutoff: date, model_path: str) ->
 
 
 def _split(cases: DataFrame, target: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    examples = materialize(cases.select("case_code", "filed", target, *FEATURES), "examples")
+    examples = materialize(cases.select("case_code", "filed", target, "traits"), "examples")
     earlier = F.col("filed") < F.lit(cutoff)
     return examples.where(earlier), examples.where(~earlier)
 

@@ -59,6 +59,25 @@ def test_eviction_model_ranks_and_is_calibrated(spark, planted_dir, tmp_path):
     assert PipelineModel.load(str(tmp_path / "eviction_model")).stages
 
 
+def test_eviction_model_learns_from_every_landlord_of_a_case(spark, tmp_path):
+    tables = {"case_overviews": [], "case_parties": [], "judgments": []}
+    owners = [("Stern LLC", "Judgment - General"), ("Mild LLC", "Judgment - General Dismissal")]
+    for number in range(500):
+        owner, kind = owners[number % 2]
+        day = f"{date(2020, 1, 1) + timedelta(2 * number):%m/%d/%Y}"
+        row = {"id": number, "case_year": 2022, "case_code": f"C{number}", "date": day}
+        tables["case_overviews"].append(row)
+        tables["judgments"].append({**row, "case_type": kind})
+        tables["case_parties"] += [
+            {**row, "id": 2 * number + place, "name": name, "party_side": "Plaintiff"}
+            for place, name in enumerate(["Acme Management", owner])
+        ]
+    data_dir = write_folder(tmp_path / "data", **tables)
+    scored = modelling.eviction_judgment_model(spark, data_dir, str(tmp_path / "out"))
+    labels, chances = np.array(rows_of(scored, "label", "probability")).T
+    assert chances[labels == 1].min() > 0.7 and chances[labels == 0].max() < 0.3
+
+
 def test_duration_model_beats_the_median(spark, planted_dir, tmp_path):
     scored = modelling.days_to_judgment_model(spark, planted_dir, str(tmp_path))
     assert_matches_sql(scored.drop("predicted_days"), planted_dir, definition("held_out_durations"))
