@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. An empty table stays empty, and each
-operator's docstring says what it does with nulls and repeated rows.
+but the last return the columns that they were given, whatever their names. Texts are read whole,
+and an empty table stays empty. Where order matters, the least id is first and a null id is last.
 """
 
 from __future__ import annotations
@@ -33,13 +33,20 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages in ``lang``, and drop the texts that are in none or have no letter."""
+    """Learn the languages in ``lang``, and drop the texts that are in none or have no letter.
+
+    So null and empty texts go. A row with a null ``lang`` teaches nothing but is judged like any
+    other, and repeated rows stay or go together.
+    """
     use_small_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated runs of lines, drop documents that have no others, and recount ``n_chars``."""
+    """Cut repeated runs of lines, drop documents that have no others, and recount ``n_chars``.
+
+    Null and empty texts stay. Repeated rows are one document, and each of them gets its result.
+    """
     shortened = remove_repeated_chunks(docs, drop_emptied=True)
     if "n_chars" not in docs.columns:
         return shortened
@@ -47,19 +54,28 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Every row whose text is null or has no words stays. Of other repeated rows, at most one does.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's benchmark."""
+    """Drop the documents that quote the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and return their pieces as placed in training sequences."""
+    """Tokenise the documents, and return their pieces as placed in training sequences.
+
+    A null or empty text is packed as the end-of-document id alone.
+    """
     use_small_batches(spark)
     return pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT)
 
