@@ -1,13 +1,12 @@
 """Remove repeated runs of lines, such as menus, footers and licences, with built-in functions only.
 
-Texts are cut into chunks where a rolling hash over their line hashes says so. Such cuts depend on
-nearby lines alone, so a repeated passage is cut alike wherever it stands.
+A window of two lines rolls over each text, and its hashes are counted over the corpus. A text is
+cut where a stretch of repeated windows begins or ends, so a repeated passage goes whole, whatever
+its length and its neighbours.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,32 +17,34 @@ from docketry.workspace import materialize
 _CHUNK_BYTES = 32
 
 
-def remove_repeated_chunks(
-    documents: DataFrame, window: int = 2, divisor: int = 2, drop_emptied: bool = False
-) -> DataFrame:
+def remove_repeated_chunks(documents: DataFrame, drop_emptied: bool = False) -> DataFrame:
     """The rows with the repeated chunks taken out of ``text``; all else is unchanged.
 
     See ``repeated_chunks`` for what goes. With ``drop_emptied``, so does a row that loses every
     line. Null and empty texts stay as they are.
     """
-    return cut_chunks(documents, repeated_chunks(documents, window, divisor), drop_emptied)
+    return cut_chunks(documents, repeated_chunks(documents), drop_emptied)
 
 
-def repeated_chunks(documents: DataFrame, window: int = 2, divisor: int = 2) -> DataFrame:
-    """Each ``doc`` that loses lines, with its ``chunks`` of ``start`` line and ``n_lines``.
+def repeated_chunks(documents: DataFrame) -> DataFrame:
+    """Each ``doc`` that loses lines, with its disjoint ``chunks`` of ``start`` and ``n_lines``.
 
-    A chunk goes if it has at least two lines that are not blank, and an earlier chunk, of an
-    earlier document or of the same one, has the very same bytes. Lines end at a line feed and are
-    counted from 0. See ``chunks_of`` for ``window`` and ``divisor``, and ``corpus`` for null ids
-    and repeated rows.
+    Every run of lines goes that has at least two that are not blank, if a run with the very same
+    bytes starts earlier, in an earlier document or in the same one. So a line that stands three
+    times in a row is left once. No run begins or ends between two blank lines. Lines end at a line
+    feed and are counted from 0. See ``corpus`` for null ids and repeated rows.
 
-    All chunks are counted by their hash, and only those that share one are shuffled as text.
+    All windows are counted by their hash, and only those that share one are shuffled as text.
     """
     texts = keyed_texts(documents)
 
     def hashed(lines: Column) -> Column:
-        chunks = F.filter(chunks_of(lines, window, divisor), lambda c: _is_multiline(lines, c))
-        return F.transform(chunks, lambda c: c.withField("hash", _chunk_hash(_lines_in(lines, c))))
+        def with_hash(hashes: Column) -> Column:
+            return F.transform(
+                windows_of(lines), lambda w: w.withField("hash", _chunk_hash(_lines_in(hashes, w)))
+            )
+
+        return let(F.transform(lines, lambda line: F.xxhash64(line)), with_hash)
 
     def spelled_out(lines: Column) -> Column:
         return F.transform(
@@ -51,17 +52,19 @@ def repeated_chunks(documents: DataFrame, window: int = 2, divisor: int = 2) ->
         )
 
     with Scratch(documents.sparkSession) as scratch:
-        chunks = scratch.write(texts.select("doc", F.inline(let(_lines(), hashed))), "chunks")
-        shared = chunks.groupBy("hash").count().where("count > 1").select("hash")
-        suspects = spread_join(chunks, shared, ["hash"], "left_semi")
+        windows = scratch.write(texts.select("doc", F.inline(let(_lines(), hashed))), "windows")
+        shared = windows.groupBy("hash").count().where("count > 1").select("hash")
+        suspects = spread_join(windows, shared, ["hash"], "left_semi")
         suspects = scratch.write(_per_document(suspects), "suspects")
         bodies = texts.join(_as_lookup(suspects), "doc").select(
             "doc", F.inline(let(_lines(), spelled_out))
         )
-        earliest = F.min(F.struct("doc", "start")).alias("earliest")
+        place = ["doc", "start", "n_lines"]
+        earliest = F.min(F.struct(*place)).alias("earliest")
         firsts = bodies.groupBy(F.col("body").cast("binary")).agg(earliest).select("earliest.*")
-        later = suspects.select("doc", F.inline("chunks")).join(firsts, ["doc", "start"], "anti")
-        return materialize(_per_document(later), "repeated-chunks")
+        later = suspects.select("doc", F.inline("chunks")).join(firsts, place, "anti")
+        chunks = _per_document(later).withColumn("chunks", let(F.col("chunks"), _merged))
+        return materialize(chunks, "repeated-chunks")
 
 
 def cut_chunks(
@@ -92,47 +95,49 @@ def cut_chunks(
     return with_findings(documents, _as_lookup(chunks), columns, keep)
 
 
-def chunks_of(lines: Column, window: int = 2, divisor: int = 2) -> Column:
-    """The content-defined chunks of an array of lines, each a ``start`` and ``n_lines``.
+def windows_of(lines: Column) -> Column:
+    """The overlapping windows of an array of lines, each a ``start`` and ``n_lines``.
 
-    A line is marked if ``divisor`` divides the rolling hash of the ``window`` lines up to it. A
-    chunk ends at a marked line that follows an unmarked one, unless that leaves a single line at
-    either end of the text. So chunks have two lines or more, and four on average by default.
+    A window reaches from a line that is not blank to the next such line. Where blank lines come
+    before or after it, a further window takes those in. Any run of lines that may go is thus
+    covered by windows that lie inside it, and that repeat wherever the run does.
     """
-    if window < 1 or divisor < 2:
-        raise ValueError("window must be at least 1, and divisor at least 2")
 
-    def marks(hashes: Column) -> Column:
-        def is_marked(_: Column, line: Column) -> Column:
-            terms = (_rotated(F.zeroifnull(F.get(hashes, line - k)), k) for k in range(window))
-            return F.pmod(reduce(lambda a, b: a.bitwiseXOR(b), terms), divisor) == 0
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last - first + 1).alias("n_lines"))
 
-        return F.transform(hashes, is_marked)
+    def between(bounds: Column) -> Column:
+        def ending_at(last: Column, n: Column) -> Column:
+            before, first, after = bounds[n] + 1, bounds[n + 1], bounds[n + 3] - 1
+            spans = F.array(span(before, last), span(first, last), span(first, after))
+            return F.array_distinct(spans)
 
-    def cuts(marked: Column) -> Column:
-        def cut_after(is_marked: Column, line: Column) -> Column:
-            is_inner = line.between(1, F.size(marked) - 3)
-            return F.when(is_inner & is_marked & ~F.get(marked, line - 1), line + 1)
+        lasts = F.slice(bounds, 3, F.greatest(F.size(bounds) - 3, F.lit(0)))
+        return F.flatten(F.transform(lasts, ending_at))
 
-        return F.filter(F.transform(marked, cut_after), F.isnotnull)
+    places = F.transform(lines, lambda line, n: F.when(line.rlike(r"\S"), n))
+    filled = F.filter(places, F.isnotnull)
+    return let(F.concat(F.array(F.lit(-1)), filled, F.array(F.size(lines))), between)
 
-    def between(inner: Column) -> Column:
-        return F.zip_with(
-            F.array_prepend(inner, 0),
-            F.array_append(inner, F.size(lines)),
-            lambda start, end: F.struct(start.alias("start"), (end - start).alias("n_lines")),
-        )
 
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    return let(let(let(hashes, marks), cuts), between)
+def _merged(windows: Column) -> Column:
+    """Sorted windows, joined where they overlap or touch. None ends before an earlier one does."""
 
+    def end(window: Column) -> Column:
+        return window["start"] + window["n_lines"]
 
-def _rotated(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+    def are_apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(end(earlier) < later["start"], F.lit(True))
 
+    return F.zip_with(
+        F.filter(windows, lambda window, n: are_apart(F.get(windows, n - 1), window)),
+        F.filter(windows, lambda window, n: are_apart(window, F.get(windows, n + 1))),
+        lambda first, last: first.withField("n_lines", end(last) - first["start"]),
+    )
 
-def _chunk_hash(lines: Column) -> Column:
-    return F.xxhash64(lines)
+
+def _chunk_hash(line_hashes: Column) -> Column:
+    return F.xxhash64(line_hashes)
 
 
 def _lines() -> Column:
@@ -147,10 +152,6 @@ def _n_lines(chunks: Column) -> Column:
     return F.aggregate(chunks["n_lines"], F.lit(0), lambda total, n_lines: total + n_lines)
 
 
-def _is_multiline(lines: Column, chunk: Column) -> Column:
-    return F.size(F.filter(_lines_in(lines, chunk), lambda line: line.rlike(r"\S"))) >= 2
-
-
 def _per_document(chunks: DataFrame) -> DataFrame:
     listed = F.sort_array(F.collect_set(F.struct("start", "n_lines")))
     return chunks.groupBy("doc").agg(listed.alias("chunks"))

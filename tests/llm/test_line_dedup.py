@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations
 from random import Random
 
 from pyspark.sql import functions as F
 
 from docketry.llm import line_dedup, queries
-from docketry.llm.line_dedup import chunks_of, remove_repeated_chunks
+from docketry.llm.line_dedup import remove_repeated_chunks
 from tests.llm.samples import BLANKS, assert_untouched, documents, prose
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -16,18 +17,21 @@ def lines(random: Random, count: int) -> list[str]:
 
 
 def brute_force(given) -> list[tuple]:
-    """Each row's id and remaining text, from a set of all chunks seen so far."""
-    chunked = given.select("doc_id", "text", chunks_of(F.split("text", "\n", -1))).collect()
+    """Each row's id and remaining text, from a set of all runs of lines, of any length, so far."""
+    rows = rows_of(given, "doc_id", "text")
     seen, results = set(), {}
-    for doc_id, text, chunks in sorted(chunked, key=lambda row: (row[0] is None, row[0])):
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
         if text and (doc_id, text) not in results:
-            own, kept = text.split("\n"), []
-            for chunk in (tuple(own[start : start + size]) for start, size in chunks):
-                if chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2:
-                    kept += chunk
-                seen.add(chunk)
-            results[doc_id, text] = "\n".join(kept)
-    return [(doc_id, results.get((doc_id, text), text)) for doc_id, text, _ in chunked]
+            own, gone = text.split("\n"), set()
+            filled = [bool(line.strip()) for line in own]
+            inner = [n for n in range(1, len(own)) if filled[n - 1] or filled[n]]
+            for start, end in combinations([0, *inner, len(own)], 2):
+                run = tuple(own[start:end])
+                if run in seen and sum(filled[start:end]) >= 2:
+                    gone.update(range(start, end))
+                seen.add(run)
+            results[doc_id, text] = "\n".join(line for n, line in enumerate(own) if n not in gone)
+    return [(doc_id, results.get((doc_id, text), text)) for doc_id, text in rows]
 
 
 def corpus() -> list[tuple]:
@@ -62,17 +66,36 @@ def test_a_passage_is_found_at_every_shift_and_own_lines_stay(spark):
     result = dict(rows_of(shortened, "doc_id", "text"))
     assert result.pop(0) == texts[0]
     for doc_id, text in result.items():
-        assert [line for line in text.split("\n") if line not in passage] == own[doc_id]
-        assert len(text.split("\n")) < len(own[doc_id]) + 15
+        assert text.split("\n") == own[doc_id]
+
+
+def test_short_passages_go_whole_between_different_neighbours(spark):
+    random, texts, expected = Random(6), [], []
+    for size in range(2, 9):
+        passage = lines(random, size)
+        for copy in range(9):
+            before, after = lines(random, (copy + 1) % 3), lines(random, (copy // 3 + 1) % 3)
+            texts.append("\n".join(before + passage + after))
+            expected.append("\n".join(before + after) if copy else texts[-1])
+    given = documents(spark, enumerate(texts))
+    assert sorted(brute_force(given)) == [*enumerate(expected)]
+    assert_rows(remove_repeated_chunks(given).select("doc_id", "text"), [*enumerate(expected)])
+
+
+def test_runs_that_overlap_or_hold_blank_lines_go_whole(spark):
+    random = Random(9)
+    pool = [*lines(random, 12), "", "", "", " "]
+    texts = ["\n".join(random.choices(pool, k=random.randint(1, 14))) for _ in range(300)]
+    given = documents(spark, enumerate([*texts, *["\n\nx\n\ny\n"] * 2, "z\nz\nz"]))
+    assert_rows(remove_repeated_chunks(given).select("doc_id", "text"), brute_force(given))
 
 
-def test_chunks_tile_a_text_and_have_two_lines_at_least(spark):
+def test_every_two_neighbouring_lines_are_a_window(spark):
     random = Random(7)
     given = documents(spark, [(n, "\n".join(lines(random, n))) for n in [*range(1, 40), 4000]])
-    for n_lines, chunks in given.select("doc_id", chunks_of(F.split("text", "\n"))).collect():
-        assert [start + n for start, size in chunks for n in range(size)] == [*range(n_lines)]
-        assert min(size for _, size in chunks) >= min(2, n_lines)
-        assert n_lines < 4000 or 3.5 < n_lines / len(chunks) < 4.5
+    windows = line_dedup.windows_of(F.split("text", "\n"))
+    for n_lines, found in given.select("doc_id", windows).collect():
+        assert found == [(start, 2) for start in range(n_lines - 1)]
 
 
 def test_the_copy_of_a_very_long_text_can_be_dropped(spark):
