@@ -55,6 +55,20 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, tmp_path, monkeypatch
     assert {doc_id for (doc_id,) in rows_of(pieces, "doc_id")} == left
 
 
+def test_a_shared_passage_stays_in_the_first_document_only(spark, tmp_path):
+    random, texts, expected = Random(4), [], []
+    for n_lines in range(3, 7):
+        passage = [prose(random, 20) for _ in range(n_lines)]
+        for copy in range(5):
+            before, after = ([prose(random, 25) for _ in range(n)] for n in (1 + copy, 2))
+            texts.append("\n".join(before + passage + after))
+            expected.append("\n".join(before + after) if copy else texts[-1])
+    folder = data_folder(tmp_path, [*enumerate(texts)], "an item")
+    given = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = rows_of(corpus_pipeline.line_dedup(spark, given, folder), "doc_id", "text", "n_chars")
+    assert sorted(kept) == [(doc_id, text, len(text)) for doc_id, text in enumerate(expected)]
+
+
 def test_an_empty_corpus_packs_to_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [], "an item")).isEmpty()
 
