@@ -40,7 +40,10 @@ _DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}| dot "
 _AT = rf"{_OPEN}(?:at|@){_CLOSE}| @ | at (?=[a-z0-9-]++(?:{_DOT}))"
 
 # Every identifier, disguised or not, holds one of these. Texts without any are skipped.
-_TELLTALE = rf"[0-9@ª\xad²³¹º]|[^\x00-\xff]|(?i:\b(?:dot|{_NAME})\b|at[ \xa0]?[)\]}}>])"
+_TELLTALE = (
+    rf"[0-9@ª\xad²³¹º]|[^\x00-\xff]|(?i:\b(?:dot|{_NAME})\b|at[ \xa0]?[)\]}}>])"
+    r"|[(\[{<][ \xa0]?\.[ \xa0]?[)\]}>]"
+)
 
 
 def _digits(text: str) -> list[int]:

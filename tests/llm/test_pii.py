@@ -87,6 +87,14 @@ def test_ordinary_text_is_left_alone(text):
     assert spans_of(text) == []
 
 
+@pytest.mark.parametrize("stop", ["[.]", " (.) ", "{ . }", "<.>", "[\xa0.\xa0]"])
+def test_an_address_whose_only_telltale_is_a_bracketed_full_stop_is_not_skipped(stop):
+    text = f"john at example{stop}com"  # Made up for the test.
+    (screened,) = pii._spans_of_all(pa.array([text])).to_pylist()
+    assert spans_of(text) == [("email", 0, len(text), True)]
+    assert [tuple(span.values()) for span in screened] == spans_of(text)
+
+
 def test_long_runs_take_linear_time(spark):
     runs = ["a" * 2_000_000 + "@", "7" * 1_000_000, "+1" + " " * 500_000, "0" * 9000 + ".1.1.1"]
     rows = [(n, f"{run}; jo@example.com") for n, run in enumerate(runs)]
