@@ -11,11 +11,20 @@ import pytest
 from docketry.plans import publishing, routines, snapshots
 from docketry.schemas import CASE_TABLES, SCRAPE_SCHEMAS
 from docketry.scrapes import Scrape
+from docketry.sources import csv_records
 from docketry.sources.archive import SnapshotArchive
 from docketry.sources.exports import FILE_NAMES, check_records, export_from_records, read_export
 from docketry.sources.tables import read_table
 from tests.csv_model import export_text, read_in_turn
-from tests.support import assert_rows, csv_lines, files_under, read_rows, records, write_folder
+from tests.support import (
+    assert_rows,
+    csv_lines,
+    files_under,
+    frame,
+    read_rows,
+    records,
+    write_folder,
+)
 
 FIRST, BAD, THIRD = date(2022, 12, 25), date(2023, 1, 1), date(2023, 1, 8)
 
@@ -69,6 +78,55 @@ def test_a_cut_off_quote_costs_only_its_own_line(spark, tmp_path):
     assert_rows(export.rejected, [("case_overviews.csv", 1, '1,"A","cut off')])
 
 
+@pytest.mark.parametrize("sound", ['"{0}","C{0}","style",NA,NA,NA,NA,NA', "{0},C{0},style,,,,,"])
+def test_two_stray_quotes_far_apart_gather_nothing(spark, tmp_path, monkeypatch, sound):
+    gathered = []
+
+    def noting(lines, *keys, gather=csv_records._gathered):
+        gathered.append(lines.count())
+        return gather(lines, *keys)
+
+    monkeypatch.setattr(csv_records, "_gathered", noting)
+    # The first and the last line are damaged on purpose.
+    lines = ['0,A,"cut off', *map(sound.format, range(1, 200_001)), 'stray",,,']
+    folder = write_files(tmp_path, {"case_overviews": "\n".join(lines) + "\n"})
+    export = read_export(spark, folder)
+    assert gathered in ([0, 0], [2, 0])
+    kept = export.tables["case_overviews"].where("case_code = concat('C', row_no - 1)")
+    assert kept.count() == 200_000
+    assert_rows(export.rejected.drop("file_name"), [(1, lines[0]), (200_002, lines[-1])])
+
+
+@pytest.mark.parametrize("repeat_header", [False, True])
+def test_a_folder_of_many_parts_reads_like_one_file(spark, tmp_path, repeat_header):
+    # Damaged on purpose: lines that open, go on with, reopen or close a field, in any order.
+    pieces = ['1,A,"open', "plain", 'say ""hi""', 'a","b', 'c",,"d', 'x"y"z', '"2","B",,,,,,']
+    pieces += ['end",,,,,', 'end",,,,', 'end",,,', ',,,",,,,', '1,A,"open']
+    lines = [f"{line}\n" for line in random.Random(5).choices(pieces, k=3000)]
+    for name in CASE_TABLES:
+        header = ",".join(f'"{column}"' for column in ["", *SCRAPE_SCHEMAS[name].names]) + "\n"
+        folder = tmp_path / FILE_NAMES[name]
+        folder.mkdir()
+        (folder / "_SUCCESS").touch()
+        for part in range(12):
+            top = header if repeat_header or not part else ""
+            (folder / f"part-{part}").write_text(top + "".join(lines[250 * part :][:250]))
+    export = read_export(spark, str(tmp_path))
+    rows, rejected = read_in_turn("".join(lines), "case_overviews")
+    assert sum(str(row).count("\\n") > 1 for row in rows) > 10
+    assert_rows(export.tables["case_overviews"], rows)
+    assert_rows(export.rejected.where("file_name LIKE '%overviews%'").drop("file_name"), rejected)
+
+
+def test_a_later_part_with_other_columns_is_refused(spark, tmp_path):
+    tables = {name: frame(spark, name, []) for name in CASE_TABLES}
+    publishing.write_export(spark, tables, str(tmp_path))
+    later = tmp_path / "judgments.csv" / f"part-{'9' * 80}"
+    later.write_text(",id,case_code,party,case_type,decision,date\n")
+    with pytest.raises(ValueError, match="judgments.csv must start with the header"):
+        read_export(spark, str(tmp_path))
+
+
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     write_files(tmp_path, {})
     (tmp_path / "judgments.csv").write_text(",id,case_code,party,case_type,decision,date\n")
