@@ -21,9 +21,11 @@ from docketry.sources.exports import (
     check_records,
     export_folder,
     export_from_records,
+    is_withdrawn,
     read_export,
     withdraw_export,
 )
+from docketry.sources.ledger import RunLedger
 from docketry.sources.tables import (
     read_table,
     read_tables,
@@ -155,11 +157,13 @@ def rollback_last_run(
     out_dir: str | None = None,
     case_year: int = defaults.CURRENT_YEAR,
     snapshot_date: date = defaults.PREVIOUS_RUN,
+    cascade: bool = False,
 ) -> DataFrame:
-    """Take back one scrape and the export of its date, and return the snapshots that remain.
+    """Take back one scrape and the exports made from it, and return the snapshots that remain.
 
-    If there is no archive under ``out_dir`` yet, it is first built from the table
-    ``overview_history``. See :func:`undo_run` for what becomes of the files.
+    With ``cascade``, the later exports that restored cases from those go too. If there is no
+    archive under ``out_dir`` yet, it is first built from the table ``overview_history``. See
+    :func:`undo_run` for what becomes of the files.
     """
     out_dir = out_dir or new_dir(spark, "rollback_last_run")
     archive, scrape = SnapshotArchive.under(spark, out_dir), Scrape(case_year, snapshot_date)
@@ -167,27 +171,44 @@ def rollback_last_run(
     if not filesystem.find(spark, archive.root, "case_overviews/case_year=*"):
         with own.noting(archive.root, f"*/{scrape.folder}/*"):
             archive.add({"case_overviews": _history(spark, data_dir)})
-    undo_run(spark, out_dir, scrape, own)
+    undo_run(spark, out_dir, scrape, own, cascade)
     return snapshots.snapshot_inventory(archive.read("case_overviews"))
 
 
 def undo_run(
-    spark: SparkSession, out_dir: str, scrape: Scrape, own: filesystem.OwnFiles | None = None
+    spark: SparkSession,
+    out_dir: str,
+    scrape: Scrape,
+    own: filesystem.OwnFiles | None = None,
+    cascade: bool = False,
 ) -> None:
-    """Withdraw a run's export and snapshot, so that no job reads them or restores from them.
+    """Withdraw a scrape's snapshot and the exports whose manifest names it, and nothing else.
+
+    An export without a manifest counts as made from the archived scrapes of its date. Later exports
+    that restored cases from a withdrawn one are logged, or with ``cascade`` withdrawn as well.
 
-    The export goes first, so a stop midway carries nothing forward. Of the run's files, only those
-    that this job itself wrote, ``own``, are removed; any others are marked, and their folders are
-    logged for whoever is to erase them. A missing, half-written or undone run is no error, and an
-    undone one may be published again.
+    The exports go first, the latest leading, so a stop midway carries nothing forward. Of the run's
+    files, only those that this job itself wrote, ``own``, are removed; any others are marked, and
+    their folders are logged for whoever is to erase them. Undoing a missing or undone run changes
+    nothing, a half-written one is undone like any other, and it may then be published again.
     """
-    archive = SnapshotArchive.under(spark, out_dir)
-    export = export_folder(f"{out_dir}/exports", scrape.snapshot_date)
-    withdraw_export(spark, export)
+    archive, ledger = SnapshotArchive.under(spark, out_dir), RunLedger(spark, out_dir)
+    runs = ledger.made_from(scrape)
+    if archive.holds(scrape):
+        runs += ledger.unrecorded(scrape.snapshot_date)
+    for heir in ledger.heirs(runs):
+        if cascade:
+            runs.append(heir)
+        elif not is_withdrawn(spark, heir.folder):
+            _log.warning("may carry cases of the withdrawn scrape: %s", heir.folder)
+
+    for run in reversed(runs):
+        withdraw_export(spark, run.folder)
     archive.withdraw(scrape)
     if own:
         own.remove()
-    for root, folders in ((export, "*"), (archive.root, f"*/{scrape.folder}")):
+    places = [(run.folder, "*") for run in runs] + [(archive.root, f"*/{scrape.folder}")]
+    for root, folders in places:
         if filesystem.find(spark, root, f"{folders}/part-*"):
             _log.warning("withdrawn, but left for you to erase: %s/%s", root, folders)
 

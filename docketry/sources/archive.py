@@ -57,6 +57,12 @@ class SnapshotArchive:
             rows = rows.where(~Scrape.from_folder(marker).holds())
         return rows
 
+    def holds(self, scrape: Scrape) -> bool:
+        """Whether any table has a snapshot of the scrape that is not withdrawn."""
+        folders = filesystem.find(self.spark, self.root, f"*/{scrape.folder}")
+        withdrawn = filesystem.find(self.spark, self.root, f"*/{scrape.folder}/{_WITHDRAWN}")
+        return len(folders) > len(withdrawn)
+
     def withdraw(self, scrape: Scrape) -> None:
         """Take a scrape out of every table, leaving all others untouched.
 
