@@ -25,7 +25,23 @@ DETAIL_TABLES = ("case_parties", "lawyers", "judgments", "case_events")
 DOCUMENT_LINKS = "document_links"
 
 # A child row's id is its case's number times this, plus its position on the page, which is an INT.
-_IDS_PER_CASE = 1 << 31
+IDS_PER_CASE = 1 << 31
+
+
+def case_listings(parsed: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Each listing that names a case, with its place on the search pages and its ``detail_url``."""
+    return (
+        page_records(parsed, "case_overviews", "page_id")
+        .dropna(subset="case_code")
+        .withColumn("detail_url", absolute_url(base_url, "url"))
+    )
+
+
+def refetch_url() -> Column:
+    """The first of a case's two links that leads to no page."""
+    return F.when(F.isnull("detail_page_id"), F.col("detail_url")).when(
+        F.isnull("documents_page_id"), F.col("documents_url")
+    )
 
 
 def link_pages(parsed: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
@@ -34,11 +50,7 @@ def link_pages(parsed: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame
     ``refetch_url`` is the first of its two links, to the details and on to the documents, that
     leads to no stored page.
     """
-    listings = (
-        page_records(parsed, "case_overviews", "page_id")
-        .dropna(subset="case_code")
-        .withColumn("detail_url", absolute_url(base_url, "url"))
-    )
+    listings = case_listings(parsed, base_url)
     listing = F.struct(F.col("page_id").alias("search_page_id"), "detail_url", *OVERVIEW_FIELDS)
     cases = (
         listings.groupBy("case_code")
@@ -65,13 +77,10 @@ def link_pages(parsed: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame
     scans = {"documents_url": fetches, "detail_url": listings}
     hot = run_for_each(parsed.sparkSession, scans, lambda url: HotKeys.find(scans[url], url))
     followed = hot["documents_url"].join(details, documents, "left")
-    refetch_url = F.when(F.isnull("detail_page_id"), F.col("detail_url")).when(
-        F.isnull("documents_page_id"), F.col("documents_url")
-    )
     return (
         hot["detail_url"]
         .join(cases, followed, "left")
-        .withColumn("refetch_url", refetch_url)
+        .withColumn("refetch_url", refetch_url())
         .drop("detail_url", "documents_url")
     )
 
@@ -84,30 +93,46 @@ def case_tables(
     Child ids are unique and follow page order. They build on a number per case rather than on
     the page's id, because two cases may lead to one page.
     """
-    cases = number_rows(links, "case_no", "detail_page_id", "case_code")
-    cases = cases.withColumn("case_year", _year_of_code())
-    row_id = (F.col("case_no") * _IDS_PER_CASE + F.col("position")).alias("id")
-    owner = ("case_no", "case_code", "case_year")
+    cases = number_cases(links)
 
     def pages_of(page_id: str) -> DataFrame:
-        owners = cases.select(*owner, F.col(page_id).alias("page_id")).dropna(subset="page_id")
+        owners = cases.select("case_no", "case_code", F.col(page_id).alias("page_id"))
+        owners = owners.dropna(subset="page_id")
         return HotKeys.find(owners, "page_id").join(owners, parsed)
 
-    tables = {"case_overviews": cases.select("case_code", *OVERVIEW_FIELDS, "case_year")}
     linked = run_for_each(parsed.sparkSession, ("detail_page_id", "documents_page_id"), pages_of)
+    return {"case_overviews": overview_table(cases), **child_tables(*linked.values(), as_in_2018)}
+
+
+def number_cases(links: DataFrame) -> DataFrame:
+    """Give each linked case its ``case_no``, in the order of the detail pages."""
+    return number_rows(links, "case_no", "detail_page_id", "case_code")
+
+
+def overview_table(cases: DataFrame) -> DataFrame:
+    """The winning listings as a stored table."""
+    return cases.select("case_code", *OVERVIEW_FIELDS, _year_of_code())
+
+
+def child_tables(
+    details: DataFrame, documents: DataFrame, as_in_2018: bool = False
+) -> dict[str, DataFrame]:
+    """The records of parsed pages, each of which has the ``case_no`` and code of its case."""
+    owner, tables = ("case_no", "case_code"), {}
+
+    def table(records: DataFrame, *fields: str) -> DataFrame:
+        row_id = (F.col("case_no") * IDS_PER_CASE + F.col("position")).alias("id")
+        return records.select(row_id, "case_code", *fields, _year_of_code())
+
     for name in DETAIL_TABLES:
-        records = page_records(linked["detail_page_id"], name, *owner)
+        records = page_records(details, name, *owner)
         if as_in_2018 and name == "case_parties":
             records = records.withColumn("position", F.col("position_2018"))
         if as_in_2018 and name == "judgments":
             records = records.where("bold_title")
-        tables[name] = records.select(row_id, "case_code", *RECORD_FIELDS[name].names, "case_year")
-    tables[DOCUMENT_LINKS] = (
-        linked["documents_page_id"]
-        .select(*owner, F.posexplode("file_urls").alias("position", "url"))
-        .select(row_id, "case_code", "url", "case_year")
-    )
-    return tables
+        tables[name] = table(records, *RECORD_FIELDS[name].names)
+    urls = documents.select(*owner, F.posexplode("file_urls").alias("position", "url"))
+    return {**tables, DOCUMENT_LINKS: table(urls, "url")}
 
 
 def ingest_summary(tables: Tables) -> DataFrame:
@@ -126,4 +151,5 @@ def ingest_summary(tables: Tables) -> DataFrame:
 
 def _year_of_code() -> Column:
     """The year in which a case was numbered: 2022 for ``22LT...``. Null for other codes."""
-    return F.regexp_extract("case_code", "^([0-9]{2})", 1).try_cast("int") + 2000
+    in_century = F.regexp_extract("case_code", "^([0-9]{2})", 1).try_cast("int")
+    return (in_century + 2000).alias("case_year")

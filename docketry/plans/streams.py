@@ -14,24 +14,43 @@ from docketry.extraction.ingest import ingest_summary
 from docketry.extraction.pages import DEFAULT_BASE_URL
 from docketry.plans import defaults
 from docketry.sources.tables import read_table, require_apart, write_tables
-from docketry.streaming import cases, pages, records
+from docketry.streaming import cases, links, pages, records
 from docketry.streaming.arrivals import backfill
 from docketry.workspace import new_dir
 
 
 def stream_ingest_pages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = DEFAULT_BASE_URL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    base_url: str = DEFAULT_BASE_URL,
+    finish: bool = False,
 ) -> DataFrame:
     """Extract and store pages as they land, ending with the same tables as the batch ingest.
 
-    Pages are parsed while the crawl is still running, and may arrive in any order.
+    Pages are parsed while the crawl is still running, and may arrive in any order. Once it is over,
+    ``finish`` copies the tables into ``out_dir`` as the batch ingest would write and number them.
     """
     out_dir = out_dir or new_dir(spark, "stream_ingest_pages")
     require_apart(spark, data_dir, out_dir)
     stream = backfill(spark, data_dir, "court_pages", out_dir)
-    pages.start_page_ingest(stream, out_dir, base_url).awaitTermination()
-    tables = pages.read_ingested_tables(spark, out_dir, base_url)
-    return ingest_summary(write_tables(spark, tables, out_dir))
+    links.ingest_arrived_pages(stream, out_dir, base_url)
+    if finish:
+        return ingest_summary(write_tables(spark, links.finished_tables(spark, out_dir), out_dir))
+    return ingest_summary(links.read_ingested_tables(spark, out_dir))
+
+
+def stream_link_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = DEFAULT_BASE_URL
+) -> DataFrame:
+    """Link each listed case to its pages as they land, and show the URL that it still waits for.
+
+    The rows with a ``refetch_url`` tell a running crawl what to fetch again.
+    """
+    out_dir = out_dir or new_dir(spark, "stream_link_pages")
+    stream = backfill(spark, data_dir, "court_pages", out_dir)
+    links.ingest_arrived_pages(stream, out_dir, base_url)
+    return links.read_page_links(spark, out_dir)
 
 
 def stream_crawl_progress(
@@ -60,6 +79,20 @@ def stream_store_records(
     return records.stored_per_case(records.read_record_store(spark, out_dir))
 
 
+def stream_rejected_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the feed as it arrives, and list the records that were rejected, with the reason.
+
+    An overview that was stored and then displaced by a late one of lower id is among them.
+    """
+    out_dir = out_dir or new_dir(spark, "stream_rejected_records")
+    stream = backfill(spark, data_dir, "scraped_records", out_dir)
+    records.start_record_store(stream, out_dir).awaitTermination()
+    rejected = records.read_rejected_records(spark, out_dir)
+    return rejected.select("record_id", "snapshot_date", "case_code", "target", "outcome")
+
+
 def stream_status_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -35,10 +35,10 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(resolved)
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file, and refuse to replace one."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file. A stop midway may leave it cut off."""
     file_system, resolved = _resolve(spark, path)
-    with closing(file_system.create(resolved, False)) as stream:
+    with closing(file_system.create(resolved)) as stream:
         stream.write(text.encode())
 
 

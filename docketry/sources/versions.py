@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.sources import filesystem
 
 VERSION = "version"
-BUCKET = "bucket"
 _COMMITTED = "_COMMITTED"
 
 
@@ -23,6 +22,7 @@ class VersionedTable:
 
     spark: SparkSession
     path: str
+    partition_by: str | None = None
 
     def versions(self, before: int | None = None) -> list[int]:
         """The numbers of the complete versions in ascending order, optionally below a bound."""
@@ -34,20 +34,21 @@ class VersionedTable:
         """Whether that version is complete."""
         return bool(filesystem.find(self.spark, self._folder(version), _COMMITTED))
 
-    def folders(self, version: int) -> dict[int | None, str]:
-        """The folder of each bucket of a version, or under None the one that has all its rows."""
+    def folders(self, version: int) -> dict[str | None, str]:
+        """A complete version's folders by partition, or under None if the table has none."""
+        if not self.has(version):
+            return {}
         folder = self._folder(version)
-        buckets = filesystem.find(self.spark, folder, f"{BUCKET}=*")
-        return {int(name.split("=")[1]): f"{folder}/{name}" for name in buckets} or {None: folder}
+        if not self.partition_by:
+            return {None: folder}
+        partitions = filesystem.find(self.spark, folder, f"{self.partition_by}=*")
+        return {partition: f"{folder}/{partition}" for partition in partitions}
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Write the given version, by default the next one, and return it as read back.
-
-        Rows with a column ``bucket`` get a folder for each of its values.
-        """
+        """Write the given version, by default the next one, and return it as read back."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        rows.write.parquet(self._folder(version), "overwrite", [BUCKET] * (BUCKET in rows.columns))
+        rows.write.parquet(self._folder(version), "overwrite", self.partition_by)
         filesystem.touch(self.spark, f"{self._folder(version)}/{_COMMITTED}")
         return self.spark.read.schema(rows.schema).parquet(self._folder(version))
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,11 +13,14 @@ from docketry.analytics.reports import weekly_judgment_counts
 from docketry.functions.dates import parse_date
 from docketry.functions.text import rate_per_100
 from docketry.operators.events import is_hearing
-from docketry.operators.rows import last_per_key, with_known
+from docketry.operators.rows import with_known
 from docketry.rules import DEFAULT_RULES, OPEN_STATUS, Rules
 from docketry.scrapes import SNAPSHOT_COLUMNS
+from docketry.sources import filesystem
 from docketry.sources.census import with_census
-from docketry.streaming.sinks import KeyedTable, RunningTotals, start
+from docketry.streaming.merges import joined_spells, latest_listing
+from docketry.streaming.sinks import KeyedTable, RunningTotals, cached, start
+from docketry.streaming.state import merged_per_case, start_with_summary
 
 
 def start_county_filings(
@@ -24,7 +28,7 @@ def start_county_filings(
 ) -> StreamingQuery:
     """Keep each case's latest listing, and the filings and open cases of each location.
 
-    The state store picks the latest listing. The counts move by the difference between a touched
+    The state store holds the latest listing. The counts move by the difference between a changed
     case's new and old row, so a correction can take a case to another court or out of the count.
     """
     latest = _latest_cases(overviews.sparkSession, out_dir)
@@ -37,15 +41,17 @@ def start_county_filings(
             f"if(status = '{OPEN_STATUS}', {sign}L, 0) AS open_cases",
         )
 
-    def store(touched: DataFrame, batch_id: int) -> None:
-        new = latest.upsert(touched, batch_id)
-        totals.add(counted(new, 1).union(counted(latest.before(batch_id, new), -1)), batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as changed:
+            old, new = (changed.select("case_code", F.inline(side)) for side in ("before", "after"))
+            latest.upsert(new, batch_id)
+            totals.add(counted(new, 1).union(counted(old, -1)), batch_id)
 
     listings = overviews.select(
         "case_code", *SNAPSHOT_COLUMNS, "location", "status", parse_date("date").alias("filed")
     )
-    newest = last_per_key(listings, ["case_code"], "snapshot_date", "case_year")
-    return start("county_filings", newest, out_dir, store, every, "update")
+    changes = merged_per_case(listings, latest_listing)
+    return start("county_filings", changes, out_dir, store, every, "update")
 
 
 def read_county_filings(spark: SparkSession, out_dir: str, census: DataFrame) -> DataFrame:
@@ -60,24 +66,29 @@ def start_weekly_judgments(
 ) -> StreamingQuery:
     """Keep the number of judgments per location, week and type, against fixed overviews.
 
-    Their locations are indexed once at the start, so that a batch looks up only its own cases.
+    Their locations all enter the state store with the job's first batch, and are not read again
+    when it resumes. Each later batch gets from there the locations of its own cases.
     """
-    courts = KeyedTable(judgments.sparkSession, f"{out_dir}/case_locations", ["case_code"])
-    listings = F.collect_list(F.struct("location")).alias("listings")
-    indexed = courts.upsert(overviews.groupBy("case_code").agg(listings), 0)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        concerned = courts.before(1, batch, indexed).select("case_code", F.inline("listings"))
+    spark, folder = judgments.sparkSession, f"{out_dir}/case_locations"
+    courts = overviews.select("case_code", F.struct("location").alias("listing"))
+    if not filesystem.is_complete(spark, folder):
+        courts.write.parquet(folder, "overwrite")
+        filesystem.mark_complete(spark, folder)
+
+    def store(batch: DataFrame, cases: DataFrame, batch_id: int) -> None:
+        concerned = cases.select("case_code", F.inline("listings"))
         counts = weekly_judgment_counts(batch, concerned, since)
-        _weekly_judgments(batch.sparkSession, out_dir).add(counts, batch_id)
-
-    return start(
-        "weekly_judgments",
-        judgments.select("case_code", "case_type", "date"),
-        out_dir,
-        store,
-        every,
+        _weekly_judgments(spark, out_dir).add(counts, batch_id)
+
+    rows = judgments.select("case_code", "case_type", "date")
+    listings = (
+        spark.readStream.schema(courts.schema)
+        .parquet(folder)
+        .unionByName(rows.select("case_code"), allowMissingColumns=True)
+        .groupBy("case_code")
+        .agg(F.collect_list("listing").alias("listings"))
     )
+    return start_with_summary("weekly_judgments", rows, listings, out_dir, store, every)
 
 
 def read_weekly_judgments(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -94,52 +105,24 @@ def start_docket_spells(
 ) -> StreamingQuery:
     """Keep each case's spells of activity: runs of events at most ``max_gap_days`` apart.
 
-    Every event is a spell of one day that is merged with its case's stored spells, so a late one
-    can extend a spell or join two. Spark's session windows would need a watermark for this.
+    Every event is a spell of one day that is merged with its case's spells in the state store, so a
+    late one can extend a spell or join two. Spark's session windows would need a watermark.
     """
-    spell = F.struct("first_date", "last_date", "n_events", "n_hearings")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        cases = _spells(batch.sparkSession, out_dir)
-        pieces = batch.union(cases.before(batch_id, batch)).select("case_code", F.inline("spells"))
-        merged = merge_spells(pieces, max_gap_days).groupBy("case_code")
-        cases.upsert(merged.agg(F.collect_list(spell).alias("spells")), batch_id)
-
-    one_day_spells = (
-        with_known(events.dropna(subset="case_code"), "first_date", parse_date("date"))
-        .withColumns(
-            {
-                "last_date": F.col("first_date"),
-                "n_events": F.lit(1).cast("long"),
-                "n_hearings": is_hearing(rules).cast("long"),
-            }
-        )
-        .select("case_code", F.array(spell).alias("spells"))
-    )
-    return start("docket_spells", one_day_spells, out_dir, store, every)
-
 
-def merge_spells(spells: DataFrame, max_gap_days: int) -> DataFrame:
-    """Join a case's spells that overlap or lie at most ``max_gap_days`` apart.
+    def store(cases: DataFrame, batch_id: int) -> None:
+        _spells(cases.sparkSession, out_dir).upsert(cases, batch_id)
 
-    Spells that start on one day are combined first, so the window is bounded by the calendar.
-    """
-    totals = (
-        F.max("last_date").alias("last_date"),
-        F.sum("n_events").alias("n_events"),
-        F.sum("n_hearings").alias("n_hearings"),
-    )
-    by_start = Window.partitionBy("case_code").orderBy("first_date")
-    active_until = F.max("last_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spells.groupBy("case_code", "first_date")
-        .agg(*totals)
-        .withColumn("after_gap", F.datediff("first_date", active_until) > max_gap_days)
-        .withColumn("spell_no", F.count_if("after_gap").over(by_start))
-        .groupBy("case_code", "spell_no")
-        .agg(F.min("first_date").alias("first_date"), *totals)
-        .drop("spell_no")
+    dated = with_known(events.dropna(subset="case_code"), "first_date", parse_date("date"))
+    one_day_spells = dated.select(
+        "case_code",
+        "first_date",
+        F.col("first_date").alias("last_date"),
+        F.lit(1).cast("long").alias("n_events"),
+        is_hearing(rules).cast("long").alias("n_hearings"),
     )
+    merged = merged_per_case(one_day_spells, partial(joined_spells, max_gap_days=max_gap_days))
+    spells = merged.selectExpr("case_code", "after AS spells")
+    return start("docket_spells", spells, out_dir, store, every, "update")
 
 
 def read_docket_spells(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -2,48 +2,83 @@
 
 from __future__ import annotations
 
-from zlib import crc32
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docketry.extraction.ingest import case_tables, link_pages
-from docketry.extraction.pages import DEFAULT_BASE_URL, is_complete, parse_crawl, split_crawl
-from docketry.sources.versions import VersionedTable
+from docketry.extraction.ingest import DETAIL_TABLES, case_listings
+from docketry.extraction.pages import (
+    DEFAULT_BASE_URL,
+    DETAIL,
+    DOCUMENTS,
+    SEARCH,
+    absolute_url,
+    is_complete,
+    parse_crawl,
+    parse_pages,
+    sound_pages,
+    split_crawl,
+)
+from docketry.operators.rows import first_per_key
+from docketry.schemas import SCHEMAS
+from docketry.sources import filesystem
 from docketry.streaming.sinks import BatchLog, KeyedTable, start
+from docketry.streaming.state import start_with_summary
+from docketry.workspace import run_together
 
 
-def start_page_ingest(
+def start_page_extraction(
     pages: DataFrame, out_dir: str, base_url: str = DEFAULT_BASE_URL, every: str | None = None
 ) -> StreamingQuery:
-    """Store the records of each sound page, and quarantine the other pages, as they arrive."""
+    """Store the records of the pages that lead when they arrive, and quarantine unusable pages.
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        _crawl(batch.sparkSession, out_dir).append(parse_crawl(batch, base_url), batch_id)
-
-    return start("page_ingest", pages, out_dir, store, every)
+    The state store holds the lowest ``page_id`` that lists each case, and that was fetched from
+    each URL. So a case that is listed again, or a page that is fetched again, adds nothing, unless
+    it arrives late with a lower id. :mod:`docketry.streaming.links` takes the records from here.
+    """
+    spark, sound = pages.sparkSession, sound_pages(pages)
+
+    def store(crawl: DataFrame, winners: DataFrame, batch_id: int) -> None:
+        parsed, rejected = split_crawl(crawl)
+        # A replayed batch adds its records a second time, which changes no link.
+        writes = [
+            partial(records.write.parquet, _extracted(out_dir, kind), "append")
+            for kind, records in _leading(parsed, winners, base_url).items()
+        ]
+        quarantine = partial(_rejected(spark, out_dir).append, rejected, batch_id)
+        run_together(spark, [*writes, quarantine])
+
+    is_search = F.col("kind") == SEARCH
+    listings = case_listings(parse_pages(sound.where(is_search)))
+    winners = (
+        sound.where(~is_search)
+        .selectExpr("kind", "url AS key", "page_id")
+        .union(listings.select(F.lit(SEARCH), "case_code", "page_id"))
+        .groupBy("kind", "key")
+        .agg(F.min("page_id").alias("page_id"))
+    )
+    crawl = parse_crawl(pages, base_url)
+    return start_with_summary("page_ingest", crawl, winners, out_dir, store, every)
 
 
-def read_ingested_tables(
-    spark: SparkSession, out_dir: str, base_url: str = DEFAULT_BASE_URL
+def extracted_records(
+    spark: SparkSession, out_dir: str, files_per_batch: int = 1000
 ) -> dict[str, DataFrame]:
-    """The case tables of all pages stored so far, equal to those of a batch ingest.
-
-    Links are followed at the first reading after a batch, and kept for later ones. So a page may
-    arrive before or long after the one that leads to it.
-    """
-    batch_id = _crawl(spark, out_dir).last_batch()
-    parsed, _ = split_crawl(_crawl(spark, out_dir).read(batch_id))
-    links = VersionedTable(spark, f"{out_dir}/links/{crc32(base_url.encode()):08x}")
-    if not links.has(batch_id):
-        links.write(link_pages(parsed, base_url), batch_id)
-    return case_tables(parsed, links.current(before=batch_id + 1))
+    """For each kind of page, a stream of what :func:`start_page_extraction` stores."""
+    nothing = parse_pages(spark.createDataFrame([], SCHEMAS["court_pages"]))
+    streams = {}
+    for kind, like in _leading(nothing, nothing.withColumnRenamed("url", "key"), "").items():
+        filesystem.mark_complete(spark, _extracted(out_dir, kind))
+        reader = spark.readStream.schema(like.schema).option("maxFilesPerTrigger", files_per_batch)
+        streams[kind] = reader.parquet(_extracted(out_dir, kind))
+    return streams
 
 
 def read_rejected_pages(spark: SparkSession, out_dir: str) -> DataFrame:
     """The pages quarantined so far, with their ``error``."""
-    return split_crawl(_crawl(spark, out_dir).read())[1]
+    return _rejected(spark, out_dir).read()
 
 
 def start_crawl_progress(
@@ -80,8 +115,31 @@ def read_crawl_progress(spark: SparkSession, out_dir: str) -> DataFrame:
     return _progress(spark, out_dir).read()
 
 
-def _crawl(spark: SparkSession, out_dir: str) -> BatchLog:
-    return BatchLog(spark, f"{out_dir}/parsed_pages")
+def _leading(parsed: DataFrame, winners: DataFrame, base_url: str) -> dict[str, DataFrame]:
+    """By kind of page, the listings and pages of a batch that have the lowest id so far."""
+    listings = first_per_key(case_listings(parsed, base_url), ["case_code"], "page_id", "position")
+    cases = winners.where(F.col("kind") == SEARCH).selectExpr("key AS case_code", "page_id")
+    pages = parsed.join(winners.selectExpr("key AS url", "page_id"), ["url", "page_id"], "semi")
+    return {
+        SEARCH: listings.join(cases, ["case_code", "page_id"], "left_semi"),
+        DETAIL: pages.where(F.col("kind") == DETAIL).select(
+            F.col("url").alias("detail_url"),
+            F.col("page_id").alias("detail_page_id"),
+            absolute_url(base_url, "first_link").alias("documents_url"),
+            *DETAIL_TABLES,
+        ),
+        DOCUMENTS: pages.where(F.col("kind") == DOCUMENTS).selectExpr(
+            "url AS documents_url", "page_id AS documents_page_id", "file_urls"
+        ),
+    }
+
+
+def _extracted(out_dir: str, kind: str) -> str:
+    return f"{out_dir}/extracted/{kind}"
+
+
+def _rejected(spark: SparkSession, out_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{out_dir}/rejected_pages")
 
 
 def _progress(spark: SparkSession, out_dir: str) -> KeyedTable:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +20,17 @@ from docketry.operators.feed import (
     with_route,
 )
 from docketry.operators.rows import count_per_key, first_per_key
-from docketry.operators.skew import HotKeys
+from docketry.operators.skew import HotKeys, spread_join
 from docketry.schemas import TABLE_OF_KIND, Tables
-from docketry.streaming.sinks import BatchLog, KeyedTable, cached, start
-from docketry.workspace import run_together
+from docketry.streaming.merges import first_per_scrape
+from docketry.streaming.sinks import BatchLog, KeyedTable, start
+from docketry.streaming.state import merged_per_case, start_with_summary
+from docketry.workspace import run_for_each
 
 _CHILD_KINDS = tuple(kind for kind in TABLE_OF_KIND if kind != "overview")
 _DETAIL_KINDS = ("party", "lawyer", "judgment", "event")
+_SLOT = [*OVERVIEW_KEY, "slot"]
+_UNANSWERED = "(last_here >= moment OR first_next <= deadline) IS NOT TRUE"
 
 
 def start_record_store(
@@ -35,48 +38,46 @@ def start_record_store(
 ) -> StreamingQuery:
     """Store each record in its table exactly once, and quarantine the rejected ones.
 
-    Spark's state store remembers the ids it has seen. An overview with a lower id displaces the
-    stored one of its case and scrape, which then joins the quarantine as a duplicate.
+    Spark's state store remembers the ids it has seen, and the lowest id among the overviews of each
+    scrape and case. An overview is stored if it has that id when it arrives. One with a lower id
+    displaces it later, and it then counts as quarantined. All tables are partitioned by scrape.
     """
     spark = records.sparkSession
-    overviews = _overviews(spark, out_dir)
-
-    def store_overviews(routed: DataFrame, batch_id: int) -> None:
-        listed = routed.where(is_stored("overview"))
-        contenders = listed.unionByName(overviews.before(batch_id, listed))
-        winners = overviews.upsert(first_per_key(contenders, OVERVIEW_KEY, "record_id"), batch_id)
-        beaten = contenders.join(winners.select("record_id"), "record_id", "left_anti")
-        rejected = routed.where(F.col("outcome") != STORED).unionByName(
-            beaten.withColumn("outcome", F.lit(DUPLICATE_KEY))
-        )
-        _rejected(spark, out_dir).append(rejected, batch_id)
-
-    def store_children(routed: DataFrame, batch_id: int, kind: str) -> None:
-        _children(spark, out_dir, kind).append(stored_rows(routed, kind), batch_id)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as routed:
-            writes = [partial(store_children, routed, batch_id, kind) for kind in _CHILD_KINDS]
-            run_together(spark, [partial(store_overviews, routed, batch_id), *writes])
+    def store(routed: DataFrame, winners: DataFrame, batch_id: int) -> None:
+        listed, winning = routed.where(is_stored("overview")), winners.select("record_id")
+        beaten = _as_duplicates(listed.join(winning, "record_id", "left_anti"))
+        tables = {
+            "case_overviews": listed.join(winning, "record_id", "left_semi"),
+            **{TABLE_OF_KIND[kind]: stored_rows(routed, kind) for kind in _CHILD_KINDS},
+            "rejected_records": routed.where(F.col("outcome") != STORED).unionByName(beaten),
+        }
+        logs = {name: _by_scrape(spark, out_dir, name) for name in tables}
+        run_for_each(spark, tables, lambda name: logs[name].append(tables[name], batch_id))
 
-    return start("record_store", with_route(distinct_records(records)), out_dir, store, every)
+    overviews = with_route(records).where(is_stored("overview"))
+    winners = overviews.groupBy(*OVERVIEW_KEY).agg(F.min("record_id").alias("record_id"))
+    routed = with_route(distinct_records(records))
+    return start_with_summary("record_store", routed, winners, out_dir, store, every)
 
 
 def read_record_store(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The six tables as stored so far, equal to those that the batch job writes."""
-    tables = {
-        TABLE_OF_KIND[kind]: _children(spark, out_dir, kind).read() for kind in _CHILD_KINDS
-    }
+    tables = {name: _by_scrape(spark, out_dir, name).read() for name in TABLE_OF_KIND.values()}
+    winners = first_per_key(tables["case_overviews"], OVERVIEW_KEY, "record_id")
     return {
-        "case_overviews": stored_rows(_overviews(spark, out_dir).read(), "overview"),
         **tables,
+        "case_overviews": stored_rows(winners, "overview"),
         "case_files": with_file_ids(tables["case_files"]),
     }
 
 
 def read_rejected_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The records quarantined so far, with their ``outcome``."""
-    return _rejected(spark, out_dir).read()
+    """The records quarantined so far, displaced overviews included, with their ``outcome``."""
+    stored = _by_scrape(spark, out_dir, "case_overviews").read()
+    winning = stored.groupBy(*OVERVIEW_KEY).agg(F.min("record_id").alias("record_id"))
+    displaced = _as_duplicates(stored.join(winning.select("record_id"), "record_id", "left_anti"))
+    return _by_scrape(spark, out_dir, "rejected_records").read().unionByName(displaced)
 
 
 def stored_per_case(tables: Tables) -> DataFrame:
@@ -101,8 +102,9 @@ def start_status_changes(
 ) -> StreamingQuery:
     """Keep the changes of status from each of a case's sightings to the next.
 
-    A sighting is the case's first overview in a scrape. A case's row holds one per scrape and is
-    worked out anew whenever the case is seen, so a late record can add, alter or withdraw a change.
+    A sighting is the case's first overview in a scrape. The state store holds one per case and
+    scrape, and a case's changes are worked out anew whenever it gains one or a lower id displaces
+    one. So a late record can add, alter or withdraw a change.
     """
     changes = """
         filter(
@@ -113,21 +115,14 @@ def start_status_changes(
                 seen.status AS new_status)),
             step -> step.previous_date IS NOT NULL AND NOT step.old_status <=> step.new_status)
     """
-    sighting = F.struct("snapshot_date", "record_id", "status")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        cases = _status_changes(batch.sparkSession, out_dir)
-        seen = batch.union(cases.before(batch_id, batch)).select("case_code", F.inline("sightings"))
-        merged = (
-            first_per_key(seen, OVERVIEW_KEY, "record_id")
-            .groupBy("case_code")
-            .agg(F.sort_array(F.collect_list(sighting)).alias("sightings"))
-        )
-        cases.upsert(merged.withColumn("changes", F.expr(changes)), batch_id)
 
-    listings = filled_records(records, "overview")
-    sightings = listings.select("case_code", F.array(sighting).alias("sightings"))
-    return start("status_changes", sightings, out_dir, store, every)
+    def store(cases: DataFrame, batch_id: int) -> None:
+        _status_changes(cases.sparkSession, out_dir).upsert(cases, batch_id)
+
+    listings = filled_records(records, "overview").select(*OVERVIEW_KEY, "record_id", "status")
+    seen = merged_per_case(listings, first_per_scrape).withColumnRenamed("after", "sightings")
+    changed = seen.selectExpr("case_code", f"{changes} AS changes")
+    return start("status_changes", changed, out_dir, store, every, "update")
 
 
 def read_status_changes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -145,31 +140,22 @@ def start_missing_details(
 
     Time is cut into slots of that length. An overview is answered if the last detail of its own
     slot is not before it, or the first of the next slot is soon enough. So only those two times
-    are remembered per case and slot, and the range join becomes a join on equal keys.
+    are kept in the state store, per case and slot, and the range join becomes one on equal keys.
+    An overview is listed if it has no answer when it arrives. When details of its slot follow in a
+    later batch, their times are noted beside the list, and strike it off.
     """
-    span = patience // timedelta(microseconds=1)
-    key = [*OVERVIEW_KEY, "slot"]
-    slots = KeyedTable(records.sparkSession, f"{out_dir}/detail_times", key)
-    unanswered = _unanswered(records.sparkSession, out_dir)
-    answered = f"last_here >= moment OR first_next <= moment + {span}"
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        # An overview adds no time, but touching its slot fetches the details that came before it.
-        times = batch.selectExpr(*key, "if(kind = 'overview', NULL, moment) AS detail").selectExpr(
-            *OVERVIEW_KEY,
-            "stack(2, slot, detail, NULL, slot - 1, NULL, detail) AS (slot, last_here, first_next)",
-        )
-        touched = (
-            times.union(slots.before(batch_id, times))
-            .groupBy(key)
-            .agg(F.max("last_here").alias("last_here"), F.min("first_next").alias("first_next"))
-        )
-        listed = batch.where(F.col("kind") == "overview").withColumn("waits", F.lit(True))
-        known = slots.upsert(touched, batch_id)
-        waiting = unanswered.before(batch_id, known, listed).where("waits").union(listed)
-        checked = HotKeys.find(waiting, *key).join(distinct_records(waiting), known, "left")
-        checked = checked.withColumn("waits", F.expr(f"({answered}) IS NOT TRUE"))
-        unanswered.upsert(checked.select(listed.columns), batch_id)
+    spark, span = records.sparkSession, patience // timedelta(microseconds=1)
+
+    def store(listed: DataFrame, slots: DataFrame, batch_id: int) -> None:
+        checked = HotKeys.find(listed, *_SLOT).join(distinct_records(listed), slots)
+        arrived = listed.groupBy(_SLOT).agg(F.count("*").alias("n_listed"))
+        awaited = slots.where("n_listed > 0").join(arrived, [*_SLOT, "n_listed"], "left_anti")
+        tables = {
+            "unanswered": checked.where(_UNANSWERED).select(listed.columns),
+            "late_answers": awaited.dropna(how="all", subset=["last_here", "first_next"]),
+        }
+        logs = {name: _by_scrape(spark, out_dir, name) for name in tables}
+        run_for_each(spark, tables, lambda name: logs[name].append(tables[name], batch_id))
 
     timed = (
         records.where(F.isnotnull("case_code") & F.col("kind").isin("overview", *_DETAIL_KINDS))
@@ -177,30 +163,38 @@ def start_missing_details(
         .withColumn("moment", F.unix_micros("scraped_at"))
         .withColumn("slot", F.expr(f"(moment - pmod(moment, {span})) div {span}"))
     )
-    return start("missing_details", timed, out_dir, store, every)
+    is_overview = F.col("kind") == "overview"
+    reached = F.when(is_overview, F.array("slot")).otherwise(F.array("slot", F.col("slot") - 1))
+    slots = (
+        timed.select(*OVERVIEW_KEY, "kind", "moment", F.posexplode(reached).alias("back", "slot"))
+        .groupBy(_SLOT)
+        .agg(
+            F.count_if(is_overview).alias("n_listed"),
+            F.expr("max(moment) FILTER (WHERE kind <> 'overview' AND back = 0) AS last_here"),
+            F.expr("min(moment) FILTER (WHERE back = 1) AS first_next"),
+        )
+    )
+    listed = timed.where(is_overview).withColumn("deadline", F.col("moment") + span)
+    return start_with_summary("missing_details", listed, slots, out_dir, store, every)
 
 
 def read_missing_details(spark: SparkSession, out_dir: str) -> DataFrame:
     """The overviews that are unanswered so far."""
-    waiting = _unanswered(spark, out_dir).read().where("waits")
+    listed = _by_scrape(spark, out_dir, "unanswered").read()
+    answers = _by_scrape(spark, out_dir, "late_answers").read().groupBy(_SLOT)
+    times = F.max("last_here").alias("last_here"), F.min("first_next").alias("first_next")
+    checked = spread_join(listed, answers.agg(*times), _SLOT, "left")
+    waiting = distinct_records(checked.where(_UNANSWERED))
     return waiting.select("record_id", "case_code", "snapshot_date", "scraped_at", "url")
 
 
-def _overviews(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{out_dir}/case_overviews", OVERVIEW_KEY)
-
+def _by_scrape(spark: SparkSession, out_dir: str, name: str) -> BatchLog:
+    return BatchLog(spark, f"{out_dir}/{name}", "snapshot_date")
 
-def _children(spark: SparkSession, out_dir: str, kind: str) -> BatchLog:
-    return BatchLog(spark, f"{out_dir}/{TABLE_OF_KIND[kind]}")
 
-
-def _rejected(spark: SparkSession, out_dir: str) -> BatchLog:
-    return BatchLog(spark, f"{out_dir}/rejected_records")
+def _as_duplicates(routed: DataFrame) -> DataFrame:
+    return routed.withColumn("outcome", F.lit(DUPLICATE_KEY))
 
 
 def _status_changes(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/status_changes", ["case_code"])
-
-
-def _unanswered(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{out_dir}/unanswered", ["record_id"], [*OVERVIEW_KEY, "slot"])

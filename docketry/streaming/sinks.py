@@ -1,24 +1,26 @@
 """Tables that micro-batches write exactly once.
 
-A batch writes the version that bears its number and reads only earlier versions. So a batch that
-is replayed after a stop sees what it saw the first time and overwrites its own output.
+A batch writes the version that bears its number, so one that is replayed after a stop overwrites
+its own output. It looks up no key in these tables. Apart from a report's few running totals, what a
+job must remember is kept in Spark's state store, as :mod:`docketry.streaming.state` describes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docketry.operators.rows import last_per_key
-from docketry.sources.versions import BUCKET, VersionedTable
+from docketry.operators.rows import last_per_key, union_all
+from docketry.sources import filesystem
+from docketry.sources.versions import VERSION, VersionedTable
 
 BATCHES_PER_COMPACTION = 20
-ROWS_PER_BUCKET = 250_000
-_MAX_BUCKET_BITS = 16
+ROWS_PER_TASK = 25_000
 _BATCH = "batch_id"
 
 
@@ -43,9 +45,12 @@ def start(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Rows that a batch uses several times, computed once and released afterwards."""
+    """Rows that a batch uses several times, computed once beforehand and released afterwards.
+
+    They come in as many partitions as their number calls for, so a small batch writes few files.
+    """
     try:
-        yield rows.persist()
+        yield rows.coalesce(rows.persist().count() // ROWS_PER_TASK + 1)
     finally:
         rows.unpersist()
 
@@ -54,22 +59,27 @@ class BatchLog:
     """The rows that the batches added, in few folders however old the stream is.
 
     Every ``BATCHES_PER_COMPACTION`` batches are merged into one version, as many of those into one
-    again, and so on. A row is thus rewritten only a few times in its life.
+    again, and so on. A row is thus rewritten only a few times in its life. In a partitioned log, a
+    batch merges only the partitions that it adds to, and opens no file of any other.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._changes = VersionedTable(spark, f"{path}/changes")
-        self._compacted = VersionedTable(spark, f"{path}/compacted")
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows and return them as written."""
-        written = self._write(self._changes, rows, batch_id)
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+        self._spark, self._path = spark, path
+        self._changes = VersionedTable(spark, f"{path}/changes", partition_by)
+        self._compacted = VersionedTable(spark, f"{path}/compacted", partition_by)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows."""
+        if not filesystem.is_complete(self._spark, self._path):
+            # A partitioned table without rows has no file that could tell its columns.
+            filesystem.write_text(self._spark, f"{self._path}/_SCHEMA", rows.schema.toDDL())
+            filesystem.mark_complete(self._spark, self._path)
+        self._changes.write(rows, batch_id)
         if (span := _span(batch_id)) > 1:
-            folders = self._folders(range(batch_id + 1 - span, batch_id))
-            earlier = self._scan([folder for _, folder in folders], written)
-            self._write(self._compacted, self._merged(earlier.unionByName(written)), batch_id)
-        return written
+            own = self._changes.folders(batch_id)
+            folders = self._folders(range(batch_id + 1 - span, batch_id), own)
+            folders[self._changes] += own.values()
+            self._compacted.write(self._scan(folders).hint("rebalance"), batch_id)
 
     def last_batch(self) -> int:
         """The number of the newest complete batch."""
@@ -79,78 +89,50 @@ class BatchLog:
 
     def read(self, until: int | None = None) -> DataFrame:
         """The table as of a batch, by default the newest."""
-        batches = range((self.last_batch() if until is None else until) + 1)
-        return self._merged(self._spark.read.parquet(*(path for _, path in self._folders(batches))))
-
-    def _folders(self, batches: range) -> Iterator[tuple[int | None, str]]:
-        """The bucket and path of each folder of the fewest versions that hold those batches."""
-        batch_id = batches.stop - 1
-        while batch_id in batches:
-            if _span(batch_id) > 1 and self._compacted.has(batch_id):
-                yield from self._compacted.folders(batch_id).items()
-                batch_id -= _span(batch_id)
-            else:
-                if self._changes.has(batch_id):
-                    yield from self._changes.folders(batch_id).items()
-                batch_id -= 1
-
-    def _scan(self, folders: list[str], like: DataFrame) -> DataFrame:
-        return self._spark.read.schema(like.schema).parquet(*folders) if folders else like.limit(0)
-
-    def _write(self, table: VersionedTable, rows: DataFrame, batch_id: int) -> DataFrame:
-        return table.write(rows, batch_id)
+        return self._scan(self._folders(range((self.last_batch() if until is None else until) + 1)))
+
+    def _folders(
+        self, batches: range, partitions: Collection[str | None] | None = None
+    ) -> dict[VersionedTable, list[str]]:
+        """The fewest folders that hold those batches, of all partitions or of some."""
+        folders, found_from = defaultdict(list), defaultdict(lambda: batches.stop)
+        for batch_id in (number for number in reversed(batches) if number < found_from[None]):
+            for table, span in ((self._compacted, _span(batch_id)), (self._changes, 1)):
+                for partition, folder in table.folders(batch_id).items():
+                    is_wanted = partitions is None or partition in partitions
+                    if is_wanted and batch_id < found_from[partition]:
+                        folders[table].append(folder)
+                        found_from[partition] = batch_id + 1 - span
+        return folders
+
+    def _scan(self, folders: dict[VersionedTable, list[str]]) -> DataFrame:
+        reader = self._spark.read.schema(filesystem.read_text(self._spark, f"{self._path}/_SCHEMA"))
+        scans = [
+            reader.option("basePath", table.path).parquet(*paths).drop(VERSION)
+            for table, paths in folders.items()
+            if paths
+        ]
+        return self._merged(union_all([reader.parquet().limit(0), *scans]))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows
 
 
 class KeyedTable(BatchLog):
-    """One current row per key: a batch writes the keys it touches, and reads take the newest.
+    """One current row per key: a batch writes the keys it changes, and reads take the newest."""
 
-    A large version is split into buckets by a hash of the ``lookup`` columns, by default the keys.
-    A batch reads only the buckets that its own rows fall in, so its cost follows its size.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], lookup: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         super().__init__(spark, path)
-        self._keys, self._lookup = list(keys), list(lookup or keys)
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the new row of each key and return those rows as written."""
-        return self.append(_stamped(rows, batch_id), batch_id).drop(_BATCH)
-
-    def before(self, batch_id: int, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-        """What the table held before the batch for the lookup values of ``rows``.
-
-        It comes in the columns of ``like``, or else in those of ``rows``.
-        """
-        like, touched = like or rows, rows.select(self._lookup).distinct()
-        folders, wanted = list(self._folders(range(batch_id))), {None}
-        if bits := max((bucket.bit_length() - 1 for bucket, _ in folders if bucket), default=0):
-            finest = touched.select(self._bucket(bits)).distinct().collect()
-            wanted |= {bucket >> coarser for (bucket,) in finest for coarser in range(bits)}
-        paths = [path for bucket, path in folders if bucket in wanted]
-        earlier = self._scan(paths, _stamped(like, batch_id))
-        return self._merged(earlier.join(touched, self._lookup, "left_semi"))[like.columns]
+        self._keys = list(keys)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the new row of each key."""
+        self.append(rows.withColumn(_BATCH, F.lit(batch_id).cast("long")), batch_id)
 
     def read(self, until: int | None = None) -> DataFrame:
         """The current row of every key."""
         return super().read(until).drop(_BATCH)
 
-    def _bucket(self, bits: int) -> Column:
-        """A 1 and the first bits of the hash, so a coarser bucket's number starts a finer one's."""
-        return F.shiftrightunsigned(F.xxhash64(*self._lookup), 64 - bits) + (1 << bits)
-
-    def _write(self, table: VersionedTable, rows: DataFrame, batch_id: int) -> DataFrame:
-        with cached(rows):
-            bits = min(_MAX_BUCKET_BITS, (rows.count() // ROWS_PER_BUCKET).bit_length())
-            if not bits:
-                return table.write(rows.coalesce(1), batch_id)
-            bucketed = rows.withColumn(BUCKET, self._bucket(bits)).hint("rebalance", BUCKET)
-            return table.write(bucketed, batch_id).drop(BUCKET)
-
     def _merged(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self._keys, _BATCH)
 
@@ -179,7 +161,3 @@ def _span(batch_id: int) -> int:
     while (batch_id + 1) % (span * BATCHES_PER_COMPACTION) == 0:
         span *= BATCHES_PER_COMPACTION
     return span
-
-
-def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn(_BATCH, F.lit(batch_id).cast("long"))
