@@ -1,16 +1,17 @@
-"""Tables that leave the team: a mailing list for legal aid, and outcomes for the public."""
+"""Tables that leave the team: work lists for legal aid, and outcomes for the public."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.analytics.filings import case_zips
 from docketry.functions.dates import month_start, parse_date
 from docketry.functions.names import name_key
 from docketry.functions.text import matches
+from docketry.operators.events import is_failure_to_appear
 from docketry.operators.parties import named_tenants
 from docketry.operators.rows import ROW_ORDER, first_per_key, union_all, with_row_order
 from docketry.operators.skew import HotKeys, spread_join
@@ -63,6 +64,52 @@ def unrepresented_tenants(
     return found.select(*tenant, "name", "addr", "location", "hearing_date")
 
 
+def default_evictions(
+    flagged: DataFrame, events: DataFrame, min_notice_days: int, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each eviction by default, with what its docket shows of service up to the judgment.
+
+    ``flagged`` are cases with their outcome and evidence. Notice runs from the first service to the
+    first failure to appear, or else to the judgment. A docket is reduced to one row per day before
+    it meets its case, so the calendar bounds the join.
+    """
+
+    def says(column: str, text: str) -> Column:
+        return F.lower(F.trim(column)) == text.lower()
+
+    is_service = says("title", rules.service_title)
+    signs = {
+        "n_served": is_service & says("status", rules.served_status),
+        "n_unserved": is_service & says("status", rules.unserved_status),
+        "n_missed": is_failure_to_appear(rules),
+    }
+    days = (
+        events.where(is_service | signs["n_missed"])
+        .groupBy(F.col("case_code").alias("code"), parse_date("date").alias("day"))
+        .agg(*(F.count_if(sign).alias(name) for name, sign in signs.items()))
+    )
+    finding = (
+        F.when(F.isnull("served"), "not_served")
+        .when(F.col("notice_days") < min_notice_days, "short_notice")
+        .when(F.col("n_unserved") > 0, "failed_service")
+        .otherwise("none")
+    )
+    served, missed = (F.min(F.when(F.col(n) > 0, F.col("day"))) for n in ("n_served", "n_missed"))
+    return (
+        flagged.where("judgment_general = 1 AND `default` = 1")
+        .selectExpr("case_code", "location", "max_date AS judged")
+        .join(days, F.expr("case_code = code AND day <= judged"), "left")
+        .groupBy("case_code", "location", "judged")
+        .agg(
+            served.alias("served"),
+            missed.alias("missed"),
+            F.datediff(F.coalesce(missed, "judged"), served).alias("notice_days"),
+            F.zeroifnull(F.sum("n_unserved")).alias("n_unserved"),
+        )
+        .withColumn("finding", finding)
+    )
+
+
 def coarsened_cases(flagged: DataFrame, parties: DataFrame, min_group: int) -> DataFrame:
     """Each case's flags with the finest place and time that ``min_group`` cases share.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.addresses import address_parts, is_doubtful
@@ -10,7 +10,13 @@ from docketry.functions.names import name_key
 from docketry.operators.graph import groups_sharing_links
 from docketry.operators.pairs import CasePairs
 from docketry.operators.parties import case_landlords, case_tenants, named_tenants
-from docketry.operators.rows import with_known
+from docketry.operators.rows import (
+    ROW_ORDER,
+    first_per_key,
+    number_rows,
+    with_known,
+    with_row_order,
+)
 from docketry.operators.skew import HotKeys
 
 
@@ -66,14 +72,65 @@ def standard_addresses(parties: DataFrame) -> DataFrame:
             town,
             nullif(concat_ws(' ', state, zip), '')), '') AS standard_address
     """
-    is_complete = F.expr("""
-        house_number IS NOT NULL AND street IS NOT NULL
-            AND (zip IS NOT NULL OR town IS NOT NULL AND state IS NOT NULL)
-    """)
     parts = F.inline(F.array(address_parts("addr")))
     return (
         parties.dropna(subset="addr")
         .select("case_year", "id", "case_code", "party_side", "addr", parts)
         .selectExpr("*", line)
-        .withColumn("geocodable", is_complete & ~is_doubtful("street", "town"))
+        .withColumn("geocodable", _is_geocodable())
+    )
+
+
+def tenant_stays(outcomes: DataFrame, parties: DataFrame) -> DataFrame:
+    """Each tenant's dated cases, with the ``home`` at which they were sued and whether evicted.
+
+    The home is the first address of the tenant in that case which is geocodable and has a ZIP code.
+    """
+    stay = ["tenant_key", "case_code"]
+    housed = (
+        with_row_order(named_tenants(parties).dropna(subset="addr"))
+        .select(*stay, ROW_ORDER, F.inline(F.array(address_parts("addr"))))
+        .where(_is_geocodable() & F.isnotnull("zip"))
+        .select(*stay, ROW_ORDER, F.struct("house_number", "street", "unit", "zip").alias("home"))
+    )
+    homes = first_per_key(housed, stay, ROW_ORDER).drop(ROW_ORDER)
+    cases = outcomes.selectExpr("case_code", "filed", "judgment_general AS evicted")
+    return HotKeys.find(parties, "case_code").join(homes, cases.dropna(subset="filed"))
+
+
+def displacement_flows(stays: DataFrame) -> DataFrame:
+    """How many stays are followed by none, by one at the same home or by a move, and how soon.
+
+    All stays are numbered in one distributed sort, and each meets the one with the next number. So
+    a very common name is spread over many tasks, which a window per name would not allow.
+    """
+    numbered = number_rows(stays, "number", "tenant_key", "filed", "case_code")
+    following = numbered.selectExpr(
+        "number - 1 AS number", "tenant_key", "home AS next_home", "filed AS next_filed"
+    )
+    sequel = (
+        F.when(F.isnull("next_home"), "none")
+        .when(F.col("next_home") == F.col("home"), "same_home")
+        .otherwise("moved")
+    )
+    return (
+        numbered.join(following, ["number", "tenant_key"], "left")
+        .groupBy(
+            F.col("home.zip").alias("from_zip"),
+            F.col("next_home.zip").alias("to_zip"),
+            "evicted",
+            sequel.alias("sequel"),
+        )
+        .agg(
+            F.count("*").alias("n_stays"),
+            F.median(F.datediff("next_filed", "filed")).alias("median_days"),
+        )
     )
+
+
+def _is_geocodable() -> Column:
+    is_complete = F.expr("""
+        house_number IS NOT NULL AND street IS NOT NULL
+            AND (zip IS NOT NULL OR town IS NOT NULL AND state IS NOT NULL)
+    """)
+    return is_complete & ~is_doubtful("street", "town")

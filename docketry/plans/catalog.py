@@ -22,6 +22,7 @@ from docketry.plans import (
     storage,
     streams,
     studies,
+    updates,
 )
 
 Job = Callable[..., DataFrame]
@@ -37,6 +38,7 @@ def all_commands() -> dict[str, Job]:
     return _jobs_in(
         publishing,
         routines,
+        updates,
         releases,
         cases,
         pages,

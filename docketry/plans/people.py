@@ -105,6 +105,18 @@ def tenant_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.resolve_tenants(data.cases, data.parties)
 
 
+def tenant_displacement_flows(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """How often tenants are next sued at another home, between which ZIP codes, and how soon.
+
+    Flows after an eviction judgment are kept apart from the others. Tenants are told apart by the
+    key of their name alone, and a move shows only if they are sued again.
+    """
+    data = Inputs(spark, data_dir, rules)
+    return tenants.displacement_flows(tenants.tenant_stays(data.outcomes, data.parties))
+
+
 def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's address split into standard parts, ready for geocoding.
 

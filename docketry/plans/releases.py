@@ -7,15 +7,48 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.analytics.releases import LEVELS, coarsened_cases, unrepresented_tenants
+from docketry.analytics.releases import (
+    LEVELS,
+    coarsened_cases,
+    default_evictions,
+    unrepresented_tenants,
+)
 from docketry.functions.dates import date_label
 from docketry.operators.cases import with_evidence
+from docketry.operators.history import vanished_cases
+from docketry.operators.redaction import redact_cases, rows_of_cases, sealed_cases
+from docketry.operators.skew import spread_join
+from docketry.operators.snapshots import consolidate
 from docketry.plans import defaults
 from docketry.plans.inputs import Inputs
+from docketry.plans.publishing import publish_export, require_earlier
+from docketry.plans.snapshots import load_previous_export
 from docketry.rules import DEFAULT_RULES, Rules
+from docketry.scrapes import Scrape
 from docketry.sources.csv_files import write_csv, write_plain_csv, write_report
+from docketry.sources.exports import Export, export_folder
+from docketry.sources.manifests import Manifest
+from docketry.sources.tables import read_table, read_tables, write_table
 from docketry.workspace import materialize, new_dir
 
+_SHOWN_AFTER_REDACTION = (
+    "case_code",
+    "sealed",
+    "case_name",
+    "date",
+    "status",
+    "location",
+    "plaintiff_name",
+    "defendant_names",
+    "defendant_addr",
+    "agent_name",
+    "tenant_lawyer",
+    "landlord_lawyer",
+    "judgment",
+    "default",
+    "writ",
+)
+
 
 def tenant_outreach_list(
     spark: SparkSession,
@@ -35,6 +68,60 @@ def tenant_outreach_list(
     return write_csv(rows, path, "hearing_date", "case_code", "tenant_key")
 
 
+def default_eviction_audit(
+    spark: SparkSession, data_dir: str, min_notice_days: int = 7, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The evictions by default, and whether the docket shows no, failed or late service.
+
+    A tenant who was not told in time could not appear, so legal aid can ask to set such a judgment
+    aside. ``finding`` names the strongest ground, or is ``none``.
+    """
+    data = Inputs(spark, data_dir, rules)
+    flagged = with_evidence(data.outcomes, data.events, rules)
+    return default_evictions(flagged, data.events, min_notice_days, rules)
+
+
+def redact_sealed_cases(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date = defaults.RUN_DATE,
+    previous_run: date = defaults.PREVIOUS_RUN,
+    min_missed: int = 1,
+    current_year: int = defaults.CURRENT_YEAR,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Write the week's export without the names and addresses of presumably sealed cases.
+
+    The weekly run would carry those forward for ever. A case counts as sealed once it has missed
+    ``min_missed`` archived scrapes and no stored table has it. Its rows stay, so no report changes.
+    The export takes the place of that of ``weekly_refresh``, for next week's run to restore from;
+    earlier exports keep their names. Returns the flat file's columns on people, with ``sealed``.
+    """
+    require_earlier(previous_run, run_date)
+    out_dir = out_dir or new_dir(spark, "redact_sealed_cases")
+    stored = read_tables(spark, data_dir)
+    previous = load_previous_export(spark, data_dir, out_dir, previous_run)
+    gone = vanished_cases(read_table(spark, data_dir, "overview_history"), stored["case_overviews"])
+    sealed = materialize(sealed_cases(gone, stored, min_missed), "sealed")
+
+    # No stored row belongs to a sealed case, so only the carried ones need to meet their list.
+    tables = consolidate(spark, stored, previous.tables)
+    carried = {name: rows.where("carried") for name, rows in tables.items()}
+    redacted = {
+        name: tables[name].where("NOT carried").unionByName(rows)
+        for name, rows in redact_cases(carried, sealed).items()
+    }
+    manifest = Manifest.of(Scrape(current_year, run_date), restored_from=previous_run)
+    flat = publish_export(Export(redacted, previous.rejected), manifest, out_dir, run_date, rules)
+    log_folder = export_folder(f"{out_dir}/redactions", run_date)
+    write_table(rows_of_cases(carried, sealed), log_folder, "sealed_cases")
+
+    marks = sealed.withColumn("sealed", F.lit(True))
+    marked = spread_join(flat.select("*", "_metadata.row_index"), marks, ["case_code"], "left")
+    return marked.fillna(False, "sealed").select(*_SHOWN_AFTER_REDACTION)
+
+
 def public_case_file(
     spark: SparkSession,
     data_dir: str,

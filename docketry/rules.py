@@ -72,6 +72,11 @@ class Rules:
         "Notice - Non-Compliance",
     )
 
+    # The docket title of a return of service, and its two statuses. These match in any letter case.
+    service_title: str = "Service"
+    served_status: str = "Served"
+    unserved_status: str = "Unserved"
+
     # Final judgment types that evict the tenant.
     general_judgments: tuple[str, ...] = (
         "Amended Judgment - General",
