@@ -44,6 +44,12 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(document_key().alias("doc"), "text")
 
 
+def word_count(text: Column | str) -> Column:
+    """The number of runs between ASCII white space, 0 for null. The words are never listed."""
+    marks = F.regexp_replace(F.concat_ws(" ", F.lit("x"), text), r"\S++\s*+", "x")
+    return F.length(marks).cast("long") - 1
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """The body of a value that is computed once, even where the body uses it for each element."""
     return F.transform(F.array(value), body)[0]
@@ -62,9 +68,15 @@ def broadcast_if_fits(table: DataFrame, payload_bytes: Column | int = 0) -> Data
     return F.broadcast(table) if _fits(table, payload_bytes) else table.hint("merge")
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    payload_bytes: Column | int = 0,
+) -> DataFrame:
     """Join a written table of narrow rows: by broadcast if it measures small, else with salt."""
-    if _fits(table, 0):
+    if _fits(table, payload_bytes):
         return rows.join(F.broadcast(table), keys, how)
     return spread_join(rows, table.hint("merge"), keys, how)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 from docketry.llm.chat import format_conversations
 from docketry.llm.decontamination import flag_contaminated
 from docketry.llm.embedding_dedup import near_duplicate_vectors
+from docketry.llm.importance import draw_documents, fit_importance_model
 from docketry.llm.jaccard_join import near_duplicate_groups
 from docketry.llm.language_id import identify_language, train_language_model
 from docketry.llm.line_dedup import cut_chunks, repeated_chunks
+from docketry.llm.mixing import in_rotation, plan_mix
 from docketry.llm.packing import pack_documents
 from docketry.llm.pii import KINDS, find_personal_data
+from docketry.llm.prefix_trie import build_prefix_trie, ending_digests
 from docketry.llm.quality import score_quality, train_quality_model
 from docketry.llm.substring_dedup import remove_repeated_substrings
 from docketry.sources.tables import table_path
@@ -122,5 +126,25 @@ def packed_pieces(
     return pieces.select(*in_document, "sequence_id", "offset")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document goes into a mix of 150% of the corpus, none more than twice."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return plan_mix(documents, in_rotation(5, 2, 1), share=1.5, max_copies=2).drop("doc")
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' prefix trie, with a digest of the ids that end there."""
+    trie = build_prefix_trie(turns, conversations)
+    nodes = trie.nodes.join(ending_digests(trie.ends), "node", "left")
+    return nodes.fillna(sha256().hexdigest(), "ends_sha256").drop("node", "parent", "n_words")
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and the tenth drawn by that."""
+    documents, target = _texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
+    model = fit_importance_model(documents, target, max_order=1, n_buckets=10_000)
+    return draw_documents(documents, model, share=0.1, min_words=20, seed=2024).drop("doc")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import SparkSession
 
 from docketry.llm import corpus
 
@@ -9,3 +10,12 @@ from docketry.llm import corpus
 def small_is_hot(small_is_hot, monkeypatch) -> None:
     """Salt the joins of even a tiny corpus."""
     monkeypatch.setattr(corpus, "MIN_HOT_ROWS", 3)
+
+
+@pytest.fixture(scope="session")
+def many_ranges(spark) -> SparkSession:
+    """A session that cuts even a tiny sort into several ranges."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 4)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
