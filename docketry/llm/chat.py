@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from docketry.llm.corpus import broadcast_if_fits, original_id, sortable_id
-from docketry.operators.rows import number_rows
+from docketry.llm.prefix_sums import in_places, with_running_totals
+from docketry.llm.scratch import Scratch
 from docketry.workspace import materialize
 
 START = ""
@@ -65,20 +66,28 @@ class TurnRules:
         """The states of the automaton: the start, and the role of the last turn."""
         return list(self.follows)
 
-    def repair(self, roles: Sequence[str | None], entry: str, leave: str | None) -> list[Step]:
-        """The cheapest steps from one state to another, or to a legal end if ``leave`` is None."""
-        costs, choices = self._forward(roles, entry)
+    def repair(
+        self, roles: Sequence[str | None], entry: str, leave: str | None, turns: Sequence[int] = ()
+    ) -> list[Step]:
+        """The cheapest steps from one state to another, or to a legal end if ``leave`` is None.
+
+        ``turns`` are the messages' turns, in rising order. Without them no two are tied.
+        """
+        exchanges = self._exchanges(roles, turns or range(len(roles)))
+        costs, choices = self._forward(exchanges, entry)
         ends = [(leave, [])] if leave is not None else list(self._closings.items())
         state, steps = min(ends, key=lambda end: costs.get(end[0], inf) + _cost_of(end[1]))
         backwards = steps[::-1]
-        for message in reversed(range(len(roles))):
-            state, steps = choices[message][state]
-            backwards += [steps[-1]._replace(message=message), *steps[-2::-1]]
+        for exchange, chosen in zip(reversed(exchanges), reversed(choices)):
+            state, moves = chosen[state]
+            for given, steps in reversed(moves):
+                backwards += [steps[-1]._replace(message=exchange[given]), *steps[-2::-1]]
         return backwards[::-1]
 
-    def transfer_costs(self, roles: Sequence[str | None]) -> list[float]:
+    def transfer_costs(self, roles: Sequence[str | None], turns: Sequence[int]) -> list[float]:
         """The least cost of taking the messages from each state to each, row by row."""
-        reached = [self._forward(roles, entry)[0] for entry in self.states]
+        exchanges = self._exchanges(roles, turns)
+        reached = [self._forward(exchanges, entry)[0] for entry in self.states]
         return [float(costs.get(leave, inf)) for costs in reached for leave in self.states]
 
     def states_between(self, transfers: np.ndarray) -> list[str | None]:
@@ -95,19 +104,48 @@ class TurnRules:
             path.append(origin[path[-1]])
         return [*(states[number] for number in path[:0:-1]), None]
 
-    def _forward(self, roles: Iterable[str | None], entry: str) -> tuple[dict, list[dict]]:
+    def _exchanges(self, roles: Sequence[str | None], turns: Sequence[int]) -> list[dict[str, int]]:
+        """The messages by role: a turn's first of every role, then its second, and so on."""
+        exchanges = []
+        for message, role in enumerate(roles):
+            if not message or turns[message] != turns[message - 1]:
+                next_of = dict.fromkeys(self.follows, len(exchanges))
+            given = role if role in self.follows else START
+            if next_of[given] == len(exchanges):
+                exchanges.append({})
+            exchanges[next_of[given]][given] = message
+            next_of[given] += 1
+        return exchanges
+
+    def _forward(self, exchanges: Iterable[Iterable[str]], entry: str) -> tuple[dict, list[dict]]:
         costs, choices = {entry: 0}, []
-        for role in roles:
+        for exchange in map(frozenset, exchanges):
             reached, chosen = {}, {}
             for state, cost in costs.items():
-                for price, steps in self._moves[state, role if role in self.follows else START]:
-                    onward = steps[-1].role
+                for onward, (price, moves) in self._cheapest_orders(state, exchange).items():
                     if cost + price < reached.get(onward, inf):
-                        reached[onward], chosen[onward] = cost + price, (state, steps)
+                        reached[onward], chosen[onward] = cost + price, (state, moves)
             costs = reached
             choices.append(chosen)
         return costs, choices
 
+    def _cheapest_orders(self, state: str, roles: frozenset[str]) -> dict[str, tuple[int, list]]:
+        """By the state it ends in, the cheapest way to take one message of each of the roles."""
+        if (state, roles) not in self._known_orders:
+            best = {} if roles else {state: (0, [])}
+            for given in filter(roles.__contains__, self.follows):
+                for price, steps in self._moves[state, given]:
+                    rest = self._cheapest_orders(steps[-1].role, roles - {given})
+                    for onward, (more, moves) in rest.items():
+                        if onward not in best or price + more < best[onward][0]:
+                            best[onward] = price + more, [(given, steps), *moves]
+            self._known_orders[state, roles] = best
+        return self._known_orders[state, roles]
+
+    @cached_property
+    def _known_orders(self) -> dict:
+        return {}
+
     @cached_property
     def _moves(self) -> dict[tuple[str, str], list[tuple[int, list[Step]]]]:
         """By state and given role, the ways to take one message. ``START`` stands for no role."""
@@ -174,15 +212,47 @@ def format_conversations(
 ) -> DataFrame:
     """The repaired and rendered conversations of a table of ``conv_id, turn, role, text``.
 
-    Returns ``conv_id``, ``part``, the rendered ``text``, the ``roles`` of the turns that begin in
-    it, ``n_messages``, ``n_merged``, ``n_relabelled``, ``n_inserted`` and ``cost``. A conversation
-    is one row, unless it has over ``messages_per_part`` messages. Then its texts are to be joined
-    in the order of ``part``, and its repair is still the cheapest for the whole.
+    Each, however long, is one row of ``conv_id``, the rendered ``text``, the ``roles`` of its
+    turns, ``n_messages``, ``n_merged``, ``n_relabelled``, ``n_inserted`` and ``cost``. A long one
+    is repaired and rendered in ``formatted_parts`` by many tasks, and only put together here.
+
+    Messages go by ``turn``, a null one last. Those of one turn take turns: the first of each role,
+    by text, in the order that is cheapest to repair, then the second of each, and so on. So a
+    question stays before its answer. A repeated message counts once. Roles are trimmed and
+    lower-cased, a null text is empty, and the messages without an id form one conversation. Other
+    columns are ignored, and an empty table has no conversations.
+    """
+    whole, parts = _whole_and_parts(messages, rules, template, messages_per_part)
+    if parts is None:
+        return whole.drop("part")
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text", "roles")))
+    counts = ("n_messages", "n_merged", "n_relabelled", "n_inserted", "cost")
+    joined = parts.groupBy("conv_id").agg(
+        F.array_join(in_order["text"], "").alias("text"),
+        F.flatten(in_order["roles"]).alias("roles"),
+        *(F.sum(name).cast("int").alias(name) for name in counts),
+    )
+    return whole.drop("part").unionByName(joined)
+
+
+def formatted_parts(
+    messages: DataFrame,
+    rules: TurnRules = DEFAULT_RULES,
+    template: ChatTemplate = CHAT_ML,
+    messages_per_part: int = 1024,
+) -> DataFrame:
+    """``format_conversations`` in rows of about ``messages_per_part``, to be joined by ``part``.
 
-    Messages go by ``turn``, a null one last, and then by role and text. A repeated message counts
-    once. Roles are trimmed and lower-cased, a null text is empty, and the messages without an id
-    form one conversation. Other columns are ignored.
+    No task ever holds a whole conversation, so this also serves one beyond Spark's 2 GB per value.
     """
+    whole, parts = _whole_and_parts(messages, rules, template, messages_per_part)
+    return whole if parts is None else whole.unionByName(parts)
+
+
+def _whole_and_parts(
+    messages: DataFrame, rules: TurnRules, template: ChatTemplate, size: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rendered conversations of one part, and the parts of the others if there are any."""
     message = F.struct(
         sortable_id("turn").alias("turn"),
         F.lower(F.trim("role")).alias("role"),
@@ -190,21 +260,25 @@ def format_conversations(
     )
     messages = messages.select(sortable_id("conv_id").alias("conv"), message.alias("message"))
     sizes = messages.groupBy("conv").count()
-    long_ones = materialize(sizes.where(F.col("count") > messages_per_part), "long-conversations")
+    long_ones = materialize(sizes.where(F.col("count") > size), "long-conversations")
     lookup = broadcast_if_fits(long_ones.select("conv"))
 
-    parts = _gathered(messages.join(lookup, "conv", "left_anti").withColumn("part", F.lit(0)))
-    parts = parts.withColumns({"entry": F.lit(START), "leave": F.lit(None).cast("string")})
-    if not long_ones.isEmpty():
-        in_parts = _cut_into_parts(messages.join(lookup, "conv", "left_semi"), messages_per_part)
-        parts = parts.unionByName(_with_states(in_parts, rules))
-
     @F.arrow_udf(from_arrow_type(pa.list_(_STEP)))
-    def repair(roles: pa.Array, entries: pa.Array, leaves: pa.Array) -> pa.Array:
-        given = map(tuple, roles.to_pylist()), entries.to_pylist(), leaves.to_pylist()
-        return pa.array(map(cache(rules.repair), *given), pa.list_(_STEP))
+    def repair(roles: pa.Array, entries: pa.Array, leaves: pa.Array, turns: pa.Array) -> pa.Array:
+        roles, turns = (map(tuple, lists.to_pylist()) for lists in (roles, turns))
+        steps = map(cache(rules.repair), roles, entries.to_pylist(), leaves.to_pylist(), turns)
+        return pa.array(steps, pa.list_(_STEP))
+
+    def rendered(parts: DataFrame) -> DataFrame:
+        steps = repair("messages.role", "entry", "leave", "messages.turn")
+        return _rendered(parts.withColumn("steps", steps), template)
 
-    return _rendered(parts.withColumn("steps", repair("messages.role", "entry", "leave")), template)
+    whole = _gathered(messages.join(lookup, "conv", "left_anti").withColumn("part", F.lit(0)))
+    whole = whole.withColumns({"entry": F.lit(START), "leave": F.lit(None).cast("string")})
+    if long_ones.isEmpty():
+        return rendered(whole), None
+    parts = _cut_into_parts(messages.join(lookup, "conv", "left_semi"), rules, size)
+    return rendered(whole), rendered(_with_states(parts, rules))
 
 
 def _gathered(messages: DataFrame) -> DataFrame:
@@ -212,21 +286,38 @@ def _gathered(messages: DataFrame) -> DataFrame:
     return messages.groupBy("conv", "part").agg(listed)
 
 
-def _cut_into_parts(messages: DataFrame, size: int) -> DataFrame:
-    """Number the messages in a distributed sort, so that no task holds a whole conversation."""
-    numbered = number_rows(messages.distinct(), "number", "conv", "message")
-    firsts = materialize(numbered.groupBy("conv").agg(F.min("number").alias("first")), "firsts")
-    placed = numbered.join(broadcast_if_fits(firsts), "conv")
-    placed = placed.withColumn("part", F.expr(f"int((number - first) DIV {size})"))
-    return materialize(_gathered(placed), "conversation-parts")
+def _cut_into_parts(messages: DataFrame, rules: TurnRules, size: int) -> DataFrame:
+    """Number the exchanges in distributed sorts, so that no task holds a whole conversation.
+
+    A message's turn becomes the number of its exchange, which no cut divides.
+    """
+    one, role = F.lit(1), F.col("message.role")
+    rows = messages.distinct().select("*", "message.turn")
+    rows = rows.withColumn("given", F.when(role.isin(rules.states), role).otherwise(START))
+    with Scratch(messages.sparkSession) as scratch:
+        rows = scratch.write(in_places(rows, "conv", "turn", "given", "message"), "messages")
+        exchanges = (
+            with_running_totals(rows, F.struct("conv", "turn", "given"), scratch, nth=one)
+            .groupBy("conv", "turn", "nth")
+            .agg(F.collect_list("message").alias("messages"))
+        )
+        exchanges = scratch.write(in_places(exchanges, "conv", "turn", "nth"), "exchanges")
+        placed = (
+            with_running_totals(exchanges, F.col("conv"), scratch, number=one)
+            .withColumn("message", F.explode("messages"))
+            .withColumn("message", F.col("message").withField("turn", F.col("number")))
+            .withColumn("part", F.expr(f"int((number - 1) DIV {size})"))
+        )
+        return materialize(_gathered(placed), "conversation-parts")
 
 
 def _with_states(parts: DataFrame, rules: TurnRules) -> DataFrame:
     """Add the states in which each part is entered and left. One small matrix a part decides it."""
 
     @F.arrow_udf("array<double>")
-    def transfer(roles: pa.Array) -> pa.Array:
-        return pa.array(map(rules.transfer_costs, roles.to_pylist()), pa.list_(pa.float64()))
+    def transfer(roles: pa.Array, turns: pa.Array) -> pa.Array:
+        costs = map(rules.transfer_costs, roles.to_pylist(), turns.to_pylist())
+        return pa.array(costs, pa.list_(pa.float64()))
 
     def choose(conversation: pa.Table) -> pa.Table:
         ordered = conversation.sort_by("part")
@@ -235,8 +326,9 @@ def _with_states(parts: DataFrame, rules: TurnRules) -> DataFrame:
         columns = [ordered["conv"], ordered["part"], states[:-1], states[1:]]
         return pa.table(columns, ["conv", "part", "entry", "leave"])
 
-    costs = parts.select("conv", "part", transfer("messages.role").alias("costs")).groupBy("conv")
-    states = costs.applyInArrow(choose, "conv long, part int, entry string, leave string")
+    costs = parts.select("conv", "part", transfer("messages.role", "messages.turn").alias("costs"))
+    schema = "conv long, part int, entry string, leave string"
+    states = costs.groupBy("conv").applyInArrow(choose, schema)
     return parts.join(states, ["conv", "part"])
 
 

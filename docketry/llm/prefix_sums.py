@@ -25,9 +25,9 @@ def with_running_totals(
 ) -> DataFrame:
     """Add the sum of each amount over a row and all earlier ones of its key.
 
-    ``placed`` is a written result of ``in_places``, whose order starts with ``key``, a number. Each
-    range of the sort is summed by itself. Only a range's first key can have begun in an earlier
-    one, so what is carried over is one row per range.
+    ``placed`` is a written result of ``in_places``, whose order starts with ``key``, a narrow
+    value. Each range of the sort is summed by itself. Only a range's first key can have begun in an
+    earlier one, so what is carried over is one row per range.
     """
     stretch, start = ["_range", "_key"], Window.unboundedPreceding
     rows = placed.withColumn("_range", F.shiftright("place", _PLACE_BITS))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from itertools import pairwise, product
+from itertools import pairwise, permutations, product
 from random import Random
 
 import pytest
@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from docketry.llm import queries
-from docketry.llm.chat import DEFAULT_RULES, START, TurnRules, format_conversations
+from docketry.llm.chat import DEFAULT_RULES, START, TurnRules, format_conversations, formatted_parts
 from tests.llm.samples import with_clashes
 from tests.support import assert_rows, read_rows
 
@@ -95,7 +95,7 @@ def test_a_long_conversation_is_repaired_in_parts_at_the_same_cost(spark, size):
     random = Random(size)
     roles = {conv: random.choices([*ROLES, None], k=n) for conv, n in enumerate((300, 50, 8, 7, 1))}
     rows = [(conv, n, role, f"m{n}") for conv, own in roles.items() for n, role in enumerate(own)]
-    result = format_conversations(messages(spark, rows * 2), messages_per_part=size)
+    result = formatted_parts(messages(spark, rows * 2), messages_per_part=size)
     parts = sorted(result.collect())
     assert max(part.n_messages for part in parts) == size
     for conv, own in roles.items():
@@ -106,6 +106,46 @@ def test_a_long_conversation_is_repaired_in_parts_at_the_same_cost(spark, size):
         assert sum(part.cost for part in mine) == sum(step.cost for step in whole)
 
 
+def test_a_conversation_of_any_length_is_one_legal_row_at_the_least_cost(many_ranges):
+    random = Random(5)
+    turns = {1: range(5000), 2: sorted(random.choices(range(900), k=3000)), 3: [None] * 2500}
+    rows = [
+        (conv_id, turn, random.choice([*ROLES, "robot"]), f"m{n}")
+        for conv_id, own in turns.items()
+        for n, turn in enumerate(own)
+    ]
+    result = sorted(format_conversations(messages(many_ranges, rows)).collect())
+    assert [row.conv_id for row in result] == [1, 2, 3]
+    for row in result:
+        own = sorted((turn or 0, *rest) for conv_id, turn, *rest in rows if conv_id == row.conv_id)
+        numbers, given_roles, _ = zip(*own)
+        whole = DEFAULT_RULES.repair(given_roles, START, None, numbers)
+        assert (row.cost, row.n_messages) == (sum(step.cost for step in whole), len(own))
+        roles, texts = zip(*parsed(row.text))
+        assert sorted(" ".join(texts).split()) == sorted(text for *_, text in own)
+        assert row.roles == list(roles)
+
+
+@pytest.mark.parametrize("size", [1, 1024])
+def test_tied_turns_keep_each_question_before_its_answer(spark, size):
+    exchange = [("user", "q1"), ("assistant", "a1"), ("user", "q2"), ("assistant", "a2")]
+    turns = [(0, 0, 1, 1), (0, 1, 1, 2), (None,) * 4, (5, 5, 5, None)]
+    rows = [(n, turn, *said) for n, own in enumerate(turns) for turn, said in zip(own, exchange)]
+    result = format_conversations(messages(spark, rows), messages_per_part=size)
+    assert_rows(result.select("text", "cost"), [(rendered(*exchange), 0)] * 4)
+
+
+@settings(deadline=None)
+@given(st.lists(st.sets(st.sampled_from(ROLES), min_size=1, max_size=3), min_size=1, max_size=3))
+def test_the_messages_of_a_turn_go_in_the_cheapest_of_all_their_orders(turns):
+    def cost(own, numbers=()) -> int:
+        roles = [role for turn in own for role in turn]
+        return sum(step.cost for step in DEFAULT_RULES.repair(roles, START, None, numbers))
+
+    numbers = [number for number, turn in enumerate(turns) for _ in turn]
+    assert cost(turns, numbers) == min(map(cost, product(*map(permutations, turns))))
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert format_conversations(messages(spark, [])).isEmpty()
 
