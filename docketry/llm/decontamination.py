@@ -2,14 +2,21 @@
 
 A spaced seed hashes the words under a fixed mask and ignores those between. Seeds of the benchmark
 and of the corpus are joined, and the words around every hit are then compared.
+
+Items that are made from a template share seeds, and comparing each hit with all of them would be
+quadratic. Around such a crowded seed, the windows of both sides are instead joined on finer seeds,
+which ignore just as many words as may differ. Whatever shares one of those overlaps, so all items
+are reduced to one row per fine seed beforehand.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from unicodedata import normalize
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +25,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import hashed_words, multipliers, releasing, slices
+from docketry.llm.arrays import hashed_words, mix, multipliers, releasing, slices
 from docketry.llm.corpus import (
     broadcast_if_fits,
     keyed_texts,
     let,
+    look_up,
     spread_join,
     with_findings,
     without,
@@ -30,48 +38,76 @@ from docketry.llm.corpus import (
 from docketry.llm.scratch import Scratch
 from docketry.workspace import materialize
 
-# The Bloom filter of the benchmark's seeds never grows beyond 2 ** 28 bits, which is 32 MB.
+# A seed is crowded if the benchmark has it in more different surroundings than this.
+CROWD = 16
+
+# A Bloom filter of the benchmark's seeds never grows beyond 2 ** 28 bits, which is 32 MB.
 MAX_FILTER_BITS = 1 << 28
 _FILTER_BITS_PER_SEED = 128
 _PROBE_SHIFTS = (36, 18, 0)
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
+def _hashed_places(mask: str) -> list[int]:
+    return [place for place, sign in enumerate(mask) if sign == "#"]
+
+
 @dataclass(frozen=True)
 class OverlapRule:
     """What counts as an overlap, and the masks that find every such overlap.
 
     A document overlaps an item if ``window`` consecutive words of each differ in at most
-    ``substitutions`` places. An item with fewer words must occur whole and unchanged, and one with
-    fewer than ``min_words`` is too common a phrase to count. In a mask, ``#`` is a hashed word.
+    ``substitutions`` places. A shorter item must occur whole: with at most ``short_substitutions``
+    if it has ``short_window`` words or more, and otherwise unchanged. Every item is searched,
+    unless ``min_words`` is raised. In a mask, ``#`` is a hashed word.
     """
 
     window: int = 13
     substitutions: int = 2
-    min_words: int = 8
     masks: tuple[str, ...] = ("###-#-##", "##-#--###")
+    short_window: int = 8
+    short_substitutions: int = 1
+    short_masks: tuple[str, ...] = ("###-##", "##-###")
+    min_words: int = 1
 
     def __post_init__(self) -> None:
-        if not min(map(len, self.masks)) <= self.min_words <= self.window <= 31:
-            raise ValueError("the shortest mask, min_words, window and 31 must be in this order")
-        placed = [
-            {shift + place for place in places}
-            for mask, places in zip(self.masks, self.hashed_places)
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(places.isdisjoint(changed) for places in placed):
-                raise ValueError(f"the masks would miss an overlap changed at words {changed}")
+        if not 1 <= self.min_words <= self.window:
+            raise ValueError("min_words must lie from 1 to the window")
+        for size in self.sizes:
+            placed = [
+                {shift + place for place in _hashed_places(mask)}
+                for mask in self.masks_for(size)
+                for shift in range(size - len(mask) + 1)
+            ]
+            for changed in self.changes_in(size):
+                if not any(places.isdisjoint(changed) for places in placed):
+                    raise ValueError(f"the masks would miss {size} words changed at {changed}")
 
     @property
-    def hashed_places(self) -> list[list[int]]:
-        """For each mask, the places of the words that it hashes."""
-        return [[place for place, sign in enumerate(mask) if sign == "#"] for mask in self.masks]
+    def sizes(self) -> range:
+        """The numbers of words that an overlap may have."""
+        return range(self.min_words, self.window + 1)
+
+    def allowed(self, size: int) -> int:
+        """How many words may differ in an overlap of that size."""
+        if size == self.window:
+            return self.substitutions
+        return self.short_substitutions if size >= self.short_window else 0
+
+    def masks_for(self, size: int) -> tuple[str, ...]:
+        """The masks that find every overlap of that size."""
+        if not self.allowed(size):
+            return ("#" * size,)
+        return self.masks if size == self.window else self.short_masks
+
+    def changes_in(self, size: int) -> list[tuple[int, ...]]:
+        """Every largest set of places at which an overlap of that size may differ."""
+        return list(combinations(range(size), self.allowed(size)))
 
     @property
     def lead(self) -> int:
-        """How many words before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        """How many words before a seed an overlap that holds it can start."""
+        return max(size - len(mask) for size in self.sizes for mask in self.masks_for(size))
 
 
 DEFAULT_RULE = OverlapRule()
@@ -80,14 +116,14 @@ DEFAULT_RULE = OverlapRule()
 def flag_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Add ``contaminated``, and ``item_id``, ``first_word`` and ``last_word`` of the overlaps.
+    """Add ``contaminated``, and the four columns by which ``find_overlaps`` describes it.
 
-    The three are null for a clean document. Columns of these names are replaced.
+    Those are null for a clean document. Columns of these names are replaced.
     """
     overlaps = broadcast_if_fits(find_overlaps(documents, benchmark, rule))
 
     def columns(found: Column) -> dict[str, Column]:
-        details = {name: found[name] for name in ("item_id", "first_word", "last_word")}
+        details = {name: found[name] for name in overlaps.columns if name != "doc"}
         return {"contaminated": found.isNotNull(), **details}
 
     return with_findings(documents, overlaps, columns)
@@ -105,24 +141,36 @@ def find_overlaps(
 ) -> DataFrame:
     """Each ``doc`` that overlaps the ``text`` of a benchmark item, with the least ``item_id``.
 
-    ``first_word`` and ``last_word``, counted from 0, enclose all its overlaps. Words are runs of
-    letters and digits, or single Chinese and Japanese characters, in any letter case and Unicode
-    form. Null and empty texts overlap nothing, on either side, and repeated rows change nothing.
+    ``first_word`` and ``last_word``, counted from 0, enclose all its overlaps. ``overlap_words`` is
+    the size of the longest, the window at most, by which a caller can pass over short ones. Words
+    are runs of letters and digits, or single Chinese and Japanese characters, in any letter case
+    and Unicode form. Very long texts are searched whole. Null and empty texts overlap nothing, on
+    either side, and neither does an empty table. Repeated rows change nothing.
 
     The benchmark may be of any size: only a bounded filter of its seeds is broadcast, which keeps
-    nearly all seeds of the corpus out of the join.
+    nearly all seeds of the corpus out of the join. A hit meets at most ``CROWD`` of its rows.
     """
     with Scratch(documents.sparkSession) as scratch:
         tests = scratch.write(_test_seeds(benchmark, rule), "test-seeds")
-        bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(tests))
-        hits = scratch.write(_seeds(keyed_texts(documents), rule, bloom), "seed-hits")
+        sizes = [size for (size,) in tests.select("size").distinct().collect()]
+        bloom = _bloom_filter(tests)
+        hits = scratch.write(_seeds(keyed_texts(documents), rule, sizes, bloom), "seed-hits")
         bloom.unpersist()
-        joined = spread_join(hits, tests.hint("merge"), ["seed"])
-        verified = joined.select("doc", "item_id", "word", F.inline(_overlaps_around(rule)))
-        overlaps = verified.groupBy("doc").agg(
+
+        seeds = tests.groupBy("seed").agg(
+            F.count("*").alias("n"), F.collect_set("size").alias("sizes")
+        )
+        crowded = scratch.write(seeds.where(F.col("n") > CROWD), "crowded-seeds")
+        calm = look_up(tests, crowded, ["seed"], "left_anti")
+        joined = spread_join(hits, calm.hint("merge"), ["seed"])
+        found = joined.select("doc", "item_id", "size", F.explode(_overlaps(rule)).alias("start"))
+        if not crowded.isEmpty():
+            found = found.unionByName(_overlaps_in_crowds(hits, tests, crowded, rule, scratch))
+        overlaps = found.groupBy("doc").agg(
             F.min("item_id").alias("item_id"),
-            F.min(F.col("word") + F.col("first")).alias("first_word"),
-            F.max(F.col("word") + F.col("last")).alias("last_word"),
+            F.min("start").alias("first_word"),
+            F.max(F.col("start") + F.col("size") - 1).alias("last_word"),
+            F.max("size").alias("overlap_words"),
         )
         return materialize(overlaps, "overlaps")
 
@@ -130,36 +178,94 @@ def find_overlaps(
 def _test_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """The benchmark's seeds with the words ``expected`` around them, once for all items alike.
 
-    For an item shorter than the window, ``short`` says where the seed lies in it.
+    ``size`` is the number of words that an overlap with such an item has.
     """
-    seeds = _seeds(benchmark.select("item_id", "text"), rule)
-    place = F.struct(*(F.col(name).cast("int").alias(name) for name in ("word", "n_words")))
-    short = F.when(F.col("n_words") < rule.window, place).alias("short")
+    size = F.least("n_words", F.lit(rule.window)).cast("int").alias("size")
     return (
-        seeds.where(F.col("n_words") >= rule.min_words)
-        .groupBy("seed", F.col("around").alias("expected"), short)
+        _seeds(benchmark.select("item_id", "text"), rule, rule.sizes)
+        .groupBy("seed", F.col("around").alias("expected"), size)
         .agg(F.min("item_id").alias("item_id"))
     )
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, bloom: Broadcast | None = None) -> DataFrame:
+def _overlaps_in_crowds(
+    hits: DataFrame, tests: DataFrame, crowded: DataFrame, rule: OverlapRule, scratch: Scratch
+) -> DataFrame:
+    """The overlaps around crowded seeds. Each distinct window of the corpus is looked up once."""
+
+    def windows(seeds: DataFrame, words: str) -> DataFrame:
+        each = (F.slice(words, shift + 1, "size") for shift in range(rule.lead + 1))
+        rows = seeds.select("*", F.posexplode(F.array(*each)).alias("shift", "words"))
+        return rows.where(F.forall("words", F.isnotnull)).withColumn("window", F.xxhash64("words"))
+
+    expected = windows(look_up(tests, crowded, ["seed"], "left_semi"), "expected")
+    expected = expected.groupBy("words").agg(F.min("item_id").alias("item_id"))
+    fine = _fine_seeds(expected.select("item_id", "words"), rule).groupBy("seed")
+    fine = scratch.write(fine.agg(F.min("item_id").alias("item_id")), "fine-seeds")
+
+    in_crowds = look_up(hits, crowded, ["seed"]).withColumn("size", F.explode("sizes"))
+    seen = windows(in_crowds, "around")
+    start = (F.col("word") + F.col("shift") - rule.lead).alias("start")
+    probes = _fine_seeds(seen.select("window", "words").distinct(), rule, _bloom_filter(fine))
+    matched = look_up(scratch.write(probes, "fine-hits"), fine, ["seed"]).groupBy("window")
+    matched = scratch.write(matched.agg(F.min("item_id").alias("item_id")), "matched-windows")
+    places = scratch.write(seen.select("doc", "window", "size", start), "crowded-windows")
+    return look_up(places, matched, ["window"]).drop("window")
+
+
+def _fine_seeds(windows: DataFrame, rule: OverlapRule, bloom: Broadcast | None = None) -> DataFrame:
+    """The first column of ``windows`` with a ``seed`` for each way that ``words`` may differ."""
+    key, weights = windows.schema[0], {}
+    for size in rule.sizes:
+        hashed = [[place not in gaps for gaps in rule.changes_in(size)] for place in range(size)]
+        weights[size] = _weights("#" * size)[:, None] * np.array(hashed, np.uint64)
+
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["words"].value_lengths().to_numpy()
+            for size in np.unique(sizes).tolist():
+                own = batch.filter(sizes == size)
+                words = own["words"].flatten().to_numpy().view(np.uint64).reshape(-1, size)
+                found = (words @ weights[size]).ravel()
+                at = _passing(found, bloom.value) if bloom else np.arange(len(found))
+                owners = own[key.name].take(at // weights[size].shape[1])
+                yield pa.record_batch({key.name: owners, "seed": found[at].view(np.int64)})
+
+    schema = f"{key.name} {key.dataType.simpleString()}, seed long"
+    return windows.mapInArrow(releasing(seeds), schema)
+
+
+def _weights(mask: str) -> np.ndarray:
+    """A weight for each place, which no other mask has."""
+    return mix(multipliers(len(mask)) + crc32(mask.encode())) | 1
+
+
+def _seeds(
+    texts: DataFrame, rule: OverlapRule, sizes: Sequence[int], bloom: Broadcast | None = None
+) -> DataFrame:
     """The first column of ``texts`` with each ``seed``, its ``word`` and the words ``around`` it.
 
-    Those are hashes, and null beyond the ends of the text, which has ``n_words``.
+    Those are hashes, and null beyond the ends of the text, which has ``n_words``. The masks are
+    those for overlaps of the given sizes. Without a filter the texts are items, and each gets only
+    the masks of its own size.
     """
-    key = texts.schema[0]
-    masks = list(zip(rule.masks, rule.hashed_places))
-    weights = multipliers(len(masks) * rule.window).reshape(len(masks), -1)
-    reach = np.arange(-rule.lead, rule.window)
+    key, window, sizes_of = texts.schema[0], rule.window, defaultdict(list)
+    for size in sizes:
+        for mask in rule.masks_for(size):
+            sizes_of[mask].append(size)
+    masks = [(mask, _hashed_places(mask), _weights(mask)) for mask in sizes_of]
+    reach = np.arange(-rule.lead, window)
 
     def seeds_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words, bounds = hashed_words(_normalised(batch["text"]), _SEPARATORS)
-        padded = np.concatenate([words, np.zeros(rule.window, np.uint64)])
-        for (mask, places), weight in zip(masks, weights):
+        padded = np.concatenate([words, np.zeros(window, np.uint64)])
+        for mask, places, weight in masks:
             seeds = sum(padded[place : place + len(words)] * weight[place] for place in places)
             at = _passing(seeds, bloom.value) if bloom else np.arange(len(words))
             rows = np.searchsorted(bounds, at, "right") - 1
             fits = at + len(mask) <= bounds[rows + 1]
+            if not bloom:
+                fits &= np.isin(np.minimum(np.diff(bounds), window), sizes_of[mask])[rows]
             at, rows = at[fits], rows[fits]
             nearby = at[:, None] + reach
             outside = (nearby < bounds[rows, None]) | (nearby >= bounds[rows + 1, None])
@@ -193,7 +299,7 @@ def _normalised(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(texts)
 
 
-def _bloom_filter(tests: DataFrame) -> np.ndarray:
+def _bloom_filter(tests: DataFrame) -> Broadcast:
     """The bytes of a Bloom filter of the seeds, which Spark builds 64 bits to a row."""
     n_bits = min(MAX_FILTER_BITS, _FILTER_BITS_PER_SEED << tests.count().bit_length())
     probes = [F.shiftrightunsigned("seed", shift).bitwiseAND(n_bits - 1) for shift in _PROBE_SHIFTS]
@@ -205,7 +311,7 @@ def _bloom_filter(tests: DataFrame) -> np.ndarray:
     )
     bits = np.zeros(n_bits // 64, "<i8")
     bits[filled["index"].to_numpy()] = filled["bits"].to_numpy()
-    return bits.view(np.uint8)
+    return tests.sparkSession.sparkContext.broadcast(bits.view(np.uint8))
 
 
 def _passing(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
@@ -218,23 +324,17 @@ def _passing(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     return places
 
 
-def _overlaps_around(rule: OverlapRule) -> Column:
-    """The overlaps at a hit, each with its ``first`` and ``last`` word as counted from the seed."""
+def _overlaps(rule: OverlapRule) -> Column:
+    """The words at which the overlaps around a hit start."""
+    size = F.col("size")
+    needed = size - F.get(F.lit([rule.allowed(n) for n in range(rule.window + 1)]), size)
 
-    def overlaps(agree: Column) -> Column:
-        def overlap(start: Column, length: Column, allowed: int) -> Column:
+    def starts(agree: Column) -> Column:
+        def start(shift: int) -> Column:
             # The sum is null where either text ends within the stretch.
-            n_equal = F.aggregate(F.slice(agree, start + 1, length), F.lit(0), lambda a, b: a + b)
-            first = start - rule.lead
-            ends = F.struct(first.alias("first"), (first + length - 1).alias("last"))
-            return F.when(n_equal >= length - allowed, ends)
-
-        windows = [
-            overlap(F.lit(start), F.lit(rule.window), rule.substitutions)
-            for start in range(rule.lead + 1)
-        ]
-        whole = overlap(rule.lead - F.col("short.word"), F.col("short.n_words"), 0)
-        found = F.when(F.isnull("short"), F.array(windows)).otherwise(F.array(whole))
-        return F.filter(found, F.isnotnull)
-
-    return let(F.zip_with("around", "expected", lambda a, b: (a == b).cast("int")), overlaps)
+            n_equal = F.aggregate(F.slice(agree, shift + 1, size), F.lit(0), lambda a, b: a + b)
+            return F.when(n_equal >= needed, F.col("word") + shift - rule.lead)
+
+        return F.array_compact(F.array(*map(start, range(rule.lead + 1))))
+
+    return let(F.zip_with("around", "expected", lambda a, b: (a == b).cast("int")), starts)

@@ -20,7 +20,7 @@ from tests.llm.samples import (
 )
 from tests.support import assert_rows, read_rows
 
-COLUMNS = ("doc_id", "contaminated", "item_id", "first_word", "last_word")
+COLUMNS = ("doc_id", "contaminated", "item_id", "first_word", "last_word", "overlap_words")
 
 
 def benchmark(spark, items):
@@ -34,26 +34,28 @@ def words_of(text: str | None) -> list[str]:
 def brute_force(doc_id: int | None, text: str | None, items: list[tuple]) -> tuple:
     own, found = words_of(text), []
     for item_id, item in ((item_id, words_of(item)) for item_id, item in items):
-        size, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
-        for start in range(len(own) - size + 1 if size >= 8 else 0):
+        size = min(len(item), 13)
+        allowed = (size >= 8) + (size == 13)
+        for start in range(len(own) - size + 1 if size else 0):
             for shift in range(len(item) - size + 1):
                 if sum(a != b for a, b in zip(own[start : start + size], item[shift:])) <= allowed:
-                    found.append((item_id, start, start + size - 1))
+                    found.append((item_id, start, start + size - 1, size))
     if not found:
-        return doc_id, False, None, None, None
-    item_ids, firsts, lasts = zip(*found)
-    return doc_id, True, min(item_ids), min(firsts), max(lasts)
+        return doc_id, False, None, None, None, None
+    item_ids, firsts, lasts, sizes = zip(*found)
+    return doc_id, True, min(item_ids), min(firsts), max(lasts), max(sizes)
 
 
-@pytest.mark.parametrize("filter_bits", [64, decontamination.MAX_FILTER_BITS])
-def test_flags_what_comparing_all_windows_flags(spark, monkeypatch, filter_bits):
+@pytest.mark.parametrize(("filter_bits", "crowd"), [(64, 16), (1 << 28, 16), (1 << 28, 0)])
+def test_flags_what_comparing_all_windows_flags(spark, monkeypatch, filter_bits, crowd):
+    monkeypatch.setattr(decontamination, "CROWD", crowd)
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
     random = Random(1)
-    items = [words(random, size) for size in (5, 7, 8, 12, 13, 14, 30, 45)]
+    items = [words(random, size) for size in (1, 2, 5, 7, 8, 9, 12, 13, 14, 30, 45)]
     texts = []
     for item in items * 25:
-        start = random.choice([0, 0, random.randrange(len(item) - 4)])
-        quoted = changed(random, item[start:], random.randint(0, 4))
+        start = random.choice([0, 0, random.randrange(max(len(item) - 4, 1))])
+        quoted = changed(random, item[start:], random.randint(0, min(len(item), 4)))
         before, after = (words(random, random.choice([0, 1, 15])) for _ in range(2))
         texts.append(random.choice([" ", ", ", "\n", " — "]).join(before + quoted + after).title())
     rows = [*enumerate(texts), (7, texts[7]), (None, " ".join(items[-1])), *BLANKS]
@@ -64,16 +66,51 @@ def test_flags_what_comparing_all_windows_flags(spark, monkeypatch, filter_bits)
     assert_rows(result.select(*COLUMNS), expected)
 
 
-def test_any_two_substitutions_are_caught_and_no_three(spark):
-    item = words(Random(2), 13)
-    patterns = [*combinations(range(13), 2), *combinations(range(13), 3)]
+@pytest.mark.parametrize(("size", "allowed"), [(13, 2), (8, 1)])
+def test_any_allowed_substitutions_are_caught_and_no_more(spark, size, allowed):
+    item = words(Random(2), size)
+    patterns = [*combinations(range(size), allowed), *combinations(range(size), allowed + 1)]
     texts = [" ".join("x" if n in places else w for n, w in enumerate(item)) for places in patterns]
     given = documents(spark, enumerate(texts))
     result = drop_contaminated(given, benchmark(spark, [(None, " ".join(item))]))
-    assert_rows(result.select("doc_id"), [(n,) for n, p in enumerate(patterns) if len(p) == 3])
+    assert_rows(result.select("doc_id"), [(n,) for n, p in enumerate(patterns) if len(p) > allowed])
     assert_untouched(result, given)
 
 
+def test_a_caller_may_pass_over_short_items(spark):
+    given = documents(spark, [(1, "well, yes"), (2, "it is blue")])
+    items = benchmark(spark, [(1, "Yes."), (2, "It is blue")])
+    assert_rows(drop_contaminated(given, items, OverlapRule(min_words=3)).select("doc_id"), [(1,)])
+
+
+def test_a_templated_benchmark_costs_rows_in_proportion(spark, monkeypatch):
+    random, joined = Random(6), []
+    stem = "which of the following is the best answer to".split()
+
+    def counting(join):
+        def counted(*arguments):
+            rows = join(*arguments)
+            joined[-1] += rows.count()
+            return rows
+
+        return counted
+
+    for name in ("spread_join", "look_up"):
+        monkeypatch.setattr(decontamination, name, counting(getattr(decontamination, name)))
+    for count in (1000, 4000):
+        joined.append(0)
+        ends = [[f"w{n}x{place}" for place in range(5)] for n in range(count)]
+        items = [(n, " ".join(stem + end)) for n, end in enumerate(ends)]
+        texts = [stem + changed(random, end, random.randint(1, 5)) for end in ends]
+        rows = [(n, " ".join([f"own{n}", *text])) for n, text in enumerate(texts)]
+        # With any item but its own, a document shares the stem's nine words and no more.
+        expected = [brute_force(*row, [item]) for row, item in zip(rows, items)]
+        assert expected[:9] == [brute_force(*row, items) for row in rows[:9]]
+        result = flag_contaminated(documents(spark, rows), benchmark(spark, items))
+        assert_rows(result.select(*COLUMNS), expected)
+    assert joined[1] < 4.4 * joined[0] < 500_000
+
+
 def test_quotes_are_found_in_any_script_and_at_the_end_of_a_long_text(spark):
     random = Random(3)
     accented, unspaced = f"{prose(random, 14, 'éñüa')}", "春眠不覺曉處處聞啼鳥夜來風雨聲"
