@@ -1,70 +1,120 @@
 """Remove repeated runs of lines, such as menus, footers and licences, with built-in functions only.
 
-A window of two lines rolls over each text, and its hashes are counted over the corpus. A text is
-cut where a stretch of repeated windows begins or ends, so a repeated passage goes whole, whatever
-its length and its neighbours.
+A hash rolls over the hashes of each text's lines, and a chunk ends wherever it has a certain value.
+So equal passages are cut alike, whatever comes before them, and a chunk goes if its very bytes
+occurred before. The first and last lines of a passage share their chunks with its neighbours,
+though. Windows of two lines therefore carry a removal on to the passage's edges, and find the long
+passages in which no whole chunk happens to lie.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.corpus import broadcast_if_fits, keyed_texts, let, spread_join, with_findings
+from docketry.llm.corpus import (
+    broadcast_if_fits,
+    keyed_texts,
+    let,
+    spread_join,
+    with_findings,
+    word_count,
+)
 from docketry.llm.scratch import Scratch
 from docketry.workspace import materialize
 
-_CHUNK_BYTES = 32
+_CHUNK_BYTES = 40
+_PIECE = ("start", "n_lines", "is_chunk")
+
+
+@dataclass(frozen=True)
+class Chunking:
+    """Where chunks end, and which repeated runs of lines are worth removing.
+
+    A chunk has ``mean_lines`` on average. A run goes if it holds a repeated chunk and at least
+    ``min_letters`` letters or digits, which spares closing braces and rules. Without such a chunk
+    it goes if it has ``passage_words`` words.
+    """
+
+    mean_lines: int = 3
+    min_letters: int = 16
+    passage_words: int = 30
+
+
+DEFAULT_CHUNKING = Chunking()
 
 
-def remove_repeated_chunks(documents: DataFrame, drop_emptied: bool = False) -> DataFrame:
+def remove_repeated_chunks(
+    documents: DataFrame, drop_emptied: bool = False, chunking: Chunking = DEFAULT_CHUNKING
+) -> DataFrame:
     """The rows with the repeated chunks taken out of ``text``; all else is unchanged.
 
     See ``repeated_chunks`` for what goes. With ``drop_emptied``, so does a row that loses every
-    line. Null and empty texts stay as they are.
+    line. Null and empty texts stay as they are, very long ones are chunked whole, and an empty
+    table stays empty.
     """
-    return cut_chunks(documents, repeated_chunks(documents), drop_emptied)
+    return cut_chunks(documents, repeated_chunks(documents, chunking), drop_emptied)
 
 
-def repeated_chunks(documents: DataFrame) -> DataFrame:
+def repeated_chunks(documents: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
     """Each ``doc`` that loses lines, with its disjoint ``chunks`` of ``start`` and ``n_lines``.
 
-    Every run of lines goes that has at least two that are not blank, if a run with the very same
-    bytes starts earlier, in an earlier document or in the same one. So a line that stands three
-    times in a row is left once. No run begins or ends between two blank lines. Lines end at a line
-    feed and are counted from 0. See ``corpus`` for null ids and repeated rows.
+    A chunk or window is repeated if one with the very same bytes starts earlier, in an earlier
+    document or in the same one. Repeated windows that overlap or touch form a run, and ``chunking``
+    says which runs go. Lines end at a line feed and are counted from 0. See ``corpus`` for null
+    ids, ties and repeated rows.
 
-    All windows are counted by their hash, and only those that share one are shuffled as text.
+    Chunks and windows are counted by hash, and only those that share one are shuffled as text.
     """
     texts = keyed_texts(documents)
 
     def hashed(lines: Column) -> Column:
-        def with_hash(hashes: Column) -> Column:
-            return F.transform(
-                windows_of(lines), lambda w: w.withField("hash", _chunk_hash(_lines_in(hashes, w)))
-            )
+        def pieces(hashes: Column) -> Column:
+            def tagged(found: Column, is_chunk: bool) -> Column:
+                def with_hash(piece: Column) -> Column:
+                    own = _chunk_hash(_lines_in(hashes, piece)).bitwiseXOR(int(is_chunk))
+                    return piece.withField("is_chunk", F.lit(is_chunk)).withField("hash", own)
+
+                return F.transform(found, with_hash)
 
-        return let(F.transform(lines, lambda line: F.xxhash64(line)), with_hash)
+            chunks = chunks_of(lines, hashes, chunking.mean_lines)
+            return F.concat(tagged(chunks, True), tagged(windows_of(lines), False))
+
+        return let(F.transform(lines, lambda line: F.xxhash64(line)), pieces)
 
     def spelled_out(lines: Column) -> Column:
-        return F.transform(
-            "chunks", lambda c: c.withField("body", F.array_join(_lines_in(lines, c), "\n"))
-        )
+        return F.transform("chunks", lambda piece: piece.withField("body", _body(lines, piece)))
+
+    def worth_removing(lines: Column) -> Column:
+        def goes(run: Column) -> Column:
+            letters = rf"\A(?:[^\p{{L}}\p{{N}}]*+.){{{chunking.min_letters}}}"
+            is_long = word_count(_body(lines, run)) >= chunking.passage_words
+            return (run["has_chunk"] & _body(lines, run).rlike(letters)) | is_long
+
+        return F.transform(F.filter("chunks", goes), lambda run: run.dropFields("has_chunk"))
 
     with Scratch(documents.sparkSession) as scratch:
-        windows = scratch.write(texts.select("doc", F.inline(let(_lines(), hashed))), "windows")
-        shared = windows.groupBy("hash").count().where("count > 1").select("hash")
-        suspects = spread_join(windows, shared, ["hash"], "left_semi")
+        pieces = scratch.write(texts.select("doc", F.inline(let(_lines(), hashed))), "pieces")
+        shared = pieces.groupBy("hash").count().where("count > 1").select("hash")
+        suspects = spread_join(pieces, shared, ["hash"], "left_semi")
         suspects = scratch.write(_per_document(suspects), "suspects")
         bodies = texts.join(_as_lookup(suspects), "doc").select(
             "doc", F.inline(let(_lines(), spelled_out))
         )
-        place = ["doc", "start", "n_lines"]
+        place = ["doc", *_PIECE]
         earliest = F.min(F.struct(*place)).alias("earliest")
-        firsts = bodies.groupBy(F.col("body").cast("binary")).agg(earliest).select("earliest.*")
-        later = suspects.select("doc", F.inline("chunks")).join(firsts, place, "anti")
-        chunks = _per_document(later).withColumn("chunks", let(F.col("chunks"), _merged))
-        return materialize(chunks, "repeated-chunks")
+        firsts = bodies.groupBy("is_chunk", F.col("body").cast("binary")).agg(earliest)
+        later = suspects.select("doc", F.inline("chunks"))
+        later = _per_document(later.join(firsts.select("earliest.*"), place, "left_anti"))
+        runs = scratch.write(later.withColumn("chunks", _runs(F.col("chunks"))), "runs")
+        chunks = texts.join(_as_lookup(runs), "doc").select(
+            "doc", let(_lines(), worth_removing).alias("chunks")
+        )
+        chunks = chunks.groupBy("doc").agg(F.first("chunks").alias("chunks"))
+        return materialize(chunks.where(F.size("chunks") > 0), "repeated-chunks")
 
 
 def cut_chunks(
@@ -95,6 +145,31 @@ def cut_chunks(
     return with_findings(documents, _as_lookup(chunks), columns, keep)
 
 
+def chunks_of(lines: Column, hashes: Column, mean_lines: int) -> Column:
+    """The content-defined chunks of two lines or more, each a ``start`` and ``n_lines``.
+
+    Blank lines are passed over. A chunk ends with the text, and after each line at which the hash
+    that rolls over the last two lines' ``hashes`` is a multiple of ``mean_lines``.
+    """
+
+    def chunks(filled: Column) -> Column:
+        def end_at(place: Column, n: Column) -> Column:
+            before = F.zeroifnull(F.get(hashes, F.get(filled, n - 1)))
+            rolling = F.shiftleft(before, 1).bitwiseXOR(F.get(hashes, place))
+            return F.when((rolling % mean_lines == 0) | (n == F.size(filled) - 1), n)
+
+        def between(ends: Column) -> Column:
+            def ending_at(last: Column, n: Column) -> Column:
+                first = F.zeroifnull(F.get(ends, n - 1) + 1)
+                return F.when(last > first, _span(F.get(filled, first), F.get(filled, last)))
+
+            return F.array_compact(F.transform(ends, ending_at))
+
+        return let(F.array_compact(F.transform(filled, end_at)), between)
+
+    return let(_filled(lines), chunks)
+
+
 def windows_of(lines: Column) -> Column:
     """The overlapping windows of an array of lines, each a ``start`` and ``n_lines``.
 
@@ -103,21 +178,51 @@ def windows_of(lines: Column) -> Column:
     covered by windows that lie inside it, and that repeat wherever the run does.
     """
 
-    def span(first: Column, last: Column) -> Column:
-        return F.struct(first.alias("start"), (last - first + 1).alias("n_lines"))
-
     def between(bounds: Column) -> Column:
         def ending_at(last: Column, n: Column) -> Column:
             before, first, after = bounds[n] + 1, bounds[n + 1], bounds[n + 3] - 1
-            spans = F.array(span(before, last), span(first, last), span(first, after))
+            spans = F.array(_span(before, last), _span(first, last), _span(first, after))
             return F.array_distinct(spans)
 
         lasts = F.slice(bounds, 3, F.greatest(F.size(bounds) - 3, F.lit(0)))
         return F.flatten(F.transform(lasts, ending_at))
 
-    places = F.transform(lines, lambda line, n: F.when(line.rlike(r"\S"), n))
-    filled = F.filter(places, F.isnotnull)
-    return let(F.concat(F.array(F.lit(-1)), filled, F.array(F.size(lines))), between)
+    return let(F.concat(F.array(F.lit(-1)), _filled(lines), F.array(F.size(lines))), between)
+
+
+def _filled(lines: Column) -> Column:
+    return F.array_compact(F.transform(lines, lambda line, n: F.when(line.rlike(r"\S"), n)))
+
+
+def _span(first: Column, last: Column) -> Column:
+    return F.struct(first.alias("start"), (last - first + 1).alias("n_lines"))
+
+
+def _runs(pieces: Column) -> Column:
+    """The runs of a text's repeated windows, and whether each ``has_chunk`` that is repeated.
+
+    Such a chunk lies inside a run, and so follows it directly once both are sorted by their start.
+    """
+
+    def entry(is_chunk: bool) -> Callable[[Column], Column]:
+        return lambda piece: F.struct(
+            piece["start"].alias("start"),
+            F.lit(is_chunk).alias("is_chunk"),
+            piece["n_lines"].alias("n_lines"),
+        )
+
+    def flagged(entries: Column) -> Column:
+        def run(own: Column, n: Column) -> Column:
+            has_chunk = F.get(entries, n + 1)["is_chunk"].eqNullSafe(True)
+            marked = own.dropFields("is_chunk").withField("has_chunk", has_chunk)
+            return F.when(~own["is_chunk"], marked)
+
+        return F.array_compact(F.transform(entries, run))
+
+    runs = let(F.filter(pieces, lambda piece: ~piece["is_chunk"]), _merged)
+    chunks = F.filter(pieces, lambda piece: piece["is_chunk"])
+    both = F.concat(F.transform(runs, entry(False)), F.transform(chunks, entry(True)))
+    return let(F.sort_array(both), flagged)
 
 
 def _merged(windows: Column) -> Column:
@@ -148,12 +253,16 @@ def _lines_in(lines: Column, chunk: Column) -> Column:
     return F.slice(lines, chunk["start"] + 1, chunk["n_lines"])
 
 
+def _body(lines: Column, chunk: Column) -> Column:
+    return F.array_join(_lines_in(lines, chunk), "\n")
+
+
 def _n_lines(chunks: Column) -> Column:
     return F.aggregate(chunks["n_lines"], F.lit(0), lambda total, n_lines: total + n_lines)
 
 
 def _per_document(chunks: DataFrame) -> DataFrame:
-    listed = F.sort_array(F.collect_set(F.struct("start", "n_lines")))
+    listed = F.sort_array(F.collect_set(F.struct(*_PIECE)))
     return chunks.groupBy("doc").agg(listed.alias("chunks"))
 
 

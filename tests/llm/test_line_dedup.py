@@ -1,39 +1,71 @@
 from __future__ import annotations
 
 import re
-from itertools import combinations
+from ctypes import c_int64
+from itertools import combinations, groupby
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from docketry.llm import line_dedup, queries
-from docketry.llm.line_dedup import remove_repeated_chunks
+from docketry.llm.line_dedup import DEFAULT_CHUNKING, Chunking, remove_repeated_chunks
 from tests.llm.samples import BLANKS, assert_untouched, documents, prose
 from tests.support import assert_rows, plan_of, rows_of
 
+EVERY_RUN = Chunking(passage_words=0)
+
 
 def lines(random: Random, count: int) -> list[str]:
     return [prose(random, 3) for _ in range(count)]
 
 
-def brute_force(given) -> list[tuple]:
-    """Each row's id and remaining text, from a set of all runs of lines, of any length, so far."""
-    rows = rows_of(given, "doc_id", "text")
-    seen, results = set(), {}
+def content_defined_chunks(own: list[str], mean_lines: int) -> list[tuple[int, int]]:
+    """The start and end of each chunk of two filled lines or more."""
+    filled = [n for n, line in enumerate(own) if line.strip()]
+    chunks, first, before = [], 0, 0
+    for last, n in enumerate(filled):
+        line_hash = xxh64_intdigest(own[n].encode(), 42)
+        rolling, before = c_int64(before << 1 ^ line_hash).value, line_hash
+        if rolling % mean_lines == 0 or n == filled[-1]:
+            chunks += [(filled[first], n + 1)] * (last > first)
+            first = last + 1
+    return chunks
+
+
+def shortened(rows: list[tuple], chunking: Chunking = DEFAULT_CHUNKING) -> list[tuple]:
+    """Each row's id and remaining text, from sets of all chunks and all runs of lines so far."""
+    seen, seen_chunks, results = set(), set(), {}
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
-        if text and (doc_id, text) not in results:
-            own, gone = text.split("\n"), set()
-            filled = [bool(line.strip()) for line in own]
-            inner = [n for n in range(1, len(own)) if filled[n - 1] or filled[n]]
-            for start, end in combinations([0, *inner, len(own)], 2):
-                run = tuple(own[start:end])
-                if run in seen and sum(filled[start:end]) >= 2:
-                    gone.update(range(start, end))
-                seen.add(run)
-            results[doc_id, text] = "\n".join(line for n, line in enumerate(own) if n not in gone)
+        if not text or (doc_id, text) in results:
+            continue
+        own, repeated, in_chunk, kept = text.split("\n"), set(), set(), []
+        filled = [bool(line.strip()) for line in own]
+        inner = [n for n in range(1, len(own)) if filled[n - 1] or filled[n]]
+        for start, end in combinations([0, *inner, len(own)], 2):
+            run = tuple(own[start:end])
+            if run in seen and sum(filled[start:end]) >= 2:
+                repeated.update(range(start, end))
+            seen.add(run)
+        for start, end in content_defined_chunks(own, chunking.mean_lines):
+            if tuple(own[start:end]) in seen_chunks:
+                in_chunk.add(start)
+            seen_chunks.add(tuple(own[start:end]))
+        for is_repeated, (*places,) in groupby(range(len(own)), repeated.__contains__):
+            body = "\n".join(own[n] for n in places)
+            has_letters = sum(map(str.isalnum, body)) >= chunking.min_letters
+            has_chunk = has_letters and not in_chunk.isdisjoint(places)
+            if not (is_repeated and (has_chunk or len(body.split()) >= chunking.passage_words)):
+                kept.append(body)
+        results[doc_id, text] = "\n".join(kept)
     return [(doc_id, results.get((doc_id, text), text)) for doc_id, text in rows]
 
 
+def brute_force(given, chunking: Chunking = DEFAULT_CHUNKING) -> list[tuple]:
+    return shortened(rows_of(given, "doc_id", "text"), chunking)
+
+
 def corpus() -> list[tuple]:
     random = Random(2)
     parts = [lines(random, size) for size in (1, 2, 7, 30)] + [["", "", " "], ["same"] * 9]
@@ -62,32 +94,44 @@ def test_a_passage_is_found_at_every_shift_and_own_lines_stay(spark):
     random = Random(5)
     passage, own = lines(random, 60), [lines(random, count + 2) for count in range(12)]
     texts = ["\n".join(mine[:-2] + passage + mine[-2:]) for mine in own]
-    shortened = remove_repeated_chunks(documents(spark, enumerate(texts)))
-    result = dict(rows_of(shortened, "doc_id", "text"))
+    cut = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    result = dict(rows_of(cut, "doc_id", "text"))
     assert result.pop(0) == texts[0]
     for doc_id, text in result.items():
         assert text.split("\n") == own[doc_id]
 
 
-def test_short_passages_go_whole_between_different_neighbours(spark):
+@pytest.mark.parametrize(("n_words", "chunking"), [(3, EVERY_RUN), (15, DEFAULT_CHUNKING)])
+def test_short_passages_go_whole_between_different_neighbours(spark, n_words, chunking):
     random, texts, expected = Random(6), [], []
     for size in range(2, 9):
-        passage = lines(random, size)
+        passage = [prose(random, n_words) for _ in range(size)]
         for copy in range(9):
             before, after = lines(random, (copy + 1) % 3), lines(random, (copy // 3 + 1) % 3)
             texts.append("\n".join(before + passage + after))
             expected.append("\n".join(before + after) if copy else texts[-1])
     given = documents(spark, enumerate(texts))
-    assert sorted(brute_force(given)) == [*enumerate(expected)]
+    assert sorted(brute_force(given, chunking)) == [*enumerate(expected)]
+    result = remove_repeated_chunks(given, chunking=chunking)
+    assert_rows(result.select("doc_id", "text"), [*enumerate(expected)])
+
+
+def test_closing_braces_stay_while_a_menu_of_few_words_goes(spark):
+    menu = "\n".join(f"Section{n}" for n in range(24))
+    code = [f"void f{n}() {{\n  if (x{n}) {{\n    g({n});\n  }}\n}}" for n in range(30)]
+    given = documents(spark, enumerate([*code, f"{menu}\nfirst", f"own\n{menu}\nsecond"]))
+    expected = [*code, f"{menu}\nfirst", "own\nsecond"]
     assert_rows(remove_repeated_chunks(given).select("doc_id", "text"), [*enumerate(expected)])
 
 
-def test_runs_that_overlap_or_hold_blank_lines_go_whole(spark):
+@pytest.mark.parametrize("chunking", [EVERY_RUN, DEFAULT_CHUNKING])
+def test_runs_that_overlap_or_hold_blank_lines_go_whole(spark, chunking):
     random = Random(9)
     pool = [*lines(random, 12), "", "", "", " "]
     texts = ["\n".join(random.choices(pool, k=random.randint(1, 14))) for _ in range(300)]
     given = documents(spark, enumerate([*texts, *["\n\nx\n\ny\n"] * 2, "z\nz\nz"]))
-    assert_rows(remove_repeated_chunks(given).select("doc_id", "text"), brute_force(given))
+    result = remove_repeated_chunks(given, chunking=chunking)
+    assert_rows(result.select("doc_id", "text"), brute_force(given, chunking))
 
 
 def test_every_two_neighbouring_lines_are_a_window(spark):
