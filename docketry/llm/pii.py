@@ -30,19 +30,31 @@ _LOOK_ALIKES = str.maketrans(
     "аеіјкмопрсѕухАВЕІЈКМНОРСЅТУХαικνορυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ。−",
     "aeijkmonpcsyxABEIJKMHOPCSTYXaikvopuABEZHIKMNOPTYX.-",
 )
-# The digits in English, in their order.
+# The digits in English, in their order, and what zero is often called in a number.
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+_DIGIT_OF_NAME = {name: str(digit) for digit, name in enumerate(_DIGIT_NAMES)} | {"oh": "0"}
+# Letters above the digits that they stand in for.
+_LETTERS_AS_DIGITS = str.maketrans("OoIl", "0011")
+
+# Common and reserved top-level domains, and the country codes that are no English words.
+_TOP_LEVEL = (
+    "(?:com|org|net|edu|gov|mil|int|info|biz|app|dev|xyz|example|invalid|test"
+    "|(?!a[mnst]|b[ey]|[dgnst]o|[hw]e|i[fnst]|m[ey]|o[fnr]|up)[a-z]{2})"
+)
 
-_NAME = rf"(?:{'|'.join(_DIGIT_NAMES)})"
-_OPEN, _CLOSE = r" ?[(\[{<] ?", r" ?[)\]}>] ?"
-_DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}| dot "
-# A bare "at" is everyday English, so it counts only before a domain whose dot is disguised too.
-_AT = rf"{_OPEN}(?:at|@){_CLOSE}| @ | at (?=[a-z0-9-]++(?:{_DOT}))"
+_NAME = rf"(?:{'|'.join(_DIGIT_OF_NAME)})"
+_OPEN, _CLOSE, _LABEL = r" *+[(\[{<] *+", r" *+[)\]}>] *+", "[a-z0-9-]++"
+_BRACKETED_DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}"
+_DOT = rf"{_BRACKETED_DOT}| ++dot ++"
+# A bare "at" is everyday English, so it counts only before a domain whose dot is disguised too. So
+# is a bare "dot", after which the domain must end as real ones do.
+_DOMAIN = rf"{_LABEL}(?:{_BRACKETED_DOT}|(?:(?:{_DOT}){_LABEL})*?(?:{_DOT}){_TOP_LEVEL}\b)"
+_AT = rf"{_OPEN}(?:at|@){_CLOSE}| ++@ ++| ++at ++(?={_DOMAIN})"
 
 # Every identifier, disguised or not, holds one of these. Texts without any are skipped.
 _TELLTALE = (
-    rf"[0-9@ª\xad²³¹º]|[^\x00-\xff]|(?i:\b(?:dot|{_NAME})\b|at[ \xa0]?[)\]}}>])"
-    r"|[(\[{<][ \xa0]?\.[ \xa0]?[)\]}>]"
+    rf"[0-9@ª\xad²³¹º]|[^\x00-\xff]|(?i:\b(?:dot|{_NAME})\b|at[ \xa0]*[)\]}}>])"
+    r"|[(\[{<][ \xa0]*\.[ \xa0]*[)\]}>]"
 )
 
 
@@ -123,12 +135,18 @@ def _as_ascii(match: regex.Match) -> str:
     return {"Cf": "", "Pd": "-"}.get(category(character), plain if plain.isascii() else character)
 
 
+def _as_number(match: regex.Match) -> str:
+    has_digit = any(map(str.isdigit, match[0]))
+    return match[0].translate(_LETTERS_AS_DIGITS) if has_digit else match[0]
+
+
 TRANSDUCERS = (
     Transducer(regex.compile(r"[^\x00-\x7f\xc0-\xff]"), _as_ascii),
     Transducer(
-        regex.compile(rf"(?ai)(?:(?<=[0-9])[ -])?\b({_NAME})\b(?:[ -](?=[0-9]|{_NAME}\b))?"),
-        lambda match: str(_DIGIT_NAMES.index(match[1].lower())),
+        regex.compile(rf"(?ai)(?:(?<=[0-9])[ -])?\b({_NAME})\b(?:(?: ++|-)(?=[0-9]|{_NAME}\b))?"),
+        lambda match: _DIGIT_OF_NAME[match[1].lower()],
     ),
+    Transducer(regex.compile(r"(?a)\b[0-9OoIl]++\b(?:[.-][0-9OoIl]++\b)*+"), _as_number),
     Transducer(
         regex.compile(rf"(?ai)\b(?:(?:({_AT})|({_DOT}))(?=\w)|(plus ?)(?=[0-9]))"),
         lambda match: "@.+"[match.lastindex - 1],
@@ -142,7 +160,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points of ``text``, and says
     whether it was ``disguised``, which means that only the normalised text shows it. Spans are in
     the order of ``KINDS`` and then of their place, and may overlap. Null and empty texts have none.
-    Every row is judged by itself.
+    Every row is judged by itself and whole, however long, and an empty table stays empty.
     """
 
     @F.arrow_udf(from_arrow_type(pa.list_(_SPAN)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from hashlib import sha256
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
@@ -57,6 +58,11 @@ def test_plain_spans_are_those_of_the_plain_patterns_and_no_text_is_wrongly_skip
     [
         ("email", "jo [at] example [dot] com"),
         ("email", "jo(AT)example.com"),
+        ("email", "john  [at]  example  [dot]  com"),
+        ("email", "jo at example dot co dot uk"),
+        ("ip", "l92.O.2.1O"),
+        ("card", "4lll 1111 llI1 1111"),
+        ("phone", "plus one five five five five five five oh one oh oh"),
         ("email", "jo dot ann at mail dot example dot org"),
         ("email", "jo @ example[.]com"),
         ("email", "jо＠ехample．com"),
@@ -75,12 +81,34 @@ def test_a_disguised_identifier_is_traced_to_its_characters(kind, disguise):
     assert [(k, text[a:b]) for k, a, b, is_new in spans_of(text) if is_new] == [(kind, disguise)]
 
 
+def disguises_of(character: str) -> list[str]:
+    if character in "@.":
+        word = {"@": "at", ".": "dot"}[character]
+        return [character, f" [{word}] ", f"({word.upper()})", f"  {{ {character} }}  "]
+    letters = {"a": "а", "e": "е", "o": "о", "0": "O", "1": "l"}.get(character, "")
+    return [character, chr(ord(character) + 0xFEE0), *letters]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.data())
+def test_disguised_spans_are_the_plain_ones_moved_to_where_their_characters_went(data):
+    plain = "jo.ann@mail.example.org;192.20.2.17;4012-8888-8888-1881;+49-555-2301"
+    written = [data.draw(st.sampled_from(disguises_of(character))) for character in plain]
+    places = [0, *accumulate(map(len, written))]
+    expected = {(kind, places[start], places[end]) for kind, start, end in plain_spans(plain)}
+    text = "".join(written)
+    assert len(expected) == 4
+    assert {span[:3] for span in spans_of(text)} == expected | set(plain_spans(text))
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "we met at example.com at noon, one or two of us",
         "version 1.2.3 and 1.2.3.256, card 4111 1111 1111 1112, plus one two",
         "someone said the dot product is zero",
+        "look at this dot product, and at the dot on the map",
+        "oh, I lol at lo.l.l.o",
     ],
 )
 def test_ordinary_text_is_left_alone(text):
