@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from codecs import iterdecode
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 from unicodedata import category
 
 import numpy as np
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from docketry.llm.arrays import (
     between_spaces,
     by_slices,
+    cell_bytes,
+    changes,
     mapped_characters,
     releasing,
     run_bounds,
@@ -26,6 +30,8 @@ UNDETERMINED = "und"
 
 # The model has a cell for each language and bucket, so this bounds what is broadcast at 256 MB.
 MAX_MODEL_CELLS = 1 << 26
+MAX_LANGUAGES = 1 << 16
+PIECE_BYTES = 1 << 20
 
 _GAP = ord(" ")
 _GOLDEN_RATIO = 0x9E3779B1
@@ -43,6 +49,35 @@ class NgramHasher:
 
     def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse matrix of texts by buckets: the row, column and count of each filled cell."""
+        if len(cell_bytes(texts)[0]) <= PIECE_BYTES:
+            return self._counts_at_once(texts)
+        cells = [self._counts_in_pieces(texts[row : row + 1]) for row in range(len(texts))]
+        rows = np.repeat(np.arange(len(texts)), [len(buckets) for buckets, _ in cells])
+        return rows, *map(np.concatenate, zip(*cells))
+
+    def _counts_in_pieces(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The filled buckets of one text and their counts, in bounded memory however long it is."""
+        data, totals = cell_bytes(text)[0], np.zeros(1 << self.bits, np.int64)
+        if len(data) <= PIECE_BYTES:
+            return self._counts_at_once(text)[1:]
+        pieces = (data[at:][:PIECE_BYTES].tobytes() for at in range(0, len(data), PIECE_BYTES))
+        before = np.zeros(0, np.uint32)
+        for piece in chain(" ", iterdecode(pieces, "utf-8"), " "):
+            letters = np.concatenate([before, mapped_characters(pa.array([piece]), _folded)[0]])
+            letters = letters[changes(letters) | (letters != _GAP)]
+            for back, buckets in enumerate(self._buckets(letters)):
+                totals += np.bincount(buckets[max(len(before) - back, 0) :], minlength=len(totals))
+            before = letters[-self.max_order :]
+        return np.flatnonzero(totals), totals[totals > 0]
+
+    def _buckets(self, letters: np.ndarray) -> Iterator[np.ndarray]:
+        """For each order in turn, the buckets of all runs of that many letters."""
+        hashes = np.zeros(len(letters) + 1, np.uint32)
+        for back in range(self.max_order):
+            hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ letters[back:]) * _GOLDEN_RATIO
+            yield hashes >> (32 - self.bits)
+
+    def _counts_at_once(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         letters, bounds = mapped_characters(between_spaces(texts), _folded)
         kind = np.promote_types(np.uint32, np.min_scalar_type(len(texts) << self.bits))
         rows = np.repeat(np.arange(len(texts), dtype=kind) << self.bits, np.diff(bounds))
@@ -50,11 +85,10 @@ class NgramHasher:
         kept[bounds[:-1]] = True
         letters, rows = letters[kept], rows[kept]
 
-        cells, hashes = [], np.zeros(len(letters) + 1, np.uint32)
-        for back in range(self.max_order):
-            hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ letters[back:]) * _GOLDEN_RATIO
-            in_one_text = rows[back:] == rows[: len(hashes)]
-            cells.append((rows[back:] | hashes >> (32 - self.bits))[in_one_text])
+        cells = []
+        for back, buckets in enumerate(self._buckets(letters)):
+            in_one_text = rows[back:] == rows[: len(buckets)]
+            cells.append((rows[back:] | buckets)[in_one_text])
         cells = np.sort(np.concatenate(cells))
         runs = run_bounds(cells)
         filled = cells[runs[:-1]].astype(np.int64)
@@ -101,14 +135,16 @@ def train_language_model(
 
     Rows without a language or without a letter teach nothing, and a repeated row counts each time.
     Each task adds up its own counts, so only tables of the model's size are shuffled and collected.
+    With more languages than ``MAX_MODEL_CELLS`` has room for, each gets fewer buckets.
     """
     examples = examples.select("lang", F.make_valid_utf8("text").alias("text"))
     examples = examples.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    most = MAX_MODEL_CELLS >> hasher.bits
-    n_documents = dict(examples.groupBy("lang").count().take(most + 1))
-    if len(n_documents) > most:
-        raise ValueError(f"there are over {most} languages; use a hasher with fewer bits")
+    n_documents = dict(examples.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(n_documents) > MAX_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_LANGUAGES} values, more than there are languages")
     languages = sorted(n_documents)
+    cells_each = MAX_MODEL_CELLS // max(len(languages), 1)
+    hasher = replace(hasher, bits=min(hasher.bits, cells_each.bit_length() - 1))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(languages) << hasher.bits, np.int64)
@@ -137,7 +173,9 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the language's posterior probability times the share of the text's n-grams that
     training has seen, so a text in an unknown script scores low. A text that is null or has no
-    letter is ``und`` with score 0, as is every text if the model has learned no language.
+    letter is ``und`` with score 0, as is every text if the model has learned no language. Of
+    equally likely languages the first by code point wins. A very long text is counted whole, a
+    megabyte at a time, and an empty table stays empty.
     """
     prediction = _prediction(documents.sparkSession, model)
     names = ("lang_pred", "score")
@@ -147,13 +185,18 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, whose language is told with at least that score.
+    """The rows, unchanged, that pass ``is_identified``."""
+    return documents.where(is_identified(documents.sparkSession, model, min_score))
+
+
+def is_identified(spark: SparkSession, model: LanguageModel, min_score: float = 0.5) -> Column:
+    """Whether the language of a row's ``text`` is told with at least that score. Never null.
 
     A model that has learned no language cannot judge, and rejects only texts without a letter.
     """
     if not model.languages:
-        return documents.where(F.col("text").rlike(r"\p{L}"))
-    return documents.where(_prediction(documents.sparkSession, model)["score"] >= min_score)
+        return F.col("text").rlike(r"\p{L}").eqNullSafe(True)
+    return _prediction(spark, model)["score"] >= min_score
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:

@@ -6,14 +6,17 @@ import re
 from collections import Counter
 from math import exp, log
 from random import Random
+from unittest.mock import patch
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from docketry.llm import quality, queries
+from docketry.llm import language_id, quality, queries
 from docketry.llm.additive_model import Boosting, fit_additive_model
 from docketry.llm.language_id import (
     NgramHasher,
@@ -157,3 +160,39 @@ def test_without_labels_every_score_is_a_half(spark):
     model = train_quality_model(documents(spark, []), labels)
     assert_rows(score_quality(documents(spark, [(1, "a")]), model).select("score"), [(0.5,)])
     assert score_quality(documents(spark, []), model).isEmpty()
+
+
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text("abÉ日𝒳 ,1", max_size=30), min_size=1), st.integers(1, 9))
+def test_a_long_text_has_the_same_ngrams_piece_by_piece(texts, piece_bytes):
+    hasher, texts = NgramHasher(bits=10), pa.array(texts, pa.string())
+    expected = hasher.counts(texts)
+    with patch.object(language_id, "PIECE_BYTES", piece_bytes):
+        assert all(map(np.array_equal, hasher.counts(texts), expected))
+
+
+def test_hundreds_of_languages_share_the_model_and_the_first_wins_a_tie(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_MODEL_CELLS", 1 << 23)
+    texts = [chr(0x4E00 + n) * 9 for n in range(300)]
+    examples = [*((f"l{n}", text) for n, text in enumerate(texts)), ("twin", texts[7])]
+    model = train_language_model(spark.createDataFrame(examples, "lang string, text string"))
+    assert model.log_likelihoods.size <= 1 << 23
+    found = identify_language(documents(spark, enumerate(texts)), model)
+    assert_rows(found["doc_id", "lang_pred"], [(n, f"l{n}") for n in range(300)])
+
+
+def test_the_lookup_tables_add_up_to_stumps_that_are_fitted_row_by_row():
+    random = np.random.default_rng(3)
+    rows = random.integers(0, 5, (300, 3)).astype(np.float32)
+    labels = (rows @ [1, -0.6, 0.3] + random.normal(size=300) > 1).astype(float)
+    scores = np.full(300, log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)))
+    for column in [*rows.T] * 4:
+        fitted = 1 / (1 + np.exp(-scores))
+        slopes, curvatures, stumps = labels - fitted, fitted * (1 - fitted), []
+        for cut in range(5):
+            leaves = column <= cut, column > cut
+            values = [slopes[leaf].sum() / (curvatures[leaf].sum() + 5) for leaf in leaves]
+            stumps.append(np.select(leaves, values))
+        scores += 0.1 * max(stumps, key=slopes.dot)
+    model = fit_additive_model(rows, labels, Boosting(n_rounds=4, n_leaves=2, n_pairs=0))
+    assert np.allclose(model.log_odds(rows), scores)
