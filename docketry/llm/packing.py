@@ -105,7 +105,8 @@ def pack_documents(
     A document is the ids of its text and then ``end_id``, ``doc_tokens`` in all; a null or empty
     text is that id alone. A piece is ``length`` of them from ``start``, and lies at ``offset`` in
     the sequence ``sequence_id``. ``ids`` holds little-endian unsigned 32-bit numbers. Every row is
-    packed, a repeated one each time and one without an id too; other columns are ignored.
+    packed, a repeated one each time and one without an id too; other columns are ignored. A very
+    long text fills many sequences, and an empty table none.
 
     ``max_padding`` is the share of a sequence that may stay empty before documents are cut to fit
     their class. At 1, only those longer than ``capacity`` and a task's leftovers are cut.

@@ -54,8 +54,8 @@ def remove_repeated_substrings(
     cross documents. A span is a maximal removed run, from ``start`` to an exclusive ``end``.
 
     Texts count as UTF-8, a null one as empty, and a cut may fall within a character. See ``corpus``
-    for null ids and repeated rows. Without ``screen``, unique stretches are sorted too, which
-    gives the same result more slowly.
+    for null ids and repeated rows. A very long text is searched whole, and an empty table stays
+    empty. Without ``screen``, unique stretches are sorted too, with the same result more slowly.
     """
     spans = repeated_spans(documents, min_length, screen)
 

@@ -3,7 +3,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, batched
 from pathlib import Path
 from random import Random
 from zlib import crc32
@@ -54,6 +54,19 @@ def test_the_encoder_gives_the_tokenizer_s_ids(name, texts):
     assert encoder.encode(pa.array(["cut off", *texts])[1:]) == expected
 
 
+@given(st.lists(st.integers(1, 128), max_size=300))
+def test_uncut_documents_fill_the_bins_of_the_plain_harmonic_algorithm(lengths):
+    expected = []
+    for k in range(1, 129):
+        own = [n for n, length in enumerate(lengths) if 128 / (k + 1) < length <= 128 / k]
+        expected += [list(full) for full in batched(own, k) if len(full) == k]
+    packer, sequences = HarmonicPacker(128, max_padding=1), defaultdict(list)
+    for n, length in enumerate(lengths):
+        for sequence_id, _, _, doc_id, *_ in packer.add(n, id_bytes([7] * length)):
+            sequences[sequence_id].append(doc_id)
+    assert sorted(sequences.values()) == sorted(expected)
+
+
 @given(st.lists(st.integers(1, 300), max_size=200), st.sampled_from([0.0, 0.1, 1.0]))
 def test_a_sequence_of_class_k_holds_k_pieces_of_that_class(lengths, max_padding):
     packer, sequences = HarmonicPacker(128, max_padding), defaultdict(list)
