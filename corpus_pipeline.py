@@ -7,29 +7,32 @@ and an empty table stays empty. Where order matters, the least id is first and a
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.llm.corpus import keyed_texts, without
 from docketry.llm.decontamination import drop_contaminated
 from docketry.llm.jaccard_join import drop_near_duplicates
-from docketry.llm.language_id import keep_identified, train_language_model
+from docketry.llm.language_id import is_identified, train_language_model
 from docketry.llm.line_dedup import remove_repeated_chunks
 from docketry.llm.packing import pack_documents
 from docketry.llm.queries import END_OF_DOCUMENT, read_corpus_table, tokenizer_file
+from docketry.llm.scratch import Scratch, holding
 from docketry.workspace import materialize
 
 ARROW_BATCH_BYTES = 4 << 20
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def use_small_batches(spark: SparkSession) -> None:
+def small_batches(spark: SparkSession) -> AbstractContextManager:
     """Send texts to Python a few megabytes at a time, unless the session has set its own size.
 
     The operators work on small slices anyway, and a batch is held outside the executor's heap
     twice: once in the JVM and once in the Python worker.
     """
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return holding(spark, _ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +41,9 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     So null and empty texts go. A row with a null ``lang`` teaches nothing but is judged like any
     other, and repeated rows stay or go together.
     """
-    use_small_batches(spark)
-    return keep_identified(docs, train_language_model(docs))
+    with small_batches(spark):
+        rejected = keyed_texts(docs).where(~is_identified(spark, train_language_model(docs)))
+        return without(docs, materialize(rejected.select("doc"), "unidentified"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +60,11 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates.
 
+    Two documents link if they are similar now, or were in the folder before their lines were cut.
     Every row whose text is null or has no words stays. Of other repeated rows, at most one does.
     """
-    use_small_batches(spark)
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs, uncut=read_corpus_table(spark, sf_dir, "documents"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,17 +72,17 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
-    use_small_batches(spark)
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    with small_batches(spark):
+        return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents, and return their pieces as placed in training sequences.
 
-    A null or empty text is packed as the end-of-document id alone.
+    A null or empty text is packed as the end-of-document id alone, and a repeated row each time.
     """
-    use_small_batches(spark)
-    return pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT)
+    with small_batches(spark):
+        return materialize(pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT), "packing")
 
 
 STAGES = [
@@ -90,8 +95,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to shared storage."""
+    """Apply the stages to the folder's documents, writing each result to shared storage.
+
+    Each copy of the corpus is removed once the next is written. The last stage writes its own.
+    """
+    *filters, (_, last) = STAGES
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    with Scratch(spark) as scratch:
+        for name, stage in filters:
+            given, docs = docs, scratch.write(stage(spark, docs, sf_dir), name)
+            scratch.discard(given)
+        return last(spark, docs, sf_dir)

@@ -53,10 +53,11 @@ def near_duplicate_groups(
     Two documents link if the Jaccard similarity of their sets of ``width``-word shingles reaches
     ``threshold``. ``component_id`` is the least id that links lead to, and that document is kept.
     A text that is null or has no words links with nothing. See ``shingles`` for what a shingle is,
-    and ``corpus`` for null ids and repeated rows. Other columns are ignored.
+    and ``corpus`` for null ids and repeated rows. Very long texts are shingled whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     with Scratch(documents.sparkSession) as scratch:
-        join = _Join(documents, width, threshold, scratch)
+        join = _Join(keyed_texts(documents), width, threshold, scratch)
         groups = join.sizes.join(join.followers(), "doc", "left").select(
             original_id("doc.id").alias("doc_id"),
             F.col("size").alias("n_shingles"),
@@ -66,11 +67,27 @@ def near_duplicate_groups(
         return materialize(groups.withColumn("component_id", original_id("component_id")), "groups")
 
 
-def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row, unchanged, of each of the ``near_duplicate_groups``, and all rows without words."""
+def drop_near_duplicates(
+    documents: DataFrame, width: int = 5, threshold: float = 0.8, uncut: DataFrame | None = None
+) -> DataFrame:
+    """One row, unchanged, of each of the ``near_duplicate_groups``, and all rows without words.
+
+    Cutting repeated lines takes from a near copy just what it shares with its original. So
+    ``uncut`` may give the documents as they were before, and two then also link if they did there.
+    """
     with Scratch(documents.sparkSession) as scratch:
-        join = _Join(documents, width, threshold, scratch)
-        kept = without(documents, materialize(join.followers().select("doc"), "followers"))
+        texts, earlier_links = keyed_texts(documents), None
+        if uncut is not None:
+            with Scratch(documents.sparkSession) as steps:
+                if (restored := _restored(texts, keyed_texts(uncut), steps)) is not None:
+                    earlier = _Join(restored, width, threshold, steps)
+                    earlier_links = scratch.write(earlier.followers(), "earlier-links")
+        join = _Join(texts, width, threshold, scratch)
+        followers = join.followers()
+        if earlier_links is not None:
+            links = scratch.write(followers.union(earlier_links), "links")
+            followers = components(links, scratch).where("node <> group").selectExpr("node AS doc")
+        kept = without(documents, materialize(followers.select("doc"), "followers"))
         repeated = materialize(join.suspects.where("n_rows > 1").select("doc"), "repeated-rows")
     if repeated.isEmpty():
         return kept
@@ -85,7 +102,7 @@ def similar_pairs(documents: DataFrame, width: int = 5, threshold: float = 0.8)
     ``near_duplicate_groups`` avoids them.
     """
     with Scratch(documents.sparkSession) as scratch:
-        join = _Join(documents, width, threshold, scratch)
+        join = _Join(keyed_texts(documents), width, threshold, scratch)
         links = join.verified(join.candidates(join.postings)).where("linked")
         links = links.select("doc", "other", "similarity")
         links = links.union(join.copies.select("doc", "original", F.lit(1.0)))
@@ -105,9 +122,7 @@ class _Join:
     ``group`` of its own.
     """
 
-    def __init__(
-        self, documents: DataFrame, width: int, threshold: float, scratch: Scratch
-    ) -> None:
+    def __init__(self, texts: DataFrame, width: int, threshold: float, scratch: Scratch) -> None:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
         self._width, self._scratch = width, scratch
@@ -115,7 +130,6 @@ class _Join:
         # Two sets link if they share this much of the sum of their sizes.
         self._of_sum = self._threshold / (1 + self._threshold)
 
-        texts = keyed_texts(documents)
         originals, self.copies, total_bytes = distinct_texts(
             texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")), scratch
         )
@@ -315,6 +329,34 @@ class _Join:
         )
 
 
+def _restored(texts: DataFrame, uncut: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """The ``keyed_texts`` with the uncut text in place of each that lost lines; None if none did.
+
+    A document was cut from the longest text of its id, if that has every one of its lines. Only the
+    texts that differ between the two tables are shuffled.
+    """
+    changed = texts.select("doc").join(uncut.select("doc"), "doc", "left_anti").distinct()
+    changed = scratch.write(changed, "changed")
+    cut = texts.join(broadcast_if_fits(changed), "doc", "left_semi").dropDuplicates(["doc"])
+    cut = scratch.write(cut.select("doc.id", "doc", _line_hashes().alias("lines")), "cut-texts")
+    sources = (
+        uncut.select("doc.id", "text")
+        .join(broadcast_if_fits(changed.select("doc.id")), "id", "left_semi")
+        .groupBy("id")
+        .agg(F.max_by("text", F.struct(F.length("text"), F.xxhash64("text"))).alias("text"))
+    )
+    paired = spread_join(cut, sources.hint("merge"), ["id"])
+    whole = paired.where(F.size(F.array_except("lines", _line_hashes())) == 0)
+    whole = scratch.write(whole.select("doc", "text"), "uncut-texts")
+    if whole.isEmpty():
+        return None
+    return texts.join(broadcast_if_fits(whole.select("doc")), "doc", "left_anti").union(whole)
+
+
+def _line_hashes() -> Column:
+    return F.transform(F.split("text", "\n", -1), lambda line: F.xxhash64(line))
+
+
 def _total(table: DataFrame, expression: str) -> float:
     return table.agg(F.sum(F.expr(expression))).first()[0] or 0
 

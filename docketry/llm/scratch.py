@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.workspace import new_dir
@@ -19,6 +23,31 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.max": "100",
 }
 
+_holds: dict[tuple[SparkSession, str], int] = {}
+_holds_lock = Lock()
+
+
+@contextmanager
+def holding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the enclosed work, unless the session has a value of its own.
+
+    Operators that run at the same time share the hold, and the last one to end unsets it.
+    """
+    key = spark, setting
+    with _holds_lock:
+        if is_held := key in _holds or spark.conf.get(setting, None) is None:
+            _holds[key] = _holds.get(key, 0) + 1
+            spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        with _holds_lock:
+            if is_held:
+                _holds[key] -= 1
+                if not _holds[key]:
+                    del _holds[key]
+                    spark.conf.unset(setting)
+
 
 class Scratch:
     """A context in which steps are written to shared storage, and which cleans up after itself.
@@ -28,16 +57,15 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self.spark = spark
+        self.spark, self._settings = spark, ExitStack()
         self._tables: dict[str, DataFrame] = {}
 
     def __enter__(self) -> Scratch:
-        self._cleanup_before = self.spark.conf.get(_SHUFFLE_CLEANUP)
-        self.spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        self._settings.enter_context(holding(self.spark, _SHUFFLE_CLEANUP, "true"))
         return self
 
     def __exit__(self, *_) -> None:
-        self.spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup_before)
+        self._settings.close()
         self.discard(*self._tables.values())
 
     def write(self, rows: DataFrame, label: str) -> DataFrame:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from contextlib import ExitStack
+from itertools import combinations
 from pathlib import Path
 from random import Random
 
@@ -9,10 +11,13 @@ import pytest
 
 import corpus_pipeline
 from docketry.llm import corpus
-from docketry.llm.scratch import Scratch
+from docketry.llm.scratch import Scratch, holding
 from docketry.workspace import materialize
 from tests.llm.samples import assert_untouched, changed, prose, with_clashes, words
-from tests.support import plan_of, rows_of
+from tests.llm.test_decontamination import brute_force as overlap
+from tests.llm.test_line_dedup import shortened
+from tests.llm.test_packing import ids_of
+from tests.support import assert_rows, plan_of, rows_of
 
 SCHEMA = pa.schema(
     {
@@ -69,6 +74,56 @@ def test_a_shared_passage_stays_in_the_first_document_only(spark, tmp_path):
     assert sorted(kept) == [(doc_id, text, len(text)) for doc_id, text in enumerate(expected)]
 
 
+def first_of_each_group(*versions: dict[int, str]) -> set[int]:
+    """The ids that no chain of links, in any version of the texts, joins to a smaller one."""
+    least = {doc_id: doc_id for doc_id in versions[0]}
+    for texts in versions:
+        sets = {n: set(zip(*(texts[n].split()[k:] for k in range(5)))) or {texts[n]} for n in least}
+        for one, other in combinations(sets, 2):
+            if 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other]):
+                joined = {least[one], least[other]}
+                least = {n: min(joined) if first in joined else first for n, first in least.items()}
+    return set(least.values())
+
+
+def test_a_whole_run_equals_the_plain_stages_in_a_row(spark, tmp_path):
+    random = Random(11)
+    item, footer = words(random, 20), [prose(random, 20) for _ in range(3)]
+    pages = [[prose(random, 40) for _ in range(random.choice([1, 8]))] for _ in range(30)]
+    pages += [[*page[:3], f"{page[3]} x", *page[4:]] for page in pages[:12] if len(page) > 1]
+    pages += [[*page, *footer] for page in pages[12:20]]
+    pages += [[prose(random, 9), " ".join(changed(random, item, n))] for n in (0, 2, 9)]
+    rows = list(enumerate(map("\n".join, random.sample(pages, len(pages)))))
+    rows += [(100, None), (101, "1 2 3"), (102, rows[0][1])]
+    folder = data_folder(tmp_path, rows, " ".join(item))
+
+    uncut = {doc_id: text for doc_id, text in rows if any(map(str.isalpha, text or ""))}
+    cut = {doc_id: text for doc_id, text in shortened(list(uncut.items())) if text}
+    firsts = first_of_each_group(cut, uncut)
+    assert firsts < first_of_each_group(cut)
+    clean = {n for n in firsts if not overlap(n, cut[n], [(1, " ".join(item))])[1]}
+    assert len(clean) == len(firsts) - 2
+
+    settings, scratch = spark.conf.getAll, Path(spark.conf.get("spark.checkpoint.dir"), "docketry")
+    pieces = corpus_pipeline.run(spark, folder)
+    assert_rows(pieces.groupBy("doc_id").sum("length"), [(n, len(ids_of(cut[n]))) for n in clean])
+    assert spark.conf.getAll == settings
+    assert not any(list(scratch.glob(f"{name}-*")) for name, _ in corpus_pipeline.STAGES[:-1])
+
+
+def test_a_setting_is_held_until_the_last_operator_ends(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(holding(session, setting, "7"))
+        second.enter_context(holding(session, setting, "7"))
+        first.close()
+        assert session.conf.get(setting) == "7"
+    assert session.conf.get(setting, None) is None
+    session.conf.set(setting, "9")
+    with holding(session, setting, "7"):
+        assert session.conf.get(setting) == "9"
+
+
 def test_an_empty_corpus_packs_to_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [], "an item")).isEmpty()
 
