@@ -42,13 +42,14 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, tmp_path, monkeypatch
     random = Random(8)
     base, item = words(random, 200), prose(random, 20)
     page = "\n".join(prose(random, 6) for _ in range(30))
-    rows = [(1, " ".join(base)), (2, page), (None, prose(random, 50_000)), (3, f"{page}\nmy own")]
+    rows = [(1, " ".join(base)), (2, page), (None, prose(random, 50_000))]
+    rows += [(3, f"{page}\n{prose(random, 60)} my own"), (31, f"{page}\nlittle else")]
     rows += [(10, None), (11, ""), (12, "12 34"), (20, page), rows[0]]
     rows += [(30, " ".join(changed(random, base, 2))), (40, f"{prose(random, 50)} {item}")]
     folder = data_folder(tmp_path, rows, item)
     given = docs = with_clashes(spark.read.parquet(f"{folder}/documents.parquet"))
     left = {doc_id for doc_id, _ in rows}
-    for (_, stage), dropped in zip(corpus_pipeline.STAGES, [{10, 11, 12}, {20}, {30}, {40}]):
+    for (_, stage), dropped in zip(corpus_pipeline.STAGES, [{10, 11, 12}, {20}, {30, 31}, {40}]):
         docs, left = materialize(stage(spark, docs, folder)), left - dropped
         assert {doc_id for (doc_id,) in rows_of(docs, "doc_id")} == left
         assert_untouched(docs, given)
