@@ -13,18 +13,25 @@ dimensions leave no distant intervals, and then all blocks are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import inf, sqrt
+from itertools import pairwise
+from math import ceil, inf, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import bounds_of, segment_numbers
+from docketry.llm.arrays import bounds_of, run_bounds, segment_numbers
 from docketry.llm.components import components, connect
-from docketry.llm.corpus import n_partitions, original_id, sortable_id, spread_join
+from docketry.llm.corpus import (
+    broadcast_if_fits,
+    n_partitions,
+    original_id,
+    sortable_id,
+    spread_join,
+)
+from docketry.llm.prefix_sums import running_totals
 from docketry.llm.scratch import Scratch
-from docketry.operators.rows import number_rows
 from docketry.workspace import materialize
 
 # The axes are sought among this many leading components, which bounds the collected covariance.
@@ -32,6 +39,10 @@ MAX_ANALYSED_COMPONENTS = 2048
 FAN_OUT = 16
 LEAF_ROWS = 512
 
+# A task holds two strips of at most this many components. Even a small table has a few strips.
+STRIP_VALUES = 1 << 22
+MIN_STRIPS = 3
+
 _ROUNDING = 1e-9
 
 
@@ -44,14 +55,15 @@ def near_duplicate_vectors(
     row's direct links, ``component_id`` is the least id that links lead to, and the rows with that
     id are kept. A vector that is null, empty or zero, or has a null or non-finite component, links
     with nothing, and neither do vectors of different lengths. A repeated row links with its twin, a
-    null id comes last, and other columns are ignored.
+    null id comes last, other columns are ignored, and an empty table gives no rows.
 
-    Equal vectors are joined once. No pairs are written: each two blocks give link counts and a
+    Equal vectors are joined once. No pairs are written: each tile of blocks gives link counts and a
     spanning forest, so a large group of near copies makes few rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
-    rows = embeddings.select(sortable_id("vec_id").alias("id"), _usable_vector().alias("vector"))
+    vector = _usable_vector(dict(embeddings.dtypes)["embedding"])
+    rows = embeddings.select(sortable_id("vec_id").alias("id"), vector.alias("vector"))
     with Scratch(embeddings.sparkSession) as scratch:
         equal = rows.dropna().groupBy("vector")
         points = equal.agg(F.min("id").alias("id"), F.count("*").alias("n"))
@@ -59,9 +71,12 @@ def near_duplicate_vectors(
         points = scratch.write(points.select(node, "n", "vector"), "points")
 
         epsilon = sqrt(2 - 2 * threshold + _ROUNDING)
-        blocks = scratch.write(_blocks(points, epsilon, n_axes, block_rows), "vector-blocks")
+        axes = _principal_axes(points, n_axes)
+        with Scratch(embeddings.sparkSession) as sort:
+            blocks = scratch.write(_blocks(points, axes, epsilon, block_rows, sort), "blocks")
         pairs = near_blocks(blocks, epsilon, n_axes, scratch)
-        found = scratch.write(_compared(pairs, blocks, threshold, epsilon), "vector-links")
+        found = scratch.write(_compared(pairs, blocks, axes, threshold, epsilon), "vector-links")
+        scratch.discard(blocks)
 
         links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         groups = components(found.select("node", "neighbour"), scratch).join(links, "node")
@@ -104,12 +119,16 @@ def near_blocks(blocks: DataFrame, epsilon: float, n_axes: int, scratch: Scratch
     return scratch.write(pairs.where("one <= other").where(is_near).select("one", "other"), "pairs")
 
 
-def _usable_vector() -> Column:
-    """The embedding in doubles and without negative zeros, or null if it has no direction."""
+def _usable_vector(kind: str) -> Column:
+    """The embedding without negative zeros, or null if it has no direction.
+
+    Single precision is kept while vectors travel, since it widens exactly.
+    """
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda value: F.abs(value) < inf)
     has_length = F.exists(vector, lambda value: value != 0)
-    return F.when(is_finite & has_length, F.transform(vector, lambda value: value + 0.0))
+    usable = F.when(is_finite & has_length, F.transform(vector, lambda value: value + 0.0))
+    return usable.cast(kind) if kind == "array<float>" else usable
 
 
 def _principal_axes(points: DataFrame, n_axes: int) -> np.ndarray:
@@ -132,9 +151,11 @@ def _principal_axes(points: DataFrame, n_axes: int) -> np.ndarray:
     return np.pad(axes, [(0, 0), (0, n_axes - axes.shape[1])])
 
 
-def _blocks(points: DataFrame, epsilon: float, n_axes: int, block_rows: int) -> DataFrame:
+def _blocks(
+    points: DataFrame, axes: np.ndarray, epsilon: float, block_rows: int, scratch: Scratch
+) -> DataFrame:
     """The points in grid order, cut into equal blocks however crowded a cell is."""
-    axes = _principal_axes(points, n_axes)
+    n_axes = axes.shape[1]
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
@@ -142,10 +163,13 @@ def _blocks(points: DataFrame, epsilon: float, n_axes: int, block_rows: int) ->
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * n_axes, positions.ravel())
 
     cell = F.transform("position", lambda value: F.floor(value / epsilon))
-    ordered = number_rows(points.withColumn("position", project("vector")), "number", cell, "node")
-    members = F.sort_array(F.collect_list(F.struct("number", "node", "n", "position", "vector")))
+    placed = points.withColumn("position", project("vector"))
+    ordered = running_totals(placed, [cell, "node"], scratch, number=F.lit(1))
+    members = F.sort_array(F.collect_list(F.struct("number", "node", "n", "vector")))
     return ordered.groupBy(F.expr(f"(number - 1) DIV {block_rows} AS block")).agg(
-        members.alias("members"), *_box("position", "position", n_axes)
+        members.alias("members"),
+        F.sum(F.size("vector")).alias("n_values"),
+        *_box("position", "position", n_axes),
     )
 
 
@@ -156,29 +180,42 @@ def _box(low: str, high: str, n_axes: int) -> list[Column]:
     ]
 
 
-def _compared(pairs: DataFrame, blocks: DataFrame, threshold: float, epsilon: float) -> DataFrame:
-    """Per pair of blocks, each linked ``node``, its ``n_links`` and a connected ``neighbour``."""
+def _compared(
+    pairs: DataFrame, blocks: DataFrame, axes: np.ndarray, threshold: float, epsilon: float
+) -> DataFrame:
+    """Per tile, each linked ``node``, its ``n_links`` there and a connected ``neighbour``.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ones, others in zip(batch["ones"], batch["others"]):
-                sides = [ones.values, others.values] if others.is_valid else [ones.values]
-                yield _BlockJoin(sides, threshold, epsilon).links()
-
-    members = blocks.select("block", "members").hint("merge")
-    tasks = n_partitions(blocks)
-    both = pairs.repartition(tasks, "one").join(members.toDF("one", "ones"), "one")
-    both = both.repartition(tasks, "other").join(members.toDF("other", "others"), "other")
+    Consecutive blocks form a strip, and two strips a tile. A block travels once to each tile in
+    which it has a near block, rather than once for every such block.
+    """
+    n_blocks, most = blocks.agg(F.count("*"), F.max("n_values")).first()
+    side = max(1, min(STRIP_VALUES // (most or 1), ceil(n_blocks / MIN_STRIPS)))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("block")
+        bounds = run_bounds(tile["block"].to_numpy() // side).tolist()
+        strips = (tile["members"][start:end] for start, end in pairwise(bounds))
+        sides = [strip.combine_chunks().flatten() for strip in strips]
+        return pa.table(_TileJoin(sides, axes, threshold, epsilon).links())
+
+    tile = F.expr(f"one DIV {side} * {n_blocks} + other DIV {side} AS tile")
+    trips = pairs.select(tile, F.explode(F.array("one", "other")).alias("block")).distinct()
     node = blocks.schema["members"].dataType.elementType["node"].dataType.simpleString()
-    return both.selectExpr("ones", "if(one <> other, others, NULL) AS others").mapInArrow(
-        compare, f"node {node}, neighbour {node}, n_links long"
+    return (
+        blocks.select("block", "members")
+        .join(broadcast_if_fits(trips), "block")
+        .repartition(n_partitions(blocks), "tile")
+        .groupBy("tile")
+        .applyInArrow(compare, f"node {node}, neighbour {node}, n_links long")
     )
 
 
-class _BlockJoin:
-    """The join of two blocks, or of one with itself, within a task."""
+class _TileJoin:
+    """The join of two strips, or of one with itself, within a task."""
 
-    def __init__(self, sides: list[pa.StructArray], threshold: float, epsilon: float) -> None:
+    def __init__(
+        self, sides: list[pa.StructArray], axes: np.ndarray, threshold: float, epsilon: float
+    ) -> None:
         members = pa.concat_arrays(sides)
         self._threshold, self._epsilon = threshold, epsilon
         self._nodes, self._copies = members.field("node"), members.field("n").to_numpy()
@@ -186,7 +223,7 @@ class _BlockJoin:
         self._vectors = _scaled_rows(members.field("vector"))
         self._squares = np.einsum("ij,ij->i", self._vectors, self._vectors)
         self._units = self._vectors / np.sqrt(self._squares)[:, None]
-        self._positions = members.field("position").flatten().to_numpy().reshape(len(members), -1)
+        self._positions = self._units[:, : len(axes)] @ axes[: self._units.shape[1]]
         self._n_links, self._roots = np.zeros(len(members), np.int64), np.arange(len(members))
         self._join(slice(0, len(sides[0])), slice(len(members) - len(sides[-1]), len(members)))
 
@@ -229,7 +266,7 @@ class _BlockJoin:
 def _scaled_rows(vectors: pa.Array) -> np.ndarray:
     """Vectors as rows padded with zeros. Scaling by a power of two keeps their squares in range."""
     bounds = bounds_of(vectors.value_lengths().to_numpy())
-    values, width = vectors.flatten().to_numpy(), np.diff(bounds).max()
+    values, width = vectors.flatten().to_numpy().astype(float), np.diff(bounds).max()
     if len(values) == len(vectors) * width:
         matrix = values.reshape(-1, width)
     else:

@@ -63,6 +63,21 @@ def test_distant_blocks_are_skipped(spark, monkeypatch):
     assert n_blocks == 50 and n_pairs < 8 * n_blocks
 
 
+def test_a_block_travels_once_per_strip(spark, monkeypatch):
+    trips = []
+
+    def counted(table, broadcast=embedding_dedup.broadcast_if_fits):
+        trips.append(table.count())
+        return broadcast(table)
+
+    monkeypatch.setattr(embedding_dedup, "broadcast_if_fits", counted)
+    monkeypatch.setattr(embedding_dedup, "STRIP_VALUES", 8 * 20 * 16)
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(800, 16)).tolist()))
+    result = near_duplicate_vectors(embeddings(spark, rows), 0.7, block_rows=20)
+    assert_rows(result, brute_force(rows, 0.7))
+    assert trips == [40 * 5]
+
+
 def test_extreme_sizes_a_cosine_at_the_threshold_and_a_null_id(spark):
     rows = [(None, [1e200, 0.0]), (4, [1e-200, 0.0]), (6, [0.0, -1.0]), (5, [-3.0, -4.0])]
     expected = [(None, 1, 4, False), (4, 1, 4, True), (6, 1, 5, False), (5, 1, 5, True)]
