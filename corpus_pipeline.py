@@ -80,9 +80,12 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents, and return their pieces as placed in training sequences.
 
     A null or empty text is packed as the end-of-document id alone, and a repeated row each time.
+    The earlier stages have filled the executors' heaps, so the tokenising workers are kept small.
     """
+    frugal = {"bytes_per_encoding": 1 << 20, "remembered_words": 150_000}
+    pieces = pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT, **frugal)
     with small_batches(spark):
-        return materialize(pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT), "packing")
+        return materialize(pieces, "packing")
 
 
 STAGES = [

@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from docketry.llm.arrays import releasing, slices
-from docketry.llm.tokens import ID_BYTES, TextEncoder, id_bytes
+from docketry.llm.tokens import ID_BYTES, MAX_REMEMBERED_WORDS, TextEncoder, id_bytes
 
 _NUMBERS = ("sequence_id", "offset", "length", "doc_id", "doc_tokens", "start")
 _PIECES = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | {"ids": pa.binary()})
-_BYTES_PER_ENCODING = 4 << 20
 _SEQUENCE_BITS = 36
 
 
@@ -99,6 +98,8 @@ def pack_documents(
     end_id: int,
     capacity: int = 4096,
     max_padding: float = 0.02,
+    bytes_per_encoding: int = 4 << 20,
+    remembered_words: int = MAX_REMEMBERED_WORDS,
 ) -> DataFrame:
     """One row per piece: where it lies in its document and in its sequence, and its ``ids``.
 
@@ -113,6 +114,8 @@ def pack_documents(
 
     Sequence ids are unique but not consecutive. A task takes its rows in a fixed order, so a retry
     packs them the same way. ``tokenizer_file`` is needed only where this function is called.
+    Lowering ``bytes_per_encoding`` and ``remembered_words`` trades time for a worker's memory, and
+    changes no piece.
     """
     if capacity < 1 or not 0 <= max_padding <= 1:
         raise ValueError("capacity must be positive, and max_padding between 0 and 1")
@@ -124,8 +127,8 @@ def pack_documents(
         first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
         packer, encoder = HarmonicPacker(capacity, max_padding, first_id), None
         for batch in batches:
-            encoder = encoder or TextEncoder(vocabulary.value)
-            for rows in slices(batch["text"], _BYTES_PER_ENCODING):
+            encoder = encoder or TextEncoder(vocabulary.value, remembered_words)
+            for rows in slices(batch["text"], bytes_per_encoding):
                 coded = zip(batch["doc_id"][rows].to_pylist(), encoder.encode(batch["text"][rows]))
                 yield _as_batch(row for doc, ids in coded for row in packer.add(doc, ids + end))
         yield _as_batch(packer.finish())

@@ -28,7 +28,8 @@ class TextEncoder:
     faster. A probe text shows whether it is; any other tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered_words: int = MAX_REMEMBERED_WORDS) -> None:
+        self._remembered_words = remembered_words
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -60,7 +61,7 @@ class TextEncoder:
         stem = letters.translate(self._spelling)
         ids = self._stems.get(stem)
         if ids is None:
-            if len(self._stems) + len(self._endings) >= MAX_REMEMBERED_WORDS:
+            if len(self._stems) + len(self._endings) >= self._remembered_words:
                 self._stems, self._endings = {}, {}
             ids = self._stems[stem] = id_bytes([token.id for token in self._subwords(stem)])
         if ending not in self._endings:
