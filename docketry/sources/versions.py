@@ -53,11 +53,13 @@ class VersionedTable:
         return self.spark.read.schema(rows.schema).parquet(self._folder(version))
 
     def current(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The newest complete version.
+        """The newest complete version, optionally below a bound.
 
         ``like`` supplies the schema, and with it a table that has no version yet reads as empty.
+        A batch finds the version of the one before it without listing all earlier ones.
         """
-        if not (versions := self.versions(before)):
+        versions = [before - 1] if before and self.has(before - 1) else self.versions(before)
+        if not versions:
             if like is None:
                 raise FileNotFoundError(f"{self.path} has no complete version")
             return like.limit(0)

@@ -152,6 +152,17 @@ def test_merging_batches_opens_no_file_of_another_scrape(spark, tmp_path, monkey
     assert len(log.read().inputFiles()) == 3
 
 
+def test_running_totals_do_not_list_the_earlier_batches(spark, tmp_path, monkeypatch):
+    totals = sinks.RunningTotals(spark, str(tmp_path), ["id"])
+    amounts = spark.range(2).withColumn("n", F.lit(5).cast("long"))
+    totals.add(amounts, 0)
+    with monkeypatch.context() as patch:
+        patch.delattr(VersionedTable, "versions")
+        for batch_id in (1, 2, 2):
+            totals.add(amounts, batch_id)
+    assert_rows(totals.read(), [(0, 15), (1, 15)])
+
+
 @given(st.lists(st.integers(0, 200), min_size=2, max_size=20), st.randoms())
 def test_a_merge_does_not_depend_on_order_or_on_earlier_merges(days, random):
     spell = {"n_events": 1, "n_hearings": 0}
