@@ -54,8 +54,8 @@ def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``score``, the probability of label 1, replacing a column of that name.
 
     Only ``text`` is looked at, and a null one scores like an empty one. Equal texts score alike,
-    and an empty table stays empty. A very long text is measured whole, in about 25 times its size
-    of memory. Nothing is shuffled.
+    and an empty table stays empty. A very long text is measured whole, but piece by piece, with 16
+    bytes held for each of its words. Nothing is shuffled.
     """
 
     @F.arrow_udf("double")

@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
+from collections.abc import Iterator
 from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from docketry.llm.arrays import hashed_words, mapped_characters, mix, run_bounds, segment_numbers
+from docketry.llm.arrays import (
+    cell_bytes,
+    changes,
+    hashed_words,
+    mapped_characters,
+    mix,
+    run_bounds,
+    segment_numbers,
+)
+
+PIECE_BYTES = 1 << 18
 
 FEATURES = (
     "n_characters",
@@ -42,33 +55,26 @@ _SIGNS = (
     | dict.fromkeys("#%&*@/\\_[]{}", _SYMBOL)
 )
 _HASH_BITS = 48
+_HASH_MASK = (1 << _HASH_BITS) - 1
+_GRAM_WIDTHS = (1, 2, 5)
+_CHARACTER_START, _WORD_END, _LINE_END = map(re.compile, (rb"[^\x80-\xbf]", rb"[ \t-\r]", rb"\n"))
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """A row of ``FEATURES`` for each whole text of a slice. All are 0 for a null or empty one."""
-    texts, n_texts = texts.fill_null(""), len(texts)
-    classes, bounds = mapped_characters(texts, _class_of)
-    cells = segment_numbers(bounds) * _N_CLASSES + classes
-    of_class = np.bincount(cells, minlength=n_texts * _N_CLASSES).reshape(-1, _N_CLASSES).T
-    n_characters, n_letters = np.diff(bounds), of_class[_SMALL] + of_class[_CAPITAL]
-
-    words, bounds = hashed_words(pc.ascii_lower(texts), b" \t\n\v\f\r")
-    n_words, rows = np.diff(bounds), segment_numbers(bounds)
-    repetition, grams = {1: _repetition(words, rows, n_texts)}, words
-    for back in range(1, 5):
-        grams = mix(grams[:-1]) + words[back:]
-        if back + 1 in (2, 5):
-            whole = rows[back:] == rows[: len(grams)]
-            repetition[back + 1] = _repetition(grams[whole], rows[back:][whole], n_texts)
-
-    split = pc.split_pattern(texts, "\n")
-    lines = pc.utf8_trim_whitespace(split.flatten())
-    is_filled = pc.not_equal(lines, "")
-    lines, rows = lines.filter(is_filled), split.value_parent_indices().filter(is_filled).to_numpy()
-    n_lines = np.bincount(rows, minlength=n_texts)
-    line_codes = lines.dictionary_encode().indices.to_numpy().astype(np.uint64)
-    is_finished = pc.match_substring_regex(lines, r"""[.!?。…！？]["')»”]?$""").to_numpy(False)
-
+    """A row of ``FEATURES`` for each whole text of a slice. All are 0 for a null or empty one.
+
+    A very long text is read in pieces, to the same result. Only hashes of its words and lines are
+    held for all of it.
+    """
+    texts = texts.fill_null("")
+    is_long = pc.greater(pc.binary_length(texts), PIECE_BYTES)
+    tallies = _tallies(pc.if_else(is_long, "", texts))
+    for row in pc.indices_nonzero(is_long).to_pylist():
+        tallies[:, row] = _tallies_in_pieces(texts[row : row + 1])
+
+    of_class = tallies[:_N_CLASSES]
+    n_words, n_lines, n_finished, *repetition = tallies[_N_CLASSES:]
+    n_characters, n_letters = of_class.sum(axis=0), of_class[_SMALL] + of_class[_CAPITAL]
     columns = [
         n_characters,
         n_words,
@@ -79,15 +85,90 @@ def text_features(texts: pa.Array) -> np.ndarray:
         _ratio(n_letters, n_characters),
         _ratio(of_class[_CAPITAL], n_letters),
         *_ratio(of_class[_DIGIT:], n_characters),
-        *repetition[1],
-        *repetition[2],
-        repetition[5][0],
-        _repetition(line_codes, rows, n_texts)[0],
-        _ratio(np.bincount(rows[is_finished], minlength=n_texts), n_lines),
+        *repetition,
+        _ratio(n_finished, n_lines),
     ]
     return np.column_stack(columns).astype(np.float32)
 
 
+def _tallies(texts: pa.Array) -> np.ndarray:
+    """A column per text: characters by class, words, lines, finished lines, and its repetition."""
+    n_texts, (words, bounds) = len(texts), _words(texts)
+    rows = segment_numbers(bounds)
+
+    def of_grams(width: int) -> tuple[np.ndarray, np.ndarray]:
+        grams, last_rows = _grams(words, width), rows[width - 1 :]
+        whole = last_rows == rows[: len(grams)]
+        return _repetition(grams[whole], last_rows[whole], n_texts)
+
+    singles, pairs, fives = map(of_grams, _GRAM_WIDTHS)
+    lines, line_rows, is_finished = _lines(texts)
+    n_lines = (np.bincount(of, minlength=n_texts) for of in (line_rows, line_rows[is_finished]))
+    of_lines = _repetition(lines.indices.to_numpy().astype(np.uint64), line_rows, n_texts)
+    counts = [*_class_counts(texts), np.diff(bounds), *n_lines]
+    return np.vstack([*counts, *singles, *pairs, fives[0], of_lines[0]])
+
+
+def _tallies_in_pieces(text: pa.Array) -> list[float]:
+    """The ``_tallies`` of one text that is not empty."""
+    of_class = sum(_class_counts(piece)[:, 0] for piece in _pieces(text, _CHARACTER_START))
+    line_hashes, n_finished = [], 0
+    for lines, _, is_finished in map(_lines, _pieces(text, _LINE_END)):
+        hashes = np.array([hash(line) for line in lines.dictionary.to_pylist()], np.int64)
+        line_hashes.append(hashes[lines.indices.to_numpy()])
+        n_finished += is_finished.sum()
+    line_hashes = np.concatenate(line_hashes)
+    words = np.concatenate([_words(piece)[0] for piece in _pieces(text, _WORD_END)])
+
+    def of_grams(width: int) -> tuple[float, float]:
+        grams = np.empty(max(len(words) - width + 1, 0), np.uint64)
+        for start in range(0, len(grams), PIECE_BYTES):
+            end = start + PIECE_BYTES
+            grams[start:end] = _grams(words[start : end + width - 1], width) & _HASH_MASK
+        return _repetition_in_place(grams)
+
+    singles, pairs, fives = map(of_grams, _GRAM_WIDTHS)
+    counts = [*of_class, len(words), len(line_hashes), n_finished]
+    return [*counts, *singles, *pairs, fives[0], _repetition_in_place(line_hashes)[0]]
+
+
+def _pieces(text: pa.Array, boundary: re.Pattern) -> Iterator[pa.Array]:
+    """One text as several, each cut at the first boundary after ``PIECE_BYTES``, without a copy."""
+    data = cell_bytes(text)[0]
+    while len(data):
+        end = found.start() if (found := boundary.search(data, PIECE_BYTES)) else len(data)
+        offsets = pa.py_buffer(np.array([0, end], np.int32))
+        yield pa.StringArray.from_buffers(1, offsets, pa.py_buffer(data[:end]))
+        data = data[end:]
+
+
+def _class_counts(texts: pa.Array) -> np.ndarray:
+    classes, bounds = mapped_characters(texts, _class_of)
+    cells = segment_numbers(bounds) * _N_CLASSES + classes
+    return np.bincount(cells, minlength=len(texts) * _N_CLASSES).reshape(-1, _N_CLASSES).T
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return hashed_words(pc.ascii_lower(texts), b" \t\n\v\f\r")
+
+
+def _grams(words: np.ndarray, width: int) -> np.ndarray:
+    grams = words
+    for back in range(1, width):
+        grams = mix(grams[:-1]) + words[back:]
+    return grams
+
+
+def _lines(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """The trimmed lines that are not blank, the row of each, and whether it ends a sentence."""
+    split = pc.split_pattern(texts, "\n")
+    lines = pc.utf8_trim_whitespace(split.flatten())
+    is_filled = pc.not_equal(lines, "")
+    lines, rows = lines.filter(is_filled), split.value_parent_indices().filter(is_filled).to_numpy()
+    is_finished = pc.match_substring_regex(lines, r"""[.!?。…！？]["')»”]?$""").to_numpy(False)
+    return lines.dictionary_encode(), rows, is_finished
+
+
 def _class_of(character: str) -> int:
     if character.isspace():
         return _SPACE
@@ -99,7 +180,7 @@ def _class_of(character: str) -> int:
 
 def _repetition(codes: np.ndarray, rows: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Per text, the share of its items that are distinct, and the share of the commonest one."""
-    keys = np.sort(rows.astype(np.uint64) << _HASH_BITS | codes & (1 << _HASH_BITS) - 1)
+    keys = np.sort(rows.astype(np.uint64) << _HASH_BITS | codes & _HASH_MASK)
     runs = run_bounds(keys)
     owners = (keys[runs[:-1]] >> _HASH_BITS).view(np.int64)
     commonest = np.zeros(n_texts, np.int64)
@@ -108,5 +189,16 @@ def _repetition(codes: np.ndarray, rows: np.ndarray, n_texts: int) -> tuple[np.n
     return _ratio(np.bincount(owners, minlength=n_texts), n_items), _ratio(commonest, n_items)
 
 
+def _repetition_in_place(codes: np.ndarray) -> tuple[float, float]:
+    """The ``_repetition`` of one text's codes, which are sorted for it and not copied."""
+
+    def no_run_exceeds(length: int) -> bool:
+        return not (codes[length:] == codes[: len(codes) - length]).any()
+
+    codes.sort()
+    commonest = bisect_left(range(len(codes)), True, key=no_run_exceeds)
+    return _ratio(np.count_nonzero(changes(codes)), len(codes)), _ratio(commonest, len(codes))
+
+
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 from math import exp, log
 from random import Random
@@ -171,6 +172,26 @@ def test_a_long_text_has_the_same_ngrams_piece_by_piece(texts, piece_bytes):
         assert all(map(np.array_equal, hasher.counts(texts), expected))
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.none() | st.text("aAÉ𝒳1#.!  \t\n", max_size=60), min_size=1), st.integers(1, 9))
+def test_a_long_text_has_the_same_features_piece_by_piece(texts, piece_bytes):
+    texts = pa.array(["skipped", *texts], pa.string())[1:]
+    expected = text_features(texts)
+    with patch("docketry.llm.text_features.PIECE_BYTES", piece_bytes):
+        assert np.array_equal(text_features(texts), expected)
+
+
+def test_the_features_of_a_long_text_take_a_few_times_its_size():
+    text = pa.array([f"{prose(Random(1), 1000)}\n" * 1500])
+    tracemalloc.start()
+    try:
+        text_features(text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 5 * text.nbytes
+
+
 def test_hundreds_of_languages_share_the_model_and_the_first_wins_a_tie(spark, monkeypatch):
     monkeypatch.setattr(language_id, "MAX_MODEL_CELLS", 1 << 23)
     texts = [chr(0x4E00 + n) * 9 for n in range(300)]
