@@ -29,7 +29,7 @@ from docketry.llm.corpus import (
     spread_join,
     without,
 )
-from docketry.llm.recurrence import Marks, owner, recurring
+from docketry.llm.recurrence import MarkCounts, Marks, count_marks
 from docketry.llm.scratch import Scratch
 from docketry.llm.shingles import overlap_if_at_least, shingle_sets
 from docketry.operators.rows import union_all
@@ -57,10 +57,12 @@ def near_duplicate_groups(
     are ignored, and an empty table gives no rows.
     """
     with Scratch(documents.sparkSession) as scratch:
-        join = _Join(keyed_texts(documents), width, threshold, scratch)
-        groups = join.sizes.join(join.followers(), "doc", "left").select(
+        texts = keyed_texts(documents)
+        join = _Join(texts, width, threshold, scratch)
+        sized = texts.select("doc").join(join.sizes(), "doc", "left")
+        groups = sized.join(join.followers(), "doc", "left").select(
             original_id("doc.id").alias("doc_id"),
-            F.col("size").alias("n_shingles"),
+            F.zeroifnull("size").alias("n_shingles"),
             F.coalesce("leader.id", "doc.id").alias("component_id"),
             F.isnull("leader").alias("kept"),
         )
@@ -133,12 +135,19 @@ class _Join:
         originals, self.copies, total_bytes = distinct_texts(
             texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")), scratch
         )
-        self.sizes = scratch.write(texts.select("doc", self._size().alias("size")), "set-sizes")
-        self.suspects = scratch.write(self._suspects(originals, total_bytes), "suspects")
+        self._counts = self._count_shingles(originals, total_bytes)
+        self.suspects = scratch.write(self._suspects(), "suspects")
         self.sets = self._ordered_sets(texts.join(broadcast_if_fits(self.suspects), "doc", "semi"))
         alone = {"group": F.col("doc"), "in_largest": F.lit(False)}
         self.postings = scratch.write(self._postings(), "postings").withColumns(alone)
 
+    def sizes(self) -> DataFrame:
+        """Each ``doc`` that has words, with the ``size`` of its set. A copy has its original's."""
+        counted = self._counts.sizes.select("doc", "size")
+        copies = self.copies.select("doc", "original")
+        copies = spread_join(copies, counted.toDF("original", "size"), ["original"])
+        return counted.union(copies.select("doc", "size"))
+
     def followers(self) -> DataFrame:
         """Each ``doc`` that links lead from to an earlier one, with the earliest as its ``leader``.
 
@@ -226,29 +235,19 @@ class _Join:
         )
         return self._scratch.write(checked, "verified")
 
-    def _size(self) -> Column:
-        width = self._width
-
-        @F.arrow_udf("long")
-        def size(texts: pa.Array) -> pa.Array:
-            return by_slices(lambda part: pa.array(np.diff(shingle_sets(part, width)[1])), texts)
-
-        return size("text")
-
-    def _suspects(self, originals: DataFrame, total_bytes: int) -> DataFrame:
-        """Unique shingles come first and join nothing, so a prefix full of them needs no join."""
+    def _count_shingles(self, originals: DataFrame, total_bytes: int) -> MarkCounts:
         width = self._width
 
         def shingles(texts: pa.Array) -> Marks:
             hashes, bounds = shingle_sets(texts, width)
             return hashes, segment_numbers(bounds), {}
 
-        shared = recurring(originals, shingles, total_bytes / _BYTES_PER_WORD)
-        shared = shared.groupBy("owner").agg(F.count("*").alias("n_shared"))
-        sizes = self.sizes.join(broadcast_if_fits(self.copies.select("doc")), "doc", "left_anti")
-        joined = sizes.select("*", owner()).join(shared, "owner")
-        passed = joined.where(_at_least("n_shared", self._threshold, "size"))
-        return passed.groupBy("owner", "doc").agg(F.count("*").alias("n_rows")).drop("owner")
+        return count_marks(originals, shingles, total_bytes / _BYTES_PER_WORD, self._scratch)
+
+    def _suspects(self) -> DataFrame:
+        """Unique shingles come first and join nothing, so a prefix full of them needs no join."""
+        joined = self._counts.sizes.join(self._counts.shared, "owner")
+        return joined.where(_at_least("n_shared", self._threshold, "size")).select("doc", "n_rows")
 
     def _ordered_sets(self, texts: DataFrame) -> DataFrame:
         width = self._width

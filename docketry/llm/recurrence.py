@@ -1,26 +1,52 @@
 """Which of a corpus's many small fingerprints occur more than once.
 
 Most shingles and substrings of a corpus are unique, so they can take part in no match. This screen
-finds the others in one shuffle of a few bytes per fingerprint. It errs on one side only: it may
-report a unique fingerprint, and never misses a recurring one.
+finds the others by shuffling a few bytes per fingerprint. It errs on one side only: it may report a
+unique fingerprint, and never misses a recurring one.
+
+Marks travel in bundles, one from each batch to each bucket. With very many buckets those would hold
+a mark or two, so the buckets are then laid out as a square. A batch sends one bundle to each row,
+where a relay pools it with those of other batches and passes the marks on along that row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from docketry.llm.arrays import bundle, changes, release_memory, releasing, slices, unbundle
 from docketry.llm.corpus import n_partitions
+from docketry.llm.scratch import Scratch
 
 MARKS_PER_BUCKET = 1 << 20
+MAX_DIRECT_BUCKETS = 1 << 14
 _BYTES_PER_COMBINE = 4 << 20
 
+# A bundle holds marks that are yet to be compared, marks known to recur, or tallies of texts.
+_OPEN, _KNOWN, _TALLIES = range(3)
+_BUNDLES = "bucket long, kind byte, marks binary"
+_TALLY = np.dtype([("owner", "i8"), ("n", "i8"), ("id", "i8"), ("digest", "i8")])
+
 Marks = tuple[np.ndarray, np.ndarray, Mapping[str, np.ndarray]]
+MarksOf = Callable[[pa.Array], Marks]
+
+
+class MarkCounts(NamedTuple):
+    """How many marks texts have, and how many of them recur.
+
+    ``sizes`` has each ``doc`` with its ``owner``, its ``n_rows`` and the ``size`` of one of them.
+    ``shared`` has each ``owner`` of recurring marks, and their number ``n_shared``.
+    """
+
+    sizes: DataFrame
+    shared: DataFrame
 
 
 def owner() -> Column:
@@ -28,55 +54,155 @@ def owner() -> Column:
     return F.shiftrightunsigned("doc.digest", 16).alias("owner")
 
 
-def recurring(
-    texts: DataFrame, marks_of: Callable[[pa.Array], Marks], n_marks: float, **fields: str
-) -> DataFrame:
+def recurring(texts: DataFrame, marks_of: MarksOf, n_marks: float, **fields: str) -> DataFrame:
     """The ``owner`` and fields of each mark whose fingerprint occurs again anywhere in ``texts``.
 
     ``marks_of`` gives the marks of some texts: their 64-bit fingerprints, the row that each is
     from, and their further ``fields``, for which numpy types are named here. ``n_marks`` estimates
     their total, which sizes the buckets.
 
-    A batch sends at most two marks of one fingerprint to its bucket. The rest are known to recur
-    and go anywhere, so that a very common fingerprint crowds no task.
+    A batch or relay sends at most two marks of one fingerprint to its bucket. The rest are known to
+    recur and go anywhere, so that a very common fingerprint crowds no task.
     """
-    n_buckets = max(n_partitions(texts), int(n_marks // MARKS_PER_BUCKET))
-    layout = np.dtype([("check", "u4"), ("owner", "V6"), *fields.items()])
-
-    def bundles(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        parts = [_records(batch[rows], marks_of, layout) for rows in slices(batch["text"])]
-        prints, records = map(np.concatenate, zip(*parts))
-        order = np.argsort(prints)
-        prints, records = prints[order], records.take(order)
-        known = np.zeros(len(prints), bool)
-        known[2:] = prints[2:] == prints[:-2]
-        homes = (prints[~known] >> 32) * n_buckets >> 32
-        anywhere = np.full(known.sum(), batch["owner"][0].as_py() % n_buckets)
-        for buckets, is_known in ((homes, False), (anywhere, True)):
-            keys, cells = bundle(buckets, records.compress(known == is_known))
-            flags = np.full(len(keys), is_known)
-            yield pa.record_batch({"bucket": keys, "known": flags, "marks": cells})
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], _BYTES_PER_COMBINE):
-                yield from bundles(batch[rows])
+    grid = _Grid.of(texts, n_marks, fields)
 
     def compare(bucket: pa.Table) -> pa.Table:
-        marks = _recurring_in(bucket, layout)
+        marks = _recurring_in(bucket, grid.layout)
         release_memory()
-        owners = marks["owner"].astype("V8").view("<i8")
-        return pa.table({"owner": owners} | {name: marks[name].astype("i8") for name in fields})
+        values = {name: marks[name].astype("i8") for name in fields}
+        return pa.table({"owner": _owners(marks)} | values)
 
-    owned = texts.select(owner(), "text")
-    dealt = owned.mapInArrow(releasing(deal), "bucket long, known boolean, marks binary")
     schema = ", ".join(f"{name} long" for name in ("owner", *fields))
-    return dealt.groupBy("bucket").applyInArrow(compare, schema)
+    return grid.buckets(texts, marks_of).applyInArrow(compare, schema)
+
+
+def count_marks(
+    texts: DataFrame, marks_of: MarksOf, n_marks: float, scratch: Scratch
+) -> MarkCounts:
+    """Count each text's marks and those that are ``recurring``, in one pass over the texts."""
+    grid = _Grid.of(texts, n_marks, {})
+
+    def count(bucket: pa.Table) -> pa.Table:
+        owners, counts = np.unique(_owners(_recurring_in(bucket, grid.layout)), return_counts=True)
+        release_memory()
+        tallies = _of_kind(bucket, _TALLIES, _TALLY)
+        sizes = pa.table({name: tallies[name].copy() for name in _TALLY.names})
+        shared = pa.table({"owner": owners, "n": counts})
+        return pa.concat_tables([sizes, shared], promote_options="default")
+
+    schema = ", ".join(f"{name} long" for name in _TALLY.names)
+    totals = (
+        grid.buckets(texts, marks_of, with_tallies=True)
+        .applyInArrow(count, schema)
+        .groupBy("owner", "id", "digest")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("n_rows"))
+    )
+    totals = scratch.write(totals, "mark-counts")
+    sizes = "struct(id, digest) AS doc", "owner", "n_rows", "n DIV n_rows AS size"
+    return MarkCounts(
+        totals.where("id IS NOT NULL").selectExpr(*sizes),
+        totals.where("id IS NULL").selectExpr("owner", "n AS n_shared"),
+    )
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """Buckets in rows of ``width``, and the ``layout`` of a mark. Rows of one need no relay."""
+
+    n_buckets: int
+    width: int
+    layout: np.dtype
+
+    @classmethod
+    def of(cls, texts: DataFrame, n_marks: float, fields: Mapping[str, str]) -> _Grid:
+        """The grid for about that many marks with those further fields."""
+        n_buckets = max(n_partitions(texts), int(n_marks // MARKS_PER_BUCKET))
+        width = 1 if n_buckets <= MAX_DIRECT_BUCKETS else isqrt(n_buckets)
+        column = [("column", np.min_scalar_type(width))] if width > 1 else []
+        layout = np.dtype([("check", "u4"), ("owner", "V6"), *fields.items(), *column])
+        return cls(n_buckets, width, layout)
+
+    def buckets(
+        self, texts: DataFrame, marks_of: MarksOf, with_tallies: bool = False
+    ) -> GroupedData:
+        """The bundles of all marks, grouped by the bucket in which they are compared."""
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in slices(batch["text"], _BYTES_PER_COMBINE):
+                    yield from self._sent(batch[rows], marks_of, with_tallies)
+
+        owned = texts.select("doc.*", owner(), "text")
+        dealt = owned.mapInArrow(releasing(deal), _BUNDLES).groupBy("bucket")
+        if self.width == 1:
+            return dealt
+        return dealt.applyInArrow(lambda got: self._relayed(got), _BUNDLES).groupBy("bucket")
+
+    def _sent(
+        self, batch: pa.RecordBatch, marks_of: MarksOf, with_tallies: bool
+    ) -> Iterator[pa.RecordBatch]:
+        parts = [self._records(batch[rows], marks_of) for rows in slices(batch["text"])]
+        prints, records, sizes = map(np.concatenate, zip(*parts))
+        prints, records, known = _at_most_two(prints, records)
+        anywhere = batch["owner"][0].as_py() % self.n_buckets
+        relays = self._homes(prints) // self.width * self.width + anywhere % self.width
+        yield _bundles(_OPEN, relays, records)
+        yield _bundles(_KNOWN, anywhere, known)
+        if with_tallies:
+            columns = batch["owner"], sizes, batch["id"], batch["digest"]
+            yield _bundles(_TALLIES, anywhere, np.column_stack(columns))
+
+    def _relayed(self, got: pa.Table) -> pa.Table:
+        here, marks = got["bucket"][0].as_py(), _of_kind(got, _OPEN, self.layout)
+        keys = marks["column"].astype(np.uint64) << 32 | marks["check"]
+        keys, marks, known = _at_most_two(keys, marks)
+        onward = _bundles(_OPEN, here - here % self.width + (keys >> 32), marks)
+        passed = pa.Table.from_batches([onward, _bundles(_KNOWN, here, known)])
+        staying = got.filter(got["kind"].to_numpy() != _OPEN)
+        return pa.concat_tables([passed, staying.cast(passed.schema)])
+
+    def _homes(self, prints: np.ndarray) -> np.ndarray:
+        return (prints >> 32) * self.n_buckets >> 32
+
+    def _records(self, batch: pa.RecordBatch, marks_of: MarksOf) -> tuple[np.ndarray, ...]:
+        """The fingerprints of some texts, their records, and how many each text has.
+
+        A record holds a fingerprint's lower bits, and its bucket stands for the upper ones.
+        """
+        prints, rows, fields = marks_of(batch["text"])
+        records = np.empty(len(prints), self.layout)
+        records["check"] = prints
+        owners = batch["owner"].to_numpy().astype("<i8").view("V8").astype("V6")
+        records["owner"] = owners.take(rows)
+        if self.width > 1:
+            records["column"] = self._homes(prints) % self.width
+        for name, values in fields.items():
+            records[name] = values
+        sizes = np.bincount(rows, minlength=len(batch))
+        return prints, records.view(f"V{self.layout.itemsize}"), sizes
+
+
+def _at_most_two(keys: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Up to two of each key, in order and with their records, and then all further records."""
+    order = np.argsort(keys)
+    keys, records = keys[order], records.take(order)
+    known = np.zeros(len(keys), bool)
+    known[2:] = keys[2:] == keys[:-2]
+    return keys[~known], records.compress(~known), records.compress(known)
+
+
+def _bundles(kind: int, buckets: np.ndarray | int, records: np.ndarray) -> pa.RecordBatch:
+    keys, cells = bundle(np.broadcast_to(buckets, len(records)), records)
+    kinds = np.full(len(keys), kind, np.int8)
+    return pa.record_batch({"bucket": keys, "kind": kinds, "marks": cells})
+
+
+def _of_kind(bundles: pa.Table, kind: int, layout: np.dtype) -> np.ndarray:
+    return unbundle(bundles["marks"].filter(bundles["kind"].to_numpy() == kind), layout)
 
 
 def _recurring_in(bucket: pa.Table, layout: np.dtype) -> np.ndarray:
-    is_known = bucket["known"].to_numpy()
-    known, others = (unbundle(bucket["marks"].filter(m), layout) for m in (is_known, ~is_known))
+    known, others = (_of_kind(bucket, kind, layout) for kind in (_KNOWN, _OPEN))
     numbered = others["check"].astype(np.uint64) << 32 | np.arange(len(others), dtype=np.uint64)
     numbered.sort()
     first = changes(numbered >> 32)
@@ -84,14 +210,5 @@ def _recurring_in(bucket: pa.Table, layout: np.dtype) -> np.ndarray:
     return np.concatenate([known, others.take(repeated)])
 
 
-def _records(
-    batch: pa.RecordBatch, marks_of: Callable[[pa.Array], Marks], layout: np.dtype
-) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprints of some texts, and their records. The bucket stands for the upper bits."""
-    prints, rows, fields = marks_of(batch["text"])
-    records = np.empty(len(prints), layout)
-    records["check"] = prints
-    records["owner"] = batch["owner"].to_numpy().astype("<i8").view("V8").astype("V6").take(rows)
-    for name, values in fields.items():
-        records[name] = values
-    return prints, records.view(f"V{layout.itemsize}")
+def _owners(marks: np.ndarray) -> np.ndarray:
+    return marks["owner"].astype("V8").view("<i8")
