@@ -193,9 +193,7 @@ def undo_run(
     nothing, a half-written one is undone like any other, and it may then be published again.
     """
     archive, ledger = SnapshotArchive.under(spark, out_dir), RunLedger(spark, out_dir)
-    runs = ledger.made_from(scrape)
-    if archive.holds(scrape):
-        runs += ledger.unrecorded(scrape.snapshot_date)
+    runs = ledger.sources_of(scrape, archive.holds(scrape))
     for heir in ledger.heirs(runs):
         if cascade:
             runs.append(heir)

@@ -44,9 +44,21 @@ class RunLedger:
         """The runs, whole or half-written and of whatever date, that stack the scrape."""
         return [run for run in self.runs if run.manifest and scrape in run.manifest.scrapes]
 
-    def unrecorded(self, run_date: date) -> list[Run]:
-        """The runs of a date that do not say what they were made from."""
-        return [run for run in self.runs if run.run_date == run_date and not run.manifest]
+    def sources_of(self, scrape: Scrape, is_archived: bool) -> list[Run]:
+        """Those runs and, if the scrape is archived, the runs of its date without a manifest."""
+        unrecorded = (run for run in self.runs if is_archived and not run.manifest)
+        of_that_day = [run for run in unrecorded if run.run_date == scrape.snapshot_date]
+        return self.made_from(scrape) + of_that_day
+
+    def sound_ancestor(self, run: Run) -> date | None:
+        """The date that a run would have restored from, had no withdrawn run ever been made."""
+        dates = set(run.manifest.restored_from)
+        for other in reversed(self.runs):
+            is_ancestor = other.series == run.series and other.run_date in dates
+            if is_ancestor and is_withdrawn(self._spark, other.folder):
+                dates.remove(other.run_date)
+                dates |= other.manifest.restored_from if other.manifest else self._before(other)
+        return max(dates, default=None)
 
     def heirs(self, runs: list[Run]) -> list[Run]:
         """The other runs that restored cases from these, directly or through one another."""
@@ -72,6 +84,10 @@ class RunLedger:
             rows += [(run.run_date, states[run], *scrape, run not in direct) for run in reached]
         return self._spark.createDataFrame(rows, _LINEAGE)
 
+    def _before(self, run: Run) -> set[date]:
+        series = (other.run_date for other in self.runs if other.series == run.series)
+        return {day for day in series if day < run.run_date}
+
     def _state(self, run: Run) -> str:
         if is_withdrawn(self._spark, run.folder):
             return "withdrawn"
