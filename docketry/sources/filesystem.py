@@ -51,13 +51,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to the folder, that match a glob pattern."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, resolved = _resolve(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
-    found = (status.getPath().toString() for status in file_system.globStatus(resolved) or ())
+    found = (status.getPath().toString() for status in _matching(spark, folder, pattern))
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The bytes of each file directly in a folder whose name matches a glob pattern."""
+    found = _matching(spark, folder, pattern)
+    return {status.getPath().getName(): status.getLen() for status in found}
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path, the same however the path was spelled."""
     file_system, resolved = _resolve(spark, path)
@@ -88,6 +92,12 @@ class OwnFiles:
                 file_system.delete(resolved, False)
 
 
+def _matching(spark: SparkSession, folder: str, pattern: str):
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    file_system, resolved = _resolve(spark, f"{literal_folder}/{pattern}")
+    return file_system.globStatus(resolved) or ()
+
+
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

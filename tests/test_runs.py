@@ -127,6 +127,20 @@ def test_a_later_part_with_other_columns_is_refused(spark, tmp_path):
         read_export(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("damage", [Path.unlink, lambda part: part.write_text("")])
+def test_an_export_that_lost_rows_with_a_part_is_refused(spark, tmp_path, damage):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    cases = frame(session, "case_overviews", records("case_code", ("A",), ("B",), ("C",)))
+    publishing.write_export(session, {"case_overviews": cases}, str(tmp_path))
+    *others, last = sorted(tmp_path.glob("case_overviews.csv/part-*"))
+    assert len(others) == 2
+    # Damaged on purpose, as by a copy that did not finish.
+    damage(last)
+    with pytest.raises(ValueError, match=f"{last.name} is missing or was cut short"):
+        read_export(spark, str(tmp_path))
+
+
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     write_files(tmp_path, {})
     (tmp_path / "judgments.csv").write_text(",id,case_code,party,case_type,decision,date\n")
