@@ -7,6 +7,7 @@ figures are sums, so the shards' parts of a node are simply added.
 
 No shard depends on a prefix, so an opening that most conversations share crowds no task. A very
 long conversation is dealt out in blocks of turns, each of which is told the sums of the later ones.
+Texts are hashed where they lie, and only those of tied turns take part in the sort.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from docketry.llm.prefix_sums import in_places, with_running_totals
 from docketry.llm.scratch import Scratch
 from docketry.workspace import materialize
 
+_ORDER = ("conv", "turn", "tie")
 _HALVES = ("high", "low")
 _OF_SUBTREE = ("n_leaves", "saved_tokens")
 _COUNTS = ("n_convs", "n_children", *_OF_SUBTREE)
@@ -122,7 +124,8 @@ def numbered_turns(turns: DataFrame) -> DataFrame:
     last turn is the row that has its ``conv_id`` and ``depth``.
     """
     with Scratch(turns.sparkSession) as scratch:
-        placed = scratch.write(_in_order(turns), "turns")
+        placed = in_places(_with_order(turns, scratch), *_ORDER)
+        placed = scratch.write(placed.select("conv", "place", "role", "text"), "turns")
         numbered = with_running_totals(placed, F.col("conv"), scratch, depth=F.lit(1))
         numbered = numbered.select(original_id("conv").alias("conv_id"), "depth", "role", "text")
         return materialize(numbered, "numbered-turns")
@@ -160,10 +163,17 @@ def ending_digests(ends: DataFrame) -> DataFrame:
     )
 
 
-def _in_order(turns: DataFrame) -> DataFrame:
+def _with_order(turns: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``role`` and ``text`` with the columns that order it.
+
+    ``tie`` holds the two only where several rows share a turn, so no other text is a sort key.
+    """
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select(sortable_id("conv_id").alias("conv"), "turn", *filled)
-    return in_places(rows, *rows.columns).drop("turn")
+    rows = rows.withColumn("seat", F.xxhash64("conv", "turn"))
+    shared = scratch.write(rows.groupBy("seat").count().where("count > 1"), "tied-turns")
+    tie = F.when(F.isnotnull("count"), F.struct("role", "text"))
+    return look_up(rows, shared, ["seat"], "left").withColumn("tie", tie).drop("seat", "count")
 
 
 def _visits(
@@ -175,10 +185,15 @@ def _visits(
     blocks of a long conversation are hashed side by side.
     """
     content = F.sha2(F.concat_ws(":", F.length("role").cast("string"), "role", "text"), 256)
-    placed = _in_order(turns).select(
-        "conv", "place", F.unhex(content).alias("content"), word_count("text").alias("n_words")
+    hashed = _with_order(turns, scratch).select(
+        *_ORDER,
+        F.monotonically_increasing_id().alias("row"),
+        F.unhex(content).alias("content"),
+        word_count("text").alias("n_words"),
     )
-    placed = scratch.write(placed, "turns")
+    hashed = scratch.write(hashed, "hashed-turns")
+    placed = scratch.write(in_places(hashed, *_ORDER, "row").drop("turn", "tie", "row"), "turns")
+    scratch.discard(hashed)
     ids = placed.select("conv")
     if conversations is not None:
         ids = ids.union(conversations.select(sortable_id("conv_id")))

@@ -99,6 +99,20 @@ def test_turns_are_numbered_across_the_ranges_of_the_sort(many_ranges):
     assert_rows(numbered_turns(turns(many_ranges, rows)), expected)
 
 
+def test_only_tied_turns_bring_their_texts_to_the_sort(spark, monkeypatch):
+    sorted_rows = []
+
+    def noting(rows, *order, sort=prefix_trie.in_places):
+        sorted_rows.extend(map(str, rows.collect()))
+        return sort(rows, *order)
+
+    monkeypatch.setattr(prefix_trie, "in_places", noting)
+    rows = [(1, 0, "user", "alone"), (1, 1, "user", "tied b"), (1, 1, "user", "tied a")]
+    rows += [(2, 0, "user", "alone"), (2, 1, "user", "tied a"), (2, None, "user", "alone")]
+    assert_rows(queries.shared_prefixes(turns(spark, rows)), brute_force(conversations_of(rows)))
+    assert [sum(word in row for row in sorted_rows) for word in ("alone", "tied")] == [0, 2]
+
+
 def test_an_empty_table_has_no_root(spark):
     assert queries.shared_prefixes(turns(spark, [])).isEmpty()
 
