@@ -1,16 +1,11 @@
-"""Intermediate tables that are removed as soon as an operator has no more use for them."""
+"""Intermediate tables of whole texts, removed as soon as an operator has no more use for them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from threading import Lock
+from docketry import scratch
+from docketry.scratch import holding
 
-from pyspark.sql import DataFrame, SparkSession
-
-from docketry.workspace import new_dir
-
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+__all__ = ["Scratch", "holding"]
 
 # Cells may hold megabytes, so sizes are checked often, and row groups stay small enough to be
 # read whole and to be shared out among tasks.
@@ -23,62 +18,8 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.max": "100",
 }
 
-_holds: dict[tuple[SparkSession, str], int] = {}
-_holds_lock = Lock()
-
-
-@contextmanager
-def holding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the enclosed work, unless the session has a value of its own.
-
-    Operators that run at the same time share the hold, and the last one to end unsets it.
-    """
-    key = spark, setting
-    with _holds_lock:
-        if is_held := key in _holds or spark.conf.get(setting, None) is None:
-            _holds[key] = _holds.get(key, 0) + 1
-            spark.conf.set(setting, value)
-    try:
-        yield
-    finally:
-        with _holds_lock:
-            if is_held:
-                _holds[key] -= 1
-                if not _holds[key]:
-                    del _holds[key]
-                    spark.conf.unset(setting)
-
-
-class Scratch:
-    """A context in which steps are written to shared storage, and which cleans up after itself.
-
-    A written step survives the loss of any executor, so the shuffle files behind it are released
-    at once. Whatever is to outlive the context must be written by ``materialize``.
-    """
-
-    def __init__(self, spark: SparkSession) -> None:
-        self.spark, self._settings = spark, ExitStack()
-        self._tables: dict[str, DataFrame] = {}
-
-    def __enter__(self) -> Scratch:
-        self._settings.enter_context(holding(self.spark, _SHUFFLE_CLEANUP, "true"))
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._settings.close()
-        self.discard(*self._tables.values())
 
-    def write(self, rows: DataFrame, label: str) -> DataFrame:
-        """Compute the rows once into a new folder, and return them as read from there."""
-        path = new_dir(self.spark, label)
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-        self._tables[path] = self.spark.read.schema(rows.schema).parquet(path)
-        return self._tables[path]
+class Scratch(scratch.Scratch):
+    """Scratch tables whose cells may be very large."""
 
-    def discard(self, *tables: DataFrame) -> None:
-        """Remove tables that this context wrote. Any other is left alone."""
-        for path, written in list(self._tables.items()):
-            if any(written is table for table in tables):
-                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
-                del self._tables[path]
+    parquet_options = _PARQUET_OPTIONS

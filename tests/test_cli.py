@@ -27,6 +27,12 @@ def test_options_take_the_types_of_their_parameters(tmp_path):
     assert options.scrapes == [Scrape(2020, date(2022, 9, 3))]
 
 
+def test_weekly_runs_are_packed_only_on_request():
+    parse, command = build_parser().parse_args, ["catch_up_weekly_runs", "in", "out"]
+    assert parse(command).compression is None
+    assert parse([*command, "--compression", "gzip"]).compression == "gzip"
+
+
 def test_a_job_runs_with_its_options(spark, typical_dir, tmp_path):
     options = "--prefix 21LT --first-day 2021-03-01 --last-day 2021-03-31 --result".split()
     main(["search_cases", typical_dir, *options, str(tmp_path / "found")])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 from datetime import date
 from pathlib import Path
@@ -15,6 +16,7 @@ from docketry.sources import csv_records
 from docketry.sources.archive import SnapshotArchive
 from docketry.sources.exports import FILE_NAMES, check_records, export_from_records, read_export
 from docketry.sources.tables import read_table
+from docketry.workspace import shared_dir
 from tests.csv_model import export_text, read_in_turn
 from tests.support import (
     assert_rows,
@@ -171,6 +173,37 @@ def test_catching_up_after_a_stop_ends_with_every_week_s_cases(spark, tmp_path,
     assert len(list(out.glob("reports/*.csv"))) == 4
 
 
+def test_weekly_runs_leave_no_copy_of_an_export_and_restore_from_packed_ones(spark, tmp_path):
+    shared, out = Path(shared_dir(spark)), tmp_path / "out"
+    before = set(shared.glob("docketry/*"))
+    stored = records("case_code style", ("lost", "two\nlines"))
+    data_dir = write_folder(
+        tmp_path / "in", case_overviews=stored, scraped_records=feed((FIRST, "new"))
+    )
+    flat = routines.catch_up_weekly_runs(spark, data_dir, str(out), compression="gzip")
+    left = set(shared.glob("docketry/*")) - before
+    assert sorted(path.name.rpartition("-")[0] for path in left) == ["counts", "routed"]
+    assert_rows(flat["case_code", "case_name"], [("lost", "two\nlines"), ("new", None)])
+    assert {part.suffix for part in out.glob("exports/*/*.csv/part-*")} == {".gz"}
+    (part,) = out.glob("exports/20221225/case_overviews.csv/part-*")
+    _, text = gzip.decompress(part.read_bytes()).decode().split("\n", 1)
+    assert text == '1,new,NA,NA,NA,NA,NA,NA\n2,lost,"two\nlines",NA,NA,NA,NA,NA\n'
+
+
+@pytest.mark.parametrize("max_blocks", [1000, 0])
+def test_a_read_export_is_stored_once_as_fields(spark, tmp_path, monkeypatch, max_blocks):
+    monkeypatch.setattr(csv_records, "MAX_BROADCAST_BLOCKS", max_blocks)
+    shared = Path(shared_dir(spark))
+    before = set(shared.glob("docketry/*"))
+    styles = random.Random(6).choices(["plain", '"two\nlines"', '"a\nb\nc"'], k=1500)
+    styles[700] = '"' + "long\n" * 2500 + '"'
+    lines = [f"{n},C{n},{style},,,,,\n" for n, style in enumerate(styles)]
+    # The last line is damaged on purpose.
+    assert_read_in_turn(spark, tmp_path, {"case_overviews": "".join(lines) + "too,short\n"})
+    (left,) = set(shared.glob("docketry/*")) - before
+    assert [row["csv_text"] for row in read_rows(left) if row["csv_text"]] == ["too,short"]
+
+
 def test_a_retracted_run_leaves_no_row_and_can_be_published_again(spark, tmp_path, monkeypatch):
     scrapes = feed((FIRST, "kept"), (BAD, "bad"), (THIRD, "later"))
     data_dir, out = write_folder(tmp_path / "in", scraped_records=scrapes), tmp_path / "out"
