@@ -58,12 +58,11 @@ def party_lists(parties: DataFrame, block_bits: int = 16) -> DataFrame:
 
 def _joined_pieces(pieces: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The pieces of each group, in row order, as one longer piece."""
-    ordered = collect_in_order([ROW_ORDER], "addrs", *_NAME_LISTS)
-    joined = pieces.groupBy(*keys).agg(
-        F.min(ROW_ORDER).alias(ROW_ORDER),
-        F.array_distinct(F.flatten(ordered["addrs"])).alias("addrs"),
-        *(list_text(F.array_compact(ordered[column])).alias(column) for column in _NAME_LISTS),
-    )
+    # As a column of its own, the array is sorted once for all the lists.
+    ordered = collect_in_order([ROW_ORDER], "addrs", *_NAME_LISTS).alias("ordered")
+    grouped = pieces.groupBy(*keys).agg(F.min(ROW_ORDER).alias(ROW_ORDER), ordered)
+    lists = {column: list_text(F.array_compact(f"ordered.{column}")) for column in _NAME_LISTS}
+    joined = grouped.withColumns({"addrs": F.array_distinct(F.flatten("ordered.addrs")), **lists})
     return joined.select(pieces.columns)
 
 

@@ -2,29 +2,58 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.rows import union_all
+from docketry.operators.rows import count_per_key
 from docketry.operators.skew import spread_join
-from docketry.workspace import materialize
+from docketry.schemas import Tables
+from docketry.workspace import Keep
+
+MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_ENTRY = 64
+
+
+@dataclass(frozen=True)
+class ScrapedCases:
+    """The ``codes`` of a scrape's cases, with the number of their rows in each of its tables.
+
+    Codes that measure ``small`` are broadcast, so the stored rows are filtered where they lie.
+    """
+
+    codes: DataFrame
+    small: bool
 
+    @classmethod
+    def of(cls, scraped: Tables, keep: Keep) -> ScrapedCases:
+        """The cases that have a row in any of the tables."""
+        codes = keep(count_per_key(scraped, ["case_code"]).dropna(subset="case_code"), "codes")
+        (n_bytes,) = codes.agg(F.sum(F.octet_length("case_code") + _BYTES_PER_ENTRY)).first()
+        return cls(codes, (n_bytes or 0) <= MAX_BROADCAST_BYTES)
 
-def case_codes(*tables: DataFrame) -> DataFrame:
-    """The distinct codes in the tables, written so that Spark knows if it may broadcast them."""
-    codes = union_all(rows.select("case_code") for rows in tables)
-    return materialize(codes.dropna().distinct(), "codes")
+    def present_in(self, table: str) -> ScrapedCases:
+        """Those with scraped rows in that table."""
+        return replace(self, codes=self.codes.where(F.col(table) > 0))
 
+    def absent_from(self, table: str) -> ScrapedCases:
+        """Those with scraped rows only in other tables."""
+        return replace(self, codes=self.codes.where(F.col(table) == 0))
 
-def of_cases(rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """The rows of the cases that ``codes`` names."""
-    return spread_join(rows, codes, ["case_code"], "left_semi")
+    def rows_in(self, rows: DataFrame) -> DataFrame:
+        """The rows that a table has for these cases."""
+        return self._join(rows, "left_semi")
 
+    def replace_rows(self, rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+        """The table with the new rows in place of all that it has for these cases."""
+        return self._join(rows, "left_anti").unionByName(new_rows).select(rows.columns)
 
-def replace_cases(rows: DataFrame, codes: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The table with the new rows in place of all that it has for the cases in ``codes``."""
-    others = spread_join(rows, codes, ["case_code"], "left_anti")
-    return others.unionByName(new_rows).select(rows.columns)
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        codes = self.codes.select("case_code")
+        if self.small:
+            return rows.join(F.broadcast(codes), "case_code", how)
+        return spread_join(rows, codes, ["case_code"], how)
 
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from docketry.operators.cases import latest_cases
 from docketry.operators.flat_file import build_flat_file
-from docketry.operators.rescrapes import case_codes, of_cases, replace_cases, row_changes
+from docketry.operators.rescrapes import ScrapedCases, row_changes
 from docketry.plans import defaults
 from docketry.plans.routines import scrapes_of_feed
 from docketry.rules import DEFAULT_RULES, Rules
 from docketry.schemas import CASE_TABLES, Tables
+from docketry.scratch import Scratch
 from docketry.sources.editions import Editions
 from docketry.sources.tables import read_tables, write_table, write_tables
-from docketry.workspace import materialize, new_dir, run_for_each, run_together
+from docketry.workspace import new_dir, run_for_each, run_together
+
+# The flat file reads a few columns of these in one pass, so copying their rows would save nothing.
+_READ_ONCE = ("judgments", "case_events")
 
 
 def publish_case_changes(
@@ -44,10 +48,15 @@ def publish_first_edition(editions: Editions, stored: Tables, rules: Rules = DEF
     """Write the five tables, with one listing per case, and their flat file, unless it is done."""
     if editions.has(None):
         return
-    tables = {**stored, "case_overviews": latest_cases(stored["case_overviews"]).drop("filed")}
-    flat = build_flat_file(tables, rules)
-    products = {"flat_file": flat, "changes": _changes(None, flat, flat).limit(0)}
-    write_tables(editions.spark, {**tables, **products}, editions.folder(None))
+    spark, folder, children = editions.spark, editions.folder(None), dict(stored)
+    listings = latest_cases(children.pop("case_overviews")).drop("filed")
+
+    def publish_flat_file() -> None:
+        tables = {**children, "case_overviews": write_table(listings, folder, "case_overviews")}
+        flat = write_table(build_flat_file(tables, rules), folder, "flat_file")
+        write_table(_changes(None, flat, flat).limit(0), folder, "changes")
+
+    run_together(spark, [publish_flat_file, partial(write_tables, spark, children, folder)])
     editions.release(None)
 
 
@@ -67,19 +76,27 @@ def apply_scrape(
         raise ValueError(f"the scrape of {day} is older than the edition of {previous}")
     folder, earlier = editions.folder(day), read_tables(spark, editions.folder(previous))
     new_rows = {name: scraped[name].dropna(subset="case_code") for name in CASE_TABLES}
-    touched = case_codes(*new_rows.values())
-
-    def update(name: str) -> DataFrame:
-        rows = replace_cases(earlier[name], case_codes(new_rows[name]), new_rows[name])
-        return materialize(of_cases(write_table(rows, folder, name), touched), name)
-
-    rebuilt = materialize(build_flat_file(run_for_each(spark, CASE_TABLES, update), rules), "flat")
-    flat = editions.read("flat_file", previous)
-    products = {
-        "flat_file": replace_cases(flat, touched, rebuilt),
-        "changes": _changes(day, of_cases(flat, touched), rebuilt),
-    }
-    write_tables(spark, products, folder)
+
+    def updated(name: str) -> DataFrame:
+        return touched.present_in(name).replace_rows(earlier[name], new_rows[name])
+
+    def of_touched(name: str) -> DataFrame:
+        rows = touched.absent_from(name).rows_in(earlier[name]).unionByName(new_rows[name])
+        return rows if name in _READ_ONCE else scratch.write(rows, name)
+
+    def publish_flat_file() -> None:
+        rebuilt = build_flat_file(run_for_each(spark, CASE_TABLES, of_touched), rules)
+        flat, rebuilt = editions.read("flat_file", previous), scratch.write(rebuilt, "flat")
+        products = {
+            "flat_file": touched.replace_rows(flat, rebuilt),
+            "changes": _changes(day, touched.rows_in(flat), rebuilt),
+        }
+        write_tables(spark, products, folder)
+
+    with Scratch(spark) as scratch:
+        touched = ScrapedCases.of(new_rows, scratch.write)
+        tables = run_for_each(spark, CASE_TABLES, updated)
+        run_together(spark, [publish_flat_file, partial(write_tables, spark, tables, folder)])
     editions.release(day)
 
 

@@ -9,6 +9,7 @@ from statistics import median
 
 import pytest
 
+from docketry.operators import rescrapes
 from docketry.operators.redaction import redact_cases
 from docketry.plans import people, releases, updates
 from docketry.plans.definitions import definition
@@ -17,8 +18,10 @@ from docketry.sources.editions import Editions
 from docketry.sources.exports import read_export
 from docketry.sources.tables import read_tables
 from tests.support import (
+    assert_matches_sql,
     assert_rows,
     files_under,
+    plan_of,
     read_rows,
     records,
     rows_of,
@@ -122,6 +125,40 @@ def test_changes_survive_a_stop_and_a_repeat(spark, tmp_path, monkeypatch):
     assert files_under(out) == before
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_only_a_huge_scrape_shuffles_the_stored_tables(spark, tmp_path, monkeypatch, small):
+    session, shuffled = spark.newSession(), {}
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    if not small:
+        monkeypatch.setattr(rescrapes, "MAX_BROADCAST_BYTES", 0)
+
+    def noting(session, tables, folder, write=updates.write_tables):
+        if folder.endswith("20221225"):
+            shuffled.update({name: "hashpartitioning" in plan_of(tables[name]) for name in tables})
+        return write(session, tables, folder)
+
+    feed = [("event", "A", {"title": "Notice"}), ("party", "B", {"party_side": "Defendant"})]
+    codes = [("A",), ("B",), ("C",)]
+    data_dir = write_folder(
+        tmp_path / "in",
+        case_overviews=records("case_code", *codes),
+        case_parties=records("case_code", *codes, name="Roe", party_side="Agent"),
+        case_events=records("case_code", *codes, (None,), title="Writ"),
+        scraped_records=[
+            {"record_id": n, "snapshot_date": FIRST, "kind": kind, "case_code": code, kind: fields}
+            for n, (kind, code, fields) in enumerate(feed)
+        ],
+    )
+    monkeypatch.setattr(updates, "write_tables", noting)
+    monkeypatch.setattr(updates, "run_together", lambda _, steps: [step() for step in steps])
+    changes = updates.publish_case_changes(session, data_dir, str(tmp_path))
+    assert_matches_sql(changes, data_dir, definition("publish_case_changes"))
+    events = Editions(session, str(tmp_path / "editions")).read("case_events")
+    titles = [("A", "Notice"), ("B", "Writ"), ("C", "Writ"), (None, "Writ")]
+    assert_rows(events["case_code", "title"], titles)
+    assert [shuffled[name] for name in (*CASE_TABLES, "flat_file")] == [not small] * 6
+
+
 def test_default_eviction_audit(spark, tmp_path):
     codes = ["none", "short", "failed", "late", "contested"]
     events = records(
