@@ -7,13 +7,16 @@ unique fingerprint, and never misses a recurring one.
 Marks travel in bundles, one from each batch to each bucket. With very many buckets those would hold
 a mark or two, so the buckets are then laid out as a square. A batch sends one bundle to each row,
 where a relay pools it with those of other batches and passes the marks on along that row.
+
+A text has recurring marks in ever more buckets as the corpus grows. So their counts travel on in
+bundles too, a bounded number from each bucket, and become a row only once they are added up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from math import isqrt
+from math import ceil, isqrt, log
 from typing import NamedTuple
 
 import numpy as np
@@ -27,12 +30,15 @@ from docketry.llm.scratch import Scratch
 
 MARKS_PER_BUCKET = 1 << 20
 MAX_DIRECT_BUCKETS = 1 << 14
+MAX_COUNT_BUNDLES = 256
 _BYTES_PER_COMBINE = 4 << 20
 
-# A bundle holds marks that are yet to be compared, marks known to recur, or tallies of texts.
-_OPEN, _KNOWN, _TALLIES = range(3)
+# A bundle holds marks that are yet to be compared, marks known to recur, tallies of texts, or
+# counts of recurring marks.
+_OPEN, _KNOWN, _TALLIES, _COUNTS = range(4)
 _BUNDLES = "bucket long, kind byte, marks binary"
 _TALLY = np.dtype([("owner", "i8"), ("n", "i8"), ("id", "i8"), ("digest", "i8")])
+_COUNT = np.dtype([("owner", "i8"), ("n", "i8")])
 
 Marks = tuple[np.ndarray, np.ndarray, Mapping[str, np.ndarray]]
 MarksOf = Callable[[pa.Array], Marks]
@@ -83,8 +89,7 @@ def count_marks(
     grid = _Grid.of(texts, n_marks, {})
 
     def count(bucket: pa.Table) -> pa.Table:
-        owners, counts = np.unique(_owners(_recurring_in(bucket, grid.layout)), return_counts=True)
-        release_memory()
+        owners, counts = _counts_in(bucket, grid.layout)
         tallies = _of_kind(bucket, _TALLIES, _TALLY)
         sizes = pa.table({name: tallies[name].copy() for name in _TALLY.names})
         shared = pa.table({"owner": owners, "n": counts})
@@ -92,7 +97,7 @@ def count_marks(
 
     schema = ", ".join(f"{name} long" for name in _TALLY.names)
     totals = (
-        grid.buckets(texts, marks_of, with_tallies=True)
+        grid.by_owner(grid.buckets(texts, marks_of, with_tallies=True))
         .applyInArrow(count, schema)
         .groupBy("owner", "id", "digest")
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_rows"))
@@ -138,6 +143,31 @@ class _Grid:
             return dealt
         return dealt.applyInArrow(lambda got: self._relayed(got), _BUNDLES).groupBy("bucket")
 
+    def by_owner(self, buckets: GroupedData) -> GroupedData:
+        """The counts of the buckets' recurring marks, regrouped so that an owner has one bucket.
+
+        Each hop puts a digit of the owner in place of one digit of the bucket's number, and adds
+        up the counts that have met so far. Tallies stay where they are.
+        """
+        n_hops = max(1, ceil(log(self.n_buckets, MAX_COUNT_BUNDLES)))
+        base = next(n for n in range(1, self.n_buckets + 1) if n**n_hops >= self.n_buckets)
+        for hop in range(n_hops):
+            buckets = self._hop(buckets, base, base**hop)
+        return buckets
+
+    def _hop(self, buckets: GroupedData, base: int, unit: int) -> GroupedData:
+        def pass_counts(got: pa.Table) -> pa.Table:
+            here = got["bucket"][0].as_py()
+            owners, counts = _counts_in(got, self.layout)
+            targets = here + (owners // unit % base - here // unit % base) * unit
+            order = np.argsort(targets)
+            onward = _bundles(_COUNTS, targets[order], np.column_stack([owners, counts])[order])
+            passed = pa.Table.from_batches([onward])
+            staying = got.filter(got["kind"].to_numpy() == _TALLIES)
+            return pa.concat_tables([passed, staying.cast(passed.schema)])
+
+        return buckets.applyInArrow(pass_counts, _BUNDLES).groupBy("bucket")
+
     def _sent(
         self, batch: pa.RecordBatch, marks_of: MarksOf, with_tallies: bool
     ) -> Iterator[pa.RecordBatch]:
@@ -210,5 +240,16 @@ def _recurring_in(bucket: pa.Table, layout: np.dtype) -> np.ndarray:
     return np.concatenate([known, others.take(repeated)])
 
 
+def _counts_in(bucket: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The owners in a bucket, and how many recurring marks it holds or has counts of for each."""
+    found, n_found = np.unique(_owners(_recurring_in(bucket, layout)), return_counts=True)
+    passed = _of_kind(bucket, _COUNTS, _COUNT)
+    owners, places = np.unique(np.concatenate([found, passed["owner"]]), return_inverse=True)
+    counts = np.zeros(len(owners), np.int64)
+    np.add.at(counts, places, np.concatenate([n_found, passed["n"]]))
+    release_memory()
+    return owners, counts
+
+
 def _owners(marks: np.ndarray) -> np.ndarray:
     return marks["owner"].astype("V8").view("<i8")

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import GroupedData, SparkSession
 
 from docketry.llm import corpus
 
@@ -19,3 +19,17 @@ def many_ranges(spark) -> SparkSession:
     session.conf.set("spark.sql.shuffle.partitions", 4)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     return session
+
+
+@pytest.fixture
+def rows_from_groups(monkeypatch) -> list[int]:
+    """How many rows each function that is applied to groups hands back to Spark."""
+    counts = []
+
+    def counting(groups, function, schema, apply=GroupedData.applyInArrow):
+        rows = apply(groups, function, schema)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    return counts

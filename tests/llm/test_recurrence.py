@@ -59,3 +59,18 @@ def test_a_batch_sends_a_thousand_bundles_towards_a_million_buckets(spark):
     grid = recurrence._Grid.of(spark.range(0), n_marks, {"number": "u4"})
     batch = pa.record_batch({"owner": [123_456], "text": [" ".join(map(str, range(200_000)))]})
     assert sum(map(len, grid._sent(batch, numbers_as_marks(), with_tallies=False))) == 1000
+
+
+@pytest.mark.parametrize("max_bundles", [256, 4])
+def test_a_text_s_count_is_one_row_however_many_buckets(
+    spark, monkeypatch, rows_from_groups, max_bundles
+):
+    monkeypatch.setattr(recurrence, "MAX_COUNT_BUNDLES", max_bundles)
+    # Each text shares one half with the text before it, and the other with the next.
+    rows = [(n, " ".join(map(str, range(50 * n, 50 * n + 100)))) for n in range(600)]
+    texts, marks = keyed_texts(documents(spark, rows)), numbers_as_marks()
+    with Scratch(spark) as scratch:
+        sizes, shared = count_marks(texts, lambda part: (*marks(part)[:2], {}), N_MARKS, scratch)
+        counted = sizes.join(shared, "owner").select("doc.id", "size", "n_shared")
+        assert_rows(counted, [(n, 100, 50 if n in (0, 599) else 100) for n, _ in rows])
+    assert max(rows_from_groups) == 2 * len(rows)
