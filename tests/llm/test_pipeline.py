@@ -143,3 +143,14 @@ def test_scratch_removes_its_own_tables_and_no_other_even_after_a_failure(spark)
         raise ZeroDivisionError
     assert files and not any(Path.from_uri(file).exists() for file in files)
     assert other.count() == 3
+
+
+def test_near_dedup_counts_shingles_in_two_rows_a_text(spark, tmp_path, rows_from_groups):
+    random = Random(9)
+    bases = [words(random, 200) for _ in range(40)]
+    texts = [*bases, *(changed(random, base, 1) for base in bases)]
+    folder = data_folder(tmp_path, list(enumerate(map(" ".join, texts))), "item")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.near_dedup(spark, docs, folder)
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(len(bases))])
+    assert max(rows_from_groups) == 2 * len(texts)
